@@ -10,17 +10,17 @@ UNPLACED = "*"
 
 def strip_chr(text: Column) -> Column:
     """``text`` less one leading ``chr``, so that keys from different files match."""
-    return F.when(text.startswith("chr"), F.substr(text, F.lit(4))).otherwise(text)
+    return F.substr(text, F.when(text.startswith("chr"), 4).otherwise(1))
 
 
 def location_key(location: Column, allele: Column) -> Column:
     """The key of an allele at a ``chrom:pos`` or ``chrom:start-end`` location."""
-    return F.concat(location, F.lit(":/"), allele)
+    return F.concat_ws(":/", location, allele)
 
 
 def variant_key(chrom: Column, pos: Column, alt: Column) -> Column:
     """The key of an allele at a position. It leaves out REF."""
-    return F.concat(chrom, F.lit(":"), pos.cast("string"), F.lit(":/"), alt)
+    return location_key(F.concat_ws(":", chrom, pos), alt)
 
 
 def effect_key() -> Column:

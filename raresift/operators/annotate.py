@@ -1,6 +1,6 @@
 """Enrichment of effect tables: one row per cohort, variant allele and feature."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from raresift.workspace import checkpoint
 
 DERIVED_COLUMNS = ("chrom", "index_x", "rare1", "rare2", "pli_score", "sum_genes", "cadd_percent")
 
-_NEEDED_FOR_ENRICHMENT = {"cohort", "chrom", "gene", "feature", "cadd_raw"}
+_JOINED_ON = {"cohort", "chrom", "gene", "feature", "cadd_raw"}
 
 
 def frequency_columns(df: DataFrame) -> list[str]:
@@ -50,6 +50,17 @@ def fill_missing(effects: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each distinct row, where all columns of ``df`` tell rows apart.
+
+    The others are shuffled as a 128-bit fingerprint, which only has to tell apart the few rows
+    that agree in every kept column.
+    """
+    others = [name for name in df.columns if name not in columns]
+    fingerprint = (F.xxhash64(F.lit(seed), *others).alias(f"_half_{seed}") for seed in (1, 2))
+    return df.select(*columns, *fingerprint).distinct().select(*columns)
+
+
 def add_variant_key(effects: DataFrame) -> DataFrame:
     """Add ``index_x``, the key as written, and ``chrom`` without its prefix."""
     location = F.col("location")
@@ -113,14 +124,19 @@ def cadd_percentile(
 
 
 def clean_effects(
-    effects: DataFrame, profile: Profile = MAIN, settings: Settings = DEFAULTS
+    effects: DataFrame,
+    profile: Profile = MAIN,
+    settings: Settings = DEFAULTS,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """The steps that need no other table. The rarity labels replace the tested frequencies."""
+    """The steps that need no other table, keeping ``columns``.
+
+    By default these are all but the tested frequencies, which the rarity labels replace.
+    """
     tested = [c for c in frequency_columns(effects) if c not in profile.untested_frequencies]
-    cleaned = fill_missing(effects)
-    if profile.drop_repeats:
-        cleaned = cleaned.distinct()
-    return add_variant_key(classify_rarity(cleaned, tested, settings).drop(*tested))
+    cleaned = add_variant_key(classify_rarity(fill_missing(effects), tested, settings))
+    kept = [c for c in cleaned.columns if (c not in tested if columns is None else c in columns)]
+    return distinct_rows(cleaned, kept) if profile.drop_repeats else cleaned.select(*kept)
 
 
 def annotate(
@@ -136,10 +152,7 @@ def annotate(
     Ranking reads the cleaned rows twice, so they are checkpointed. Naming the wanted result
     ``columns`` keeps all others out of that checkpoint.
     """
-    cleaned = clean_effects(effects, profile, settings)
-    if columns is not None:
-        kept = _NEEDED_FOR_ENRICHMENT.union(columns)
-        cleaned = cleaned.select(*(name for name in cleaned.columns if name in kept))
+    cleaned = clean_effects(effects, profile, settings, columns and _JOINED_ON.union(columns))
     if columns is None or "cadd_percent" in columns:
         cleaned = cadd_percentile(checkpoint(cleaned))
     enriched = join_gene_lists(join_pli(cleaned, pli), gene_matrix)

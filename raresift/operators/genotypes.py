@@ -4,7 +4,6 @@ A record holds all of its samples, so nothing here shuffles genotypes.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,33 +82,33 @@ def _diploid_genotypes(sites: DataFrame) -> DataFrame:
     return sample_genotypes(sites).where(is_diploid_call(F.col("allele_indexes")))
 
 
+def _member_genotypes(sites: DataFrame, roster: DataFrame) -> DataFrame:
+    members = cohort_members(roster).withColumnRenamed("cohort", "origin")
+    return sample_genotypes(sites).join(members, ["sample_id", "origin"], "left_semi")
+
+
 def sample_allele_counts(sites: DataFrame, roster: DataFrame) -> DataFrame:
     """Each listed sample's ``copies`` of every allele, at each site of its own cohort's files."""
     indexes = F.col("allele_indexes")
-    members = cohort_members(roster).withColumnRenamed("cohort", "origin")
-    return (
-        sample_genotypes(_with_alleles(sites))
-        .join(members, ["sample_id", "origin"], "left_semi")
-        .select(
-            "record_id",
-            "sample_no",
-            "sample_id",
-            "chrom",
-            "pos",
-            F.array_size("alleles").alias("n_alleles"),
-            F.array_size(F.array_compact(indexes)).alias("n_chr"),
-            "alleles",
-            F.transform("alleles", lambda _, number: count_of(indexes, number)).alias("copies"),
-        )
+    return _member_genotypes(_with_alleles(sites), roster).select(
+        "record_id",
+        "sample_no",
+        "sample_id",
+        "chrom",
+        "pos",
+        F.array_size("alleles").alias("n_alleles"),
+        F.array_size(F.array_compact(indexes)).alias("n_chr"),
+        "alleles",
+        F.transform("alleles", lambda _, number: count_of(indexes, number)).alias("copies"),
     )
 
 
-def first_alt_counts(counts: DataFrame) -> DataFrame:
-    """:func:`sample_allele_counts` as key, sample and count of the first alternate allele."""
-    return counts.where(F.col("n_alleles") > 1).select(
-        variant_key(F.col("chrom"), F.col("pos"), F.get("alleles", 1)).alias("variant_key"),
-        "sample_id",
-        F.get("copies", 1).alias("alt_count"),
+def first_alt_counts(sites: DataFrame, roster: DataFrame) -> DataFrame:
+    """The same samples' copies of the first alternate allele alone, under its variant key."""
+    key = variant_key(F.col("chrom"), F.col("pos"), F.substring_index("alt", ",", 1))
+    keyed = sites.where(_n_alts() > 0).withColumn("variant_key", key)
+    return _member_genotypes(keyed, roster).select(
+        "variant_key", "sample_id", count_of(F.col("allele_indexes"), 1).alias("alt_count")
     )
 
 
@@ -155,20 +154,28 @@ def genotype_likelihood_multi(sites: DataFrame, order: str = "vcf") -> DataFrame
     )
 
 
-def _with_tally(sites: DataFrame) -> DataFrame:
-    """Add ``tally``: each distinct diploid genotype's ``indexes`` and its ``n`` samples.
+def _with_distinct_calls(sites: DataFrame, texts: Column) -> DataFrame:
+    """Add ``calls``: each distinct ``text`` among a site's samples, and their number ``n``.
 
-    A site has few distinct genotypes, so each is parsed once, not once per sample.
+    Most samples of a site have the same few calls, so each is then parsed only once.
     """
-    genotypes = F.col("genotypes")
+    starts = "transform(texts, (text, n) -> if(n = 0 OR text != texts[n - 1], n, null))"
+    calls = """transform(starts, (start, run) ->
+        struct(texts[start] AS text, coalesce(get(starts, run + 1), size(texts)) - start AS n))"""
+    return (
+        sites.withColumn("texts", F.sort_array(F.coalesce(F.array_compact(texts), F.array())))
+        .withColumn("starts", F.array_compact(F.expr(starts)))
+        .withColumn("calls", F.expr(calls))
+    )
+
+
+def _with_tally(sites: DataFrame) -> DataFrame:
+    """Add ``tally``: each distinct diploid genotype's ``indexes`` and its ``n`` samples."""
+    genotypes = F.transform("samples.call_text", lambda call: F.substring_index(call, ":", 1))
     tally = F.transform(
-        F.array_distinct(genotypes),
-        lambda gt: F.struct(
-            allele_indexes(gt, _n_alts()).alias("indexes"), count_of(genotypes, gt).alias("n")
-        ),
+        "calls", lambda call: call.withField("indexes", allele_indexes(call["text"], _n_alts()))
     )
-    written = F.transform("samples.call_text", lambda call: F.substring_index(call, ":", 1))
-    return sites.withColumn("genotypes", F.coalesce(written, F.array())).withColumn(
+    return _with_distinct_calls(sites, genotypes).withColumn(
         "tally", F.filter(tally, lambda entry: is_diploid_call(entry["indexes"]))
     )
 
@@ -239,9 +246,9 @@ def em_allele_frequencies(sites: DataFrame, steps: int = EM_STEPS) -> DataFrame:
     """
     gl_place = format_place(F.col("format_keys"), "GL")
 
-    def read(call: Column) -> Column:
-        gl = likelihoods(F.get(F.split(call, ":"), gl_place))
-        return F.struct(gl.alias("gl"), allele_indexes(genotype_of(call), F.lit(1)).alias("indexes"))
+    def read(text: Column) -> Column:
+        gl = likelihoods(F.get(F.split(text, ":"), gl_place))
+        return F.struct(gl.alias("gl"), allele_indexes(genotype_of(text), F.lit(1)).alias("indexes"))
 
     def evidence(call: Column) -> Column:
         gl, copies = call["gl"], count_of(call["indexes"], 1)
@@ -251,31 +258,40 @@ def em_allele_frequencies(sites: DataFrame, steps: int = EM_STEPS) -> DataFrame:
         is_complete = (F.array_size(gl) == 3) & F.forall(gl, F.isnotnull)
         return F.when(is_complete, gl).when(is_diploid_call(call["indexes"]), certain)
 
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_samples = batch["logs"].value_lengths().fill_null(0).to_numpy() // 3
-            logs = batch["logs"].flatten().to_numpy().reshape(-1, 3)
-            alt_freq = pa.array(_maximize(logs, n_samples, steps), mask=n_samples == 0)
-            yield pa.record_batch(
-                {"record_id": batch["record_id"], "n_samples": n_samples, "alt_freq": alt_freq}
-            )
-
-    per_sample = F.transform(F.transform("samples.call_text", read), evidence)
+    weighted = F.zip_with(
+        F.transform(F.transform("calls.text", read), evidence),
+        "calls.n",
+        lambda logs, n: F.array_append(logs, n.cast("double")),
+    )
     return (
-        sites.where(_n_alts() == 1)
-        .select("record_id", F.flatten(F.array_compact(per_sample)).alias("logs"))
-        .mapInArrow(estimate, "record_id long, n_samples int, alt_freq double")
+        _with_distinct_calls(sites.where(_n_alts() == 1), F.col("samples.call_text"))
+        .select("record_id", F.array_compact(weighted).alias("evidence"))
+        .mapInArrow(
+            lambda batches: (_maximize(batch, steps) for batch in batches),
+            "record_id long, n_samples int, alt_freq double",
+        )
     )
 
 
-def _maximize(logs: np.ndarray, n_samples: np.ndarray, steps: int) -> np.ndarray:
-    """Run the steps for a batch of sites at once; ``logs`` has their samples' log10 likelihoods."""
-    hom_ref, het, hom_alt = np.ascontiguousarray(10.0 ** (logs.T - logs.max(axis=1)))
-    site = np.repeat(np.arange(len(n_samples)), n_samples)
-    frequency = np.full(len(n_samples), 0.5)
+def _maximize(sites: pa.RecordBatch, steps: int) -> pa.RecordBatch:
+    """Run the steps for a batch of sites at once.
+
+    Each item of a site's ``evidence`` is three log10 likelihoods and a number of samples.
+    """
+    items = sites["evidence"].flatten().flatten().to_numpy().reshape(-1, 4).T.copy()
+    hom_ref, het, hom_alt = 10.0 ** (items[:3] - items[:3].max(axis=0))
+    site = np.repeat(np.arange(len(sites)), sites["evidence"].value_lengths())
+    n_samples = np.bincount(site, items[3], len(sites))
+
+    frequency = np.full(len(sites), 0.5)
     for _ in range(steps):
         p = frequency[site]
         one_copy, two_copies = het * 2 * p * (1 - p), hom_alt * p * p
         copies = (one_copy + 2 * two_copies) / (hom_ref * (1 - p) ** 2 + one_copy + two_copies)
-        frequency = np.bincount(site, copies, len(n_samples)) / np.maximum(2 * n_samples, 1)
-    return np.where(frequency < _SMALLEST_FREQUENCY, 0.0, frequency)
+        frequency = np.bincount(site, items[3] * copies, len(sites)) / np.maximum(2 * n_samples, 1)
+
+    alt_freq = pa.array(frequency * (frequency >= _SMALLEST_FREQUENCY), mask=n_samples == 0)
+    return pa.record_batch(
+        [sites["record_id"], n_samples.astype(np.int32), alt_freq],
+        ["record_id", "n_samples", "alt_freq"],
+    )

@@ -1,48 +1,64 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from raresift.workspace import checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
 
-_UNLIMITED_PARTITIONS = 2**20
+_BYTES_PER_FIELD = 16
+_UNLIMITED_PARTITIONS = 2**24
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Join so that adaptive execution may spread a hot key over many tasks.
 
     Spark broadcasts a side that it finds small enough. Otherwise it splits oversized shuffle
     partitions, but only for a join that has its shuffles to itself: an aggregate on the same
-    key, just before or after the join, silently switches the splitting off. Hiding the
-    partitioning of both inputs and of the result keeps it on.
+    key, making ``lookup`` or following the join, silently switches the splitting off. Hiding the
+    partitioning of ``lookup`` and of the result keeps it on.
     """
     keys = on if isinstance(on, Column) else list(on)
-    return _forget_partitioning(
-        _forget_partitioning(left).join(_forget_partitioning(right), keys, how)
-    )
+    return _forget_partitioning(facts.join(_forget_partitioning(lookup), keys, how))
+
+
+def _forget_partitioning(df: DataFrame) -> DataFrame:
+    # Coalescing to more partitions than there are moves no data and merges no tasks.
+    return df.coalesce(_UNLIMITED_PARTITIONS)
 
 
 def measured_join(
-    left: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Join a summary of ``left`` back to it, without shuffling ``left`` if the summary is small.
+    """Join without shuffling ``facts`` at all, if ``lookup`` turns out to be small.
 
-    Spark would estimate such a summary from the large table, so it is computed and measured
-    first. Beyond :data:`MAX_BROADCAST_BYTES` this is a :func:`balanced_join`.
+    Spark's estimate for a table derived from large ones is far too high, and by the time it
+    knows better it has shuffled both sides. So ``lookup`` is checkpointed and measured first. It
+    is broadcast up to :data:`MAX_BROADCAST_BYTES`; beyond that, or if the session has switched
+    broadcasts off, this is a :func:`balanced_join`. ``shrink`` may drop or fold measured rows.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
-        return left.join(F.broadcast(lookup), list(on), how)
-    return balanced_join(left, lookup, on, how)
+    size = Observation()
+    lookup = shrink(checkpoint(lookup.observe(size, F.sum(_row_bytes(lookup)).alias("bytes"))))
+    is_allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if is_allowed and (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return balanced_join(facts, lookup, on, how)
 
 
-def _forget_partitioning(df: DataFrame) -> DataFrame:
-    # Coalescing to more partitions than there are moves no data and merges no tasks.
-    return df.coalesce(_UNLIMITED_PARTITIONS)
+def _row_bytes(df: DataFrame) -> Column:
+    varying = (
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    return F.expr(" + ".join((f"{_BYTES_PER_FIELD * len(df.columns)}L", *varying)))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raresift.functions.keys import strip_chr
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import balanced_join, measured_join
 from raresift.operators.ordered import interpolated_quantile, value_ranks
 from raresift.settings import CASE, CONTROL, DEFAULTS, MAIN, Profile, Settings
-from raresift.workspace import checkpoint
+
+_COHORT_VARIANT = ("cohort", "index_x")
 
 
 def is_relevant_feature(settings: Settings) -> Column:
@@ -58,7 +59,7 @@ def prioritize_strict(scored: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def join_carriers(annotations: DataFrame, carriers: DataFrame) -> DataFrame:
     """One row per annotation and carrier row of the same cohort and variant."""
-    return balanced_join(carriers.drop("chrom"), annotations, ["cohort", "index_x"])
+    return measured_join(carriers.drop("chrom"), annotations, _COHORT_VARIANT)
 
 
 def _variant_genes(prioritized: DataFrame) -> DataFrame:
@@ -75,10 +76,13 @@ def gene_hits(prioritized: DataFrame, carriers: DataFrame) -> DataFrame:
 
 def case_control_hits(prioritized: DataFrame, carriers: DataFrame) -> DataFrame:
     """The cases' full calls and the controls' :func:`gene_hits`, in one pass over the carriers."""
-    prioritized = checkpoint(prioritized)
-    cases = prioritized.where(F.col("cohort") == CASE)
-    control_genes = _variant_genes(prioritized.where(F.col("cohort") == CONTROL))
-    return join_carriers(cases.unionByName(control_genes, allowMissingColumns=True), carriers)
+
+    def fold_controls(rows: DataFrame) -> DataFrame:
+        cases = rows.where(F.col("cohort") == CASE)
+        control_genes = _variant_genes(rows.where(F.col("cohort") == CONTROL))
+        return cases.unionByName(control_genes, allowMissingColumns=True)
+
+    return measured_join(carriers.drop("chrom"), prioritized, _COHORT_VARIANT, shrink=fold_controls)
 
 
 def candidate_gene_genotypes(

@@ -198,14 +198,17 @@ def gene_list_matrix(spark: SparkSession, source: Source, out_dir: str | None =
 
 def genome_wide_cadd_percentile(spark: SparkSession, source: Source) -> DataFrame:
     """Rank damage scores exactly over a cohort's whole genome, beside the rank per chromosome."""
-    cleaned = clean_effects(Study(spark, source).effects(spread=True))
-    rows = checkpoint(cleaned.select("cohort", "chrom", "index_x", "feature", "cadd_raw"))
-    return cadd_percentile(cadd_percentile(rows), ["cohort"], "genome_percent", rows).drop("chrom")
+    shown = ("cohort", "index_x", "feature", "cadd_raw")
+    effects = Study(spark, source).effects(spread=True)
+    rows = checkpoint(clean_effects(effects, columns=(*shown, "chrom")))
+    ranked = cadd_percentile(cadd_percentile(rows), ["cohort"], "genome_percent", among=rows)
+    return ranked.select(*shown, "cadd_percent", "genome_percent")
 
 
 def approx_cadd_percentile(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each damage score's genome-wide percentile to within 0.01, without sorting."""
-    cleaned = clean_effects(Study(spark, source).effects(spread=True))
+    effects = Study(spark, source).effects(spread=True)
+    cleaned = clean_effects(effects, columns=("cohort", "index_x", "cadd_raw"))
     return sketches.approx_cadd_percentile(checkpoint(cleaned.select("cohort", "cadd_raw")))
 
 

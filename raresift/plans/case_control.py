@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raresift.operators import association, audits, background, prioritize
 from raresift.operators.counts import filter_carriers
-from raresift.operators.genotypes import first_alt_counts, sample_allele_counts
+from raresift.operators.genotypes import first_alt_counts
 from raresift.plans.annotation import (
     annotation_stage,
     enrich,
@@ -136,7 +136,7 @@ def vcf_case_control(
         annotations = annotation_stage(spark, annotated_dir).read()
     else:
         annotations = enrich(study, vcf_effects(study), VCF, settings)
-    counts = first_alt_counts(sample_allele_counts(study.cohort_sites(), roster))
+    counts = first_alt_counts(study.cohort_sites(), roster)
     carriers = filter_carriers(counts, roster, settings.min_alt_count)
     outputs = Outputs(study, out_dir, force=True)
     return case_control(annotations, carriers, draws, VCF, settings, outputs)

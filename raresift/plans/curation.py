@@ -19,14 +19,14 @@ from raresift.sources.study import Source, Study
 from raresift.workspace import checkpoint
 
 
-def study_calls(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def study_calls(study: Study, settings: Settings = DEFAULTS) -> DataFrame:
     """The prioritized calls of all chromosomes, read from files or computed."""
-    files = Study(spark, source).files
+    files = study.files
     if files.calls:
-        return read_calls(spark, files.calls)
+        return read_calls(study.spark, files.calls)
     if not (files.tables or files.case_effects):
         raise ValueError("No calls to curate: give the call files, or the inputs to compute them.")
-    return case_control_calls(spark, source, settings=settings)
+    return case_control_calls(study.spark, files, settings=settings)
 
 
 def curate_calls(
@@ -44,7 +44,7 @@ def curate_calls(
     outputs = Outputs(Study(spark, source), out_dir)
     if outputs and not label:
         raise ValueError("Give a label to name the curated files after.")
-    curated = curate(study_calls(spark, source, settings), settings)
+    curated = curate(study_calls(Study(spark, source), settings), settings)
     if outputs:
         outputs.export(curated, f"{label}.curated")
     return curated
@@ -133,7 +133,7 @@ def rank_genes(
     spark: SparkSession, source: Source, *, min_total: int = 20, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the genes with the most prioritized calls in the cases, before curation."""
-    return reports.rank_genes(study_calls(spark, source, settings), min_total)
+    return reports.rank_genes(study_calls(Study(spark, source), settings), min_total)
 
 
 def sample_impact_counts(

@@ -42,7 +42,7 @@ def homozygous_calls_in_roh(
 ) -> DataFrame:
     """Find recessive candidates: homozygous calls inside a run of homozygosity of the same case."""
     runs = Study(spark, source).segments("hbd")
-    return segments.homozygous_calls_in_roh(study_calls(spark, source, settings), runs)
+    return segments.homozygous_calls_in_roh(study_calls(Study(spark, source), settings), runs)
 
 
 def ibd_shared_variants(

@@ -11,6 +11,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and the wide effect tables would exceed them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.

@@ -120,17 +120,17 @@ class Study:
         """Whether the damage scores come from text files."""
         return any(getattr(self.files, name) for name in lookups.SCORE_SETS)
 
-    def table(self, name: str, spread_by: str | None = None) -> DataFrame:
+    def table(self, name: str, spread_by: str | None = None, splits_per_core: int = 1) -> DataFrame:
         """A Parquet table.
 
-        If it has fewer splits than the cluster has cores, ``spread_by`` shares out rows that
-        are costly to parse. Large tables are never shuffled for this.
+        If it has too few splits to keep all cores busy, ``spread_by`` shares out its rows before
+        they are parsed. Large tables are never shuffled for this.
         """
         if self.files.tables is None:
             raise ValueError(f"No input for {name}: give its files or a folder of tables.")
         df = self.spark.read.schema(TABLES[name]).parquet(f"{self.files.tables}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and df.select(spread_by).rdd.getNumPartitions() < cores:
+        if spread_by and df.select(spread_by).rdd.getNumPartitions() < splits_per_core * cores:
             return df.repartition(cores, spread_by)
         return df
 
@@ -170,7 +170,7 @@ class Study:
             for place, (origin, paths) in enumerate(given.items())
             if paths and origin in origins
         ]
-        records = concat_parts(parts or [self.table("vcf_records", "record_id")])
+        records = concat_parts(parts or [self.table("vcf_records", "record_id", splits_per_core=2)])
         return self.on_chromosomes(records.where(F.col("origin").isin(*origins)))
 
     def raw_calls(self) -> DataFrame:
@@ -185,13 +185,13 @@ class Study:
         """The samples' JSON annotations, as text."""
         if self.files.documents:
             return self.of_samples(effects.read_vep_json(self.spark, self.files.documents))
-        return self.of_samples(self.table("vep_json", "doc_id"))
+        return self.of_samples(self.table("vep_json", "doc_id", splits_per_core=2))
 
     def count_lines(self) -> DataFrame:
         """The lines of the samples' ragged allele count files."""
         if self.files.count_lines:
             return self.on_chromosomes(counts.read_frq_counts(self.spark, self.files.count_lines))
-        return self.on_chromosomes(self.table("allele_counts"))
+        return self.on_chromosomes(self.table("allele_counts", "pos"))
 
     def alignments(self) -> DataFrame:
         """The samples' SAM lines."""

@@ -94,15 +94,20 @@ def with_types(
 def write_tsv(df: DataFrame, path: str, by: Sequence[str] = (), null: str = NULL_TEXT) -> None:
     """Write headed files with all columns, in a ``by_<column>=<value>`` folder per group.
 
-    Nothing is quoted, so tabs and line breaks inside a value become spaces.
+    Nothing is quoted, so tabs and line breaks inside a value become spaces. Arrays are written
+    with commas.
     """
-    fields = (
-        f"translate(`{name}`, '\\t\\n\\r', '   ') AS `{name}`" if kind == "string" else f"`{name}`"
-        for name, kind in df.dtypes
-    )
+
+    def field(name: str, kind: str) -> str:
+        if kind == "string":
+            return rf"translate(`{name}`, '\t\n\r', '   ') AS `{name}`"
+        if kind.startswith("array"):
+            return f"array_join(`{name}`, ',', '{null}') AS `{name}`"
+        return f"`{name}`"
+
     folders = {f"by_{name}": F.col(name) for name in by}
     (
-        df.selectExpr(*fields)
+        df.selectExpr(*(field(name, kind) for name, kind in df.dtypes))
         .withColumns(folders)
         .hint("rebalance", *folders)
         .write.partitionBy(*folders)
