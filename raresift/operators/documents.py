@@ -61,17 +61,18 @@ _CHROM, _POS, _ALT, _CALL = 0, 1, 4, 9
 
 def _parse(documents: DataFrame) -> DataFrame:
     """Add the parsed ``document``, its input ``fields`` and, if it is unusable, the ``problem``."""
-    # The wrapper makes text after the document an error. Unpacking it with a generator keeps
-    # later filters from being pushed into copies of the parser.
-    wrapped = F.concat(F.lit('{"document":'), "doc", F.lit("}"))
-    parsed = F.from_json(wrapped, f"document {DOCUMENT_SCHEMA}, broken string", _STRICT_JSON)
+    # The parser would ignore text after a document, but cannot reach the wrapper's end past it.
+    wrapped = F.concat(F.lit('{"document":'), "doc", F.lit(',"ended":true}'))
+    schema = f"document {DOCUMENT_SCHEMA}, ended boolean, broken string"
+    # Unpacking with a generator keeps later filters from being pushed into copies of the parser.
+    parsed = F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
     problem = (
-        F.when(F.col("broken").isNotNull(), "invalid JSON")
+        F.when(F.expr("broken IS NOT NULL OR ended IS NULL"), "invalid JSON")
         .when(F.get("fields", _CALL).isNull(), "fewer than ten input fields")
         .when(whole_number(F.get("fields", _POS)).isNull(), "invalid position")
     )
     return (
-        documents.select("*", F.inline(F.array(parsed)))
+        documents.select("*", parsed)
         .withColumn("fields", words(F.col("document.input")))
         .withColumn("problem", problem)
     )

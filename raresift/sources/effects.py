@@ -60,7 +60,7 @@ def read_calls(spark: SparkSession, paths: Paths) -> DataFrame:
     """Files of prioritized calls, such as one per chromosome, under current or older names."""
     text = read_tsv_tree(spark, paths, "index_x", older_names=OLDER_CALL_NAMES)
     return with_types(
-        text.withColumn("chrom", key_chrom(strip_chr(F.col("index_x")))),
+        _with_fallback(text, "chrom", key_chrom(strip_chr(F.col("index_x")))),
         CALL_TYPES,
         optional=("rare1", "cadd_percent"),
     )

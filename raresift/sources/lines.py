@@ -143,11 +143,13 @@ def write_ordered_lines(
         *by, "explode(sequence(0, coalesce(last_shard, 0))) AS shard", "header AS line"
     )
     file = [*by, "shard"]
+    # With a stated number of tasks, many small files are not all left to a single one.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         body.withColumn("_after_header", F.lit(True))
         .unionByName(heads, allowMissingColumns=True)
         .withColumn("shard", F.format_string("%05d", "shard"))
-        .repartition(*file)
+        .repartition(tasks, *file)
         .sortWithinPartitions(*file, "_after_header", *order)
         .select(*file, "line")
         .write.partitionBy(*file)

@@ -74,7 +74,9 @@ class Outputs:
         depth = len(files.by)
         exported_run = files.notes.get("stage_run", 0)
         if exported_run == stage.run:
-            return
+            if not self._force:
+                return
+            exported_run = 0
         stale = {part[:depth] for part in stage.parts(after_run=exported_run)}
         rows = derive(stage.read({part for part in stage.parts() if part[:depth] in stale}))
         files.publish(

@@ -1,5 +1,8 @@
 """Column layouts of a study's tables. Readers state these; nothing is inferred."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 # Descriptive columns of the effect predictor's tab-separated output.
 EFFECT_TEXT_COLUMNS = tuple(
     """
@@ -86,3 +89,8 @@ SCORED_TYPES = {
     "fathmm_noncoding": "double",
     "fathmm_coding": "double",
 }
+
+
+def empty_table(spark: SparkSession, columns: str) -> DataFrame:
+    """A table without rows, from a DDL list of columns."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), columns).alias("row")).select("row.*")

@@ -147,7 +147,7 @@ class StoredTable:
         touched = ()
         if self.run:
             rows = checkpoint(rows)
-            touched = parts_of(rows, self.by)
+            touched = parts_of(rows, self.by) if self.by else self.parts()
             rows = reduce(self.read(touched).unionByName(rows))
         self.write(rows, touched, keep_others=True, order=order, notes=notes)
 

@@ -11,7 +11,7 @@ from raresift.functions.keys import key_chrom
 from raresift.settings import CANDIDATE_LIST, CASE, COHORTS, CONTROL
 from raresift.sources import counts, effects, fasta, lookups, reads, vcf
 from raresift.sources.lines import Paths
-from raresift.sources.schemas import TABLES
+from raresift.sources.schemas import TABLES, empty_table
 from raresift.sources.tsv import concat_parts
 
 RAW_ORIGIN = "sample"
@@ -233,7 +233,7 @@ class Study:
             parts.append(lookups.read_categories(self.spark, self.files.categories))
         if not parts:
             return self.table("roster")
-        entries = concat_parts([self.spark.createDataFrame([], TABLES["roster"]), *parts])
+        entries = concat_parts([empty_table(self.spark, TABLES["roster"]), *parts])
         return entries.groupBy("sample_id").agg(_only_value("cohort"), _only_value("category"))
 
     def pli(self) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raresift.sources.schemas import empty_table
 from raresift.sources.store import StoredTable, only_parts, parts_of
 from raresift.streaming.arrivals import Pace, run_stream
 from raresift.workspace import checkpoint
@@ -82,5 +83,5 @@ def keep_totals(
     spark = stream.sparkSession
     run_stream(stream.writeStream.foreachBatch(update), f"{folder}/{name}_progress", pace)
     # If no file has ever arrived, this gives the empty table its columns.
-    update(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+    update(empty_table(spark, stream.schema.toDDL()), _BEFORE_FIRST_BATCH)
     return StoredTable(spark, f"{folder}/{name}").read()

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from raresift.sources.schemas import TABLES
+from raresift.sources.store import StoredTable
 
 
 def data_dir(scale: str) -> str:
@@ -21,6 +24,19 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def moment(day: int, hour: int = 0, minute: int = 0) -> datetime:
     """An instant in March 2026."""
     return datetime(2026, 3, day, hour, minute, tzinfo=UTC)
@@ -46,6 +62,33 @@ def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+def write_text(path: Path, *lines: str) -> str:
+    """A text file, gzipped if its name says so."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
+def current_files(spark: SparkSession, folder: Path) -> dict[tuple[str, ...], list[list[str]]]:
+    """The lines of each current file of each part of a job's output."""
+
+    def lines(path: Path) -> list[str]:
+        content = path.read_bytes()
+        return (gzip.decompress(content) if path.suffix == ".gz" else content).decode().splitlines()
+
+    table = StoredTable(spark, folder)
+    return {
+        part: [lines(p) for f in table.folders([part]) for p in sorted(Path(f).rglob("part-*"))]
+        for part in table.parts()
+    }
+
+
+def all_paths(folder: Path) -> set[Path]:
+    """Everything under a folder, to see whether a run wrote or removed anything."""
+    return set(folder.rglob("*"))
+
+
 def rows(df: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a repeatable order."""
     table = df if isinstance(df, pa.Table) else df.toArrow()
