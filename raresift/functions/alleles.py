@@ -23,7 +23,8 @@ def shortest_length(alleles: Column) -> Column:
 
 def common_prefix_length(alleles: Column, limit: Column) -> Column:
     """How many leading bases, up to ``limit``, all alleles share."""
-    return _longest(limit, lambda n: F.forall(alleles, lambda a: a.startswith(F.left(alleles[0], n))))
+    first = alleles[0]
+    return _longest(limit, lambda n: F.forall(alleles, lambda a: a.startswith(F.left(first, n))))
 
 
 def common_suffix_length(alleles: Column, limit: Column) -> Column:

@@ -15,7 +15,7 @@ from raresift.workspace import checkpoint
 
 PERMUTATIONS = 1000
 
-_LOADS_PER_STEP = 2048
+_LOADS_PER_STEP = 256
 
 
 def cohort_sizes(roster: DataFrame) -> tuple[int, int]:
@@ -124,17 +124,21 @@ def _count_extremes(
     batches: Iterator[pa.RecordBatch], permutations: int
 ) -> Iterator[pa.RecordBatch]:
     """Add up each gene's shuffled loads as its rows stream past."""
-    unfinished = np.zeros(permutations, np.int64)
+    unfinished = np.zeros(permutations)
     for batch in batches:
         for start in range(0, len(batch), _LOADS_PER_STEP):
             rows = batch.slice(start, _LOADS_PER_STEP)
             words = rows["labels"].flatten().to_numpy().astype("<i8").reshape(len(rows), -1)
             is_case = np.unpackbits(words.view(np.uint8), 1, permutations, bitorder="little")
-            running = unfinished + np.cumsum(is_case * rows["load"].to_numpy()[:, None], axis=0)
-            ends = np.flatnonzero(rows["ends_gene"].to_numpy(zero_copy_only=False))
-            shuffled = np.diff(running[ends], axis=0, prepend=0)
-            unfinished = running[-1] - shuffled.sum(axis=0)
+            ends_gene = rows["ends_gene"].to_numpy(zero_copy_only=False)
 
-            genes = rows.select([*GENE, "case_load"]).take(ends)
-            n_extreme = (shuffled >= genes["case_load"].to_numpy()[:, None]).sum(axis=1)
+            # A row per gene that ends here, and a last one for the gene that goes on.
+            loads = np.zeros((ends_gene.sum() + 1, len(rows)))
+            loads[ends_gene.cumsum() - ends_gene, np.arange(len(rows))] = rows["load"]
+            shuffled = loads @ is_case.astype(float)
+            shuffled[0] += unfinished
+            unfinished = shuffled[-1]
+
+            genes = rows.select([*GENE, "case_load"]).filter(rows["ends_gene"])
+            n_extreme = (shuffled[:-1] >= genes["case_load"].to_numpy()[:, None]).sum(axis=1)
             yield genes.append_column("n_extreme", pa.array(n_extreme))

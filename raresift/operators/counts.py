@@ -16,6 +16,13 @@ def cohort_members(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("cohort").isin(*COHORTS)).select("sample_id", "cohort")
 
 
+def roster_digest(roster: DataFrame) -> str:
+    """A short text that changes when anyone joins, leaves or switches a cohort."""
+    members = cohort_members(roster)
+    size, digest = members.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*members.columns)))).first()
+    return f"{size} samples ({digest})"
+
+
 def alt_counts(lines: DataFrame) -> DataFrame:
     """Key and count of each line's first alternate allele; lines without one are skipped."""
     # The pattern matches at most once, so exploding its matches both filters and parses.

@@ -60,7 +60,8 @@ def genome_windows(tiles: DataFrame, width: int = WINDOW_WIDTH, filler: str = "N
     )
     return (
         cut_tiles(tiles, width, F.lit(1))
-        .groupBy(strip_chr(F.col("chrom")).alias("chrom"), F.col("cell_start").alias("window_start"))
+        .withColumn("chrom", strip_chr(F.col("chrom")))
+        .groupBy("chrom", F.col("cell_start").alias("window_start"))
         .agg(
             F.collect_list(F.struct("offset", "piece")).alias("pieces"),
             F.sum(F.length("piece")).cast("int").alias("n_held"),

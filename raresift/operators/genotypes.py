@@ -190,7 +190,7 @@ def _copies_of(allele_index: str) -> Column:
 
 
 def cohort_allele_counts(sites: DataFrame) -> DataFrame:
-    """Per site, the called samples' copies of REF, all ALTs, the rarer and the consequence allele."""
+    """Per site, the called copies of REF, of all ALTs, of the rarer and of the CSQ allele."""
     csq_index = place_of(F.col("alleles"), F.col("csq_allele"))
     return (
         _with_tally(_with_first_csq_allele(_with_alleles(sites)))
@@ -248,7 +248,8 @@ def em_allele_frequencies(sites: DataFrame, steps: int = EM_STEPS) -> DataFrame:
 
     def read(text: Column) -> Column:
         gl = likelihoods(F.get(F.split(text, ":"), gl_place))
-        return F.struct(gl.alias("gl"), allele_indexes(genotype_of(text), F.lit(1)).alias("indexes"))
+        indexes = allele_indexes(genotype_of(text), F.lit(1))
+        return F.struct(gl.alias("gl"), indexes.alias("indexes"))
 
     def evidence(call: Column) -> Column:
         gl, copies = call["gl"], count_of(call["indexes"], 1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -47,18 +47,18 @@ def measured_join(
     is broadcast up to :data:`MAX_BROADCAST_BYTES`; beyond that, or if the session has switched
     broadcasts off, this is a :func:`balanced_join`. ``shrink`` may drop or fold measured rows.
     """
-    size = Observation()
-    lookup = shrink(checkpoint(lookup.observe(size, F.sum(_row_bytes(lookup)).alias("bytes"))))
-    is_allowed = not facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if is_allowed and (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return balanced_join(facts, lookup, on, how)
+    lookup = checkpoint(lookup)
+    threshold = facts.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not threshold.startswith("-") and _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return facts.join(F.broadcast(shrink(lookup)), list(on), how)
+    return balanced_join(facts, shrink(lookup), on, how)
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def _size_in_bytes(df: DataFrame) -> int:
     varying = (
-        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        f"zeroifnull(octet_length(string(`{field.name}`)))"
         for field in df.schema
         if not isinstance(field.dataType, NumericType)
     )
-    return F.expr(" + ".join((f"{_BYTES_PER_FIELD * len(df.columns)}L", *varying)))
+    per_row = " + ".join((f"{_BYTES_PER_FIELD * len(df.columns)}L", *varying))
+    return df.selectExpr(f"zeroifnull(sum({per_row}))").first()[0]

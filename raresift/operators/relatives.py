@@ -1,11 +1,14 @@
 """Families and unrelated people, from the graph of long shared segments.
 
-Both algorithms shrink the graph with joins. Once it has no more than ``task_edges`` edges, a
-single task finishes it, which saves the many passes that a long chain would still need.
+Both algorithms work in passes. Each task settles what it can from its own edges, so a long chain
+does not cost a pass per link, and joins then take the settled part out of the graph.
 """
 
+import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +19,6 @@ from raresift.operators.joins import balanced_join
 from raresift.workspace import checkpoint
 
 MIN_RELATIVE_CM = 10.0
-TASK_EDGES = 250_000
 
 
 def relative_pairs(shared: DataFrame, min_cm: float = MIN_RELATIVE_CM) -> DataFrame:
@@ -38,22 +40,32 @@ def _with_relative_counts(people: DataFrame, pairs: DataFrame) -> DataFrame:
     return people.join(counts, "sample_id", "left").fillna(0, ["n_relatives"])
 
 
-def families(
-    shared: DataFrame, min_cm: float = MIN_RELATIVE_CM, task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Group the samples by chains of relatives. A family is named after its first member."""
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def families(shared: DataFrame, min_cm: float = MIN_RELATIVE_CM) -> DataFrame:
+    """Group the samples by chains of relatives. A family is named after its first member.
+
+    In each pass, every node merges into the lowest-hashed node that some task finds it connected
+    to. Such random contraction needs logarithmically many passes (Bögeholz, Brand and Todor,
+    ICDE 2020).
+    """
     edges = checkpoint(relative_pairs(shared, min_cm))
     people = shared.select(F.explode(F.array("id1", "id2")).alias("sample_id")).distinct()
     members = _with_relative_counts(people, edges).withColumn("label", F.col("sample_id"))
 
-    step = 0
-    while edges.count() > task_edges:
-        step += 1
-        leaders = checkpoint(_random_leaders(edges, step))
+    seed = 0
+    while not edges.isEmpty():
+        seed += 1
+        leaders = checkpoint(
+            edges.mapInArrow(partial(_unite, seed), "node string, leader string, ticket long")
+            .groupBy("node")
+            .agg(F.min(F.struct("ticket", "leader"))["leader"].alias("leader"))
+        )
         members = checkpoint(_relabel(members, "label", leaders))
         edges = checkpoint(_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders), "a", "b"))
-    leaders = edges.coalesce(1).mapInArrow(_unite, "node string, leader string")
-    members = checkpoint(_relabel(members, "label", leaders))
 
     named = members.groupBy("label").agg(
         F.min("sample_id").alias("family_id"), F.count("*").alias("family_size")
@@ -63,51 +75,34 @@ def families(
     )
 
 
-def _random_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Let each node pick, among itself and its neighbours, the one with the lowest hash.
-
-    Merging nodes by their pick removes a constant share of them on average, even on a chain
-    (Bögeholz, Brand and Todor, ICDE 2020).
-    """
-    ticket = F.least(*(F.struct(F.xxhash64(n, F.lit(step)), F.col(n).alias("id")) for n in "ab"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), ticket.alias("ticket"))
-        .groupBy("node")
-        .agg(F.min("ticket")["id"].alias("leader"))
-    )
-
-
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     joined = balanced_join(df, leaders.withColumnRenamed("node", column), [column], "left")
     return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
-def _pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    for batch in batches:
-        yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-
-
-def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one task's edges."""
+def _unite(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over one task's edges, in which the lowest ticket leads."""
     parent: dict[str, str] = {}
 
+    def ticket(node: str) -> int:
+        return int.from_bytes(hashlib.blake2b(f"{seed}:{node}".encode(), digest_size=7).digest())
+
     def root(node: str) -> str:
         while parent.setdefault(node, node) != node:
             parent[node] = parent[parent[node]]
             node = parent[node]
         return node
 
-    for a, b in _pairs_in(batches):
-        parent[root(b)] = root(a)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})
+    for a, b in _tuples(batches):
+        leader, follower = sorted((root(a), root(b)), key=ticket)
+        parent[follower] = leader
+    if leaders := [root(node) for node in parent]:
+        tickets = [ticket(leader) for leader in leaders]
+        yield pa.record_batch({"node": list(parent), "leader": leaders, "ticket": tickets})
 
 
 def unrelated_samples(
-    shared: DataFrame,
-    roster: DataFrame,
-    min_cm: float = MIN_RELATIVE_CM,
-    task_edges: int = TASK_EDGES,
+    shared: DataFrame, roster: DataFrame, min_cm: float = MIN_RELATIVE_CM
 ) -> DataFrame:
     """Keep each person, those with the fewest relatives first, unless a relative is kept already.
 
@@ -124,49 +119,51 @@ def unrelated_samples(
     ordered = checkpoint(
         pairs.join(turns.toDF("a", "turn_a"), "a")
         .join(turns.toDF("b", "turn_b"), "b")
-        .selectExpr(
-            "least(turn_a, turn_b) AS turn",
-            "least(turn_a, turn_b).sample_id AS earlier",
-            "greatest(turn_a, turn_b).sample_id AS later",
-        )
+        .selectExpr("least(turn_a, turn_b) AS earlier", "greatest(turn_a, turn_b) AS later")
     )
 
-    undecided, kept_by_pass = ordered, []
-    while undecided.count() > task_edges:
-        # Whoever has no undecided relative ahead is kept, and so is settled without a task.
-        unopposed = undecided.select("earlier").subtract(undecided.select("later"))
-        kept = checkpoint(_kept_first(undecided, task_edges).union(unopposed).distinct())
-        dropped = checkpoint(undecided.join(kept, "earlier", "left_semi").select("later").distinct())
-        undecided = checkpoint(
-            undecided.join(dropped, "later", "anti").join(dropped.toDF("earlier"), "earlier", "anti")
+    # An edge stays open until one of its two people is dropped. Whoever never is, is kept.
+    open_edges, dropped_by_pass = ordered, [ordered.select("earlier").limit(0)]
+    while not open_edges.isEmpty():
+        dropped = checkpoint(_dropped_for_certain(open_edges))
+        remaining = balanced_join(open_edges, dropped, ["later"], "anti")
+        open_edges = checkpoint(
+            balanced_join(remaining, dropped.toDF("earlier"), ["earlier"], "anti")
         )
-        kept_by_pass.append(kept)
-    kept_by_pass.append(_kept_first(undecided, task_edges))
+        dropped_by_pass.append(dropped)
 
     reasons = (
-        ordered.join(reduce(DataFrame.union, kept_by_pass), "earlier", "left_semi")
-        .groupBy(F.col("later").alias("sample_id"))
-        .agg(F.min("turn")["sample_id"].alias("dropped_for"))
+        ordered.join(reduce(DataFrame.union, dropped_by_pass), "earlier", "anti")
+        .groupBy(F.col("later.sample_id").alias("sample_id"))
+        .agg(F.min("earlier")["sample_id"].alias("dropped_for"))
     )
     return people.join(reasons, "sample_id", "left").select(
         *people.columns, F.col("dropped_for").isNull().alias("is_kept"), "dropped_for"
     )
 
 
-def _kept_first(undecided: DataFrame, task_edges: int) -> DataFrame:
-    """Who is kept among the people whose turn comes first.
-
-    A verdict depends only on earlier turns, so it is exact on any leading part of the edges.
-    """
-    leading = undecided.orderBy("turn", "later").limit(task_edges).select("earlier", "later")
-    return leading.mapInArrow(_take_turns, "earlier string")
+def _dropped_for_certain(open_edges: DataFrame) -> DataFrame:
+    """One pass, in which each task takes a range of turns. The first range settles entirely."""
+    opposed = open_edges.selectExpr("later AS earlier", "true AS is_opposed").distinct()
+    return (
+        balanced_join(open_edges, opposed, ["earlier"], "left")
+        .repartitionByRange("later")
+        .sortWithinPartitions("later")
+        .select("later.n_relatives", "later.sample_id", "earlier.sample_id", "is_opposed")
+        .toDF("n_relatives", "person", "rival", "is_opposed")
+        .mapInArrow(_take_turns, "n_relatives long, sample_id string")
+        .select(F.struct("n_relatives", "sample_id").alias("later"))
+    )
 
 
 def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kept, dropped = set(), set()
-    for earlier, later in _pairs_in(batches):
-        if earlier not in dropped:
-            kept.add(earlier)
-            dropped.add(later)
-    if kept:
-        yield pa.record_batch({"earlier": sorted(kept)})
+    """Drop those with a rival who is kept; keep those whose rivals are all dropped."""
+    kept, dropped = set(), {}
+    for (n_relatives, person), edges in groupby(_tuples(batches), itemgetter(0, 1)):
+        rivals = {rival: is_opposed for *_, rival, is_opposed in edges}
+        if not all(rivals.values()) or not kept.isdisjoint(rivals):
+            dropped[person] = n_relatives
+        elif rivals.keys() <= dropped.keys():
+            kept.add(person)
+    if dropped:
+        yield pa.record_batch({"n_relatives": list(dropped.values()), "sample_id": list(dropped)})

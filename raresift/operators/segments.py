@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from raresift.functions.keys import AUTOSOMES, key_position, strip_chr
 from raresift.functions.labels import ROH_CLASSES, roh_class_order
 from raresift.operators.intervals import join_containing
-from raresift.operators.joins import balanced_join
 from raresift.operators.ordered import preceding
 from raresift.workspace import checkpoint
 

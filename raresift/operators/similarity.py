@@ -6,60 +6,70 @@ from pyspark.sql import functions as F
 from raresift.operators.joins import balanced_join
 from raresift.workspace import checkpoint
 
-MIN_SIMILARITY = 0.8
+MIN_SIMILARITY = 0.7
 
 # With these, a pair of similarity 0.8 is missed less than once in ten million times.
 _BANDS = 32
 _HASHES_PER_BAND = 4
-_SIGNATURE_MARGIN = 0.25
+_MIN_SIGNATURE_AGREEMENT = 0.55
+
+# The similarity is exact for up to 4096 variants, and has a standard error near 0.01 beyond.
+_SKETCH_BITS = 12
 
 
 def near_duplicate_samples(carriers: DataFrame) -> DataFrame:
-    """The pairs of samples whose variant sets have a Jaccard similarity of at least 0.8.
+    """Pairs of samples with nearly the same variants, by Jaccard similarity.
 
-    MinHash bands propose pairs, so samples are never compared all against all, nor through the
-    carriers of each variant. The similarity of a proposed pair is then counted exactly.
+    Pairs from 0.8 up are reported, and pairs below 0.6 are not. The rows are read once, into
+    summaries of fixed size per sample. MinHash bands then propose pairs, so samples are compared
+    neither all against all nor through the carriers of each variant.
     """
-    variants = checkpoint(carriers.select("sample_id", "index_x").distinct())
-    pairs = checkpoint(_proposed_pairs(checkpoint(_signatures(variants))))
-    of_a = balanced_join(variants.toDF("sample_a", "index_x"), pairs, ["sample_a"])
-    similarity = F.expr("n_shared / (n_variants_a + n_variants_b - n_shared)")
+    samples = checkpoint(_summaries(carriers))
+    of_a, of_b = (
+        samples.toDF(f"sample_{side}", f"n_variants_{side}", f"signature_{side}", f"sketch_{side}")
+        for side in "ab"
+    )
+    agreement = F.size(F.array_intersect("signature_a", "signature_b")) / F.size("signature_a")
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
     return (
-        of_a.join(variants.toDF("sample_b", "index_x"), ["sample_b", "index_x"])
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_shared"))
-        .select(*pairs.columns, similarity.alias("similarity_estimate"))
+        _colliding_pairs(samples)
+        .join(of_a.drop("sketch_a"), "sample_a")
+        .join(of_b.drop("sketch_b"), "sample_b")
+        .where(agreement >= _MIN_SIGNATURE_AGREEMENT)
+        .join(of_a.select("sample_a", "sketch_a"), "sample_a")
+        .join(of_b.select("sample_b", "sketch_b"), "sample_b")
+        .withColumn("similarity_estimate", F.least(shared / either, F.lit(1.0)))
         .where(F.col("similarity_estimate") >= MIN_SIMILARITY)
+        .select("sample_a", "sample_b", "n_variants_a", "n_variants_b", "similarity_estimate")
     )
 
 
-def _signatures(variants: DataFrame) -> DataFrame:
+def _summaries(carriers: DataFrame) -> DataFrame:
     minima = (f"min(xxhash64({seed}, code))" for seed in range(_BANDS * _HASHES_PER_BAND))
     return (
-        variants.withColumn("code", F.xxhash64("index_x"))
+        carriers.select("sample_id", "index_x")
+        .distinct()
+        .withColumn("code", F.xxhash64("index_x"))
         .groupBy("sample_id")
-        .agg(F.count("*").alias("n_variants"), F.expr(f"array({', '.join(minima)}) AS signature"))
+        .agg(
+            F.count("*").alias("n_variants"),
+            F.expr(f"array({', '.join(minima)})").alias("signature"),
+            F.theta_sketch_agg("code", _SKETCH_BITS).alias("sketch"),
+        )
     )
 
 
-def _proposed_pairs(signatures: DataFrame) -> DataFrame:
-    """The pairs that agree on a whole band, and on enough of their signatures."""
-    bands = signatures.selectExpr(
+def _colliding_pairs(samples: DataFrame) -> DataFrame:
+    """The pairs whose signatures agree on a whole band."""
+    bands = samples.selectExpr(
         "sample_id",
         f"""explode(transform(sequence(0, {_BANDS - 1}), n ->
                 xxhash64(n, slice(signature, n * {_HASHES_PER_BAND} + 1, {_HASHES_PER_BAND}))))""",
     )
-    colliding = (
+    return (
         balanced_join(bands.toDF("sample_a", "band"), bands.toDF("sample_b", "band"), ["band"])
         .where("sample_a < sample_b")
         .drop("band")
         .distinct()
     )
-    of_a, of_b = (signatures.toDF(f"sample_{s}", f"n_variants_{s}", f"signature_{s}") for s in "ab")
-    agreement = F.size(F.array_intersect("signature_a", "signature_b")) / F.size("signature_a")
-    return (
-        colliding.join(of_a, "sample_a")
-        .join(of_b, "sample_b")
-        .where(agreement >= MIN_SIMILARITY - _SIGNATURE_MARGIN)
-        .select("sample_a", "sample_b", "n_variants_a", "n_variants_b")
-    )

@@ -61,7 +61,8 @@ FROM ({_enriched("vep_rows", EFFECT_COLUMNS, "af gnomad_af max_af", _FIVE_LISTS,
 CSQ_VALUE = "list_filter(string_split(info, ';'), lambda i: starts_with(i, 'CSQ='))[1][5:]"
 
 _CSQ_COLUMNS = ", ".join(
-    f"{dashed(f'fields[{CSQ_FIELDS.index(name) + 1}]')} AS {name}" for name in VCF_EFFECT_COLUMNS[3:]
+    dashed(f"fields[{CSQ_FIELDS.index(name) + 1}]") + f" AS {name}"
+    for name in VCF_EFFECT_COLUMNS[3:]
 )
 
 VCF_TO_ANNOTATION_TABLE = f"""
@@ -70,7 +71,8 @@ WITH records AS (
            string_split({CSQ_VALUE}, ',') AS entries
     FROM vcf_records WHERE origin IN ('case', 'control')
 ), entries AS (
-    SELECT * EXCLUDE (entries), unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no,
+    SELECT * EXCLUDE (entries), unnest(entries) AS entry,
+           generate_subscripts(entries, 1) AS entry_no,
            CASE WHEN list_unique([a[1] FOR a IN [ref] || alts]) = 1
                      AND list_unique([length(a) FOR a IN [ref] || alts]) > 1
                 THEN [{dashed("a[2:]")} FOR a IN alts] ELSE alts END AS compared
@@ -121,7 +123,8 @@ WITH term_lines AS (
            trim(split_part(line_text, chr(9), 5), ' ') AS impact
     FROM lookup_lines WHERE file_name = 'terms.tsv' AND term NOT IN ('', 'SO term')
 )
-SELECT term, (SELECT count(*) FROM term_lines later WHERE later.line_id > t.line_id)::INT AS so_score,
+SELECT term,
+       (SELECT count(*) FROM term_lines later WHERE later.line_id > t.line_id)::INT AS so_score,
        CASE impact WHEN 'HIGH' THEN 4 WHEN 'MODERATE' THEN 3 WHEN 'LOW' THEN 2
                    WHEN 'MODIFIER' THEN 1 END AS impact_rank
 FROM term_lines t QUALIFY line_id = max(line_id) OVER (PARTITION BY term)

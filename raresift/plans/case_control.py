@@ -38,7 +38,8 @@ def case_control(
     """
 
     def find_hits(rows: DataFrame) -> DataFrame:
-        return prioritize.case_control_hits(prioritize.prioritize(rows, settings, profile), carriers)
+        prioritized = prioritize.prioritize(rows, settings, profile)
+        return prioritize.case_control_hits(prioritized, carriers)
 
     def rates(hits: DataFrame) -> DataFrame:
         return background.control_background(_of_cohort(hits, CONTROL), draws, settings)

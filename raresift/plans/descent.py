@@ -25,7 +25,9 @@ def roh_by_class(
     return segments.roh_by_class(study.segments("hbd"), study.roster(), category)
 
 
-def ibd_pairs(spark: SparkSession, source: Source, *, category: str = DEFAULT_CATEGORY) -> DataFrame:
+def ibd_pairs(
+    spark: SparkSession, source: Source, *, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
     """List the segments that two samples of the same clinical category share by descent."""
     study = Study(spark, source)
     return segments.ibd_pairs(study.segments("ibd"), study.roster(), category)

@@ -69,7 +69,8 @@ def json_annotate(
     features = most_severe_features(flatten_vep_variants(documents, settings.rare2))
     terms = consequence_terms(study.lookup_lines("terms"))
     ranked = checkpoint(join_consequence_rank(features, terms, "most_severe_consequence"))
-    matrix = gene_list_matrix(study.gene_lists(), lower_case_flags(CORE_GENE_LISTS), CORE_GENE_LISTS)
+    flags = lower_case_flags(CORE_GENE_LISTS)
+    matrix = gene_list_matrix(study.gene_lists(), flags, counted=CORE_GENE_LISTS)
     scored = (
         ranked.transform(join_allele_scores, study.scores(), SCORE_SETS)
         .transform(join_gene_lists, matrix, gene="gene_id")

@@ -44,7 +44,9 @@ def biallelic_likelihoods(spark: SparkSession, source: Source) -> DataFrame:
     return genotypes.genotype_likelihood(Study(spark, source).cohort_sites())
 
 
-def multiallelic_likelihoods(spark: SparkSession, source: Source, *, order: str = "vcf") -> DataFrame:
+def multiallelic_likelihoods(
+    spark: SparkSession, source: Source, *, order: str = "vcf"
+) -> DataFrame:
     """Give each sample's consequence dosages and call likelihood at sites with several ALTs."""
     return genotypes.genotype_likelihood_multi(Study(spark, source).cohort_sites(), order)
 

@@ -39,7 +39,8 @@ WITH valid AS MATERIALIZED (
         WHEN is_paired THEN rank() OVER (
             PARTITION BY sample_id, is_paired, ends ORDER BY pair_score DESC, qname)
         ELSE row_number() OVER (
-            PARTITION BY sample_id, own_end ORDER BY is_paired DESC, base_score DESC, qname, read_id)
+            PARTITION BY sample_id, own_end
+            ORDER BY is_paired DESC, base_score DESC, qname, read_id)
         END > 1 AS is_duplicate
     FROM reads
 )

@@ -6,6 +6,7 @@ A record named ``chrom:start-end`` holds that region; any other starts at positi
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raresift.functions.text import whole_number
 from raresift.operators.genome import cut_tiles, with_stretch_start
 from raresift.operators.ordered import preceding
 from raresift.sources.lines import Paths, numbered_lines
@@ -31,7 +32,7 @@ def read_genome_tiles(spark: SparkSession, paths: Paths) -> DataFrame:
 
     record = F.struct("line_no", "line", F.zeroifnull("offset").alias("offset"))
     named = placed.withColumn("opens", F.when(is_name, record))
-    first_position = F.regexp_extract("record.line", _RECORD_NAME, 2).try_cast("long")
+    first_position = whole_number(F.regexp_extract("record.line", _RECORD_NAME, 2))
     start = F.coalesce(first_position, F.lit(1)) + F.col("offset") - F.col("record.offset")
     return (
         preceding(named, F.max, "opens", "record", **in_file_order)

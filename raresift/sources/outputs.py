@@ -90,4 +90,6 @@ class Outputs:
         self, df: DataFrame, name: str, by: Sequence[str] = (), write: Writer = write_tsv
     ) -> None:
         """Write ``df`` as files in ``name``, in place of any earlier ones."""
-        self.table(name, by).publish(partial(write, df, by=by))
+        files = self.table(name, by)
+        others = files.parts() if self._study.is_selection else ()
+        files.publish(partial(write, df, by=by), keep=others)

@@ -39,8 +39,10 @@ def only_parts(df: DataFrame, by: Sequence[str], parts: Collection[Part]) -> Dat
     """The rows of ``df`` that belong to one of ``parts``."""
     if len(by) == 1:
         return df.where(F.col(by[0]).isin([value for (value,) in parts]))
-    listed = pa.table({name: pa.array([p[n] for p in parts], "string") for n, name in enumerate(by)})
-    return df.join(df.sparkSession.createDataFrame(listed), list(by), "left_semi").select(*df.columns)
+    columns = pa.schema([(name, pa.string()) for name in by])
+    listed = pa.Table.from_pylist([dict(zip(by, part)) for part in parts], columns)
+    chosen = df.join(df.sparkSession.createDataFrame(listed), list(by), "left_semi")
+    return chosen.select(*df.columns)
 
 
 def in_deliveries(df: DataFrame, order: Column, count: int) -> list[DataFrame]:
@@ -113,14 +115,16 @@ class StoredTable:
         *,
         keep_others: bool = False,
         order: Sequence[str] = (),
+        gather: bool = True,
         notes: dict | None = None,
     ) -> None:
         """Store ``df`` as Parquet, in place of the whole table or only of its own parts.
 
-        ``parts`` count as finished even if ``df`` has no row for them. Large parts are divided
-        among tasks, and ``order`` sorts each file so that readers can skip row groups.
+        ``parts`` count as finished even if ``df`` has no row for them. ``gather`` shuffles each
+        part into as few files as its size allows, and ``order`` sorts each file so that readers
+        can skip row groups.
         """
-        balanced = df.hint("rebalance", *self.by)
+        balanced = df.hint("rebalance", *self.by) if gather else df
         if order:
             balanced = balanced.sortWithinPartitions(*self.by, *order)
         self.publish(

@@ -120,7 +120,9 @@ class Study:
         """Whether the damage scores come from text files."""
         return any(getattr(self.files, name) for name in lookups.SCORE_SETS)
 
-    def table(self, name: str, spread_by: str | None = None, splits_per_core: int = 1) -> DataFrame:
+    def table(
+        self, name: str, spread_by: str | None = None, splits_per_core: float = 0.5
+    ) -> DataFrame:
         """A Parquet table.
 
         If it has too few splits to keep all cores busy, ``spread_by`` shares out its rows before
@@ -170,7 +172,9 @@ class Study:
             for place, (origin, paths) in enumerate(given.items())
             if paths and origin in origins
         ]
-        records = concat_parts(parts or [self.table("vcf_records", "record_id", splits_per_core=2)])
+        # Only the cohorts' records, with their many samples, are costly to parse.
+        spread_by = None if set(origins) == {RAW_ORIGIN} else "record_id"
+        records = concat_parts(parts or [self.table("vcf_records", spread_by, splits_per_core=2)])
         return self.on_chromosomes(records.where(F.col("origin").isin(*origins)))
 
     def raw_calls(self) -> DataFrame:

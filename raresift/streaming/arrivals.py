@@ -35,7 +35,8 @@ def arriving_table(study: Study, name: str, pace: Pace) -> DataFrame:
     if study.files.tables is None:
         raise ValueError(f"No input for {name}: give its files or a folder of tables.")
     # As a glob, the name may stand for a single file as well as for a folder.
-    return _reader(study, pace).schema(TABLES[name]).parquet(f"{study.files.tables}/{{{name}.parquet}}")
+    path = f"{study.files.tables}/{{{name}.parquet}}"
+    return _reader(study, pace).schema(TABLES[name]).parquet(path)
 
 
 def arriving_lines(study: Study, paths: Paths, pace: Pace, name_glob: str = "*") -> DataFrame:
@@ -47,7 +48,8 @@ def arriving_lines(study: Study, paths: Paths, pace: Pace, name_glob: str = "*")
 def arriving_count_lines(study: Study, pace: Pace) -> DataFrame:
     """The lines of the samples' ragged allele count files."""
     if study.files.count_lines:
-        return parse_frq_counts(arriving_lines(study, study.files.count_lines, pace, COUNT_FILE_NAMES))
+        lines = arriving_lines(study, study.files.count_lines, pace, COUNT_FILE_NAMES)
+        return parse_frq_counts(lines)
     return arriving_table(study, "allele_counts", pace)
 
 

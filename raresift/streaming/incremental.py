@@ -20,11 +20,14 @@ from raresift.workspace import checkpoint
 _BEFORE_FIRST_BATCH = -1
 
 
-def append_once(table: StoredTable, batch_id: int, rows: DataFrame, order: Sequence[str] = ()) -> None:
+def append_once(
+    table: StoredTable, batch_id: int, rows: DataFrame, order: Sequence[str] = ()
+) -> None:
     """Add a batch's rows to a table kept by ``batch``, unless they are there already."""
     part = (str(batch_id),)
     if part not in table.parts():
-        table.write(rows.withColumn("batch", F.lit(part[0])), [part], keep_others=True, order=order)
+        labelled = rows.withColumn("batch", F.lit(part[0]))
+        table.write(labelled, [part], keep_others=True, order=order, gather=False)
 
 
 @dataclass(frozen=True)

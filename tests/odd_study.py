@@ -14,6 +14,7 @@ SEQUENCED = [*CASES, *CASES, *CONTROLS[:12], "unlisted", "nocohort"]
 
 CHROMS = ["1", "chr1", "chr1", "12", "chrX", "chrchr1", "Chr1"]
 GENES = [f"G{n}" for n in range(40)]
+LISTS = ["DDD", "Lethal", "Misc", "DDR", "Candidate", "ddd", "gene", "A.b "]
 IMPACTS = ["HIGH", "HIGH", "MODERATE", "MODERATE", "MODERATE", "LOW", "MODIFIER", "", "high"]
 TERMS = ["stop", "swap", "silent", "intron", " stop", "unlisted"]
 NUMBERS = ["", "NA", None, "NaN", "inf", "1e999", "0x1p3", "1d", "0.1,0.2", "\t1", "-0", "+.5"]
@@ -34,10 +35,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             for gene in GENES
             for n in range(2)
         ],
-        "gene_lists": [
-            (rng.choice([*GENES, "-", None]), rng.choice(kinds))
-            for kinds in [["DDD", "Lethal", "Misc", "DDR", "Candidate", "ddd", "gene", "A.b "]] * 170
-        ],
+        "gene_lists": [(rng.choice([*GENES, "-", None]), rng.choice(LISTS)) for _ in range(170)],
         "genome_tiles": _tiles(rng, stretches),
         "vcf_records": _vcf_records(rng, stretches),
         "vep_json": _documents(rng),
@@ -51,7 +49,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
 def _roster(rng: random.Random) -> list[tuple]:
     cohorts = {"case": CASES, "control": CONTROLS, None: ["nocohort"], "Case": ["miscased"]}
     categories = ["EARLY ARREST", "EARLY ARREST", "EARLY ARREST ", "early arrest", None]
-    return [(name, cohort, rng.choice(categories)) for cohort in cohorts for name in cohorts[cohort]]
+    members = [(name, cohort) for cohort in cohorts for name in cohorts[cohort]]
+    return [(*member, rng.choice(categories)) for member in members]
 
 
 def _frequency(rng: random.Random) -> str | None:
@@ -90,7 +89,8 @@ def _effects(rng: random.Random) -> list[dict]:
 
 def _counts(rng: random.Random) -> list[tuple]:
     texts = ["G:1\tA:1"] * 6 + ["G:0\tA:2"] * 4 + [" G:0 \t A:1  C:1 ", "G:2\tA:0", "G:0\tA:3"]
-    texts += [None, "", "G:2", "G:1\tA:", "G:1\tA:1:1\tC:1", "x\t:1", "G:0\tA:1234567890", "G\ta:01"]
+    texts += [None, "", "G:2", "G:1\tA:", "G:1\tA:1:1\tC:1", "x\t:1"]
+    texts += ["G:0\tA:1234567890", "G\ta:01"]
     return [
         (
             *(rng.choice(SEQUENCED), rng.choice(CHROMS), rng.randrange(1, 43), 2, 2),
@@ -162,7 +162,8 @@ def _csq_entry(rng: random.Random, gene: str) -> str:
 
 def _cohort_site(rng: random.Random) -> dict:
     pos = rng.randrange(1, 41)
-    ref, alt = rng.choice([("G", "A")] * 5 + [("G", "A,C"), ("GT", "G,GTT"), ("G", "."), ("G", "C,C")])
+    rarer = [("G", "A,C"), ("GT", "G,GTT"), ("G", "."), ("G", "C,C")]
+    ref, alt = rng.choice([("G", "A")] * 5 + rarer)
     csq = ",".join(_csq_entry(rng, GENES[pos - 1]) for _ in range(rng.randrange(4)))
     infos = [f"CSQ={csq}", f"XCSQ=A|x;CSQ={csq};CSQ=T|y"] * 4 + ["DP=3", "CSQ", None]
     site = {"chrom": rng.choice(CHROMS), "pos": pos, "ref": ref, "alt": alt}
@@ -208,8 +209,8 @@ def _document(rng: random.Random) -> str:
     fields = [rng.choice(CHROMS), rng.choice([str(pos)] * 12 + [f"0{pos}", "1e3", "9" * 19])]
     fields += [".", "G", rng.choice(["A", "A", "A,C", "C,A,A"]), "50", ".", ".", "GT:DP"]
     fields += rng.choice([[rng.choice(GENOTYPES) + ":9"]] * 15 + [[], [":9", "1/1"]])
-    populations = [{"afr": 0, "eur": 0}, {"afr": 0.05}, {"afr": 1e-5, "eur": 0.2}, {"afr": None}, {}]
-    frequencies = {allele: rng.choice(populations) for allele in rng.sample("TAC", rng.randrange(3))}
+    maps = [{"afr": 0, "eur": 0}, {"afr": 0.05}, {"afr": 1e-5, "eur": 0.2}, {"afr": None}, {}]
+    frequencies = {allele: rng.choice(maps) for allele in rng.sample("TAC", rng.randrange(3))}
     known = {"id": f"rs{pos}", "start": pos, "frequencies": frequencies}
     text = json.dumps(
         {
@@ -218,7 +219,9 @@ def _document(rng: random.Random) -> str:
             "transcript_consequences": effects("transcript_id"),
             "regulatory_feature_consequences": effects("regulatory_feature_id"),
             "intergenic_consequences": effects("other_id"),
-            "colocated_variants": rng.choice([[known], [known, {}], [{"id": "x"}, known], [], None]),
+            "colocated_variants": rng.choice(
+                [[known], [known, {}], [{"id": "x"}, known], [], None]
+            ),
         }
     )
     return rng.choice([text] * 25 + [text[:-1], text + "}{", text.replace('"', "'"), "[]", "{}"])
@@ -229,7 +232,7 @@ def _documents(rng: random.Random) -> list[tuple]:
 
 
 def _alignments(rng: random.Random, stretches: list[tuple[str, int, str]]) -> list[dict]:
-    cigars = ["10M"] * 9 + ["2S8M", "8M2S", "1H1S9M", "4M2D6M", "3M2I5M", "2=1X3N7M3H", "9M", "*", "M"]
+    cigars = ["10M"] * 9 + "2S8M 8M2S 1H1S9M 4M2D6M 3M2I5M 2=1X3N7M3H 9M * M".split()
     flags = [(99, 147)] * 6 + [(0,), (16,), (73, 133), (1123, 1171), (99, 147, 355), (99, 147, 99)]
     reads = []
     for fragment in range(260):
@@ -273,7 +276,8 @@ def _segments(rng: random.Random) -> list[tuple]:
         id1, id2 = rng.choices(rng.choice([SEQUENCED, CASES, CONTROLS[12:80]]), k=2)
         cm = rng.choice([10.0, 25.0, 9.99, 1.0, 1.0, None, math.nan])
         place = (rng.choice(CHROMS), start, start + rng.choice(lengths))
-        segments.append((id1, 1, id2, 2, *place, rng.choice([3.5, None]), cm, rng.choice(["hbd", "ibd"])))
+        lod, kind = rng.choice([3.5, None]), rng.choice(["hbd", "ibd"])
+        segments.append((id1, 1, id2, 2, *place, lod, cm, kind))
     return segments
 
 

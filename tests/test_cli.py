@@ -16,7 +16,7 @@ def test_without_a_job_every_job_is_listed_with_its_purpose(capsys):
 def test_inputs_and_settings_reach_the_job(spark, tmp_path):
     roster = write_text(tmp_path / "controls.txt", "a", "b", "c")
     settings = ["--set", "draw_size=2", "--set", "iterations=4"]
-    cli.main(["draw_controls", "--input", f"control_roster={roster}", *settings, f"--out={tmp_path}"])
+    cli.main(["draw_controls", f"--input=control_roster={roster}", *settings, f"--out={tmp_path}"])
     [lines] = current_files(spark, tmp_path / "draw_controls")[()]
     assert lines[0] == "iteration\tdraw_no\tsample_id" and len(lines) == 1 + 2 * 4
 
@@ -25,7 +25,8 @@ def test_without_an_output_folder_the_first_rows_are_shown(odd_study, capsys):
     options = ["--set", "chromosomes=X", "--set", "min_alt_count=3"]
     cli.main(["load_carriers", "--tables", odd_study, *options])
     shown = [line.replace(" ", "").split("|") for line in capsys.readouterr().out.splitlines()]
-    assert {(row[3], row[5]) for row in shown if len(row) == 7} == {("chrom", "alt_count"), ("X", "3")}
+    chrom_and_count = {(row[3], row[5]) for row in shown if len(row) == 7}
+    assert chrom_and_count == {("chrom", "alt_count"), ("X", "3")}
 
 
 @pytest.mark.parametrize(

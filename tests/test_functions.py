@@ -23,7 +23,8 @@ def test_only_finite_decimals_are_numbers(check):
 
 
 def test_whole_numbers_are_plain_digits(check):
-    check(text.whole_number, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "+1": None, "٣": None})
+    rejected = dict.fromkeys(["9" * 19, "+1", "٣"])
+    check(text.whole_number, {"007": 7, "9" * 18: 10**18 - 1} | rejected)
 
 
 def test_one_lower_case_prefix_is_stripped(check):

@@ -38,7 +38,8 @@ from tests.support import (
 
 
 def header_of(spark, folder):
-    return next(file for files in current_files(spark, folder).values() for file in files)[0].split("\t")
+    files = (file for files in current_files(spark, folder).values() for file in files)
+    return next(files)[0].split("\t")
 
 
 def data_lines(spark, folder):
@@ -55,7 +56,8 @@ def test_the_main_job_resumes_by_chromosome(spark, odd_study, tmp_path):
     assert_same(result, expected)
     assert_same(read_calls(spark, tmp_path / "calls"), expected)
     assert len(list(tmp_path.glob("hits/*/chrom=1"))) == 1
-    assert {"codons", "DDD", "ddd_", "gene_", "A_b_"} < set(header_of(spark, tmp_path / "annotated_tsv"))
+    annotated = header_of(spark, tmp_path / "annotated_tsv")
+    assert {"codons", "DDD", "ddd_", "gene_", "A_b_"} < set(annotated)
     assert header_of(spark, tmp_path / "control_genes")[-2:] == ["Cycle_100", "grand_mean"]
 
     before = all_paths(tmp_path)
@@ -89,12 +91,14 @@ def test_stored_annotations_are_filtered_without_their_source(spark, odd_study,
             spark, without_effects, out, annotated_dir=stored, settings=settings
         )
         assert bool(data_lines(spark, out / "genes_to_discard")) == (settings.discard_mean == 0)
-    assert_same(read_calls(spark, out / "calls"), run_sql(odd_study, case_control_sql.LEGACY_CASE_CONTROL))
+    expected = run_sql(odd_study, case_control_sql.LEGACY_CASE_CONTROL)
+    assert_same(read_calls(spark, out / "calls"), expected)
 
     candidates = write_text(tmp_path / "candidates.tsv", "Gene\tSYMBOL", "G3\tSG3", "G3\tSG3")
     files = StudyFiles(tables=without_effects, candidates=candidates)
     found = case_control.candidate_gene_genotypes(spark, files, out, annotated_dir=stored)
-    assert rows(found, "gene") == [("G3",)] * len(data_lines(spark, out / "candidate_genotypes")) != []
+    assert set(rows(found, "gene")) == {("G3",)}
+    assert len(data_lines(spark, out / "candidate_genotypes")) == found.count()
 
 
 def test_call_files_from_earlier_tools_are_curated_and_summarized(spark, tmp_path):
@@ -117,14 +121,16 @@ def test_call_files_from_earlier_tools_are_curated_and_summarized(spark, tmp_pat
     assert data_lines(spark, out / "multi_hit_genes") == [["P1", "G", "2", "NA"]]
     curation.cohort_summary_report(spark, files, out, label="trial")
     [report] = out.rglob("trial.output.txt")
-    assert {"trial\tvariants_nob\t1.0", "trial\tsites_sd\tNA"} < set(report.read_text().splitlines())
+    assert "trial\tvariants_nob\t1.0\n" in report.read_text()
+    assert "trial\tsites_sd\tNA\n" in report.read_text()
 
     with pytest.raises(ValueError, match="Give a label"):
         curation.curate_calls(spark, files, out)
     with pytest.raises(ValueError, match="No calls to curate"):
         curation.curate_calls(spark, StudyFiles())
     with pytest.raises(ValueError, match="lack the columns"):
-        curation.curate_calls(spark, StudyFiles(calls=write_text(tmp_path / "x", "index_x", "1:5:/A")))
+        only_keys = write_text(tmp_path / "keys.tsv", "index_x", "1:5:/A")
+        curation.curate_calls(spark, StudyFiles(calls=only_keys))
 
 
 def test_exported_lookups_and_effect_tables_can_be_read_again(spark, odd_study, tmp_path):
@@ -141,11 +147,15 @@ def test_exported_lookups_and_effect_tables_can_be_read_again(spark, odd_study,
     assert len(data_lines(spark, tmp_path / "effects_with_fathmm")) == n_cases
 
     kept = annotation.subset_sites(spark, odd_study, tmp_path)
-    assert [len(line) for line in data_lines(spark, tmp_path / "effects_at_sites")] == [41] * kept.count()
+    widths = [len(line) for line in data_lines(spark, tmp_path / "effects_at_sites")]
+    assert widths == [41] * kept.count()
 
 
 def test_count_files_lead_from_genotypes_to_carriers(spark, tmp_path):
-    lines = ["chr1\t5\t.\tA\tC,G\t.\t.\t.\tGT\t1/2\t./.", "chr2\t9\t.\tT\tTA\t.\t.\t.\tGT\t0/0\t1|1"]
+    lines = [
+        "chr1\t5\t.\tA\tC,G\t.\t.\t.\tGT\t1/2\t./.",
+        "chr2\t9\t.\tT\tTA\t.\t.\t.\tGT\t0/0\t1|1",
+    ]
     files = StudyFiles(
         case_vcfs=write_text(tmp_path / "cases.vcf.gz", f"{HEADER}\tP1\tP:2", *lines),
         case_roster=write_text(tmp_path / "cases.txt", "P1", "P:2"),
@@ -160,7 +170,8 @@ def test_count_files_lead_from_genotypes_to_carriers(spark, tmp_path):
     assert rows(counts.load_carriers(spark, reformatted, min_alt_count=2)) == [
         ("case", "P:2", "2", "2:9:/TA", 2)
     ]
-    assert rows(counts.load_carriers(spark, reformatted, chromosomes=["1"]), "sample_id") == [("P1",)]
+    on_first = counts.load_carriers(spark, reformatted, chromosomes=["1"])
+    assert rows(on_first, "sample_id") == [("P1",)]
 
 
 def test_count_deliveries_merge_in_any_order_and_twice(spark, odd_study, tmp_path):
@@ -172,7 +183,10 @@ def test_count_deliveries_merge_in_any_order_and_twice(spark, odd_study, tmp_pat
 
 
 def test_a_later_score_file_revises_the_stored_scores(spark, tmp_path):
-    releases = [["1\t5\tA\tC\t1\t10", "1\t6\tA\tC\t2\t20"], ["chr1\t6\tG\tC\tNA\t5", "2\t1\tA\tT\t3\t3"]]
+    releases = [
+        ["1\t5\tA\tC\t1\t10", "1\t6\tA\tC\t2\t20"],
+        ["chr1\t6\tG\tC\tNA\t5", "2\t1\tA\tT\t3\t3"],
+    ]
     for number, lines in enumerate(releases):
         files = StudyFiles(cadd=write_text(tmp_path / f"cadd{number}.tsv", *lines))
         stored = scores.upsert_allele_scores(spark, files, tmp_path / "out", deliveries=1)
@@ -192,7 +206,8 @@ def test_scored_sample_files_feed_the_filter_and_the_shard_lookup(spark, odd_stu
     inputs = all_paths(tmp_path / "scored")
     twice = replace(files, sample_tables=[tmp_path / "scored"] * 2)
     scores.sharded_cadd_lookup(spark, twice, tmp_path, chromosomes=["12"])
-    assert len(data_lines(spark, tmp_path / "cadd_scored")) == scored.where("index_x LIKE '12:%'").count()
+    on_twelfth = scored.where("index_x LIKE '12:%'")
+    assert len(data_lines(spark, tmp_path / "cadd_scored")) == on_twelfth.count()
     assert all_paths(tmp_path / "scored") == inputs
 
 
@@ -244,13 +259,15 @@ def test_prepared_reads_are_written_in_order_and_invalid_ones_aside(spark, odd_s
         row[1:] for row in rows(prepared, "sort_rank", *fields)
     ]
     invalid = spark.read.parquet(f"{tmp_path}/invalid_reads").count()
-    assert invalid + prepared.count() == sum(r["sample_id"] == "case1" for r in odd_tables()["alignments"])
+    given = sum(read["sample_id"] == "case1" for read in odd_tables()["alignments"])
+    assert invalid + prepared.count() == given
 
     before = all_paths(tmp_path)
     reads.prepare_alignments(spark, odd_study, tmp_path, start_at="write")
     assert all_paths(tmp_path) == before
     reads.prepare_alignments(spark, odd_study, tmp_path, start_at="write", force=True)
-    assert {path.relative_to(tmp_path).parts[0] for path in all_paths(tmp_path) - before} == {"sorted_sam"}
+    redone = {path.relative_to(tmp_path).parts[0] for path in all_paths(tmp_path) - before}
+    assert redone == {"sorted_sam"}
 
 
 def test_segment_reports_read_headerless_files(spark, tmp_path):
@@ -260,4 +277,5 @@ def test_segment_reports_read_headerless_files(spark, tmp_path):
         categories=write_text(tmp_path / "categories.tsv", "a\tLOSS", "b\tLOSS"),
     )
     assert rows(descent.roh_totals(spark, files)) == [("a", "LOSS", 1, 600_000, 0.6)]
-    assert rows(descent.ibd_pairs(spark, files, category="LOSS")) == [("b_2_a_1", "chr2", 2.5, None)]
+    pairs = descent.ibd_pairs(spark, files, category="LOSS")
+    assert rows(pairs) == [("b_2_a_1", "chr2", 2.5, None)]

@@ -25,29 +25,34 @@ def study(request, odd_study):
     return odd_study if request.param == "odd" else data_dir("sf0.01")
 
 
-def similar_pairs(carried):
+def assert_similar_pairs(found, carried):
     sets = defaultdict(set)
     for sample, variant in carried:
         sets[sample].add(variant)
-    return [
-        (a, b, len(sets[a]), len(sets[b]), jaccard)
+    exact = {
+        (a, b, len(sets[a]), len(sets[b])): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         for a, b in combinations(sorted(sets), 2)
-        if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8
-    ]
+    }
+    estimates = {row[:4]: row[4] for row in rows(found)}
+    assert {pair for pair in exact if exact[pair] >= 0.8} <= set(estimates)
+    for pair, estimate in estimates.items():
+        assert exact[pair] >= 0.6
+        assert estimate == pytest.approx(exact[pair], abs=0.05 if max(pair[2:]) > 4096 else 0)
 
 
-def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, study):
+def test_near_duplicates_agree_with_a_comparison_of_all_pairs(spark, study):
     carried = rows(run_sql(study, LOAD_CARRIERS), "sample_id", "index_x")
-    assert rows(learning.near_duplicate_samples(spark, study)) == similar_pairs(carried)
+    assert_similar_pairs(learning.near_duplicate_samples(spark, study), carried)
 
 
 def test_near_duplicates_among_copies_tiny_sets_and_close_calls(spark):
     sets = {f"shifted{n}": range(n, 90 + n) for n in range(0, 40, 5)}
     sets |= {f"copy{n}": range(500, 560) for n in range(12)}
     sets |= {"four": range(900, 904), "five": range(900, 905), "one": [999], "same": [999, 999]}
+    sets |= {f"large{n}": range(10_000 + n, 30_000 + n) for n in (0, 2200, 5100)}
     carried = [(name, str(variant)) for name in sets for variant in sets[name]]
     found = similarity.near_duplicate_samples(frame(spark, CARRIERS, carried))
-    assert rows(found) == similar_pairs(carried)
+    assert_similar_pairs(found, carried)
 
 
 def standardized_dosages(study):
@@ -102,7 +107,8 @@ def test_every_sample_is_nearest_to_its_own_cluster(spark, study):
     assert len(means) == 4
     assert list(means.index[distances.argmin(axis=1)]) == list(found.cluster_id)
     assert list(clusters.sample_id.min()) == list(means.index)
-    assert list(clusters.cohort.transform(lambda c: (c == "case").sum())) == list(found.cluster_cases)
+    cases = clusters.cohort.transform(lambda cohorts: (cohorts == "case").sum())
+    assert list(cases) == list(found.cluster_cases)
 
 
 def test_few_distinct_points_each_get_a_cluster(spark):
@@ -138,7 +144,7 @@ def test_every_annotated_variant_gets_a_probability(spark, study):
 
 
 def test_contradicting_labels_and_a_missing_class_give_null(spark):
-    labels = [("1:1", "x&likely_pathogenic"), ("1:2", "pathogenic"), ("1:2", "benign"), ("1:3", "-")]
+    labels = zip(["1:1", "1:2", "1:2", "1:3"], ["x&likely_pathogenic", "pathogenic", "benign", "-"])
     effects = [{"location": place, "allele": "A", "exon": label} for place, label in labels]
     entries = frame(spark, "vep_rows", effects).withColumnRenamed("exon", "clin_sig")
     lookups = frame(spark, "pli_scores", []), frame(spark, "ensid string, sum_genes int", [])

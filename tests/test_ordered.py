@@ -55,7 +55,8 @@ def test_tied_rows_share_the_top_rank(spark):
 @pytest.mark.parametrize(("aggregate", "step"), [(F.sum, int.__add__), (F.max, max)])
 def test_running_values_carry_across_blocks(spark, aggregate, step):
     amounts = random.Random(2).choices(range(-50, 50), k=200)
-    df = frame(spark, "g int, i int, n long", [(g, *row) for g in (1, 2) for row in enumerate(amounts)])
+    records = [(group, *row) for group in (1, 2) for row in enumerate(amounts)]
+    df = frame(spark, "g int, i int, n long", records)
     found = ordered.preceding(df, aggregate, "n", "s", by=["g"], order="i", block=F.expr("i div 7"))
     assert [row[-1] for row in rows(found)] == [None, *accumulate(amounts[:-1], step)] * 2
 

@@ -30,15 +30,17 @@ def test_rarity_labels_include_their_threshold(spark):
 @pytest.mark.parametrize(("profile", "expected"), [(MAIN, ["false"] * 2), (LEGACY, ["NOB"] * 3)])
 def test_profiles_differ_in_repeats_and_tested_frequencies(spark, profile, expected):
     row = {"location": "1:5", "allele": "A", "af": "0.5"}
-    effects = frame(spark, "vep_rows", [row, row | {"af": "5e-1", "exon": ""}, row | {"exon": "1/2"}])
+    respelled, different = row | {"af": "5e-1", "exon": ""}, row | {"exon": "1/2"}
+    effects = frame(spark, "vep_rows", [row, respelled, different])
     cleaned = annotate.clean_effects(effects, profile, columns=["rare2"])
     assert [label for (label,) in rows(cleaned)] == expected
 
 
 def test_missing_scores_rank_as_zero(spark):
     scores = [("case", "1", text) for text in ["-1", "-", "0", "2", "10"]] + [("case", "2", "9")]
-    effects = annotate.fill_missing(frame(spark, "cohort string, chrom string, cadd_raw string", scores))
-    assert [row[-1] for row in rows(annotate.cadd_percentile(effects))] == [0, 0.25, 0.25, 0.75, 1, 0]
+    effects = frame(spark, "cohort string, chrom string, cadd_raw string", scores)
+    ranked = annotate.cadd_percentile(annotate.fill_missing(effects))
+    assert [row[-1] for row in rows(ranked)] == [0, 0.25, 0.25, 0.75, 1, 0]
 
 
 def test_list_names_become_distinct_columns():
@@ -108,7 +110,8 @@ def test_the_discard_list_and_curation_have_their_own_thresholds(spark):
 
 def test_genes_are_capped_by_variants_not_rows(spark):
     sizes = {"five": 5, "six": 6}
-    records = [("s", f"v{n}", gene, f"t{t}") for gene in sizes for n in range(sizes[gene]) for t in "abc"]
+    variants = [(f"v{n}", gene) for gene in sizes for n in range(sizes[gene])]
+    records = [("s", *variant, transcript) for variant in variants for transcript in "abc"]
     capped = curate.cap_variants_per_gene(frame(spark, CALLS, records))
     assert rows(capped, "symbol", "n_variants") == [("five", 5)] * 15
     assert_same(curate.cap_variants_per_gene(capped), capped)
@@ -116,7 +119,8 @@ def test_genes_are_capped_by_variants_not_rows(spark):
 
 def test_one_sample_with_two_variants_makes_a_gene_recurrent_and_shared(spark):
     records = [("s", "v1", "G", "t", "HIGH", 2), ("s", "v2", "G", "t", "HIGH", 1)]
-    calls = frame(spark, f"{CALLS}, alt_count int", [*records, ("s", "v1", "G", "u", "MODERATE", 2)])
+    records.append(("s", "v1", "G", "u", "MODERATE", 2))
+    calls = frame(spark, f"{CALLS}, alt_count int", records)
     assert rows(reports.recurrent_genes(calls)) == [("HIGH", "G", 2, 1, 1)]
     assert rows(reports.variants_by_impact(calls)) == [("HIGH", 2), ("MODERATE", 1)]
     assert rows(reports.multi_hit_genes(calls, by="symbol")) == [("s", "G", 2, None)]
@@ -127,7 +131,8 @@ def test_one_sample_with_two_variants_makes_a_gene_recurrent_and_shared(spark):
 def test_fisher_test_on_a_textbook_table(spark):
     people = [(f"{cohort}{n}", cohort) for cohort in ("case", "control") for n in range(4)]
     carriers = {"all": people[:4], "three": people[1:5], "none": people[4:]}
-    hits = frame(spark, HITS, [("1", gene, *person) for gene in carriers for person in carriers[gene]])
+    records = [("1", gene, *person) for gene in carriers for person in carriers[gene]]
+    hits = frame(spark, HITS, records)
     tested = association.gene_burden_test(hits, frame(spark, "roster", people))
     assert {gene: (p, q) for gene, p, q in rows(tested, "symbol", "p_value", "q_value")} == {
         "all": pytest.approx((1 / 70, 3 / 70)),

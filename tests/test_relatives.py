@@ -1,4 +1,4 @@
-"""Families and unrelated sets against sequential versions, also when no task may hold the graph."""
+"""Families and unrelated sets against sequential versions, in one task and in many."""
 
 import math
 import random
@@ -7,8 +7,8 @@ from itertools import pairwise
 
 import pytest
 
-from raresift.operators.relatives import TASK_EDGES, families, unrelated_samples
-from tests.support import frame, rows
+from raresift.operators.relatives import families, unrelated_samples
+from tests.support import configured, frame, rows
 
 NAMES = [f"p{n:03}" for n in range(160)]
 
@@ -25,6 +25,12 @@ def links():
     return [*chain, *chain[:5], *hub, *tangle, ("outsider", NAMES[0], 50.0)]
 
 
+@pytest.fixture(autouse=True, params=["true", "false"], ids=["one task", "many tasks"])
+def tasks(request, spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": request.param}):
+        yield
+
+
 def relatives_among(links, people):
     relatives = defaultdict(set)
     for a, b, cm in links:
@@ -34,8 +40,7 @@ def relatives_among(links, people):
     return relatives
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 10])
-def test_families_follow_chains_of_any_length(spark, links, task_edges):
+def test_families_follow_chains_of_any_length(spark, links):
     people = {name for link in links for name in link[:2]}
     relatives = relatives_among(links, people)
     expected = []
@@ -46,11 +51,10 @@ def test_families_follow_chains_of_any_length(spark, links, task_edges):
         expected.append((name, min(family), len(family), len(relatives[name])))
 
     shared = frame(spark, "id1 string, id2 string, cm double", links)
-    assert rows(families(shared, task_edges=task_edges)) == expected
+    assert rows(families(shared)) == expected
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 25])
-def test_unrelated_people_are_chosen_greedily(spark, links, task_edges):
+def test_unrelated_people_are_chosen_greedily(spark, links):
     relatives = relatives_among(links, set(NAMES))
     kept, expected = [], []
     for name in sorted(NAMES, key=lambda name: (len(relatives[name]), name)):
@@ -60,4 +64,4 @@ def test_unrelated_people_are_chosen_greedily(spark, links, task_edges):
 
     shared = frame(spark, "id1 string, id2 string, cm double", links)
     roster = frame(spark, "roster", [(name,) for name in NAMES])
-    assert rows(unrelated_samples(shared, roster, task_edges=task_edges)) == sorted(expected)
+    assert rows(unrelated_samples(shared, roster)) == sorted(expected)

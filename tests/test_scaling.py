@@ -33,16 +33,19 @@ def plan_of(capsys):
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, plan_of):
-    facts = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 > 0, 0, id % 999) AS key", "hash(id) x")
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 > 0, 0, id % 999) AS key", "hash(id) AS x"
+    )
     lookup = spark.range(5000).groupBy((F.col("id") % 999).alias("key")).count()
     with configured(spark, AS_IF_HUGE):
-        totals = joins.balanced_join(facts, lookup, ["key"], "left").groupBy("key").sum("x", "count")
+        joined = joins.balanced_join(facts, lookup, ["key"], "left")
+        totals = joined.groupBy("key").sum("x", "count")
         totals.collect()
         assert "skew=true" in plan_of(totals)
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, plan_of, monkeypatch, limit, is_broadcast):
+def test_only_a_small_lookup_is_broadcast(spark, plan_of, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     lookup = spark.range(10**7).where("id < 100").withColumn("name", F.lit("some text"))
     joined = joins.measured_join(spark.range(10**9), lookup, ["id"])

@@ -31,7 +31,8 @@ def test_block_gzip_is_refused_under_an_extension_that_spark_would_misread(spark
 
 
 def test_effect_tables_are_matched_by_their_own_headers(spark, tmp_path):
-    write_text(tmp_path / "a.tsv", "## Uploaded_variation : id", "#Uploaded_variation\t AF ", 'v1\t"1')
+    preamble = "## Uploaded_variation : id"
+    write_text(tmp_path / "a.tsv", preamble, "#Uploaded_variation\t AF ", 'v1\t"1')
     write_text(tmp_path / "b.tsv.gz", "NEW_AF\tUploaded_variation\tAF", "0.2\tv2\t-", "", "0.3\tv3")
     table = effects.read_vep_table(spark, tmp_path)
     assert table.columns == ["uploaded_variation", "af", "new_af"]
@@ -56,7 +57,9 @@ def test_vcf_samples_are_named_by_each_files_header(spark, tmp_path):
     write_text(tmp_path / "a.vcf", f"{VCF_HEADER}\tFORMAT\tS1\tS2", f"{site}\tGT\t0/1\t1/1", "")
     write_text(tmp_path / "b.vcf.gz", f"{VCF_HEADER}\tFORMAT\tS3", f"{site}\tGT:DP\t./.:4")
     write_text(tmp_path / "c.vcf", VCF_HEADER, site)
-    records = vcf.read_vcf(spark, tmp_path).select("record_id", "samples.sample_id", "samples.call_text")
+    records = vcf.read_vcf(spark, tmp_path).select(
+        "record_id", "samples.sample_id", "samples.call_text"
+    )
     assert [row[1:] for row in rows(records)] == [
         (["S1", "S2"], ["0/1", "1/1"]),
         (["S3"], ["./.:4"]),
@@ -74,7 +77,7 @@ def test_a_large_group_is_written_as_consecutive_complete_files(spark, tmp_path)
 
     assert len(list(tmp_path.glob("v/name=big/*/*.gz"))) == 3
     assert len(list(tmp_path.glob("v/name=none/*/*.gz"))) == 1
-    back = vcf.read_vcf(spark, tmp_path / "v").select("record_id", "chrom", "pos", "samples.sample_id")
+    back = vcf.read_vcf(spark, tmp_path).select("record_id", "chrom", "pos", "samples.sample_id")
     assert [row[1:] for row in rows(back)] == [(*place, ["S"]) for place in places]
 
 
@@ -122,7 +125,8 @@ def test_the_genome_survives_fasta_of_any_layout(
 
 
 def test_score_files_skip_their_headers(spark, tmp_path):
-    cadd = write_text(tmp_path / "cadd.tsv.gz", "## v1", "#Chrom\tPos\tRef\tAlt", "1\t5\tA\tC\t-0.5\t3")
+    header = "## v1\n#Chrom\tPos\tRef\tAlt"
+    cadd = write_text(tmp_path / "cadd.tsv.gz", header, "1\t5\tA\tC\t-0.5\t3")
     fathmm = write_text(tmp_path / "fathmm.tsv", "chr\tpos\tref\talt\tscore", "chr1\t5\tA\tC\t0.25")
     assert rows(Study(spark, StudyFiles(cadd=cadd, fathmm_coding=fathmm)).scores()) == [
         (2, "fathmm_coding", "chr1", 5, "A", "C", 0.25, None),

@@ -17,7 +17,8 @@ def highest(df):
 
 def test_awkward_part_names_come_back_unchanged(spark, tmp_path):
     names = sorted(["01", "1", "", "a/b", "x=y", "*", "50%", "HLA:1 ü", "{a,b}"])
-    StoredTable(spark, tmp_path, ["chrom"]).write(frame(spark, SCHEMA, [("k", c, 1) for c in names]))
+    written = frame(spark, SCHEMA, [("k", name, 1) for name in names])
+    StoredTable(spark, tmp_path, ["chrom"]).write(written)
     table = StoredTable(spark, tmp_path)
     assert table.parts() == {(name,) for name in names}
     assert rows(table.read()) == [("k", name, 1) for name in names]
@@ -71,5 +72,5 @@ def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
 
 @pytest.mark.parametrize("count", [1, 3, 50])
 def test_deliveries_hold_every_row_once(spark, count):
-    deliveries = in_deliveries(frame(spark, "n long", [(n,) for n in range(-3, 8)]), F.col("n"), count)
+    deliveries = in_deliveries(spark.range(-3, 8).toDF("n"), F.col("n"), count)
     assert [row.n for delivery in deliveries for row in delivery.collect()] == list(range(-3, 8))
