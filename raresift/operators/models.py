@@ -101,13 +101,12 @@ def impute_cadd_scores(effects: DataFrame) -> DataFrame:
 
     A ridge regression refines the training mean of the variants with the same impacts.
     """
-    cleaned = fill_missing(
-        effects.withColumn("observed", finite_decimal(F.col("cadd_raw"))).drop(
-            "cadd_raw", "cadd_phred"
-        )
+    keyed = effects.withColumns(
+        {"index_x": effect_key(), "observed": finite_decimal(F.col("cadd_raw"))}
     )
+    cleaned = fill_missing(keyed.drop("cadd_raw", "cadd_phred"))
     variants = checkpoint(
-        cleaned.groupBy(effect_key().alias("index_x"))
+        cleaned.groupBy("index_x")
         .agg(
             F.max("observed").alias("observed"),
             F.array(*_effect_evidence(cleaned)).alias("evidence"),
