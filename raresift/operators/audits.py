@@ -1,18 +1,11 @@
-"""Checks that show what the analysis loses silently, and how its settings shape the result."""
-
-from collections.abc import Sequence
-from itertools import product
+"""Checks that show what the analysis loses silently, and where its profiles disagree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import effect_key, strip_chr
+from raresift.functions.keys import effect_key
 from raresift.functions.text import MISSING, finite_decimal
 from raresift.operators.annotate import frequency_columns, numeric_columns
-from raresift.operators.prioritize import is_relevant_feature, join_carriers
-from raresift.settings import CASE, DEFAULTS, Settings
-
-_MASK_BITS = 64
 
 
 def annotation_field_audit(effects: DataFrame) -> DataFrame:
@@ -81,63 +74,3 @@ def profile_concordance(main: DataFrame, legacy: DataFrame) -> DataFrame:
         .agg(*(F.min(rate).alias(rate) for rate in rates))
         .selectExpr("sample_id", "index_x", f"{found_in} AS found_in", *rates)
     )
-
-
-def threshold_sweep(
-    annotations: DataFrame,
-    carriers: DataFrame,
-    settings: Settings = DEFAULTS,
-    pli_percents: Sequence[int] = (50, 70, 90),
-    cadd_percents: Sequence[int] = (50, 70, 90),
-    list_counts: Sequence[int] = (1, 2, 3),
-) -> DataFrame:
-    """Count the cases' variants, genes, samples and calls under every combination of thresholds.
-
-    Both rarity labels are tried. An annotation gets one bit per combination that it passes, so
-    it is joined to its carriers once, not once per combination.
-    """
-    labels = {round(100 * settings.rare1): "rare1", round(100 * settings.rare2): "rare2"}
-    grid = list(product(labels, pli_percents, cadd_percents, list_counts))
-    if len(grid) > _MASK_BITS:
-        raise ValueError(f"One sweep takes up to {_MASK_BITS} combinations, not {len(grid)}.")
-    bits = (
-        f"""if(is_{labels[af]} AND (sum_genes >= {lists}
-                   OR pli_score >= {pli / 100}d AND cadd_percent >= {cadd / 100}d),
-               shiftleft(1L, {bit}), 0L)"""
-        for bit, (af, pli, cadd, lists) in enumerate(grid)
-    )
-    passing = (
-        annotations.where((F.col("cohort") == CASE) & is_relevant_feature(settings))
-        .withColumns({f"is_{name}": F.col(name) != settings.not_rare for name in labels.values()})
-        .groupBy("cohort", strip_chr(F.col("index_x")).alias("index_x"), "gene")
-        .agg(F.bit_or(F.expr(" | ".join(bits))).alias("mask"))
-        .where("mask != 0")
-    )
-
-    # What each count is of, as the columns that tell its items apart.
-    items = {
-        "n_variants": ["index_x"],
-        "n_genes": ["gene"],
-        "n_samples": ["sample_id"],
-        "n_calls": ["index_x", "sample_id"],
-    }
-    keys = ("index_x", "gene", "sample_id")
-    item_of_row = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys))
-    per_mask = (
-        join_carriers(passing, carriers)
-        .groupingSets(list(items.values()), *keys)
-        .agg(item_of_row.alias("item"), F.bit_or("mask").alias("mask"))
-        .groupBy("mask")
-        .agg(*(F.count_if(F.col("item") == ",".join(of)).alias(n) for n, of in items.items()))
-    )
-    totals = (
-        per_mask.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
-        .where("getbit(mask, bit) = 1")
-        .groupBy("bit")
-        .agg(*(F.sum(name).alias(name) for name in items))
-    )
-    combinations = annotations.sparkSession.range(1).selectExpr(
-        f"""inline(array({", ".join(f"struct{(bit, *row)}" for bit, row in enumerate(grid))}))
-            AS (bit, af_percent, pli_percent, cadd_min_percent, min_lists)"""
-    )
-    return combinations.join(totals, "bit", "left").drop("bit").fillna(0)

@@ -16,6 +16,8 @@ from raresift.workspace import checkpoint
 
 GENE = ("chrom", "symbol")
 
+_ITERATIONS_PER_BLOCK = 25
+
 
 def shuffle_samples(samples: DataFrame, iterations: int, seed: int) -> DataFrame:
     """Give every sample its place ``draw_no`` in one seeded shuffle per ``iteration``.
@@ -24,10 +26,17 @@ def shuffle_samples(samples: DataFrame, iterations: int, seed: int) -> DataFrame
     order nor on partitioning, and a retried task repeats it.
     """
     ticket = F.md5(F.concat_ws(":", F.lit(seed), "iteration", "sample_id"))
-    place = F.row_number().over(Window.partitionBy("iteration").orderBy(ticket, "sample_id"))
-    return samples.select(
-        F.explode(F.sequence(F.lit(1), F.lit(iterations))).alias("iteration"), "sample_id"
-    ).select("iteration", place.alias("draw_no"), "sample_id")
+    one_shuffle = Window.partitionBy("first", "iteration").orderBy(ticket, "sample_id")
+    # Tasks receive the samples once per block of iterations, and multiply them locally.
+    last = f"least(first + {_ITERATIONS_PER_BLOCK - 1}, {iterations})"
+    return (
+        samples.selectExpr(
+            "sample_id", f"explode(sequence(1, {iterations}, {_ITERATIONS_PER_BLOCK})) AS first"
+        )
+        .repartition(samples.sparkSession.sparkContext.defaultParallelism, "first")
+        .withColumn("iteration", F.expr(f"explode(sequence(first, {last}))"))
+        .select("iteration", F.row_number().over(one_shuffle).alias("draw_no"), "sample_id")
+    )
 
 
 def draw_controls(
@@ -112,7 +121,7 @@ def background_until_stable(
     """
     stops = [settings.iterations * 2**doubling for doubling in range(max_doublings + 1)]
     times_drawn = (
-        draw_controls(roster.repartition("sample_id"), settings, stops[-1])
+        draw_controls(roster, settings, stops[-1])
         .groupBy("sample_id")
         .agg(*(F.count_if(F.col("iteration") <= stop).alias(f"hits_{stop}") for stop in stops))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raresift.functions.genotypes import place_of
 from raresift.functions.text import MISSING, or_missing
-from raresift.sources.schemas import EFFECT_TEXT_COLUMNS
+from raresift.schemas import EFFECT_TEXT_COLUMNS
 
 # The pipe-separated fields of one entry, in the predictor's order.
 CSQ_FIELDS = tuple(
@@ -76,7 +76,7 @@ def explode_csq(sites: DataFrame, fields: Sequence[str] = CSQ_FIELDS) -> DataFra
     return (
         entries.withColumn("allele", F.get(alts, F.when(F.size(alts) == 1, 0).otherwise(named)))
         .where((F.col("entry") != "") & F.col("allele").isNotNull())
-        .withColumn("values", F.split("entry", r"\|"))
+        .withColumn("values", F.transform(F.split("entry", r"\|"), or_missing))
         .selectExpr(
             "record_id",
             "place + 1 AS entry_no",
@@ -85,7 +85,7 @@ def explode_csq(sites: DataFrame, fields: Sequence[str] = CSQ_FIELDS) -> DataFra
             "location",
             "allele",
             *(
-                f"if(get(values, {place}) != '', get(values, {place}), '{MISSING}') AS `{name}`"
+                f"coalesce(get(values, {place}), '{MISSING}') AS `{name}`"
                 for place, name in enumerate(fields)
                 if name != "allele"
             ),

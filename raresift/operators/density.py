@@ -50,13 +50,14 @@ def _evaluate(
     step = f"(last_x - first_x) / {GRID_POINTS - 1}"
     x = F.expr(f"if(point_no = {GRID_POINTS}, last_x, first_x + (point_no - 1) * ({step}))")
     z = (F.col("x") - F.col("value")) / F.col("bandwidth")
+    kernels = F.col("n_equal") * F.exp(-0.5 * z * z)
     scale = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     return (
         balanced_join(ranks, curves.where(F.col("n") >= 2), by)
         .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(GRID_POINTS))))
         .withColumn("x", x)
-        .groupBy(*by, "point_no", "x", *carried)
-        .agg((F.sum(F.col("n_equal") * F.exp(-0.5 * z * z)) / F.max(scale)).alias("density"))
+        .groupBy(*by, "point_no", *carried)
+        .agg(F.max("x").alias("x"), (F.sum(kernels) / F.max(scale)).alias("density"))
     )
 
 

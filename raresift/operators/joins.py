@@ -33,6 +33,11 @@ def _forget_partitioning(df: DataFrame) -> DataFrame:
     return df.coalesce(_UNLIMITED_PARTITIONS)
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Mark a table whose rows were multiplied, which Spark's size estimates do not allow for."""
+    return exploded.hint("merge")
+
+
 def measured_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from raresift.functions.keys import AUTOSOMES, key_position, strip_chr
 from raresift.functions.labels import ROH_CLASSES, roh_class_order
-from raresift.operators.intervals import join_containing
+from raresift.operators.intervals import covering_intervals
+from raresift.operators.joins import balanced_join
 from raresift.operators.ordered import preceding
 from raresift.workspace import checkpoint
 
@@ -108,10 +109,6 @@ def _distinct_intervals(segments: DataFrame, *samples: Column) -> DataFrame:
     ).distinct()
 
 
-def _longest() -> Column:
-    return F.max(F.col("ups") - F.col("lows")).alias("longest_bp")
-
-
 def homozygous_calls_in_roh(calls: DataFrame, runs: DataFrame) -> DataFrame:
     """The homozygous calls that lie in runs of their own sample, with the longest such run."""
     homozygous = (
@@ -121,10 +118,8 @@ def homozygous_calls_in_roh(calls: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("pos", key_position(F.col("index_x")))
     )
     intervals = _distinct_intervals(runs, F.col("id1").alias("sample_id"))
-    return (
-        join_containing(homozygous, intervals, ["sample_id", "chrom"], "pos", "pos")
-        .groupBy("sample_id", "index_x", "symbol")
-        .agg(F.count("*").alias("n_runs"), _longest())
+    return covering_intervals(homozygous, intervals, ["sample_id", "chrom"]).selectExpr(
+        "sample_id", "index_x", "symbol", "n_intervals AS n_runs", "longest_bp"
     )
 
 
@@ -143,9 +138,10 @@ def ibd_shared_variants(calls: DataFrame, shared: DataFrame) -> DataFrame:
         F.least("id1", "id2").alias("sample_a"),
         F.greatest("id1", "id2").alias("sample_b"),
     )
-    inside = (
-        join_containing(of_first, intervals, ["sample_a", "chrom"], "pos", "pos")
-        .groupBy("index_x", "sample_a", "sample_b")
-        .agg(F.count("*").alias("n_segments"), _longest())
+    people = carried.select("sample_id").distinct()
+    for side in ("sample_a", "sample_b"):
+        intervals = balanced_join(intervals, people.toDF(side), [side], "left_semi")
+    inside = covering_intervals(of_first, intervals, ["sample_a", "chrom"], per=["sample_b"])
+    return inside.join(of_second, ["index_x", "sample_b"], "left_semi").selectExpr(
+        "index_x", "sample_a", "sample_b", "n_intervals AS n_segments", "longest_bp"
     )
-    return inside.join(of_second, ["index_x", "sample_b"], "left_semi").select(*inside.columns)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.functions.keys import key_chrom, strip_chr
-from raresift.functions.text import or_missing
-from raresift.operators import audits, intervals, severity, sketches
+from raresift.functions.text import MISSING, or_missing
+from raresift.operators import audits, gene_lists, intervals, severity, sketches
 from raresift.operators.annotate import DERIVED_COLUMNS, annotate, cadd_percentile, clean_effects
 from raresift.operators.csq import VCF_EFFECT_COLUMNS, explode_csq, project_annotations
 from raresift.operators.gene_lists import flag_columns, list_names, lower_case_flags
-from raresift.operators.gene_lists import gene_list_matrix as matrix_of
 from raresift.operators.prioritize import prioritize
+from raresift.schemas import EFFECT_COLUMNS
 from raresift.settings import (
     COHORTS,
     DEFAULTS,
@@ -24,7 +24,6 @@ from raresift.settings import (
     Settings,
 )
 from raresift.sources.outputs import Outputs
-from raresift.sources.schemas import EFFECT_COLUMNS
 from raresift.sources.store import StoredTable, only_parts
 from raresift.sources.study import Source, Study
 from raresift.workspace import checkpoint
@@ -59,7 +58,7 @@ def enrich(
     flags = lower_case_flags(profile.gene_lists or ())
     if outputs and profile.gene_lists is None:
         flags = flag_columns(list_names(entries), reserved=(*effects.columns, *DERIVED_COLUMNS))
-    matrix = matrix_of(entries, flags, counted=profile.gene_lists)
+    matrix = gene_lists.gene_list_matrix(entries, flags, counted=profile.gene_lists)
     if not outputs:
         return annotate(effects, study.pli(), matrix, profile, settings, columns)
 
@@ -98,9 +97,10 @@ def annotate_variants(
     Any number of frequency columns and gene lists is accepted, and repeated rows count once.
     """
     study = Study(spark, source, chromosomes)
-    columns = (*ANNOTATION_COLUMNS, "max_af", "cadd_phred")
+    optional = ("max_af", "cadd_phred")
     effects = study.effects(spread=True)
-    effects = effects.withColumns({c: F.lit("-") for c in columns[-2:] if c not in effects.columns})
+    effects = effects.withColumns({c: F.lit(MISSING) for c in optional if c not in effects.columns})
+    columns = (*ANNOTATION_COLUMNS, *optional)
     outputs = Outputs(study, out_dir, force)
     return enrich(study, effects, MAIN, settings, columns, outputs).select(*columns)
 
@@ -191,9 +191,9 @@ def gene_list_matrix(spark: SparkSession, source: Source, out_dir: str | None =
     study = Study(spark, source)
     entries = study.gene_lists()
     if outputs := Outputs(study, out_dir):
-        present = matrix_of(entries, flag_columns(list_names(entries)))
+        present = gene_lists.gene_list_matrix(entries, flag_columns(list_names(entries)))
         outputs.export(present.drop("sum_genes"), "gene_matrix")
-    return matrix_of(entries, lower_case_flags(EXTENDED_GENE_LISTS))
+    return gene_lists.gene_list_matrix(entries, lower_case_flags(EXTENDED_GENE_LISTS))
 
 
 def genome_wide_cadd_percentile(spark: SparkSession, source: Source) -> DataFrame:

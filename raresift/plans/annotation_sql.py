@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from raresift.operators.csq import CSQ_FIELDS, VCF_EFFECT_COLUMNS
 from raresift.plans.common_sql import dashed, decimal, no_chr, percent_rank
-from raresift.sources.schemas import EFFECT_COLUMNS, EFFECT_TEXT_COLUMNS
+from raresift.schemas import EFFECT_COLUMNS, EFFECT_TEXT_COLUMNS
 
 _SHOWN = """cohort, chrom, index_x, gene, symbol, feature, feature_type, consequence, impact,
     cadd_raw, cadd_percent, pli_score, sum_genes, rare1, rare2"""

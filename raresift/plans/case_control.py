@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.operators import association, audits, background, prioritize
+from raresift.operators import association, audits, background, prioritize, sweep
 from raresift.operators.counts import filter_carriers
 from raresift.operators.genotypes import first_alt_counts
 from raresift.plans.annotation import (
@@ -16,9 +16,9 @@ from raresift.plans.annotation import (
     vcf_effects,
 )
 from raresift.plans.counts import study_carriers
+from raresift.schemas import CALL_TYPES
 from raresift.settings import CASE, CONTROL, DEFAULTS, LEGACY, MAIN, VCF, Profile, Settings
 from raresift.sources.outputs import Outputs
-from raresift.sources.schemas import CALL_TYPES
 from raresift.sources.study import Source, Study
 from raresift.workspace import checkpoint
 
@@ -244,7 +244,7 @@ def threshold_sweep(
     study = Study(spark, source)
     annotations = enrich(study, _of_cohort(study.effects(spread=True), CASE), MAIN, settings)
     carriers = _of_cohort(study_carriers(study, settings.min_alt_count), CASE)
-    return audits.threshold_sweep(annotations, carriers, settings)
+    return sweep.threshold_sweep(annotations, carriers, settings)
 
 
 def profile_concordance(

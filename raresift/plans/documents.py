@@ -17,11 +17,11 @@ from raresift.operators.gene_lists import gene_list_matrix, join_gene_lists, low
 from raresift.operators.prioritize import prioritize_strict
 from raresift.operators.scores import join_allele_scores
 from raresift.operators.severity import consequence_terms, join_consequence_rank
+from raresift.schemas import SCORED_TYPES
 from raresift.settings import CORE_GENE_LISTS, DEFAULTS, Settings
 from raresift.sources.effects import read_scored_tables
 from raresift.sources.lookups import SCORE_SETS
 from raresift.sources.outputs import Outputs
-from raresift.sources.schemas import SCORED_TYPES
 from raresift.sources.study import Source, Study
 from raresift.workspace import checkpoint
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from raresift.functions.keys import key_chrom, strip_chr
 from raresift.functions.labels import NEVER_OBSERVED
+from raresift.schemas import CALL_TYPES, SCORED_TYPES
 from raresift.settings import CORE_GENE_LISTS
 from raresift.sources.lines import Paths, numbered_lines, sample_of_file
-from raresift.sources.schemas import CALL_TYPES, SCORED_TYPES
 from raresift.sources.tsv import read_tsv_tree, with_types
 
 # Lower-cased column names in call files from earlier tools, and the names used here.

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.functions.keys import key_chrom
+from raresift.schemas import TABLES, empty_table
 from raresift.settings import CANDIDATE_LIST, CASE, COHORTS, CONTROL
 from raresift.sources import counts, effects, fasta, lookups, reads, vcf
 from raresift.sources.lines import Paths
-from raresift.sources.schemas import TABLES, empty_table
 from raresift.sources.tsv import concat_parts
 
 RAW_ORIGIN = "sample"

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raresift.functions.genotypes import NO_CALL
 from raresift.functions.keys import contig_order
+from raresift.operators.calls import cohort_sample_ids
 from raresift.operators.joins import measured_join
 from raresift.sources.lines import (
     MAX_LINES_PER_FILE,
@@ -92,3 +94,16 @@ def write_vcf(
     )
     headers = files.select(*by, F.concat_ws("\t", F.lit(HEADER), "sample_ids").alias("header"))
     write_ordered_lines(lines, path, by, ["contig", "pos", "line"], headers, "gzip", max_lines)
+
+
+def write_sample_vcfs(calls: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write calls with a ``call_text`` as single-sample files; ``by`` includes ``sample_id``."""
+    files = calls.select(*by).distinct().withColumn("sample_ids", F.array("sample_id"))
+    call = F.when(F.col("call_text") != "", F.col("call_text")).otherwise(NO_CALL)
+    write_vcf(calls.withColumn("calls", F.array(call)), path, by, files)
+
+
+def write_cohort_vcfs(merged: DataFrame, path: str, by: Sequence[str], roster: DataFrame) -> None:
+    """Write merged sites with their ``genotypes``; ``by`` includes ``cohort``."""
+    files = merged.select(*by).distinct().join(cohort_sample_ids(roster), "cohort")
+    write_vcf(merged.withColumn("calls", F.col("genotypes")), path, by, files)

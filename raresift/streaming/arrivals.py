@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from raresift.schemas import TABLES
 from raresift.sources.counts import COUNT_FILE_NAMES, parse_frq_counts
 from raresift.sources.lines import Paths, path_list, with_file_facts
-from raresift.sources.schemas import TABLES
 from raresift.sources.study import Study
 from raresift.sources.tsv import concat_parts
 

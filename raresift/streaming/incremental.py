@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raresift.sources.schemas import empty_table
+from raresift.schemas import empty_table
 from raresift.sources.store import StoredTable, only_parts, parts_of
 from raresift.streaming.arrivals import Pace, run_stream
 from raresift.workspace import checkpoint

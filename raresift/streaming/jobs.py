@@ -15,8 +15,8 @@ from raresift.operators.normalize import VARIANT
 from raresift.operators.prioritize import gene_hits, join_carriers
 from raresift.plans.annotation import prioritize_variants
 from raresift.plans.counts import study_carriers
+from raresift.schemas import CALL_TYPES
 from raresift.settings import CASE, CONTROL, DEFAULTS, Settings
-from raresift.sources.schemas import CALL_TYPES
 from raresift.sources.store import StoredTable
 from raresift.sources.study import RAW_ORIGIN, Source, Study
 from raresift.sources.vcf import parse_vcf

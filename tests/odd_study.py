@@ -5,7 +5,7 @@ import math
 import random
 
 from raresift.operators.csq import CSQ_FIELDS
-from raresift.sources.schemas import EFFECT_FREQUENCY_COLUMNS
+from raresift.schemas import EFFECT_FREQUENCY_COLUMNS
 from tests.support import moment
 
 CASES = ["case1", "case2", "Case3", "case 4", "case5", "cäse6"]
