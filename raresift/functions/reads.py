@@ -63,18 +63,25 @@ def trailing_clip(cigar: Column) -> Column:
 
 def cigar_items(cigar: Column) -> Column:
     """Each item's ``op`` and ``length``, with its ``read_offset`` and ``genome_offset`` from 0."""
-    items = F.regexp_extract_all(cigar, F.lit(r"\d++\D"), 0)
 
-    def describe(item: Column, place: Column) -> Column:
-        before = F.array_join(F.slice(items, 1, place), "")
-        return F.struct(
+    def append(done: Column, item: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+
+        def advanced(offset: str, letters: str) -> Column:
+            step = F.when(last["op"].isin(*letters), last["length"]).otherwise(0)
+            return F.coalesce(last[offset] + step, F.lit(0)).alias(offset)
+
+        described = F.struct(
             F.right(item, F.lit(1)).alias("op"),
             F.left(item, F.length(item) - 1).try_cast("int").alias("length"),
-            cigar_total(before, READ_OPS).try_cast("int").alias("read_offset"),
-            cigar_total(before, GENOME_OPS).alias("genome_offset"),
+            advanced("read_offset", READ_OPS),
+            advanced("genome_offset", GENOME_OPS),
         )
+        return F.concat(done, F.array(described))
 
-    return F.transform(items, describe)
+    kind = "array<struct<op: string, length: int, read_offset: int, genome_offset: long>>"
+    items = F.regexp_extract_all(cigar, F.lit(r"\d++\D"), 0)
+    return F.aggregate(items, F.array().cast(kind), append)
 
 
 def base_quality(qual: Column, place: Column) -> Column:

@@ -22,14 +22,14 @@ def cut_tiles(tiles: DataFrame, width: int, origin: Column) -> DataFrame:
     """
     first_cell = F.col("tile_start") - F.pmod(F.col("tile_start") - origin, width)
     cells = F.sequence(first_cell, F.expr("tile_start + length(seq) - 1"), F.lit(width))
+    piece = f"string(substr(seq, int(cell_start + offset - tile_start) + 1, {width} - offset))"
     return (
         tiles.where(F.col("seq") != "")
+        # Cutting bytes takes constant time, whereas cutting text counts characters from the left.
+        .withColumn("seq", F.col("seq").cast("binary"))
         .withColumn("cell_start", F.explode(cells))
         .withColumn("offset", F.expr("int(greatest(tile_start - cell_start, 0))"))
-        .withColumn(
-            "piece",
-            F.expr(f"substr(seq, int(cell_start + offset - tile_start) + 1, {width} - offset)"),
-        )
+        .withColumn("piece", F.expr(piece))
         .drop("seq", "tile_start")
     )
 

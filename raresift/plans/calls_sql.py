@@ -17,6 +17,12 @@ SELECT chrom, window_start, string_agg(coalesce(base, 'N'), '' ORDER BY pos) AS
 FROM positions LEFT JOIN bases USING (chrom, pos) GROUP BY ALL
 """
 
+FILTER_QUALITY = f"""
+SELECT record_id, chrom, pos, ref, alt, number AS qual
+FROM (SELECT *, {decimal("qual")} AS number FROM vcf_records)
+WHERE origin = 'sample' AND number > 20
+"""
+
 _RAW = f"""
 SELECT record_id, {no_chr("chrom")} AS chrom, pos, upper(ref) AS ref, upper(alt) AS alt
 FROM vcf_records WHERE origin = 'sample'

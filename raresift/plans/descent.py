@@ -17,6 +17,15 @@ def roh_totals(spark: SparkSession, source: Source) -> DataFrame:
     return segments.roh_totals(study.segments("hbd"), study.roster())
 
 
+def classify_segments(spark: SparkSession, source: Source) -> DataFrame:
+    """List every listed sample's runs of homozygosity, with length, length class and category."""
+    study = Study(spark, source)
+    runs = segments.join_sample_category(study.segments("hbd"), study.roster())
+    return segments.classify_segments(runs).select(
+        "sample_id", "category", "chrom", "start_pos", "end_pos", "len_mb", "roh_class"
+    )
+
+
 def roh_by_class(
     spark: SparkSession, source: Source, *, category: str = DEFAULT_CATEGORY
 ) -> DataFrame:

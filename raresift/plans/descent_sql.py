@@ -10,6 +10,13 @@ SELECT sample_id, category, count(*) AS n_segments, sum(end_pos - start_pos)::BI
 FROM descent_segments JOIN roster ON id1 = sample_id WHERE kind = 'hbd' GROUP BY 1, 2
 """
 
+CLASSIFY_SEGMENTS = """
+SELECT sample_id, category, chrom, start_pos, end_pos, (end_pos - start_pos) / 1e6 AS len_mb,
+       CASE WHEN len_mb <= 0.5 THEN 'short' WHEN len_mb > 5 THEN 'long' ELSE 'intermediate' END
+           AS roh_class
+FROM descent_segments JOIN roster ON id1 = sample_id WHERE kind = 'hbd'
+"""
+
 ROH_BY_CLASS = """
 SELECT sample_id, ['short', 'intermediate', 'long'][class_order] AS roh_class, class_order,
        count(*) AS n_segments, sum(bases) / 1e6 AS sum_mb

@@ -110,10 +110,16 @@ def numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def tab_fields(names: Sequence[str], line: str = "line", limit: int = -1) -> list[Column]:
-    """The tab-separated fields of a line, named in order; absent ones are null."""
-    fields = f"split(`{line}`, '\\t', {limit})"
-    return [F.expr(f"get({fields}, {place})").alias(name) for place, name in enumerate(names)]
+def split_tabs(lines: DataFrame, names: Sequence[str], keep_rest: bool = False) -> DataFrame:
+    """Replace ``line`` by its tab-separated fields, named in order; absent ones are null.
+
+    Further fields are dropped, or with ``keep_rest`` stay part of the last one.
+    """
+    others = [name for name in lines.columns if name not in ("line", *names)]
+    fields = F.split("line", "\t", len(names) if keep_rest else -1)
+    return lines.withColumn("_fields", fields).selectExpr(
+        *others, *(f"get(_fields, {place}) AS `{name}`" for place, name in enumerate(names))
+    )
 
 
 def write_ordered_lines(

@@ -11,7 +11,7 @@ from raresift.sources.lines import (
     numbered_lines,
     read_lines,
     sample_of_file,
-    tab_fields,
+    split_tabs,
     write_ordered_lines,
 )
 
@@ -29,8 +29,9 @@ def read_alignments(spark: SparkSession, paths: Paths) -> DataFrame:
         .select(
             F.col("line_id").alias("read_id"),
             sample_of_file(F.col("file")).alias("sample_id"),
-            *tab_fields(SAM_FIELDS, limit=len(SAM_FIELDS)),
+            "line",
         )
+        .transform(split_tabs, SAM_FIELDS, keep_rest=True)
         .withColumns({name: F.col(name).try_cast(kind) for name, kind in _SAM_NUMBERS.items()})
     )
 

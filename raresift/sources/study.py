@@ -21,6 +21,10 @@ LOOKUP_FILES = {"terms": "terms.tsv", "ranges": "ranges.tsv", "sites": "sites.tx
 
 _RECORD_IDS_PER_ORIGIN = 2**48
 
+# Splits per core below which it pays to deal out a table's rows before parsing them.
+_FOR_SHORT_ROWS = 0.5
+_FOR_LONG_ROWS = 2
+
 
 @dataclass(frozen=True)
 class StudyFiles:
@@ -120,20 +124,18 @@ class Study:
         """Whether the damage scores come from text files."""
         return any(getattr(self.files, name) for name in lookups.SCORE_SETS)
 
-    def table(
-        self, name: str, spread_by: str | None = None, splits_per_core: float = 0.5
-    ) -> DataFrame:
+    def table(self, name: str, splits_per_core: float = 0) -> DataFrame:
         """A Parquet table.
 
-        If it has too few splits to keep all cores busy, ``spread_by`` shares out its rows before
-        they are parsed. Large tables are never shuffled for this.
+        If it has fewer than ``splits_per_core``, its rows are dealt out evenly, so that all cores
+        share the work of parsing them. Large tables are never shuffled for this.
         """
         if self.files.tables is None:
             raise ValueError(f"No input for {name}: give its files or a folder of tables.")
         df = self.spark.read.schema(TABLES[name]).parquet(f"{self.files.tables}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        if spread_by and df.select(spread_by).rdd.getNumPartitions() < splits_per_core * cores:
-            return df.repartition(cores, spread_by)
+        if splits_per_core and df.select().rdd.getNumPartitions() < splits_per_core * cores:
+            return df.repartition(cores, F.col("_metadata.row_index"))
         return df
 
     def on_chromosomes(self, df: DataFrame, chrom: Column | None = None) -> DataFrame:
@@ -155,7 +157,7 @@ class Study:
             for cohort, paths in given.items()
             if paths
         ]
-        rows = concat_parts(parts or [self.table("vep_rows", "location" if spread else None)])
+        rows = concat_parts(parts or [self.table("vep_rows", _FOR_SHORT_ROWS if spread else 0)])
         return self.on_chromosomes(rows, key_chrom(F.col("location")))
 
     def vcf_records(self, origins: Sequence[str] = (RAW_ORIGIN, *COHORTS)) -> DataFrame:
@@ -172,9 +174,8 @@ class Study:
             for place, (origin, paths) in enumerate(given.items())
             if paths and origin in origins
         ]
-        # Only the cohorts' records, with their many samples, are costly to parse.
-        spread_by = None if set(origins) == {RAW_ORIGIN} else "record_id"
-        records = concat_parts(parts or [self.table("vcf_records", spread_by, splits_per_core=2)])
+        splits_per_core = _FOR_SHORT_ROWS if set(origins) == {RAW_ORIGIN} else _FOR_LONG_ROWS
+        records = concat_parts(parts or [self.table("vcf_records", splits_per_core)])
         return self.on_chromosomes(records.where(F.col("origin").isin(*origins)))
 
     def raw_calls(self) -> DataFrame:
@@ -189,19 +190,19 @@ class Study:
         """The samples' JSON annotations, as text."""
         if self.files.documents:
             return self.of_samples(effects.read_vep_json(self.spark, self.files.documents))
-        return self.of_samples(self.table("vep_json", "doc_id", splits_per_core=2))
+        return self.of_samples(self.table("vep_json", _FOR_LONG_ROWS))
 
     def count_lines(self) -> DataFrame:
         """The lines of the samples' ragged allele count files."""
         if self.files.count_lines:
             return self.on_chromosomes(counts.read_frq_counts(self.spark, self.files.count_lines))
-        return self.on_chromosomes(self.table("allele_counts", "pos"))
+        return self.on_chromosomes(self.table("allele_counts", _FOR_SHORT_ROWS))
 
     def alignments(self) -> DataFrame:
         """The samples' SAM lines."""
         if self.files.alignments:
             return self.of_samples(reads.read_alignments(self.spark, self.files.alignments))
-        return self.of_samples(self.table("alignments", "read_id"))
+        return self.of_samples(self.table("alignments", _FOR_SHORT_ROWS))
 
     def genome(self) -> DataFrame:
         """The genome, in tiles that do not overlap."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.operators.joins import measured_join
-from raresift.sources.lines import Paths, file_reader, input_paths, read_lines, tab_fields
+from raresift.sources.lines import Paths, file_reader, input_paths, read_lines, split_tabs
 
 NULL_TEXT = "NA"
 MAX_LAYOUTS = 100
@@ -57,7 +57,7 @@ def read_tsv_tree(
 
     def split_by(header: str, of: DataFrame) -> DataFrame:
         names = [_column_name(name, older_names or {}) for name in header.split("\t")]
-        return of.select(*tab_fields(names), "file")
+        return split_tabs(of.select("file", "line"), names)
 
     if len(layouts) <= 1:
         return split_by(layouts[0] if layouts else key_column, rows)

@@ -13,7 +13,7 @@ from raresift.sources.lines import (
     MAX_LINES_PER_FILE,
     Paths,
     numbered_lines,
-    tab_fields,
+    split_tabs,
     write_ordered_lines,
 )
 
@@ -37,13 +37,11 @@ def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
     line = F.col("line")
     names = (
         lines.where(line.startswith("#CHROM"))
-        .select("file", *tab_fields((*FIELDS, "names"), limit=len(FIELDS) + 1))
+        .transform(split_tabs, (*FIELDS, "names"), keep_rest=True)
         .groupBy("file")
         .agg(F.split(F.min("names"), "\t").alias("names"))
     )
-    records = lines.where(~line.startswith("#")).select(
-        "*", *tab_fields((*FIELDS, "calls"), limit=len(FIELDS) + 1)
-    )
+    records = split_tabs(lines.where(~line.startswith("#")), (*FIELDS, "calls"), keep_rest=True)
     samples = F.transform(
         F.split("calls", "\t"),
         lambda call, place: F.struct(

@@ -27,7 +27,9 @@ class Pace:
 
 
 def _reader(study: Study, pace: Pace) -> DataStreamReader:
-    return study.spark.readStream.option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default, Spark would ignore a file that arrives with a modification time a week old.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return study.spark.readStream.options(**options)
 
 
 def arriving_table(study: Study, name: str, pace: Pace) -> DataFrame:

@@ -83,7 +83,8 @@ def test_plans_have_no_nested_loops_or_row_wise_python(spark, plan_of, job):
 def test_scans_are_pruned_and_filtered(spark, plan_of):
     plan = plan_of(counts.load_carriers(spark, data_dir("sf0.001"), chromosomes=["7"]))
     assert "In(chrom, [7,chr7])" in plan
-    assert "struct<sample_id:string,chrom:string,pos:bigint,counts:string>" in plan
+    read = re.findall(r"[<,]([a-z]\w*):", "".join(re.findall("ReadSchema: .*", plan)))
+    assert read == ["sample_id", "chrom", "pos", "counts", "sample_id", "cohort"]
 
 
 def test_scratch_folders_are_new_and_shared(spark):

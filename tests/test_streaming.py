@@ -1,5 +1,8 @@
 """Streams give the batch result, whatever the arrival order, across stops and replays."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,7 +78,7 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, monkeypatch, totals_were_
     assert len(passed) == len(set(passed)) == sum(n for (n,) in rows(intake, "n_passed"))
 
 
-def test_a_corrected_count_file_lowers_the_total(spark, tmp_path):
+def test_a_correction_lowers_a_total_and_a_late_file_replaces_nothing(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     files = StudyFiles(count_lines=inbox, case_roster=write_text(tmp_path / "cases.txt", "a", "b"))
@@ -90,6 +93,11 @@ def test_a_corrected_count_file_lowers_the_total(spark, tmp_path):
     write_text(inbox / "corrected/a.chr1.frq.count", "1\t5\t2\t2\tG:2\tA:0")
     assert totals() == [("case", "1:5:/A", 2, 1, 1, 2)]
 
+    lines = [f"1\t{pos}\t2\t2\tG:1\tA:1" for pos in (5, 6)]
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(write_text(inbox / "late/b.chr1.frq.count", *lines), (a_year_ago, a_year_ago))
+    assert totals() == [("case", "1:5:/A", 2, 1, 1, 2), ("case", "1:6:/A", 1, 1, 0, 1)]
+
 
 def test_a_redelivered_vcf_file_adds_no_calls(spark, tmp_path):
     records = [f"chr1\t{pos}\t.\tA\tC\t{qual}\t.\t.\tGT\t0/1" for pos, qual in [(5, 50), (6, 20)]]
