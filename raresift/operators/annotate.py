@@ -53,8 +53,8 @@ def fill_missing(effects: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each distinct row, where all columns of ``df`` tell rows apart.
 
-    The others are shuffled as a 128-bit fingerprint, which only has to tell apart the few rows
-    that agree in every kept column.
+    The others, which must hold no nulls, are shuffled as a 128-bit fingerprint. It only has to
+    tell apart the few rows that agree in every kept column.
     """
     others = [name for name in df.columns if name not in columns]
     fingerprint = (F.xxhash64(F.lit(seed), *others).alias(f"_half_{seed}") for seed in (1, 2))

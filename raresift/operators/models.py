@@ -17,6 +17,7 @@ from raresift.functions.labels import IMPACTS
 from raresift.functions.text import finite_decimal
 from raresift.operators.annotate import fill_missing, frequency_columns, join_pli
 from raresift.operators.gene_lists import join_gene_lists
+from raresift.operators.joins import measured_join
 from raresift.workspace import checkpoint
 
 # Clinical significance labels that count as harmful and as harmless.
@@ -123,7 +124,7 @@ def impute_cadd_scores(effects: DataFrame) -> DataFrame:
 
     means = variants.where(is_training).groupBy("impacts").agg(F.avg("observed").alias("mean"))
     features = array_to_vector(F.array_append("evidence", F.coalesce("mean", F.lit(overall_mean))))
-    described = variants.join(means, "impacts", "left").withColumn("features", features)
+    described = measured_join(variants, means, ["impacts"], "left").withColumn("features", features)
     regression = LinearRegression(
         labelCol="observed", predictionCol="predicted", regParam=0.005, solver="normal"
     )

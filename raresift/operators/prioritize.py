@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from raresift.functions.text import or_missing
 from raresift.functions.keys import strip_chr
 from raresift.operators.joins import balanced_join, measured_join
 from raresift.operators.ordered import interpolated_quantile, value_ranks
@@ -85,9 +86,13 @@ def case_control_hits(prioritized: DataFrame, carriers: DataFrame) -> DataFrame:
     return measured_join(carriers.drop("chrom"), prioritized, _COHORT_VARIANT, shrink=fold_controls)
 
 
-def candidate_gene_genotypes(
-    annotations: DataFrame, candidates: DataFrame, counts: DataFrame
-) -> DataFrame:
-    """Every annotation of the ``candidates`` genes, unfiltered, with every count of its variant."""
-    in_candidates = balanced_join(annotations, candidates.distinct(), ["gene"], "left_semi")
-    return join_carriers(in_candidates.withColumn("index_x", strip_chr(F.col("index_x"))), counts)
+def in_genes(effects: DataFrame, genes: DataFrame) -> DataFrame:
+    """The effect rows, enriched or not, whose ``gene`` is listed."""
+    listed = genes.select(F.col("gene").alias("listed_gene")).distinct()
+    is_listed = or_missing(F.col("gene")) == F.col("listed_gene")
+    return balanced_join(effects, listed, is_listed, "left_semi")
+
+
+def candidate_gene_genotypes(annotations: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every annotation, unfiltered, with every count of its variant in its cohort."""
+    return join_carriers(annotations.withColumn("index_x", strip_chr(F.col("index_x"))), counts)

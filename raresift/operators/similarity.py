@@ -61,7 +61,10 @@ def _summaries(carriers: DataFrame) -> DataFrame:
 
 
 def _colliding_pairs(samples: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree on a whole band."""
+    """The pairs whose signatures agree on a whole band.
+
+    A band has one row per sample. Only copies crowd into one, and their pairs are the result.
+    """
     bands = samples.selectExpr(
         "sample_id",
         f"""explode(transform(sequence(0, {_BANDS - 1}), n ->

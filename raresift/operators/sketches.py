@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raresift.functions.text import without_nan
+from raresift.operators.joins import measured_join
 
 RANK_ACCURACY = 10_000
 
@@ -22,16 +23,9 @@ def approx_cadd_percentile(cleaned: DataFrame) -> DataFrame:
         F.count("*").alias("n"),
     )
     share_below = f"size(filter(cuts, cut -> cut < cadd_raw)) / {_PERCENTILE_CUTS}"
-    return (
-        cleaned.groupBy("cohort", "cadd_raw")
-        .agg(F.count("*").alias("n_rows"))
-        .join(cohorts, "cohort")
-        .selectExpr(
-            "cohort",
-            "cadd_raw",
-            "n_rows",
-            f"least({share_below} * n / greatest(n - 1, 1), 1d) AS percent_estimate",
-        )
+    scores = cleaned.groupBy("cohort", "cadd_raw").agg(F.count("*").alias("n_rows"))
+    return measured_join(scores, cohorts, ["cohort"]).selectExpr(
+        *scores.columns, f"least({share_below} * n / greatest(n - 1, 1), 1d) AS percent_estimate"
     )
 
 

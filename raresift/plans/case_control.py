@@ -271,13 +271,15 @@ def candidate_gene_genotypes(
     """
     study = Study(spark, source)
     shown = "index_x gene symbol feature consequence impact rare2 cadd_raw pli_score".split()
+    candidates = study.candidate_genes()
     if annotated_dir:
-        annotations = annotation_stage(spark, annotated_dir).read()
+        annotations = prioritize.in_genes(annotation_stage(spark, annotated_dir).read(), candidates)
     else:
-        annotations = enrich(study, study.effects(spread=True), columns=("cohort", *shown))
-    genotypes = prioritize.candidate_gene_genotypes(
-        annotations, study.candidate_genes(), study_carriers(study, min_alt_count)
-    )
+        # No percentile is shown, so the other genes' rows need not be enriched at all.
+        effects = prioritize.in_genes(study.effects(), candidates)
+        annotations = enrich(study, effects, columns=("cohort", *shown))
+    counts = study_carriers(study, min_alt_count)
+    genotypes = prioritize.candidate_gene_genotypes(annotations, counts)
     if outputs := Outputs(study, out_dir):
         outputs.export(genotypes, "candidate_genotypes")
     return genotypes.select("cohort", "sample_id", *shown, "alt_count")
