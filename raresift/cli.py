@@ -28,8 +28,18 @@ from raresift.sources.study import Study, StudyFiles
 from raresift.streaming import jobs as streaming
 
 _MODULES = (
-    *(reads, calls, genotypes, counts, scores, annotation, documents),
-    *(case_control, curation, descent, learning, streaming),
+    reads,
+    calls,
+    genotypes,
+    counts,
+    scores,
+    annotation,
+    documents,
+    case_control,
+    curation,
+    descent,
+    learning,
+    streaming,
 )
 
 # A job is a public function of one of these modules that takes a session and a source.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.operators import association, audits, background, prioritize, sweep
-from raresift.operators.counts import filter_carriers
+from raresift.operators.counts import filter_carriers, roster_digest
 from raresift.operators.genotypes import first_alt_counts
 from raresift.plans.annotation import (
     annotation_stage,
@@ -24,6 +24,7 @@ from raresift.workspace import checkpoint
 
 
 def case_control(
+    study: Study,
     annotations: DataFrame,
     carriers: DataFrame,
     draws: DataFrame,
@@ -57,7 +58,9 @@ def case_control(
     if not outputs:
         return calls(checkpoint(find_hits(annotations))).select(*CALL_TYPES)
     stage = outputs.table("hits", by=["chrom"])
-    hits = outputs.save_stage(stage, annotations, find_hits, made_with=(profile, settings))
+    made_with = (profile, settings, roster_digest(study.roster()))
+    annotated = annotation_stage(study.spark, outputs.folder)
+    hits = outputs.save_stage(stage, annotations, find_hits, made_with, after=annotated)
     outputs.export_stage(stage, "control_genes", control_genes)
     outputs.export_stage(stage, "genes_to_discard", discard_list)
     outputs.export_stage(stage, "calls", calls)
@@ -90,7 +93,7 @@ def case_control_calls(
     draws = background.draw_controls(study.roster(), settings)
     annotations = enrich(study, study.effects(spread=True), MAIN, settings, outputs=outputs)
     carriers = study_carriers(study, settings.min_alt_count)
-    return case_control(annotations, carriers, draws, MAIN, settings, outputs)
+    return case_control(study, annotations, carriers, draws, MAIN, settings, outputs)
 
 
 def legacy_case_control(
@@ -114,7 +117,7 @@ def legacy_case_control(
         annotations = enrich(study, legacy_effects(study), LEGACY, settings)
     carriers = study_carriers(study, settings.min_alt_count)
     outputs = Outputs(study, out_dir, force=True)
-    return case_control(annotations, carriers, draws, LEGACY, settings, outputs)
+    return case_control(study, annotations, carriers, draws, LEGACY, settings, outputs)
 
 
 def vcf_case_control(
@@ -140,7 +143,7 @@ def vcf_case_control(
     counts = first_alt_counts(study.cohort_sites(), roster)
     carriers = filter_carriers(counts, roster, settings.min_alt_count)
     outputs = Outputs(study, out_dir, force=True)
-    return case_control(annotations, carriers, draws, VCF, settings, outputs)
+    return case_control(study, annotations, carriers, draws, VCF, settings, outputs)
 
 
 def draw_controls(

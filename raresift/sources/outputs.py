@@ -1,16 +1,20 @@
 """What a job leaves in its output folder: resumable stage tables and files for people."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from raresift.sources.store import StoredTable, only_parts, parts_of
+from raresift.sources.store import Part, StoredTable, only_parts, part_sizes
 from raresift.sources.study import Study
 from raresift.sources.tsv import write_tsv
 
 Writer = Callable[[DataFrame, str, Sequence[str]], None]
 
+# A large stage is committed in steps, so that a stop loses one step. Each reads the input again.
+MAX_COMMITS = 4
+MIN_ROWS_PER_COMMIT = 500_000_000
+
 
 class Outputs:
     """A job's output folder, with one :class:`StoredTable` per name.
@@ -38,25 +42,32 @@ class Outputs:
         inputs: DataFrame,
         build: Callable[[DataFrame], DataFrame],
         made_with: object = None,
+        after: StoredTable | None = None,
     ) -> DataFrame:
         """Store ``build(inputs)`` for the unfinished parts, and return the rows of all parts.
 
         ``build`` must treat the parts independently. ``made_with`` holds the parameters that
         shape the rows: resuming with other values is refused rather than mixing results.
+        ``after`` is the stage that ``inputs`` come from; parts that changed there are redone.
         """
-        notes = {"made_with": repr(made_with)}
-        keep_others = self._study.is_selection or not self._force
-        wanted = parts_of(inputs, stage.by)
-        pending = wanted if self._force else wanted - stage.parts()
-        if keep_others and stage.parts() - pending and stage.notes != notes:
+        sizes = part_sizes(inputs, stage.by)
+        finished = stage.parts() - _outdated(stage, after)
+        if self._force:
+            finished = finished - sizes.keys() if self._study.is_selection else set()
+        if finished and stage.notes.get("made_with") != repr(made_with):
             raise ValueError(
                 f"{stage.path} was made with {stage.notes.get('made_with')}. "
                 "Force a complete run, or choose another output folder."
             )
-        if pending or self._force or not stage.run:
-            remaining = inputs if pending == wanted else only_parts(inputs, stage.by, pending)
-            stage.write(build(remaining), pending, keep_others=keep_others, notes=notes)
-        return stage.read(wanted)
+
+        pending = {part: size for part, size in sizes.items() if part not in finished}
+        if pending or finished != stage.parts() or not stage.run:
+            notes = {"made_with": repr(made_with), "after_run": after.run if after else 0}
+            for parts in _in_commits(pending):
+                rows = inputs if len(parts) == len(sizes) else only_parts(inputs, stage.by, parts)
+                stage.write(build(rows), parts, keep=finished, notes=notes)
+                finished = stage.parts()
+        return stage.read(sizes)
 
     def export_stage(
         self,
@@ -72,7 +83,7 @@ class Outputs:
         """
         files = self.table(name, by or stage.by)
         depth = len(files.by)
-        exported_run = files.notes.get("stage_run", 0)
+        exported_run = files.notes.get("after_run", 0)
         if exported_run == stage.run:
             if not self._force:
                 return
@@ -83,7 +94,7 @@ class Outputs:
             partial(write, rows, by=files.by),
             stale,
             keep={part[:depth] for part in stage.parts()},
-            notes={"stage_run": stage.run},
+            notes={"after_run": stage.run},
         )
 
     def export(
@@ -93,3 +104,29 @@ class Outputs:
         files = self.table(name, by)
         others = files.parts() if self._study.is_selection else ()
         files.publish(partial(write, df, by=by), keep=others)
+
+
+def _outdated(stage: StoredTable, source: StoredTable | None) -> set[Part]:
+    """The parts of ``stage`` whose input in ``source`` was rewritten since they were made."""
+    if source is None:
+        return set()
+
+    def in_common(part: Part, by: Sequence[str]) -> Part:
+        return tuple(part[by.index(name)] for name in stage.by if name in source.by)
+
+    rewritten = source.parts(after_run=stage.notes.get("after_run", 0))
+    changed = {in_common(part, source.by) for part in rewritten}
+    return {part for part in stage.parts() if in_common(part, stage.by) in changed}
+
+
+def _in_commits(sizes: Mapping[Part, int]) -> list[list[Part]]:
+    """The parts in groups of similar size; a single, empty group if there are none."""
+    target = max(sum(sizes.values()) / MAX_COMMITS, MIN_ROWS_PER_COMMIT)
+    commits, filled = [[]], 0
+    for part in sorted(sizes):
+        if filled >= target:
+            commits.append([])
+            filled = 0
+        commits[-1].append(part)
+        filled += sizes[part]
+    return commits

@@ -27,12 +27,12 @@ MAX_PARTS = 1_000_000
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def parts_of(df: DataFrame, by: Sequence[str]) -> set[Part]:
-    """The parts that ``df`` has rows for. Each becomes a folder, so their number is limited."""
-    rows = df.select(*by).distinct().take(MAX_PARTS + 1)
+def part_sizes(df: DataFrame, by: Sequence[str]) -> dict[Part, int]:
+    """The number of rows in each part of ``df``. Parts become folders, so there is a limit."""
+    rows = df.groupBy(*by).count().limit(MAX_PARTS + 1).collect()
     if len(rows) > MAX_PARTS:
         raise ValueError(f"Storing by {', '.join(by)} would make over {MAX_PARTS} folders.")
-    return {tuple(value or "" for value in row) for row in rows}
+    return {tuple(value or "" for value in part): size for *part, size in rows}
 
 
 def only_parts(df: DataFrame, by: Sequence[str], parts: Collection[Part]) -> DataFrame:
@@ -113,12 +113,12 @@ class StoredTable:
         df: DataFrame,
         parts: Collection[Part] = (),
         *,
-        keep_others: bool = False,
+        keep: Collection[Part] = (),
         order: Sequence[str] = (),
         gather: bool = True,
         notes: dict | None = None,
     ) -> None:
-        """Store ``df`` as Parquet, in place of the whole table or only of its own parts.
+        """Store ``df`` as Parquet, in place of everything but the ``keep`` parts it lacks.
 
         ``parts`` count as finished even if ``df`` has no row for them. ``gather`` shuffles each
         part into as few files as its size allows, and ``order`` sorts each file so that readers
@@ -127,13 +127,8 @@ class StoredTable:
         balanced = df.hint("rebalance", *self.by) if gather else df
         if order:
             balanced = balanced.sortWithinPartitions(*self.by, *order)
-        self.publish(
-            balanced.write.partitionBy(*self.by).parquet,
-            parts,
-            keep=self.parts() if keep_others else (),
-            notes=notes,
-            schema=df.schema,
-        )
+        write_files = balanced.write.partitionBy(*self.by).parquet
+        self.publish(write_files, parts, keep=keep, notes=notes, schema=df.schema)
 
     def merge(
         self,
@@ -151,9 +146,9 @@ class StoredTable:
         touched = ()
         if self.run:
             rows = checkpoint(rows)
-            touched = parts_of(rows, self.by) if self.by else self.parts()
+            touched = part_sizes(rows, self.by)
             rows = reduce(self.read(touched).unionByName(rows))
-        self.write(rows, touched, keep_others=True, order=order, notes=notes)
+        self.write(rows, touched, keep=self.parts(), order=order, notes=notes)
 
     def publish(
         self,

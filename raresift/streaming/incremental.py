@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raresift.schemas import empty_table
-from raresift.sources.store import StoredTable, only_parts, parts_of
+from raresift.sources.store import StoredTable, only_parts, part_sizes
 from raresift.streaming.arrivals import Pace, run_stream
 from raresift.workspace import checkpoint
 
@@ -27,7 +27,7 @@ def append_once(
     part = (str(batch_id),)
     if part not in table.parts():
         labelled = rows.withColumn("batch", F.lit(part[0]))
-        table.write(labelled, [part], keep_others=True, order=order, gather=False)
+        table.write(labelled, [part], keep=table.parts(), order=order, gather=False)
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class ChangeLog:
         rows = arrived.select(*self.key, "value", no_value)
         if log.run:
             rows = checkpoint(rows)
-            known = only_parts(log.read(), self.key[:1], parts_of(rows, self.key[:1]))
+            known = only_parts(log.read(), self.key[:1], part_sizes(rows, self.key[:1]))
             rows = rows.union(known.select(*self.key, "value", F.col("value").alias("previous")))
         return (
             rows.groupBy(*self.key)

@@ -22,9 +22,9 @@ def test_rarity_labels_include_their_threshold(spark):
     texts = ["-", "0", "1e-05", "0.01", "0.05", "0.051"]
     effects = frame(spark, "n int, afr_af string", list(enumerate(texts)))
     labelled = annotate.classify_rarity(annotate.fill_missing(effects), ["afr_af"])
-    assert [f"{row[2]} {row[3]}" for row in rows(labelled)] == [
-        *("NOB NOB", "NOB NOB", "true true", "true true", "false true", "false false")
-    ]
+    _, _, rare1, rare2 = zip(*rows(labelled))
+    assert rare1 == ("NOB", "NOB", "true", "true", "false", "false")
+    assert rare2 == ("NOB", "NOB", "true", "true", "true", "false")
 
 
 @pytest.mark.parametrize(("profile", "expected"), [(MAIN, ["false"] * 2), (LEGACY, ["NOB"] * 3)])
@@ -128,6 +128,13 @@ def test_one_sample_with_two_variants_makes_a_gene_recurrent_and_shared(spark):
     assert rows(reports.gene_sharing(calls, "private"), "zygosity") == [("ModHom",)]
 
 
+def test_genes_above_the_minimum_are_ranked_with_ties(spark):
+    sizes = {"top": 22, "tied": 22, "last": 21, "unlisted": 20}
+    records = [(f"s{n}", "v", gene, "t", "LOW") for gene in sizes for n in range(sizes[gene])]
+    ranked = reports.rank_genes(frame(spark, CALLS, records * 2))
+    assert rows(ranked, "gene_rank", "symbol") == [(1, "tied"), (1, "top"), (3, "last")]
+
+
 def test_fisher_test_on_a_textbook_table(spark):
     people = [(f"{cohort}{n}", cohort) for cohort in ("case", "control") for n in range(4)]
     carriers = {"all": people[:4], "three": people[1:5], "none": people[4:]}

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable, in_deliveries
+from raresift.sources.study import Study
 from tests.support import all_paths, frame, rows
 
 SCHEMA = "key string, chrom string, n int"
@@ -74,3 +76,39 @@ def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
 def test_deliveries_hold_every_row_once(spark, count):
     deliveries = in_deliveries(spark.range(-3, 8).toDF("n"), F.col("n"), count)
     assert [row.n for delivery in deliveries for row in delivery.collect()] == list(range(-3, 8))
+
+
+@pytest.fixture
+def by_chromosome(spark):
+    return frame(spark, SCHEMA, [("k", chrom, 1) for chrom in "1234"])
+
+
+def test_a_large_stage_that_stops_keeps_the_parts_it_committed(
+    spark, by_chromosome, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("raresift.sources.outputs.MIN_ROWS_PER_COMMIT", 2)
+    outputs, built = Outputs(Study(spark, tmp_path), tmp_path), []
+
+    def build(df):
+        built.append("".join(chrom for (chrom,) in rows(df, "chrom")))
+        if len(built) == 2:
+            raise InterruptedError
+        return df
+
+    with pytest.raises(InterruptedError):
+        outputs.save_stage(outputs.table("stage", ["chrom"]), by_chromosome, build)
+    resumed = outputs.save_stage(outputs.table("stage", ["chrom"]), by_chromosome, build)
+    assert built == ["12", "34", "34"]
+    assert rows(resumed) == rows(by_chromosome)
+
+
+def test_a_stage_is_redone_where_the_one_before_it_changed(spark, by_chromosome, tmp_path):
+    outputs = Outputs(Study(spark, tmp_path), tmp_path)
+    first, second = outputs.table("first", ["key", "chrom"]), outputs.table("second", ["chrom"])
+    first.write(by_chromosome)
+    outputs.save_stage(second, first.read(), highest, after=first)
+
+    first.write(frame(spark, SCHEMA, [("k", "3", 9)]), keep=first.parts())
+    resumed = outputs.save_stage(second, first.read(), highest, after=first)
+    assert [n for *_, n in rows(resumed)] == [1, 1, 9, 1]
+    assert second.parts(after_run=1) == {("3",)}
