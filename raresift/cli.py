@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from raresift.plans import (
     annotation,
@@ -66,6 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     job = JOBS[args.job]
+    out_dir = inspect.signature(job).parameters.get("out_dir")
+    if out_dir and out_dir.default is out_dir.empty and not args.out:
+        parser.error(f"{args.job} needs --out")
     try:
         source = StudyFiles(tables=args.tables, **_inputs(args.input))
         options = _options(job, args.set)
@@ -73,16 +76,24 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     spark = build_session(args.master)
-    if args.out is None:
-        job(spark, source, **options).show(truncate=False)
-        return
-    if "out_dir" in inspect.signature(job).parameters:
-        job(spark, source, args.out, **options)
+    if args.out and out_dir:
+        result = job(spark, source, args.out, **options)
     else:
-        Outputs(Study(spark, source), args.out).export(job(spark, source, **options), args.job)
-    for name in Folder(spark, args.out).find("*"):
-        table = StoredTable(spark, f"{args.out}/{name}")
-        print(table.path, *(f"\n  no longer used: {run}" for run in table.unused_runs()))
+        result = job(spark, source, **options)
+        if args.out:
+            Outputs(Study(spark, source), args.out).export(result, args.job)
+    if args.show or not args.out:
+        result.show(truncate=False)
+    if args.out:
+        _list_outputs(spark, args.out)
+
+
+def _list_outputs(spark: SparkSession, out_dir: str) -> None:
+    for name in Folder(spark, out_dir).find("*"):
+        table = StoredTable(spark, f"{out_dir}/{name}")
+        print(table.path)
+        for run in table.unused_runs():
+            print(f"  no longer used: {run}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         help="an option or threshold, such as force=true, chromosomes=21,22 or pli=0.9",
         **pairs,
     )
+    parser.add_argument("--show", action="store_true", help="show the first rows, even with --out")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
     return parser
 

@@ -1,21 +1,21 @@
-"""Ancestry: principal components of the common variants, and clusters of samples in them.
+"""Ancestry: principal components of the common variants.
 
 The sample-by-variant matrix stays distributed by variant. Only its product with a thin basis,
 which has one row per sample whatever the number of variants, is collected.
 """
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raresift.workspace import checkpoint
 
 COMPONENTS = ("pc1", "pc2", "pc3")
-CLUSTERS = 4
 
 # Up to this many samples the basis is complete, and one pass gives the exact components.
 MAX_EXACT_SAMPLES = 1000
@@ -24,8 +24,6 @@ _THIN_BASIS = 32
 _MAX_PASSES = 200
 _EIGENVALUE_TOLERANCE = 1e-6
 _CELLS_PER_BLOCK = 2**22
-_SEEDING_POINTS = 2000
-_SEEDING_TRIES = 64
 
 
 def ancestry_components(carriers: DataFrame, max_exact: int = MAX_EXACT_SAMPLES) -> DataFrame:
@@ -76,6 +74,8 @@ def _leading_scores(common: DataFrame, sample_ids: pa.Array, max_exact: int) ->
         if is_exact or np.allclose(values, previous, rtol=_EIGENVALUE_TOLERANCE):
             break
         previous = values
+    else:
+        warnings.warn(f"The components still moved after {_MAX_PASSES} passes.", stacklevel=3)
 
     axes = basis @ vectors
     signs = np.sign(axes[np.abs(axes).round(9).argmax(axis=0), range(axes.shape[1])])
@@ -110,67 +110,3 @@ def _gram_product(common: DataFrame, sample_ids: pa.Array, basis: np.ndarray) ->
         .agg(F.sum("value").alias("value"))
     )
     return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(basis.shape)
-
-
-def ancestry_clusters(components: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    """Divide the samples into ``k`` clusters by k-means, and count their cases and controls.
-
-    The starting centres are the best of many tries on a bounded, repeatable draw of samples.
-    Lloyd's steps then run over all samples until no centre moves.
-    """
-    drawn = components.orderBy(F.xxhash64("sample_id"), "sample_id").limit(_SEEDING_POINTS)
-    centres = _starting_centres(np.array(drawn.select(*COMPONENTS).collect()), k)
-    for _ in range(_MAX_PASSES):
-        assigned = components.withColumn("cluster", _nearest(centres))
-        means = assigned.groupBy("cluster").avg(*COMPONENTS).collect()
-        moved = centres.copy()
-        for cluster, *mean in means:
-            moved[cluster] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-9):
-            break
-        centres = moved
-
-    clusters = assigned.groupBy("cluster").agg(
-        F.min("sample_id").alias("cluster_id"),
-        F.expr("count_if(cohort = 'case') AS cluster_cases"),
-        F.expr("count_if(cohort = 'control') AS cluster_controls"),
-    )
-    return assigned.join(clusters, "cluster").drop("cluster")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(
-        *(
-            sum((F.col(name) - value) ** 2 for name, value in zip(COMPONENTS, centre))
-            for centre in centres.tolist()
-        )
-    )
-    return F.array_position(distances, F.array_min(distances)) - 1
-
-
-def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    if len(points) == 0:
-        return np.zeros((1, len(COMPONENTS)))
-    k = min(k, len(np.unique(points, axis=0)))
-    tries = (_try_centres(points, k, np.random.default_rng(seed)) for seed in range(_SEEDING_TRIES))
-    return min(tries, key=lambda centres: _distances(points, centres).min(axis=1).sum().round(6))
-
-
-def _try_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """One run of k-means++."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < k:
-        weights = _distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-    nearest = None
-    for _ in range(_MAX_PASSES):
-        previous, nearest = nearest, _distances(points, centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        for cluster in np.unique(nearest):
-            centres[cluster] = points[nearest == cluster].mean(axis=0)
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)

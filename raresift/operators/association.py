@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from raresift.operators.background import GENE, shuffle_samples
 from raresift.operators.counts import cohort_members
 from raresift.operators.joins import balanced_join
+from raresift.operators.ordered import preceding, value_ranks
 from raresift.settings import CASE, CONTROL, DEFAULTS
 from raresift.workspace import checkpoint
 
 PERMUTATIONS = 1000
 
 _LOADS_PER_STEP = 256
+_RANK_BLOCK_BITS = 12
 
 
 def cohort_sizes(roster: DataFrame) -> tuple[int, int]:
@@ -27,8 +29,7 @@ def cohort_sizes(roster: DataFrame) -> tuple[int, int]:
 def gene_burden_test(hits: DataFrame, roster: DataFrame) -> DataFrame:
     """A one-sided Fisher exact test of each gene's carriers, with Benjamini-Hochberg q values.
 
-    Genes with equal carrier counts share their result, so the statistics run on one row per
-    pair of counts. There are at most (cases + 1) x (controls + 1) of those.
+    Genes with equal carrier counts share their p value, so it is worked out once for them.
     """
     counts = ["case_carriers", "control_carriers"]
     cohort = F.col("cohort")
@@ -39,20 +40,24 @@ def gene_burden_test(hits: DataFrame, roster: DataFrame) -> DataFrame:
         .agg(F.count_if(cohort == CASE), F.count_if(cohort == CONTROL))
         .toDF(*GENE, *counts)
     )
-    tables = genes.groupBy(*counts).agg(F.count("*").alias("n_genes"))
-    tested = tables.join(_upper_tails(tables, *cohort_sizes(roster)), counts)
-
-    place = F.sum("n_genes").over(Window.orderBy("p_value"))
-    from_largest = Window.orderBy(F.desc("p_value"))
-    adjusted = (
-        tested.withColumn("place", place)
-        .withColumn("scaled", F.col("p_value") * F.max("place").over(from_largest) / F.col("place"))
-        .select(*counts, "p_value", F.min("scaled").over(from_largest).alias("q_value"))
+    tested = balanced_join(genes, _upper_tails(genes, *cohort_sizes(roster)), counts)
+    return with_q_value(checkpoint(tested.select(*genes.columns, "p_value")))
+
+
+def with_q_value(tests: DataFrame) -> DataFrame:
+    """Add the Benjamini-Hochberg adjustment of ``p_value``. Equal p values get equal results."""
+    scaled = value_ranks(tests, "p_value").selectExpr(
+        "p_value", "-n_below AS from_top", "p_value * n_total / (n_below + n_equal) AS scaled"
+    )
+    block = F.shiftright("from_top", _RANK_BLOCK_BITS)
+    lowest = preceding(
+        checkpoint(scaled), F.min, "scaled", "above", by=[], order="from_top", block=block
     )
-    return balanced_join(genes, adjusted, counts).select(*genes.columns, "p_value", "q_value")
+    q_values = lowest.selectExpr("p_value", "least(scaled, above) AS q_value")
+    return balanced_join(tests, q_values, ["p_value"]).select(*tests.columns, "q_value")
 
 
-def _upper_tails(tables: DataFrame, n_cases: int, n_controls: int) -> DataFrame:
+def _upper_tails(genes: DataFrame, n_cases: int, n_controls: int) -> DataFrame:
     """The hypergeometric ``p_value`` of every split of each carrier total that occurs.
 
     Neighbouring terms differ by a simple ratio. Summing its logarithms avoids factorials.
@@ -63,7 +68,7 @@ def _upper_tails(tables: DataFrame, n_cases: int, n_controls: int) -> DataFrame:
     )
     splits = f"explode(sequence(greatest(0, n - {n_controls}), least(n, {n_cases}))) AS k"
     return (
-        tables.selectExpr("case_carriers + control_carriers AS n")
+        genes.selectExpr("case_carriers + control_carriers AS n")
         .distinct()
         .selectExpr("n", splits)
         .withColumn("log_weight", F.sum(F.zeroifnull(log_ratio)).over(total.orderBy("k")))

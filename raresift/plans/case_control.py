@@ -53,7 +53,8 @@ def case_control(
         return background.genes_to_discard(rates(hits), settings)
 
     def calls(hits: DataFrame) -> DataFrame:
-        return background.join_background(_of_cohort(hits, CASE), rates(hits))
+        rows = background.join_background(_of_cohort(hits, CASE).drop("cohort"), rates(hits))
+        return rows.select(*CALL_TYPES, *(name for name in rows.columns if name not in CALL_TYPES))
 
     if not outputs:
         return calls(checkpoint(find_hits(annotations))).select(*CALL_TYPES)

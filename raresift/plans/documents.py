@@ -35,13 +35,16 @@ def json_variants(
 ) -> DataFrame:
     """Flatten JSON annotations to a row per sample and allele, with genotype, id and rarity.
 
-    With ``out_dir``, the skipped documents are written to ``unreadable_documents``.
+    With ``out_dir``, the rows are written to ``variants`` by sample, and skipped documents to
+    ``unreadable_documents``.
     """
     study = Study(spark, source)
     documents = study.documents()
+    variants = flatten_vep_variants(documents, settings.rare2).select(*VARIANT_COLUMNS)
     if outputs := Outputs(study, out_dir):
         outputs.export(unreadable_documents(documents), "unreadable_documents")
-    return flatten_vep_variants(documents, settings.rare2).select(*VARIANT_COLUMNS)
+        outputs.export(variants, "variants", by=["sample_id"])
+    return variants
 
 
 def json_most_severe_features(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from raresift.operators import ancestry, models, similarity
+from raresift.operators import ancestry, clusters, models, similarity
 from raresift.operators.csq import VCF_EFFECT_COLUMNS, explode_csq
 from raresift.operators.gene_lists import gene_list_matrix
 from raresift.plans.counts import study_carriers
 from raresift.settings import VCF
+from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable
 from raresift.sources.study import Source, Study
 from raresift.workspace import scratch_folder
@@ -26,11 +27,11 @@ def ancestry_components(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ancestry_clusters(
-    spark: SparkSession, source: Source, *, clusters: int = ancestry.CLUSTERS
+    spark: SparkSession, source: Source, *, n_clusters: int = clusters.CLUSTERS
 ) -> DataFrame:
     """Group samples by ancestry, so that controls can be matched to cases."""
     components = ancestry_components(spark, source).drop("n_variants")
-    return ancestry.ancestry_clusters(components, clusters)
+    return clusters.ancestry_clusters(components, n_clusters)
 
 
 def pathogenicity_model(
@@ -42,8 +43,8 @@ def pathogenicity_model(
 ) -> DataFrame:
     """Learn from clinically labelled variants how to weigh the evidence, and score all variants.
 
-    The fitted model is stored in ``out_dir``. Giving that folder as ``model_dir`` later scores
-    other variants without training again.
+    The fitted model and the scores are written to ``out_dir``. Giving that folder as
+    ``model_dir`` later scores other variants without training again.
     """
     study = Study(spark, source)
     entries = explode_csq(study.cohort_sites()).select(*VCF_EFFECT_COLUMNS, "clin_sig")
@@ -51,15 +52,21 @@ def pathogenicity_model(
     variants = models.pathogenicity_features(entries, study.pli(), matrix)
 
     if model_dir:
-        folders = StoredTable(spark, f"{model_dir}/{_MODEL_NAME}").folders()
-        if not folders:
-            raise FileNotFoundError(f"{model_dir} holds no fitted model.")
-        return models.score_pathogenicity(variants, LogisticRegressionModel.load(folders[0]))
-    model = models.fit_pathogenicity(variants)
-    if model is not None:
+        model = _stored_model(spark, model_dir)
+    elif model := models.fit_pathogenicity(variants):
         folder = out_dir or scratch_folder(spark, "model")
         StoredTable(spark, f"{folder}/{_MODEL_NAME}").publish(model.save)
-    return models.score_pathogenicity(variants, model)
+    scored = models.score_pathogenicity(variants, model)
+    if outputs := Outputs(study, out_dir):
+        outputs.export(scored, "pathogenicity_scores")
+    return scored
+
+
+def _stored_model(spark: SparkSession, model_dir: str) -> LogisticRegressionModel:
+    folders = StoredTable(spark, f"{model_dir}/{_MODEL_NAME}").folders()
+    if not folders:
+        raise FileNotFoundError(f"{model_dir} holds no fitted model.")
+    return LogisticRegressionModel.load(folders[0])
 
 
 def impute_cadd_scores(spark: SparkSession, source: Source) -> DataFrame:

@@ -30,7 +30,7 @@ _FOR_LONG_ROWS = 2
 class StudyFiles:
     """Where a study's inputs are. Each may be a file, a folder, a glob or a list of these.
 
-    A job opens only what it needs. What is not given comes from the Parquet folder ``tables``.
+    A job opens only what it needs. A table without any files comes from the folder ``tables``.
 
     Attributes:
         tables: Folder with one ``<name>.parquet`` per table.

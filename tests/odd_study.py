@@ -224,6 +224,7 @@ def _document(rng: random.Random) -> str:
             ),
         }
     )
+    # Some of these made-up documents are corrupted on purpose.
     return rng.choice([text] * 25 + [text[:-1], text + "}{", text.replace('"', "'"), "[]", "{}"])
 
 

@@ -73,6 +73,7 @@ def test_an_annotation_run_reports_what_it_redid(spark, odd_study, tmp_path):
         return {(chrom == "1", action) for chrom, action in rows(report, "chrom", "action")}
 
     annotation.annotate_variants(spark, odd_study, tmp_path, chromosomes=["1"])
+    # A made-up, broken file stands for a write that stopped.
     write_text(tmp_path / "annotated/run=00000002/cohort=case/chrom=12/part-0.parquet", "cut short")
     assert actions() == {(True, "skipped"), (False, "written")}
     assert actions() == {(True, "skipped"), (False, "skipped")}

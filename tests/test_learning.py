@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from raresift.operators import ancestry, models, similarity
+from raresift.operators.clusters import ancestry_clusters
 from raresift.plans import learning
 from raresift.plans.annotation_sql import VCF_ANNOTATE
 from raresift.plans.common_sql import decimal, no_chr
@@ -92,7 +93,7 @@ def within_cluster_squares(points, labels):
 def test_clusters_are_the_best_of_all_divisions(spark):
     points = np.random.default_rng(6).normal(size=(8, 3))
     records = [(f"s{n}", "case", *point) for n, point in enumerate(points.tolist())]
-    found = rows(ancestry.ancestry_clusters(frame(spark, POINTS, records)))
+    found = rows(ancestry_clusters(frame(spark, POINTS, records)))
     divisions = (np.array([0, *labels]) for labels in product(range(4), repeat=7))
     assert within_cluster_squares(points, np.array([row[5] for row in found])) == pytest.approx(
         min(within_cluster_squares(points, labels) for labels in divisions)
@@ -113,7 +114,7 @@ def test_every_sample_is_nearest_to_its_own_cluster(spark, study):
 
 def test_few_distinct_points_each_get_a_cluster(spark):
     records = [("a", "case", 1, 0, 0), ("b", "control", 1, 0, 0), ("c", "case", 2, 0, 0)]
-    found = rows(ancestry.ancestry_clusters(frame(spark, POINTS, records)))
+    found = rows(ancestry_clusters(frame(spark, POINTS, records)))
     assert [row[5:] for row in found] == [("a", 1, 1), ("a", 1, 1), ("c", 1, 0)]
 
 
