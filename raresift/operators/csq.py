@@ -9,17 +9,16 @@ from raresift.functions.genotypes import place_of
 from raresift.functions.text import MISSING, or_missing
 from raresift.schemas import EFFECT_TEXT_COLUMNS
 
-# The pipe-separated fields of one entry, in the predictor's order.
-CSQ_FIELDS = tuple(
-    """
-    allele consequence impact symbol gene feature_type feature biotype exon intron hgvsc hgvsp
-    cdna_position cds_position protein_position amino_acids codons existing_variation distance
-    strand flags variant_class symbol_source hgnc_id tsl appris sift polyphen afr_af amr_af eas_af
-    eur_af sas_af gnomad_af gnomad_afr_af gnomad_amr_af gnomad_asj_af gnomad_eas_af gnomad_fin_af
-    gnomad_nfe_af gnomad_oth_af gnomad_sas_af clin_sig somatic pheno pubmed motif_name motif_pos
-    high_inf_pos motif_score_change cadd_phred cadd_raw
-    """.split()
-)
+# The pipe-separated fields of one entry, as the predictor names and orders them.
+CSQ_FORMAT = """
+    Allele Consequence IMPACT SYMBOL Gene Feature_type Feature BIOTYPE EXON INTRON HGVSc HGVSp
+    cDNA_position CDS_position Protein_position Amino_acids Codons Existing_variation DISTANCE
+    STRAND FLAGS VARIANT_CLASS SYMBOL_SOURCE HGNC_ID TSL APPRIS SIFT PolyPhen AFR_AF AMR_AF EAS_AF
+    EUR_AF SAS_AF gnomAD_AF gnomAD_AFR_AF gnomAD_AMR_AF gnomAD_ASJ_AF gnomAD_EAS_AF gnomAD_FIN_AF
+    gnomAD_NFE_AF gnomAD_OTH_AF gnomAD_SAS_AF CLIN_SIG SOMATIC PHENO PUBMED MOTIF_NAME MOTIF_POS
+    HIGH_INF_POS MOTIF_SCORE_CHANGE CADD_PHRED CADD_RAW
+"""
+CSQ_FIELDS = tuple(CSQ_FORMAT.lower().split())
 
 # The 35 columns of the effect table that a VCF file can fill.
 VCF_EFFECT_COLUMNS = (

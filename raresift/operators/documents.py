@@ -66,8 +66,10 @@ def _parse(documents: DataFrame) -> DataFrame:
     schema = f"document {DOCUMENT_SCHEMA}, ended boolean, broken string"
     # Unpacking with a generator keeps later filters from being pushed into copies of the parser.
     parsed = F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
+    # A member of the wrong shape also marks a document as broken, but only loses its own value.
+    is_invalid = F.expr("ended IS NULL OR broken IS NOT NULL AND try_parse_json(doc) IS NULL")
     problem = (
-        F.when(F.expr("broken IS NOT NULL OR ended IS NULL"), "invalid JSON")
+        F.when(is_invalid, "invalid JSON")
         .when(F.get("fields", _CALL).isNull(), "fewer than ten input fields")
         .when(whole_number(F.get("fields", _POS)).isNull(), "invalid position")
     )

@@ -255,9 +255,19 @@ def profile_concordance(
     spark: SparkSession, source: Source, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare the current and the older analysis call by call, to see what a switch changes."""
+    study = Study(spark, source)
+    draws = background.draw_controls(study.roster(), settings)
+    carriers = study_carriers(study, settings.min_alt_count)
+
+    def calls_per_gene(effects: DataFrame, profile: Profile) -> DataFrame:
+        prioritized = prioritize.prioritize(enrich(study, effects, profile, settings), settings)
+        hits = checkpoint(prioritize.gene_hits(prioritized, carriers))
+        rates = background.control_background(_of_cohort(hits, CONTROL), draws, settings)
+        return background.join_background(_of_cohort(hits, CASE), rates)
+
     return audits.profile_concordance(
-        case_control_calls(spark, source, settings=settings),
-        legacy_case_control(spark, source, settings=settings),
+        calls_per_gene(study.effects(spread=True), MAIN),
+        calls_per_gene(legacy_effects(study), LEGACY),
     )
 
 

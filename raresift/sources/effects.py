@@ -12,27 +12,27 @@ from raresift.settings import CORE_GENE_LISTS
 from raresift.sources.lines import Paths, numbered_lines, sample_of_file
 from raresift.sources.tsv import read_tsv_tree, with_types
 
-# Lower-cased column names in call files from earlier tools, and the names used here.
+# Column names in call files from earlier tools, and the names used here.
 OLDER_CALL_NAMES = {
-    "id": "sample_id",
-    "altcount": "alt_count",
-    "pliscore": "pli_score",
-    "caddpercent": "cadd_percent",
-    "sumgene": "sum_genes",
-    "sumgenes": "sum_genes",
+    "ID": "sample_id",
+    "ALTcount": "alt_count",
+    "pLIscore": "pli_score",
+    "caddPercent": "cadd_percent",
+    "sumGene": "sum_genes",
+    "sumGenes": "sum_genes",
     "rare01": "rare1",
     "rare05": "rare2",
-    "grandmean": "grand_mean",
+    "GrandMean": "grand_mean",
 }
 
 # The same for per-sample score files.
 OLDER_SCORED_NAMES = {
     "sample": "sample_id",
     "type": "element_type",
-    "csqcount": "csq_count",
+    "csqCount": "csq_count",
     "id": "rsid",
-    "soscore": "so_score",
-    "sumgene": "sum_genes",
+    "soScore": "so_score",
+    "sumGene": "sum_genes",
 }
 
 _TSV_NAMES = "*.{tsv,tsv.gz}"

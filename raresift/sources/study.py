@@ -24,6 +24,7 @@ _RECORD_IDS_PER_ORIGIN = 2**48
 # Splits per core below which it pays to deal out a table's rows before parsing them.
 _FOR_SHORT_ROWS = 0.5
 _FOR_LONG_ROWS = 2
+_ROWS_PER_DEAL = 64
 
 
 @dataclass(frozen=True)
@@ -135,7 +136,7 @@ class Study:
         df = self.spark.read.schema(TABLES[name]).parquet(f"{self.files.tables}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
         if splits_per_core and df.select().rdd.getNumPartitions() < splits_per_core * cores:
-            return df.repartition(cores, F.col("_metadata.row_index"))
+            return df.repartition(cores, F.expr(f"_metadata.row_index div {_ROWS_PER_DEAL}"))
         return df
 
     def on_chromosomes(self, df: DataFrame, chrom: Column | None = None) -> DataFrame:

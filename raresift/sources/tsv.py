@@ -39,8 +39,8 @@ def read_tsv_tree(
     """Many headed files as one table of text, matched by column name, with each row's ``file``.
 
     A header is a line that has ``key_column`` as a field, so concatenated files work too. Names
-    are trimmed, lower-cased and looked up in ``older_names``. Lines starting with ``#`` hold no
-    data. Only the distinct headers are collected.
+    are trimmed, then looked up in ``older_names`` or lower-cased. Lines starting with ``#`` hold
+    no data. Only the distinct headers are collected.
     """
     lines = read_lines(spark, paths, name_glob, chromosomes).select("file", "line")
     line = F.col("line")
@@ -70,8 +70,8 @@ def read_tsv_tree(
 
 
 def _column_name(text: str, older_names: Mapping[str, str]) -> str:
-    name = re.sub(r"\W", "_", text.strip().lstrip("#").lower())
-    return older_names.get(name, name)
+    name = text.lstrip("#").strip()
+    return older_names.get(name) or re.sub(r"\W", "_", name.lower())
 
 
 def with_types(
