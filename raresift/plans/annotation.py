@@ -35,6 +35,8 @@ ANNOTATION_COLUMNS = tuple(
     """.split()
 )
 
+_OPTIONAL_COLUMNS = ("max_af", "cadd_phred")
+
 
 def annotation_stage(spark: SparkSession, out_dir: str) -> StoredTable:
     """The enriched table that an annotation job keeps in its output folder."""
@@ -51,26 +53,41 @@ def enrich(
 ) -> DataFrame:
     """The enriched effect table, with at least ``columns``.
 
-    With ``outputs`` it has all text columns and a flag per gene list. It is then stored by
-    cohort and chromosome in ``annotated``, and exported per cohort to ``annotated_tsv``.
+    With ``outputs`` it is stored in full, and exported per cohort to ``annotated_tsv``.
     """
-    entries = study.gene_lists()
+    if outputs:
+        stored = _store_enriched(study, effects, profile, settings, outputs)
+        stage = annotation_stage(study.spark, outputs.folder)
+        outputs.export_stage(stage, "annotated_tsv", by=["cohort"])
+        return stored
     flags = lower_case_flags(profile.gene_lists or ())
-    if outputs and profile.gene_lists is None:
+    matrix = gene_lists.gene_list_matrix(study.gene_lists(), flags, counted=profile.gene_lists)
+    return annotate(effects, study.pli(), matrix, profile, settings, columns)
+
+
+def _store_enriched(
+    study: Study, effects: DataFrame, profile: Profile, settings: Settings, outputs: Outputs
+) -> DataFrame:
+    """Store all text columns and a flag per gene list, for the unfinished chromosomes."""
+    entries = study.gene_lists()
+    if profile.gene_lists is None:
         flags = flag_columns(list_names(entries), reserved=(*effects.columns, *DERIVED_COLUMNS))
+    else:
+        flags = lower_case_flags(profile.gene_lists)
     matrix = gene_lists.gene_list_matrix(entries, flags, counted=profile.gene_lists)
-    if not outputs:
-        return annotate(effects, study.pli(), matrix, profile, settings, columns)
-
-    stage = annotation_stage(study.spark, outputs.folder)
-    stored = outputs.save_stage(
-        stage,
+    return outputs.save_stage(
+        annotation_stage(study.spark, outputs.folder),
         effects.withColumn("chrom", key_chrom(strip_chr(or_missing(F.col("location"))))),
         lambda rows: annotate(rows.drop("chrom"), study.pli(), matrix, profile, settings),
-        made_with=(profile, settings.rare1, settings.rare2),
+        made_with=(profile, settings.rare1, settings.rare2, list(flags)),
     )
-    outputs.export_stage(stage, "annotated_tsv", by=["cohort"])
-    return stored
+
+
+def main_effects(study: Study) -> DataFrame:
+    """The effect tables with whatever columns they have; two that are only shown may be absent."""
+    effects = study.effects(spread=True)
+    absent = [name for name in _OPTIONAL_COLUMNS if name not in effects.columns]
+    return effects.withColumns(dict.fromkeys(absent, F.lit(MISSING)))
 
 
 def legacy_effects(study: Study) -> DataFrame:
@@ -97,12 +114,9 @@ def annotate_variants(
     Any number of frequency columns and gene lists is accepted, and repeated rows count once.
     """
     study = Study(spark, source, chromosomes)
-    optional = ("max_af", "cadd_phred")
-    effects = study.effects(spread=True)
-    effects = effects.withColumns({c: F.lit(MISSING) for c in optional if c not in effects.columns})
-    columns = (*ANNOTATION_COLUMNS, *optional)
+    columns = (*ANNOTATION_COLUMNS, *_OPTIONAL_COLUMNS)
     outputs = Outputs(study, out_dir, force)
-    return enrich(study, effects, MAIN, settings, columns, outputs).select(*columns)
+    return enrich(study, main_effects(study), MAIN, settings, columns, outputs).select(*columns)
 
 
 def legacy_annotate(
@@ -155,12 +169,14 @@ def resume_annotation_run(
     source: Source,
     out_dir: str,
     *,
+    chromosomes: Sequence[str] | None = None,
     settings: Settings = DEFAULTS,
     force: bool = False,
 ) -> DataFrame:
-    """Finish a stopped annotation run, and report which chromosomes were skipped or written."""
+    """Finish the stored table of a stopped annotation run, and report what had to be written."""
+    study = Study(spark, source, chromosomes)
     last_run = annotation_stage(spark, out_dir).run
-    annotate_variants(spark, source, out_dir, settings=settings, force=force)
+    _store_enriched(study, main_effects(study), MAIN, settings, Outputs(study, out_dir, force))
     stage = annotation_stage(spark, out_dir)
     sizes = checkpoint(
         stage.read()
@@ -180,7 +196,7 @@ def prioritize_variants(
 ) -> DataFrame:
     """Keep rare transcript annotations that damage a constrained gene or lie in a listed one."""
     study = Study(spark, source)
-    return prioritize(enrich(study, study.effects(spread=True), MAIN, settings), settings)
+    return prioritize(enrich(study, main_effects(study), MAIN, settings), settings)
 
 
 def gene_list_matrix(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:

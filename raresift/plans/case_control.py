@@ -12,6 +12,7 @@ from raresift.plans.annotation import (
     annotation_stage,
     enrich,
     legacy_effects,
+    main_effects,
     prioritize_variants,
     vcf_effects,
 )
@@ -92,7 +93,7 @@ def case_control_calls(
     study = Study(spark, source, chromosomes)
     outputs = Outputs(study, out_dir, force)
     draws = background.draw_controls(study.roster(), settings)
-    annotations = enrich(study, study.effects(spread=True), MAIN, settings, outputs=outputs)
+    annotations = enrich(study, main_effects(study), MAIN, settings, outputs=outputs)
     carriers = study_carriers(study, settings.min_alt_count)
     return case_control(study, annotations, carriers, draws, MAIN, settings, outputs)
 
@@ -155,7 +156,7 @@ def draw_controls(
 
 
 def _control_hits(study: Study, settings: Settings) -> DataFrame:
-    annotations = enrich(study, _of_cohort(study.effects(spread=True), CONTROL), MAIN, settings)
+    annotations = enrich(study, _of_cohort(main_effects(study), CONTROL), MAIN, settings)
     carriers = _of_cohort(study_carriers(study, settings.min_alt_count), CONTROL)
     return prioritize.gene_hits(prioritize.prioritize(annotations, settings), carriers)
 
@@ -246,7 +247,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """Show how many variants, genes and cases pass under each combination of thresholds."""
     study = Study(spark, source)
-    annotations = enrich(study, _of_cohort(study.effects(spread=True), CASE), MAIN, settings)
+    annotations = enrich(study, _of_cohort(main_effects(study), CASE), MAIN, settings)
     carriers = _of_cohort(study_carriers(study, settings.min_alt_count), CASE)
     return sweep.threshold_sweep(annotations, carriers, settings)
 
@@ -266,7 +267,7 @@ def profile_concordance(
         return background.join_background(_of_cohort(hits, CASE), rates)
 
     return audits.profile_concordance(
-        calls_per_gene(study.effects(spread=True), MAIN),
+        calls_per_gene(main_effects(study), MAIN),
         calls_per_gene(legacy_effects(study), LEGACY),
     )
 

@@ -11,6 +11,7 @@ from raresift.sources.lines import (
     is_chromosome_file,
     read_lines,
     sample_of_file,
+    split_tabs,
     write_ordered_lines,
 )
 from raresift.sources.tsv import read_by_position
@@ -21,16 +22,22 @@ COUNT_FILE_HEADER = "CHROM\tPOS\tN_ALLELES\tN_CHR\t{ALLELE:COUNT}"
 
 def parse_frq_counts(lines: DataFrame) -> DataFrame:
     """Count lines as four fixed fields and ``counts``, the ragged rest, which is kept whole."""
-    fields = F.split(F.regexp_replace("line", r"^[ \t]+", ""), r"[ \t]+", 5)
-    return lines.select(
-        sample_of_file(F.col("file")).alias("sample_id"),
-        F.get(fields, 0).alias("chrom"),
-        F.get(fields, 1).try_cast("long").alias("pos"),
-        F.get(fields, 2).try_cast("int").alias("n_alleles"),
-        F.get(fields, 3).try_cast("int").alias("n_chr"),
-        F.get(fields, 4).alias("counts"),
-        "written_at",
-    ).dropna(subset=["pos"])
+    line = F.col("line")
+    with_tabs = F.regexp_replace(line, r"^\s*" + r"(\S+)\s+" * 4, "$1\t$2\t$3\t$4\t")
+    return (
+        lines.withColumn("line", F.when(line.contains(" "), with_tabs).otherwise(line))
+        .transform(split_tabs, ("chrom", "pos", "n_alleles", "n_chr", "counts"), keep_rest=True)
+        .select(
+            sample_of_file(F.col("file")).alias("sample_id"),
+            "chrom",
+            F.col("pos").try_cast("long"),
+            F.col("n_alleles").try_cast("int"),
+            F.col("n_chr").try_cast("int"),
+            "counts",
+            "written_at",
+        )
+        .dropna(subset=["pos"])
+    )
 
 
 def read_frq_counts(spark: SparkSession, paths: Paths) -> DataFrame:

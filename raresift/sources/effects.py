@@ -33,6 +33,8 @@ OLDER_SCORED_NAMES = {
     "id": "rsid",
     "soScore": "so_score",
     "sumGene": "sum_genes",
+    "fathmm-xf": "fathmm_noncoding",
+    "fathmm-xfCoding": "fathmm_coding",
 }
 
 _TSV_NAMES = "*.{tsv,tsv.gz}"

@@ -18,6 +18,9 @@ MAX_LINES_PER_FILE = 20_000_000
 
 _GLOB_CHARACTERS = re.compile(r"[*?\[{]")
 
+# A file's name up to the chromosome, or without one up to the first dot.
+_SAMPLE_IN_NAME = r"^(?:.+(?=\.(?:chr)?(?:\d\d?|[XYM]|MT)[._])|[^.]*)"
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list of text."""
@@ -42,18 +45,13 @@ def file_reader(spark: SparkSession, name_glob: str = "*") -> DataFrameReader:
 
 def sample_of_file(path: Column) -> Column:
     """The sample of a file: from a ``sample_id=`` folder, else from ``<sample>.<chrom>.*``."""
-    name = F.substring_index(path, "/", -1)
-    in_folder = F.regexp_extract(path, "sample_id=([^/]+)/", 1)
-    before_chromosome = F.regexp_extract(name, r"^(.+)\.(?:chr)?(?:\d\d?|[XYM]|MT)[._]", 1)
-    return _unescape(
-        F.when(in_folder != "", _unescape(in_folder))
-        .when(before_chromosome != "", before_chromosome)
-        .otherwise(F.substring_index(name, ".", 1))
-    )
+    in_folder = F.substring_index(F.substring_index(path, "sample_id=", -1), "/", 1)
+    in_name = F.regexp_extract(F.substring_index(path, "/", -1), _SAMPLE_IN_NAME, 0)
+    return _unescape(F.when(path.contains("sample_id="), _unescape(in_folder)).otherwise(in_name))
 
 
 def _unescape(text: Column) -> Column:
-    return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def is_chromosome_file(chromosomes: Sequence[str]) -> Column:
