@@ -39,6 +39,24 @@ def entry_allele(entry: Column) -> Column:
     return F.substring_index(entry, "|", 1)
 
 
+def standard_places(fields: Column) -> Column:
+    """Where each of :data:`CSQ_FIELDS` stands among a file's own ``fields``, if it has any."""
+    standard = F.split(F.lit(" ".join(CSQ_FIELDS)), " ")
+    return F.when(fields.isNotNull(), F.transform(standard, lambda name: place_of(fields, name)))
+
+
+def rearranged_csq(info: Column, places: Column) -> Column:
+    """``info`` with its entries' fields taken from ``places``; unchanged if these are null."""
+
+    def rearranged(values: Column) -> Column:
+        return F.array_join(F.transform(places, lambda place: F.get(values, place)), "|", "")
+
+    entries = F.transform(F.transform(csq_entries(info), lambda e: F.split(e, r"\|")), rearranged)
+    others = F.filter(F.split(info, ";"), lambda item: ~item.startswith("CSQ="))
+    rewritten = F.concat_ws(";", others, F.concat(F.lit("CSQ="), F.array_join(entries, ",")))
+    return F.when(places.isNotNull(), rewritten).otherwise(info)
+
+
 def add_variant_labels(sites: DataFrame) -> DataFrame:
     """Add the effect table's ``uploaded_variation`` and ``location``."""
     return sites.withColumns(

@@ -132,7 +132,8 @@ def write_ordered_lines(
     """Write the ``line`` column as one sorted file per group, under the group's ``header``.
 
     One task writes one file, so a group of more than ``max_lines`` is cut into consecutive
-    shards, each a complete file with the header.
+    shards, each a complete file with the header. If the lines are ordered by their number within
+    the group, calling that column ``line_no`` saves numbering them again.
     """
     sizes = checkpoint(
         lines.groupBy(*by).agg(F.expr(f"(count(*) - 1) div {max_lines} AS last_shard"))
@@ -140,9 +141,9 @@ def write_ordered_lines(
     if sizes.where("last_shard > 0").isEmpty():
         body = lines.withColumn("shard", F.lit(0))
     else:
-        body = with_row_number(lines, "shard", by, order).withColumn(
-            "shard", F.expr(f"(shard - 1) div {max_lines}")
-        )
+        if "line_no" not in order:
+            lines = with_row_number(lines, "line_no", by, order)
+        body = lines.withColumn("shard", F.expr(f"(line_no - 1) div {max_lines}"))
     heads = headers.join(sizes, list(by), "left").selectExpr(
         *by, "explode(sequence(0, coalesce(last_shard, 0))) AS shard", "header AS line"
     )

@@ -43,10 +43,12 @@ def write_sam(
     max_lines: int = MAX_LINES_PER_FILE,
 ) -> None:
     """Write each sample's alignments as gzipped SAM, in the order of ``sort_rank``."""
-    lines = alignments.select(*by, "sort_rank", F.concat_ws("\t", *SAM_FIELDS).alias("line"))
+    lines = alignments.select(
+        *by, F.col("sort_rank").alias("line_no"), F.concat_ws("\t", *SAM_FIELDS).alias("line")
+    )
     header = F.format_string(_SAM_HEADER, "sample_id")
     headers = alignments.select(*by).distinct().withColumn("header", header)
-    write_ordered_lines(lines, path, by, ["sort_rank"], headers, "gzip", max_lines)
+    write_ordered_lines(lines, path, by, ["line_no"], headers, "gzip", max_lines)
 
 
 def read_fastq(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from raresift.functions.genotypes import NO_CALL
 from raresift.functions.keys import contig_order
 from raresift.operators.calls import cohort_sample_ids
+from raresift.operators.csq import CSQ_FIELDS, rearranged_csq, standard_places
 from raresift.operators.joins import measured_join
 from raresift.sources.lines import (
     MAX_LINES_PER_FILE,
@@ -31,15 +32,27 @@ HEADER = "\n".join(
     )
 )
 
+_CSQ_DECLARATION = r'^##INFO=<ID=CSQ,.*Format: ?([^"]+)"'
+
 
 def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
-    """One record per data line. Sample names come from the header of the line's own file."""
+    """One record per data line, read by the header of the line's own file.
+
+    The header names the samples. If it declares other CSQ fields than the standard ones, the
+    entries are rearranged to the standard, so that no value is taken for another.
+    """
     line = F.col("line")
-    names = (
-        lines.where(line.startswith("#CHROM"))
-        .transform(split_tabs, (*FIELDS, "names"), keep_rest=True)
+    after_fields = F.get(F.split(line, "\t", len(FIELDS) + 1), len(FIELDS))
+    names = F.when(line.startswith("#CHROM"), after_fields)
+    csq_format = F.lower(F.regexp_extract(line, _CSQ_DECLARATION, 1))
+    headers = (
+        lines.where(line.startswith("#"))
         .groupBy("file")
-        .agg(F.split(F.min("names"), "\t").alias("names"))
+        .agg(
+            F.split(F.min(names), "\t").alias("names"),
+            F.max(F.when(~csq_format.isin("", "|".join(CSQ_FIELDS)), csq_format)).alias("csq"),
+        )
+        .select("file", "names", standard_places(F.split("csq", r"\|")).alias("csq_places"))
     )
     records = split_tabs(lines.where(~line.startswith("#")), (*FIELDS, "calls"), keep_rest=True)
     samples = F.transform(
@@ -49,7 +62,8 @@ def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
         ),
     )
     return (
-        measured_join(records, names, ["file"], "left")
+        measured_join(records, headers, ["file"], "left")
+        .withColumn("info", rearranged_csq(F.col("info"), F.col("csq_places")))
         .withColumn("pos", F.col("pos").try_cast("long"))
         .select(
             F.col("line_id").alias("record_id"),

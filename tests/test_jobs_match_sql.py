@@ -36,9 +36,14 @@ def results(request, spark, folders):
         for item in request.session.items
         if item.module is request.module
     ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    # Streams take turns, because PySpark does not guard the start of its callback channel.
+    batches, streams = ThreadPoolExecutor(max_workers=4), ThreadPoolExecutor(max_workers=1)
+    yield {
+        (study, name): (streams if name.startswith("stream_") else batches).submit(run, study, name)
+        for study, name in selected
+    }
+    for pool in (batches, streams):
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

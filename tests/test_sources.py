@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from raresift import StudyFiles
+from raresift.operators.csq import CSQ_FORMAT, explode_csq
 from raresift.operators.genome import genome_windows
 from raresift.sources import counts, effects, fasta, lines, lookups, reads, tsv, vcf
+from raresift.sources.convert import save_tables
 from raresift.sources.study import Study
 from tests.support import assert_same, configured, frame, rows, write_text
 
@@ -67,6 +69,22 @@ def test_vcf_samples_are_named_by_each_files_header(spark, tmp_path):
     ]
 
 
+def test_consequences_are_read_in_the_layout_that_their_file_declares(spark, tmp_path):
+    def annotated(name, layout, entries):
+        declaration = f'##INFO=<ID=CSQ,Number=.,Type=String,Description="Format: {layout}">'
+        site = f"1\t5\t.\tA\tC\t30\t.\tCSQ={entries};DP=2"
+        write_text(tmp_path / name, declaration, VCF_HEADER, site, "1\t6\t.\tA\tC\t30\t.\t.")
+
+    annotated("own.vcf", "Allele|CADD_RAW|NEW|Gene", "C|1.5|x|G1,C|2")
+    annotated("standard.vcf", "|".join(CSQ_FORMAT.split()), "C|stop|HIGH|S|G2")
+    entries = explode_csq(vcf.read_vcf(spark, tmp_path, "case"))
+    assert rows(entries, "gene", "impact", "cadd_raw") == [
+        ("-", "-", "2"),
+        ("G1", "-", "1.5"),
+        ("G2", "HIGH", "-"),
+    ]
+
+
 def test_a_large_group_is_written_as_consecutive_complete_files(spark, tmp_path):
     places = [(chrom, pos) for chrom in ("2", "10", "X") for pos in range(1, 16)]
     records = [("big", *place, "A", "C", ["0/1"]) for place in places]
@@ -159,6 +177,23 @@ def test_rosters_and_categories_make_one_row_per_person(spark, tmp_path):
         Study(spark, in_both).roster().collect()
 
 
+def test_text_files_convert_to_tables_with_the_same_rows(spark, tmp_path):
+    files = StudyFiles(
+        case_roster=write_text(tmp_path / "cases.txt", "a"),
+        hbd=write_text(tmp_path / "x.hbd", "a\t1\ta\t2\tchr1\t100\t900\t4.5\t0.6"),
+        case_effects=write_text(tmp_path / "effects.tsv", "Uploaded_variation\tAF", "v1\t0.1"),
+    )
+    assert save_tables(spark, files, tmp_path / "t") == ["descent_segments", "roster", "vep_rows"]
+    from_text, from_tables = Study(spark, files), Study(spark, tmp_path / "t")
+    assert_same(from_tables.roster(), from_text.roster())
+    assert_same(from_tables.segments("hbd"), from_text.segments("hbd"))
+    assert rows(from_tables.effects(), "cohort", "af", "gene") == [("case", "0.1", None)]
+
+    wider = write_text(tmp_path / "wider.tsv", "Uploaded_variation\tNEW_AF", "v1\t0.1")
+    with pytest.raises(ValueError, match="no place for new_af"):
+        save_tables(spark, StudyFiles(case_effects=wider), tmp_path / "u")
+
+
 def test_a_missing_input_is_named(spark):
     with pytest.raises(ValueError, match="No input for pli_scores"):
         Study(spark, StudyFiles()).pli()
