@@ -17,6 +17,8 @@ from raresift.sources.store import StoredTable, only_parts, part_sizes
 from raresift.streaming.arrivals import Pace, run_stream
 from raresift.workspace import checkpoint
 
+MAX_LOGGED_BATCHES = 64
+
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -32,7 +34,7 @@ def append_once(
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """An append-only log of each key's winning ``value``.
+    """A log of each key's winning ``value``, appended to by batch and folded now and then.
 
     Attributes:
         path: The log's folder.
@@ -50,9 +52,17 @@ class ChangeLog:
         log = StoredTable(arrived.sparkSession, self.path, by=["batch"])
         part = (str(batch_id),)
         if part not in log.parts():
+            if len(log.parts()) > MAX_LOGGED_BATCHES:
+                self._fold(log)
             append_once(log, batch_id, self._changes(log, arrived), order=self.key[:1])
         return log.read([part]).drop("batch")
 
+    def _fold(self, log: StoredTable) -> None:
+        """Keep only each key's winner. Once a new batch has begun, no earlier one is replayed."""
+        winners = (self.winner("value").alias(name) for name in ("value", "previous"))
+        folded = log.read().groupBy(*self.key).agg(*winners).withColumn("batch", F.lit("earlier"))
+        log.write(folded, order=self.key[:1], gather=False)
+
     def _changes(self, log: StoredTable, arrived: DataFrame) -> DataFrame:
         no_value = F.when(F.lit(False), F.col("value")).alias("previous")
         rows = arrived.select(*self.key, "value", no_value)

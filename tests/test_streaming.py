@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -48,7 +49,8 @@ class Inbox:
         (jobs.stream_call_intake, "vcf_records"),
     ],
 )
-def test_the_result_is_current_after_every_run(spark, tmp_path, job, table):
+def test_the_result_is_current_after_every_run(spark, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr("raresift.streaming.incremental.MAX_LOGGED_BATCHES", 1)
     inbox = Inbox(tmp_path / "tables", table)
     for files in (1, 2):
         inbox.deliver(files)
@@ -106,3 +108,26 @@ def test_a_redelivered_vcf_file_adds_no_calls(spark, tmp_path):
     files = StudyFiles(sample_vcfs=tmp_path / "inbox")
     intake = jobs.stream_call_intake(spark, files, pace=FILE_BY_FILE)
     assert rows(intake, "sample_id", "n_calls", "n_passed") == [("S1", 2, 1)]
+
+
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    files = StudyFiles(count_lines=inbox, case_roster=write_text(tmp_path / "cases.txt", "a"))
+    pace = Pace(poll_every="200 milliseconds")
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition() and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(jobs.stream_cohort_allele_totals, spark, files, out, pace=pace)
+        wait_until(lambda: spark.streams.active)
+        [query] = spark.streams.active
+        try:
+            os.rename(write_text(tmp_path / "a.count", "1\t5\t2\t2\tG:1\tA:1"), inbox / "a.count")
+            wait_until(lambda: any(step["numInputRows"] for step in query.recentProgress))
+        finally:
+            query.stop()
+        assert rows(running.result()) == [("case", "1:5:/A", 1, 1, 0, 1)]
