@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import measured_join
 from raresift.settings import CONTROL, DEFAULTS, Settings
 from raresift.workspace import checkpoint
 
@@ -103,7 +103,7 @@ def genes_to_discard(background: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def join_background(calls: DataFrame, background: DataFrame) -> DataFrame:
     """Add each call's ``grand_mean``, which is 0 for a gene that no drawn control carries."""
-    joined = balanced_join(calls, background.select(*GENE, "grand_mean"), GENE, "left")
+    joined = measured_join(calls, background.select(*GENE, "grand_mean"), GENE, "left")
     return joined.fillna(0.0, ["grand_mean"])
 
 

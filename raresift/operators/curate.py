@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import measured_join
 from raresift.settings import DEFAULTS, Settings
-from raresift.workspace import checkpoint
 
 
 def filter_background(calls: DataFrame, max_mean: float = DEFAULTS.max_mean) -> DataFrame:
@@ -24,10 +23,9 @@ def cap_variants_per_gene(calls: DataFrame, max_variants: int = DEFAULTS.max_var
         .where(F.col("n_variants") <= max_variants)
     )
     calls = calls.drop("n_variants")
-    return balanced_join(calls, sparse_genes, ["symbol"]).select(*calls.columns, "n_variants")
+    return measured_join(calls, sparse_genes, ["symbol"]).select(*calls.columns, "n_variants")
 
 
 def curate(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply both cuts. Variants are counted after the first, so curating twice changes nothing."""
-    quiet = checkpoint(filter_background(calls, settings.max_mean))
-    return cap_variants_per_gene(quiet, settings.max_variants)
+    """Apply both cuts, reading ``calls`` twice. Curating the result again changes nothing."""
+    return cap_variants_per_gene(filter_background(calls, settings.max_mean), settings.max_variants)

@@ -24,7 +24,7 @@ from raresift.settings import (
     Settings,
 )
 from raresift.sources.outputs import Outputs
-from raresift.sources.store import StoredTable, only_parts
+from raresift.sources.store import StoredTable, parts_table
 from raresift.sources.study import Source, Study
 from raresift.workspace import checkpoint
 
@@ -178,17 +178,15 @@ def resume_annotation_run(
     last_run = annotation_stage(spark, out_dir).run
     _store_enriched(study, main_effects(study), MAIN, settings, Outputs(study, out_dir, force))
     stage = annotation_stage(spark, out_dir)
-    sizes = checkpoint(
+    written = parts_table(spark, stage.by, stage.parts(after_run=last_run))
+    return (
         stage.read()
         .groupBy(*stage.by)
         .agg(F.count("*").alias("n_rows"), F.count_distinct("index_x").alias("n_variants"))
+        .join(written.withColumn("action", F.lit("written")), list(stage.by), "left")
+        .fillna("skipped", ["action"])
+        .select(*stage.by, "action", "n_rows", "n_variants")
     )
-    redone = stage.parts(after_run=last_run)
-    skipped, written = (
-        only_parts(sizes, stage.by, parts).withColumn("action", F.lit(action))
-        for action, parts in (("skipped", stage.parts() - redone), ("written", redone))
-    )
-    return skipped.union(written).select(*stage.by, "action", "n_rows", "n_variants")
 
 
 def prioritize_variants(

@@ -17,9 +17,10 @@ Paths = str | os.PathLike | Sequence[str | os.PathLike]
 MAX_LINES_PER_FILE = 20_000_000
 
 _GLOB_CHARACTERS = re.compile(r"[*?\[{]")
+_ANY_CHROMOSOME = r"\d\d?|[XYM]|MT"
 
 # A file's name up to the chromosome, or without one up to the first dot.
-_SAMPLE_IN_NAME = r"^(?:.+(?=\.(?:chr)?(?:\d\d?|[XYM]|MT)[._])|[^.]*)"
+_SAMPLE_IN_NAME = rf"^(?:.+(?=\.(?:chr)?(?:{_ANY_CHROMOSOME})[._])|[^.]*)"
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -38,9 +39,15 @@ def input_paths(spark: SparkSession, paths: Paths) -> list[str]:
     return resolved
 
 
-def file_reader(spark: SparkSession, name_glob: str = "*") -> DataFrameReader:
-    """A reader that searches folders to any depth for files whose name matches."""
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_glob)
+def load_files(
+    spark: SparkSession, reader: DataFrameReader, paths: Paths, name_glob: str = "*"
+) -> DataFrame:
+    """Read the files, at any depth, whose name matches. Finding none is an error."""
+    resolved = input_paths(spark, paths)
+    df = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob).load(resolved)
+    if resolved and df.isEmpty() and not df.inputFiles():
+        raise FileNotFoundError(f"{paths} holds no file named {name_glob}.")
+    return df
 
 
 def sample_of_file(path: Column) -> Column:
@@ -56,9 +63,13 @@ def _unescape(text: Column) -> Column:
 
 def is_chromosome_file(chromosomes: Sequence[str]) -> Column:
     """A filter on a file scan that skips the files named after other chromosomes."""
-    names = "|".join(re.escape(name.removeprefix("chr")) for name in chromosomes)
-    pattern = rf"chrom=(?:chr)?(?:{names})/|(?:chr|\.)(?:{names})(?:_counts)?\.[^/]*\z"
-    return F.col("_metadata.file_path").rlike(pattern)
+
+    def is_named(names: str) -> Column:
+        pattern = rf"chrom=(?:chr)?(?:{names})/|(?:chr|\.)(?:{names})(?:_counts)?\.[^/]*\z"
+        return F.col("_metadata.file_path").rlike(pattern)
+
+    chosen = "|".join(re.escape(name.removeprefix("chr")) for name in chromosomes)
+    return is_named(chosen) | ~is_named(_ANY_CHROMOSOME)
 
 
 def with_file_facts(text: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def read_lines(
     chromosomes: Sequence[str] | None = None,
 ) -> DataFrame:
     """All lines of the files, in no particular order."""
-    text = file_reader(spark, name_glob).text(input_paths(spark, paths))
+    text = load_files(spark, spark.read.format("text"), paths, name_glob)
     if chromosomes is not None:
         text = text.where(is_chromosome_file(chromosomes))
     return with_file_facts(text)

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from raresift.sources.store import Part, StoredTable, only_parts, part_sizes
+from raresift.sources.store import Part, StoredTable, only_parts, part_sizes, parts_table
 from raresift.sources.study import Study
-from raresift.sources.tsv import write_tsv
+from raresift.sources.tsv import concat_parts, write_tsv
 
 Writer = Callable[[DataFrame, str, Sequence[str]], None]
 
@@ -76,10 +76,12 @@ class Outputs:
         derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         write: Writer = write_tsv,
         by: Sequence[str] | None = None,
+        mark_parts: bool = False,
     ) -> None:
         """Bring the files in ``name`` up to date with a stage, rewriting only changed parts.
 
-        ``by`` is the leading columns of the stage's own, by default all of them.
+        ``by`` is the leading columns of the stage's own, by default all of them. ``mark_parts``
+        adds an otherwise null row per part, for writers that make a file even for an empty one.
         """
         files = self.table(name, by or stage.by)
         depth = len(files.by)
@@ -90,6 +92,8 @@ class Outputs:
             exported_run = 0
         stale = {part[:depth] for part in stage.parts(after_run=exported_run)}
         rows = derive(stage.read({part for part in stage.parts() if part[:depth] in stale}))
+        if mark_parts:
+            rows = concat_parts([rows, parts_table(stage.spark, files.by, stale)])
         files.publish(
             partial(write, rows, by=files.by),
             stale,

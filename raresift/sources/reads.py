@@ -20,6 +20,9 @@ SAM_FIELDS = tuple("qname flag rname pos mapq cigar rnext pnext tlen seq qual ta
 _SAM_NUMBERS = {"flag": "int", "pos": "long", "mapq": "int", "pnext": "long", "tlen": "long"}
 _SAM_HEADER = "@HD\tVN:1.6\tSO:coordinate\n@RG\tID:%1$s\tSM:%1$s"
 
+# What sequencers add to the sample in a file's name, as in S_R1 or S_S3_L002_R2_001.
+_LANE_AND_END = r"(?:(?:_S\d+)?_L\d{3})?_R[12](?:_\d{3})?\z"
+
 
 def read_alignments(spark: SparkSession, paths: Paths) -> DataFrame:
     """SAM files named after their sample. The optional fields stay together in ``tags``."""
@@ -68,7 +71,8 @@ def read_fastq(spark: SparkSession, paths: Paths) -> DataFrame:
             F.upper(record_line(2)).alias("seq"),
             record_line(4).alias("qual"),
         )
-        .select("read_id", sample_of_file(F.col("file")).alias("sample_id"), "qname", "seq", "qual")
+        .withColumn("sample_id", F.regexp_replace(sample_of_file(F.col("file")), _LANE_AND_END, ""))
+        .select("read_id", "sample_id", "qname", "seq", "qual")
     )
 
 

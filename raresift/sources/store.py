@@ -35,13 +35,17 @@ def part_sizes(df: DataFrame, by: Sequence[str]) -> dict[Part, int]:
     return {tuple(value or "" for value in part): size for *part, size in rows}
 
 
+def parts_table(spark: SparkSession, by: Sequence[str], parts: Collection[Part]) -> DataFrame:
+    """One row per part."""
+    columns = pa.schema([(name, pa.string()) for name in by])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(by, p)) for p in parts], columns))
+
+
 def only_parts(df: DataFrame, by: Sequence[str], parts: Collection[Part]) -> DataFrame:
     """The rows of ``df`` that belong to one of ``parts``."""
     if len(by) == 1:
         return df.where(F.col(by[0]).isin([value for (value,) in parts]))
-    columns = pa.schema([(name, pa.string()) for name in by])
-    listed = pa.Table.from_pylist([dict(zip(by, part)) for part in parts], columns)
-    chosen = df.join(df.sparkSession.createDataFrame(listed), list(by), "left_semi")
+    chosen = df.join(parts_table(df.sparkSession, by, parts), list(by), "left_semi")
     return chosen.select(*df.columns)
 
 

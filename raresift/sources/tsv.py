@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.operators.joins import measured_join
-from raresift.sources.lines import Paths, file_reader, input_paths, read_lines, split_tabs
+from raresift.sources.lines import Paths, load_files, read_lines, split_tabs
 
 NULL_TEXT = "NA"
 MAX_LAYOUTS = 100
@@ -23,8 +23,8 @@ def read_by_position(
     spark: SparkSession, paths: Paths, schema: str, name_glob: str = "*", **options: object
 ) -> DataFrame:
     """Files with a fixed column order. Further fields are ignored, and bad values are null."""
-    reader = file_reader(spark, name_glob).schema(schema).options(sep="\t", quote="", **options)
-    return reader.csv(input_paths(spark, paths))
+    reader = spark.read.format("csv").schema(schema).options(sep="\t", quote="", **options)
+    return load_files(spark, reader, paths, name_glob)
 
 
 def read_tsv_tree(

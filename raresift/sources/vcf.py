@@ -109,10 +109,13 @@ def write_vcf(
 
 
 def write_sample_vcfs(calls: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write calls with a ``call_text`` as single-sample files; ``by`` includes ``sample_id``."""
+    """Write calls with a ``call_text`` as single-sample files; ``by`` includes ``sample_id``.
+
+    A row without a position is no call, but still gives its sample a file.
+    """
     files = calls.select(*by).distinct().withColumn("sample_ids", F.array("sample_id"))
     call = F.when(F.col("call_text") != "", F.col("call_text")).otherwise(NO_CALL)
-    write_vcf(calls.withColumn("calls", F.array(call)), path, by, files)
+    write_vcf(calls.dropna(subset="pos").withColumn("calls", F.array(call)), path, by, files)
 
 
 def write_cohort_vcfs(merged: DataFrame, path: str, by: Sequence[str], roster: DataFrame) -> None:

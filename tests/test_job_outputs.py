@@ -228,6 +228,13 @@ def test_each_sample_gets_one_ordered_vcf(spark, odd_study, tmp_path):
     assert len(data_lines(spark, tmp_path / "ref_mismatches")) == mismatches > 0
 
 
+def test_a_sample_without_passing_calls_gets_a_vcf_without_records(spark, odd_study, tmp_path):
+    calls.clean_sample_calls(spark, odd_study, tmp_path, samples=["case1"], min_qual=1000)
+    assert current_files(spark, tmp_path / "sample_vcfs") == {
+        ("case1",): [f"{HEADER}\tcase1".splitlines()]
+    }
+
+
 def test_raw_calls_become_cohort_vcfs_and_count_files(spark, odd_study, tmp_path):
     counted = calls.calls_to_sample_counts(spark, odd_study, tmp_path)
     [vcf] = current_files(spark, tmp_path / "cohort_vcfs")["12", "case"]

@@ -118,8 +118,21 @@ def test_ragged_count_lines_lose_no_field(spark, tmp_path):
 def test_count_files_of_other_chromosomes_stay_unread(spark, tmp_path):
     for chrom in ("chr2", "chr22", "chr12"):
         write_text(tmp_path / f"S.{chrom}_counts.tsv", "key\tID\tALTcount", f"{chrom}:5:/A\tS\t1")
+    write_text(tmp_path / "T_counts.tsv", "key\tID\tALTcount", "2:5:/A\tT\t2")
     found = counts.read_sample_counts(spark, tmp_path, ["2"]).drop("written_at")
-    assert rows(found) == [("chr2:5:/A", "S", 1)]
+    assert rows(found) == [("2:5:/A", "T", 2), ("chr2:5:/A", "S", 1)]
+    with pytest.raises(FileNotFoundError, match="holds no file named"):
+        counts.read_frq_counts(spark, tmp_path)
+
+
+def test_both_ends_and_all_lanes_belong_to_one_sample(spark, tmp_path):
+    for name in ("P7_R{}.fastq", "P7_S3_L002_R{}_001.fastq.gz"):
+        for end in (1, 2):
+            write_text(tmp_path / name.format(end), f"@{name[:4]}/{end}", "acg", "+", "@+I")
+    found = reads.read_paired_fastq(spark, tmp_path / "*_R1*", tmp_path / "*_R2*")
+    assert rows(found.drop("read_id")) == [
+        ("P7", name, "ACG", "@+I", end) for name in ("P7_R", "P7_S") for end in (1, 2)
+    ]
 
 
 def test_sam_keeps_its_optional_fields(spark, tmp_path):
