@@ -16,7 +16,7 @@ MEGABASE = 1_000_000
 MIN_INBRED_RUN = 1_500_000
 AUTOSOME_BASES = 3_000_000_000
 
-_POSITION_BLOCK_BITS = 20
+_POSITION_BLOCK_BITS = 16
 
 
 def _length() -> Column:

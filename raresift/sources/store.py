@@ -122,11 +122,14 @@ class StoredTable:
         gather: bool = True,
         notes: dict | None = None,
     ) -> None:
-        """Store ``df`` as Parquet, in place of everything but the ``keep`` parts it lacks.
-
-        ``parts`` count as finished even if ``df`` has no row for them. ``gather`` shuffles each
-        part into as few files as its size allows, and ``order`` sorts each file so that readers
-        can skip row groups.
+        """Store ``df`` as Parquet, in place of the table's current rows.
+
+        Args:
+            parts: Parts that count as finished even if ``df`` has no row for them.
+            keep: Stored parts that stay, unless they are written anew.
+            order: Sorts each file, so that readers can skip row groups.
+            gather: Whether to shuffle each part into as few files as its size allows.
+            notes: What later runs should know about this one's input.
         """
         balanced = df.hint("rebalance", *self.by) if gather else df
         if order:
