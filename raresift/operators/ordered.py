@@ -121,16 +121,8 @@ def interpolated_quantile(value: str, percent: float) -> Column:
 def with_row_number(
     df: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Number each group's rows from 1, in the given order.
-
-    The rows are range-partitioned on the whole sort key, so even a pile-up on its leading
-    columns is divided evenly. The checkpoint pins every row to its slice.
-    """
-    ordered = checkpoint(
-        df.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumn("_id", F.monotonically_increasing_id())
-    ).withColumn("_slice", F.shiftright("_id", _ROW_BITS))
+    """Number each group's rows from 1, in the given order."""
+    ordered = _in_slices(df, by, order)
     through_slice = F.sum("n").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = (
         ordered.groupBy(*by, "_slice")
@@ -140,3 +132,33 @@ def with_row_number(
     return measured_join(ordered, shifts, [*by, "_slice"]).select(
         *df.columns, (F.col("_id") + F.col("_shift")).alias(name)
     )
+
+
+def with_running_sum(
+    df: DataFrame, value: Column | str, name: str, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to and including this one."""
+    ordered = _in_slices(df, by, order)
+    through_slice = F.sum("n").over(Window.partitionBy(*by).orderBy("_slice"))
+    carried_in = (
+        ordered.groupBy(*by, "_slice")
+        .agg(F.sum(value).alias("n"))
+        .select(*by, "_slice", (through_slice - F.col("n")).alias("_carried"))
+    )
+    so_far = Window.partitionBy(*by, "_slice").orderBy("_id")
+    return measured_join(ordered, carried_in, [*by, "_slice"]).select(
+        *df.columns, (F.sum(value).over(so_far) + F.col("_carried")).alias(name)
+    )
+
+
+def _in_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows, adding a rising ``_id`` and the ``_slice`` of the order that each lies in.
+
+    The rows are range-partitioned on the whole sort key, so even a pile-up on its leading
+    columns is divided evenly. The checkpoint pins every row to its slice.
+    """
+    return checkpoint(
+        df.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    ).withColumn("_slice", F.shiftright("_id", _ROW_BITS))

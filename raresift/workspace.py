@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,3 +37,31 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, for plans that read it several times."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as a compressed table, which suits large or wide results.
+
+    Readers prune its columns and know its size. The shuffle files that led to it are freed at
+    once, and the table itself goes when the application ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        df.write.parquet(folder, compression="zstd")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
