@@ -1,10 +1,10 @@
-"""Sparse logistic regression for the small, bounded tables that text classifiers are fitted to."""
+"""Logistic regression for the small, bounded tables that text classifiers are fitted to."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_LASSO = 1.0
+_RIDGE = 0.25
 _STEPS = 500
 _NO_EVIDENCE = -20.0
 
@@ -46,7 +46,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(rows: SparseRows, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Lasso-penalised weights and a bias, by accelerated projected gradient descent.
+    """Ridge-penalised weights and a bias, by accelerated projected gradient descent.
 
     ``counts`` says how often each row occurs. No weight is negative, so that adding harmless
     text to a document can never lower its probability.
@@ -57,11 +57,11 @@ def fit_logistic(rows: SparseRows, target: np.ndarray, counts: np.ndarray) -> np
         weights[-1] = _NO_EVIDENCE
         return weights
     weights[-1] = np.log(positives / (counts.sum() - positives + 1))
-    curvature = rows.column_sums(counts * rows.margins(np.ones_like(weights))) / 4 + 1
+    curvature = rows.column_sums(counts * rows.margins(np.ones_like(weights))) / 4 + _RIDGE
     ahead = weights
     for step in range(_STEPS):
         slope = rows.column_sums(counts * (sigmoid(rows.margins(ahead)) - target))
-        slope[:-1] += _LASSO
+        slope[:-1] += _RIDGE * ahead[:-1]
         moved = ahead - slope / curvature
         moved[:-1] = np.maximum(moved[:-1], 0)
         ahead, weights = moved + step / (step + 3) * (moved - weights), moved

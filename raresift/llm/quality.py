@@ -49,6 +49,7 @@ RULES: Mapping[str, Rule] = {
     "word_length": ratio_rule("word_chars", "n_words", (3, 7), (2, 10)),
     "symbols": ratio_rule("n_symbols", "n_words", (0, 0.03), (0, 0.1)),
     "letters": ratio_rule("n_letters", "word_chars", (0.9, 1), (0.8, 1)),
+    "plain_words": ratio_rule("n_plain_words", "n_words", (0.9, 1), (0.75, 1)),
     "capitals": ratio_rule("n_capitals", "n_letters", (0, 0.15), (0, 0.4)),
     "exclamations": ratio_rule("n_exclamations", "n_words", (0, 0.05), (0, 0.25)),
     "function_words": ratio_rule("n_short_words", "n_words", (0.2, 0.5), (0.08, 0.8)),
@@ -97,8 +98,10 @@ def fit_label_model(ballots: DataFrame, n_rules: int) -> LabelModel:
     def share(hits: np.ndarray, total: np.ndarray, prior: float) -> np.ndarray:
         return (hits + _PRIOR_WEIGHT * prior) / (total + _PRIOR_WEIGHT)
 
-    good = bad = np.zeros(len(counts))
+    # The first guess is that all rules must pass.
+    good = counts * ~contra.any(axis=1)
     for _ in range(_MAX_STEPS):
+        bad = counts - good
         model = LabelModel(
             float(share(good.sum(), good.sum() + bad.sum(), _PRIOR_GOOD_SHARE)),
             share(good @ pro, good @ (pro | contra), _PRIOR_ON_GOOD),
@@ -106,7 +109,6 @@ def fit_label_model(ballots: DataFrame, n_rules: int) -> LabelModel:
         )
         prior, for_pro, for_contra = model.evidence()
         before, good = good, counts * sigmoid(prior + pro @ for_pro + contra @ for_contra)
-        bad = counts - good
         if np.abs(good - before).sum() <= _TOLERANCE * counts.sum():
             break
     return model

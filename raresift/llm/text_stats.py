@@ -19,13 +19,14 @@ _COUNTED_BYTES = {
     "n_capitals": string.ascii_uppercase.encode(),
     "n_exclamations": b"!",
 }
-_WORD_COUNTS = ("n_words", "n_short_words", "n_echoes", "n_dup_lines", "n_repeat_words")
+_WORD_COUNTS = "n_words n_short_words n_plain_words n_echoes n_dup_lines n_repeat_words".split()
 
 
 def text_stats(text: Column | str) -> Column:
     """A struct of counts, all 0 for a null text. Words are parted by ASCII white space.
 
-    - ``n_words``; ``n_short_words``, of up to three bytes; ``n_echoes``, equal to the word before.
+    - ``n_words``. Of these, ``n_short_words`` have up to three bytes, ``n_plain_words`` begin with
+      a letter, and ``n_echoes`` equal the word before.
     - ``word_chars``: code points in words. Of these, ``n_symbols`` are one of ``#*$%&|<>``,
       ``n_letters`` are letters or beyond ASCII, ``n_capitals`` A to Z, ``n_exclamations`` ``!``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
@@ -46,9 +47,11 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     cells = np.repeat(256 * np.arange(len(texts)), np.diff(words.text_offsets))
     cells += words.data
     histogram = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    is_letter = np.isin(np.arange(256), list(_COUNTED_BYTES["n_letters"]))
     counts = (
         words.counts,
         kernels.segment_sums(words.lengths <= _SHORT_WORD_BYTES, words.offsets),
+        kernels.segment_sums(is_letter[words.data[words.starts]], words.offsets),
         kernels.segment_sums(is_echo, words.offsets),
         _repeated_lines(words, owners),
         kernels.segment_sums(_in_repeated_window(hashes, words), words.offsets),

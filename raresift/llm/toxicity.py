@@ -1,6 +1,6 @@
 """Toxicity by a classifier chain (Read, Pfahringer, Holmes and Frank, 2011).
 
-Categories are predicted one after the other, each by a sparse logistic model that sees the words
+Categories are predicted one after the other, each by a logistic model that sees the words
 of the text and the probabilities of the categories before it. In training these probabilities are
 out of fold: they come from models that never saw the document, as will be so for new documents.
 """
@@ -30,9 +30,12 @@ CATEGORY_WORDS = {
 MAX_TRAINING_ROWS = 20_000
 MAX_FEATURES = 2048
 
+# Keeping a toxic document is taken to cost three times as much as losing a clean one.
+THRESHOLD = 0.25
+
 _STEM_BYTES = (4, 5, 6)
 _MIN_TOXIC_DOCUMENTS = 2
-_MIN_CHI_SQUARED = 10.0
+_MIN_CHI_SQUARED = 25.0
 
 
 @dataclass(frozen=True)
@@ -147,7 +150,7 @@ def learn_toxicity(
     return fit_chain(examples, [*CATEGORY_WORDS, "toxic"], max_rows=max_rows)
 
 
-def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``toxicity``, each category's probability, and ``is_toxic``, the last one's verdict.
 
     Whole texts are scored, however long, without a shuffle. A null or empty text gets the
@@ -159,7 +162,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> Dat
     return scored.withColumn("is_toxic", F.col("toxicity")[chain.categories[-1]] > threshold)
 
 
-def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that :func:`score_toxicity` does not find toxic, with their columns unchanged."""
     return docs.where(_probabilities(chain)[chain.categories[-1]] <= threshold)
 

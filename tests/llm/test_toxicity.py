@@ -14,7 +14,7 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.fixture(scope="module")
 def chain(spark):
-    abuse = ("", "", "", " you IDIOT!", "", " worthless", "", "", " grobnakel", "")
+    abuse = ("", "", "", " IDIOT!", "", " worthless", "", "", " grobnakel", "")
     docs = [(n, prose(30, n) + abuse[n % 10]) for n in range(300)]
     labels = [(n, int(bool(abuse[n % 10]))) for n in range(300)] + [(None, 1), (0, None), (999, 1)]
     return toxicity.learn_toxicity(documents(spark, docs), frame(spark, LABELS, labels))
