@@ -18,6 +18,7 @@ from raresift.plans import (
     genotypes,
     learning,
     reads,
+    results,
     scores,
 )
 from raresift.session import build_session
@@ -36,6 +37,7 @@ _MODULES = (
     annotation,
     documents,
     case_control,
+    results,
     curation,
     descent,
     learning,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 AUTOSOMES = tuple(str(number) for number in range(1, 23))
 CHROMOSOMES = (*AUTOSOMES, "X", "Y")
 UNPLACED = "*"
+STRETCH_BITS = 25
 
 
 def strip_chr(text: Column) -> Column:
@@ -43,6 +44,11 @@ def key_allele(key: Column) -> Column:
     return F.regexp_extract(key, "(?s):/(.*)", 1)
 
 
+def stretch_of(pos: Column) -> Column:
+    """The name of the stretch of 33 million positions in which stored tables keep a position."""
+    return F.zeroifnull(F.shiftright(pos, STRETCH_BITS)).cast("string")
+
+
 def contig_order(name: Column) -> Column:
     """A sort key: 1 to 22, X, Y, other contigs by name, and unplaced reads last."""
     contig = strip_chr(name)

@@ -4,7 +4,6 @@ The sample-by-variant matrix stays distributed by variant. Only its product with
 which has one row per sample whatever the number of variants, is collected.
 """
 
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,19 +16,19 @@ from raresift.workspace import checkpoint
 
 COMPONENTS = ("pc1", "pc2", "pc3")
 
-# Up to this many samples the basis is complete, and one pass gives the exact components.
-MAX_EXACT_SAMPLES = 1000
+MAX_PASSES = 200
 
-_THIN_BASIS = 32
-_MAX_PASSES = 200
-_EIGENVALUE_TOLERANCE = 1e-6
+_BLOCK = 32
+_BLOCKS_BEFORE_RESTART = 8
+_RESIDUAL_TOLERANCE = 1e-6
 _CELLS_PER_BLOCK = 2**22
 
 
-def ancestry_components(carriers: DataFrame, max_exact: int = MAX_EXACT_SAMPLES) -> DataFrame:
+def ancestry_components(carriers: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each carrier's projections on the three leading axes of the standardized dosages.
 
-    Variants with an allele frequency from 0.05 to 0.95 are used; ``n_variants`` counts them.
+    Variants with an allele frequency from 0.05 to 0.95 are used; ``n_variants`` counts them. Axes
+    that have not converged after ``max_passes`` over the variants are an error.
     """
     dosages = checkpoint(
         carriers.groupBy("index_x", "sample_id", "cohort").agg(
@@ -51,7 +50,7 @@ def ancestry_components(carriers: DataFrame, max_exact: int = MAX_EXACT_SAMPLES)
     n_variants = common.count()
     scores = np.zeros((n, len(COMPONENTS)))
     if n_variants:
-        leading = _leading_scores(common, samples["sample_id"].combine_chunks(), max_exact)
+        leading = _leading_scores(common, samples["sample_id"].combine_chunks(), max_passes)
         scores[:, : leading.shape[1]] = leading
 
     result = samples.append_column("n_variants", pa.array(np.full(n, n_variants)))
@@ -60,28 +59,35 @@ def ancestry_components(carriers: DataFrame, max_exact: int = MAX_EXACT_SAMPLES)
     return carriers.sparkSession.createDataFrame(result)
 
 
-def _leading_scores(common: DataFrame, sample_ids: pa.Array, max_exact: int) -> np.ndarray:
-    """Subspace iteration on the samples' Gram matrix, with one Spark job per product."""
-    n = len(sample_ids)
-    is_exact = n <= max_exact
-    start = np.eye(n) if is_exact else np.random.default_rng(0).normal(size=(n, _THIN_BASIS))
-    product, previous = start, 0.0
-    for _ in range(_MAX_PASSES):
-        basis = start if is_exact else np.linalg.qr(product - product.mean(axis=0)).Q
-        product = _gram_product(common, sample_ids, basis)
+def _leading_scores(common: DataFrame, sample_ids: pa.Array, max_passes: int) -> np.ndarray:
+    """Block Krylov iteration on the samples' Gram matrix, with one Spark job per product.
+
+    The basis grows by the residuals of its best axes, until those of the leading ones vanish.
+    """
+    n, k = len(sample_ids), len(COMPONENTS)
+    basis = product = np.empty((n, 0))
+    residuals = np.random.default_rng(0).normal(size=(n, _BLOCK))
+    for _ in range(max_passes):
+        added = np.linalg.qr(np.hstack((basis, residuals))).Q[:, basis.shape[1] :]
+        basis = np.hstack((basis, added))
+        product = np.hstack((product, _gram_product(common, sample_ids, added)))
         values, vectors = np.linalg.eigh(basis.T @ product)
-        values, vectors = values[::-1][: len(COMPONENTS)], vectors[:, ::-1][:, : len(COMPONENTS)]
-        if is_exact or np.allclose(values, previous, rtol=_EIGENVALUE_TOLERANCE):
+        values, vectors = values[::-1][:_BLOCK], vectors[:, ::-1][:, :_BLOCK]
+        axes, images = basis @ vectors, product @ vectors
+        residuals = images - axes * values
+        error = np.linalg.norm(residuals[:, :k], axis=0).max()
+        if error <= _RESIDUAL_TOLERANCE * max(values[0], 1):
             break
-        previous = values
+        if basis.shape[1] >= _BLOCK * _BLOCKS_BEFORE_RESTART:
+            basis, product = axes, images
     else:
-        warnings.warn(f"The components still moved after {_MAX_PASSES} passes.", stacklevel=3)
+        raise ArithmeticError(f"The components did not converge in {max_passes} passes.")
 
-    axes = basis @ vectors
-    signs = np.sign(axes[np.abs(axes).round(9).argmax(axis=0), range(axes.shape[1])])
-    within_rank = values > 1e-10 * values[0]
+    within_rank = values[:k] > 1e-10 * max(values[0], 1)
+    scores = images[:, :k] * within_rank / np.sqrt(np.where(within_rank, values[:k], 1))
+    signs = np.sign(scores[np.abs(scores).round(6).argmax(axis=0), range(scores.shape[1])])
     # Rounding hides the noise of summation order, so that equal samples get equal scores.
-    return (axes * signs * np.sqrt(values * within_rank)).round(10) + 0.0
+    return (scores * signs).round(8) + 0.0
 
 
 def _gram_product(common: DataFrame, sample_ids: pa.Array, basis: np.ndarray) -> np.ndarray:

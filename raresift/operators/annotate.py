@@ -9,7 +9,7 @@ from raresift.functions.keys import key_allele, key_chrom, key_position, locatio
 from raresift.functions.labels import rarity
 from raresift.functions.text import MISSING, finite_decimal, without_nan
 from raresift.operators.gene_lists import join_gene_lists
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import balanced_join, dimension_join
 from raresift.operators.ordered import percent_ranks
 from raresift.settings import DEFAULTS, MAIN, Profile, Settings
 from raresift.workspace import checkpoint
@@ -20,8 +20,8 @@ _JOINED_ON = {"cohort", "chrom", "gene", "feature", "cadd_raw"}
 
 
 def frequency_columns(df: DataFrame) -> list[str]:
-    """The population frequency columns, recognized by name so that any number of them works."""
-    return [name for name in df.columns if name == "af" or name.endswith("_af")]
+    """The population frequency columns: any number of them, with ``af`` as a part of the name."""
+    return [name for name in df.columns if "af" in name.lower().split("_")]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -104,7 +104,7 @@ def join_pli(
 ) -> DataFrame:
     """Add each transcript's loss-of-function intolerance, or ``fill`` if it has none."""
     scores = pli.select(F.col("transcript").alias(transcript), without_nan(pli.pli).alias(name))
-    return balanced_join(df, scores, [transcript], "left").select(
+    return dimension_join(df, scores, [transcript]).select(
         *df.columns, F.coalesce(name, F.lit(fill)).alias(name)
     )
 

@@ -5,8 +5,9 @@ step is one aggregate over the samples, and only the runs' centres are collected
 """
 
 import json
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from raresift.operators.ancestry import COMPONENTS
@@ -36,7 +37,7 @@ def ancestry_clusters(components: DataFrame, k: int = CLUSTERS) -> DataFrame:
     while True:
         previous_cost = cost
         [best], [cost] = _lloyd_step(points, [best])
-        if cost >= previous_cost * (1 - _MIN_IMPROVEMENT):
+        if math.inf > cost >= previous_cost * (1 - _MIN_IMPROVEMENT):
             break
 
     assigned = _assign(points, [best])
@@ -78,11 +79,21 @@ def _starting_centres(points: DataFrame, k: int) -> list[Centres]:
 
 
 def _lloyd_step(points: DataFrame, runs: list[Centres]) -> tuple[list[Centres], list[float]]:
-    """Move every centre to the mean of its points; also give each run's cost before the move."""
+    """Move every centre to the mean of its points; also give each run's cost before the move.
+
+    A centre without points moves to the run's worst-placed point, and makes the cost infinite.
+    """
     moved, costs = [list(centres) for centres in runs], [0.0] * len(runs)
     means = [F.avg(name) for name in COMPONENTS]
-    clusters = _assign(points, runs).groupBy("run", "cluster").agg(F.sum("distance"), *means)
-    for run, cluster, cost, *mean in clusters.collect():
-        moved[run][cluster] = mean
+    farthest = F.max(F.struct("distance", "point"))
+    clusters = (
+        _assign(points, runs).groupBy("run", "cluster").agg(F.sum("distance"), farthest, *means)
+    )
+    outliers: list[dict[int, Row]] = [{} for _ in runs]
+    for run, cluster, cost, outlier, *mean in clusters.collect():
+        moved[run][cluster], outliers[run][cluster] = mean, outlier
         costs[run] += cost
+    for run, filled in enumerate(outliers):
+        if emptied := set(range(len(runs[run]))) - filled.keys():
+            moved[run][min(emptied)], costs[run] = max(filled.values()).point, math.inf
     return moved, costs

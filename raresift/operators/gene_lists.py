@@ -6,17 +6,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raresift.operators.joins import balanced_join
-
-MAX_LIST_COLUMNS = 1000
+from raresift.operators.joins import dimension_join
+from raresift.settings import EXTENDED_GENE_LISTS
 
 
 def list_names(entries: DataFrame) -> list[str]:
-    """The names of all lists in ``(ensid, gene_type)`` entries, to be used as columns."""
-    rows = entries.select("gene_type").distinct().take(MAX_LIST_COLUMNS + 1)
-    if len(rows) > MAX_LIST_COLUMNS:
-        raise ValueError(f"More than {MAX_LIST_COLUMNS} gene lists cannot each have a column.")
-    return sorted(row.gene_type for row in rows)
+    """The names of all lists in ``(ensid, gene_type)`` entries, the standard ones first."""
+    names = {row.gene_type for row in entries.select("gene_type").distinct().collect()}
+    standard = [name for name in EXTENDED_GENE_LISTS if name in names]
+    return standard + sorted(names.difference(standard))
 
 
 def flag_columns(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
@@ -46,15 +44,14 @@ def gene_list_matrix(
     """
     if counted is not None:
         entries = entries.where(F.col("gene_type").isin(*counted))
-    gene_type = F.col("gene_type")
     return (
         entries.where(F.col("ensid").isNotNull())
-        .select("ensid", "gene_type")
-        .distinct()
         .groupBy("ensid")
-        .agg(
-            *(F.max(gene_type == name).cast("int").alias(flag) for name, flag in flags.items()),
-            F.count("*").cast("int").alias("sum_genes"),
+        .agg(F.collect_set("gene_type").alias("_lists"))
+        .select(
+            "ensid",
+            *(F.array_contains("_lists", name).cast("int").alias(flags[name]) for name in flags),
+            F.size("_lists").alias("sum_genes"),
         )
     )
 
@@ -62,5 +59,5 @@ def gene_list_matrix(
 def join_gene_lists(df: DataFrame, matrix: DataFrame, gene: str = "gene") -> DataFrame:
     """Add the columns of a :func:`gene_list_matrix`; they are 0 for a gene on no list."""
     added = [column for column in matrix.columns if column != "ensid"]
-    joined = balanced_join(df, matrix.withColumnRenamed("ensid", gene), [gene], "left")
+    joined = dimension_join(df, matrix.withColumnRenamed("ensid", gene), [gene])
     return joined.select(*df.columns, *added).fillna(0, added)

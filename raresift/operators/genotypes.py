@@ -27,6 +27,7 @@ from raresift.functions.keys import variant_key
 from raresift.functions.text import whole_number
 from raresift.operators.counts import cohort_members
 from raresift.operators.csq import csq_entries, entry_allele
+from raresift.workspace import checkpoint
 
 EM_STEPS = 25
 
@@ -103,6 +104,60 @@ def sample_allele_counts(sites: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def sample_quality(sites: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each case's and control's call rate, zygosity, kinds of substitution, singletons and depth.
+
+    All but the number of sites is taken from diploid calls. A singleton is an alternate allele of
+    which the called members of the cohort have one copy between them.
+    """
+    calls = checkpoint(
+        _member_genotypes(_with_alleles(sites), roster)
+        .withColumn("held", F.sort_array(F.array_compact("allele_indexes")))
+        .withColumn("held", F.when(F.size("held") == 2, F.col("held")))
+        .selectExpr(
+            "record_id",
+            "sample_id",
+            "held[0] AS low",
+            "held[1] AS high",
+            "if(held IS NULL, NULL, depth) AS depth",
+            """transform(array_except(held, array(0)), n -> struct(
+                   n AS alt_no, upper(alleles[0] || '>' || alleles[n]) AS change)) AS carried""",
+        )
+    )
+
+    def n_changes(pairs: str) -> Column:
+        both_ways = [f"{a}>{b}" for pair in pairs.split() for a, b in (pair, pair[::-1])]
+        found = F.filter("carried", lambda alt: alt["change"].isin(both_ways))
+        return F.sum(F.array_size(found))
+
+    totals = calls.groupBy("sample_id").agg(
+        F.count("*").alias("n_sites"),
+        F.count("low").alias("n_called"),
+        F.expr("count_if(low != high) AS n_het"),
+        F.expr("count_if(low = high AND low > 0) AS n_hom_alt"),
+        n_changes("AG CT").alias("n_transitions"),
+        n_changes("AC AT CG GT").alias("n_transversions"),
+        F.avg("depth").alias("mean_depth"),
+    )
+    singletons = (
+        calls.selectExpr("record_id", "sample_id", "low = high AS is_double", "inline(carried)")
+        .groupBy("record_id", "alt_no")
+        .agg(F.expr("sum(1 + int(is_double)) AS copies"), F.min("sample_id").alias("sample_id"))
+        .where("copies = 1")
+        .groupBy("sample_id")
+        .agg(F.count("*").alias("n_singletons"))
+    )
+    report = cohort_members(roster).join(totals, "sample_id", "left")
+    report = report.join(singletons, "sample_id", "left")
+    return report.fillna(0, [name for name in report.columns if name.startswith("n_")]).selectExpr(
+        *"sample_id cohort n_sites n_called".split(),
+        "try_divide(n_called, n_sites) AS call_rate",
+        *"n_het n_hom_alt n_transitions n_transversions".split(),
+        "try_divide(n_transitions, n_transversions) AS ti_tv",
+        *"n_singletons mean_depth".split(),
+    )
+
+
 def first_alt_counts(sites: DataFrame, roster: DataFrame) -> DataFrame:
     """The same samples' copies of the first alternate allele alone, under its variant key."""
     key = variant_key(F.col("chrom"), F.col("pos"), F.substring_index("alt", ",", 1))

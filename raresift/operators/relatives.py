@@ -4,17 +4,16 @@ Both algorithms work in passes. Each task settles what it can from its own edges
 does not cost a pass per link, and joins then take the settled part out of the graph.
 """
 
-import hashlib
 from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raresift.functions.text import without_nan
+from raresift.operators.graph import connected_components, relabel, simple_edges
 from raresift.operators.joins import balanced_join
 from raresift.workspace import checkpoint
 
@@ -23,12 +22,7 @@ MIN_RELATIVE_CM = 10.0
 
 def relative_pairs(shared: DataFrame, min_cm: float = MIN_RELATIVE_CM) -> DataFrame:
     """Each two samples, ``a`` before ``b``, that share a segment of at least ``min_cm``."""
-    return _edges(shared.where(without_nan(F.col("cm")) >= min_cm), "id1", "id2")
-
-
-def _edges(df: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-    return df.where(F.col(one) != F.col(other)).select(*ends).distinct()
+    return simple_edges(shared.where(without_nan(F.col("cm")) >= min_cm), "id1", "id2")
 
 
 def _with_relative_counts(people: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -40,33 +34,12 @@ def _with_relative_counts(people: DataFrame, pairs: DataFrame) -> DataFrame:
     return people.join(counts, "sample_id", "left").fillna(0, ["n_relatives"])
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
 def families(shared: DataFrame, min_cm: float = MIN_RELATIVE_CM) -> DataFrame:
-    """Group the samples by chains of relatives. A family is named after its first member.
-
-    In each pass, every node merges into the lowest-hashed node that some task finds it connected
-    to. Such random contraction needs logarithmically many passes (Bögeholz, Brand and Todor,
-    ICDE 2020).
-    """
+    """Group the samples by chains of relatives. A family is named after its first member."""
     edges = checkpoint(relative_pairs(shared, min_cm))
     people = shared.select(F.explode(F.array("id1", "id2")).alias("sample_id")).distinct()
     members = _with_relative_counts(people, edges).withColumn("label", F.col("sample_id"))
-
-    seed = 0
-    while not edges.isEmpty():
-        seed += 1
-        leaders = checkpoint(
-            edges.mapInArrow(partial(_unite, seed), "node string, leader string, ticket long")
-            .groupBy("node")
-            .agg(F.min(F.struct("ticket", "leader"))["leader"].alias("leader"))
-        )
-        members = checkpoint(_relabel(members, "label", leaders))
-        edges = checkpoint(_edges(_relabel(_relabel(edges, "a", leaders), "b", leaders), "a", "b"))
-
+    members = checkpoint(relabel(members, "label", connected_components(edges)))
     named = members.groupBy("label").agg(
         F.min("sample_id").alias("family_id"), F.count("*").alias("family_size")
     )
@@ -75,32 +48,6 @@ def families(shared: DataFrame, min_cm: float = MIN_RELATIVE_CM) -> DataFrame:
     )
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = balanced_join(df, leaders.withColumnRenamed("node", column), [column], "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
-
-
-def _unite(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one task's edges, in which the lowest ticket leads."""
-    parent: dict[str, str] = {}
-
-    def ticket(node: str) -> int:
-        return int.from_bytes(hashlib.blake2b(f"{seed}:{node}".encode(), digest_size=7).digest())
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in _tuples(batches):
-        leader, follower = sorted((root(a), root(b)), key=ticket)
-        parent[follower] = leader
-    if leaders := [root(node) for node in parent]:
-        tickets = [ticket(leader) for leader in leaders]
-        yield pa.record_batch({"node": list(parent), "leader": leaders, "ticket": tickets})
-
-
 def unrelated_samples(
     shared: DataFrame, roster: DataFrame, min_cm: float = MIN_RELATIVE_CM
 ) -> DataFrame:
@@ -157,13 +104,27 @@ def _dropped_for_certain(open_edges: DataFrame) -> DataFrame:
 
 
 def _take_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop those with a rival who is kept; keep those whose rivals are all dropped."""
-    kept, dropped = set(), {}
-    for (n_relatives, person), edges in groupby(_tuples(batches), itemgetter(0, 1)):
-        rivals = {rival: is_opposed for *_, rival, is_opposed in edges}
-        if not all(rivals.values()) or not kept.isdisjoint(rivals):
-            dropped[person] = n_relatives
-        elif rivals.keys() <= dropped.keys():
-            kept.add(person)
-    if dropped:
-        yield pa.record_batch({"n_relatives": list(dropped.values()), "sample_id": list(dropped)})
+    """Wave by wave: drop those with a kept rival, and keep those whose rivals are all dropped."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    coded = pa.concat_arrays([edges["person"], edges["rival"]]).dictionary_encode()
+    person, rival = coded.indices.to_numpy().reshape(2, -1)
+    by_rival = np.argsort(rival)
+    bounds = np.searchsorted(rival[by_rival], np.arange(len(coded.dictionary) + 1))
+    yielding = pa.LargeListArray.from_arrays(bounds, person[by_rival])
+
+    n_standing = np.bincount(person, minlength=len(coded.dictionary))
+    is_dropped = np.zeros(len(n_standing), bool)
+    kept = np.unique(rival[edges["is_opposed"].is_null().to_numpy(zero_copy_only=False)])
+    while len(kept):
+        beaten = np.unique(yielding.take(kept).values)
+        beaten = beaten[~is_dropped[beaten]]
+        is_dropped[beaten] = True
+        relieved, n_gone = np.unique(yielding.take(beaten).values, return_counts=True)
+        n_standing[relieved] -= n_gone
+        kept = relieved[n_standing[relieved] == 0]
+
+    people, rows = np.unique(person, return_index=True)
+    dropped = edges.take(rows[is_dropped[people]])
+    yield pa.record_batch({"n_relatives": dropped["n_relatives"], "sample_id": dropped["person"]})

@@ -1,18 +1,22 @@
 """Genome-wide damage scores, which are far too many to broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import effect_key, strip_chr, variant_key
+from raresift.functions.keys import effect_key, key_chrom, key_position, strip_chr, variant_key
 from raresift.functions.text import without_nan
 from raresift.operators.annotate import split_variant_key
 from raresift.operators.intervals import range_lookup
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import balanced_join, measured_join
+from raresift.workspace import checkpoint
 
 SCORE_KEY = ("score_set", "chrom", "pos", "alt")
 
+# Gives the lines of some score sets: at least those at a table's ``chrom`` and ``pos``.
+ScoreReader = Callable[[Sequence[str], DataFrame], DataFrame]
+
 
 def clean_scores(lines: DataFrame) -> DataFrame:
     """Score lines without the ``chr`` prefix and without NaN."""
@@ -34,46 +38,65 @@ def latest_scores(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_allele_scores(df: DataFrame, lines: DataFrame, score_sets: Sequence[str]) -> DataFrame:
-    """Add a column per score set with the latest score of ``index_x``; null without one.
+def scores_at(positions: DataFrame, read: ScoreReader, score_sets: Sequence[str]) -> DataFrame:
+    """For each allele at distinct ``positions``: the latest score of each set, and ``phred``.
 
-    Most lines belong to no variant of the study. They are dropped first, and all score sets
-    then share one aggregate and one join. ``df`` is read twice.
+    Most lines are at no wanted position. They are dropped as they are read, without a shuffle
+    while the positions fit a broadcast, and all score sets then share one aggregate.
     """
-    keyed = clean_scores(lines).select(
-        variant_key(F.col("chrom"), F.col("pos"), F.col("alt")).alias("index_x"),
-        "score_set",
-        "score",
-        "line_id",
+
+    def latest(value: str, score_set: str) -> Column:
+        return F.max_by(value, F.when(F.col("score_set") == score_set, F.col("line_id")))
+
+    lines = clean_scores(read(score_sets, positions))
+    return (
+        measured_join(lines, positions, ["chrom", "pos"], "left_semi")
+        .groupBy("chrom", "pos", "alt")
+        .agg(*(latest("score", name) for name in score_sets), latest("phred", "cadd"))
+        .toDF("chrom", "pos", "alt", *score_sets, "phred")
     )
-    scores = (
-        balanced_join(keyed, df.select("index_x").distinct(), ["index_x"], "left_semi")
-        .groupBy("index_x")
-        .agg(
-            *(
-                F.max_by("score", F.when(F.col("score_set") == name, F.col("line_id"))).alias(name)
-                for name in score_sets
-            )
-        )
+
+
+def join_allele_scores(df: DataFrame, read: ScoreReader, score_sets: Sequence[str]) -> DataFrame:
+    """Add a column per score set with the latest score of ``index_x``; null without one.
+
+    ``df`` is read several times.
+    """
+    key = F.col("index_x")
+    positions = df.select(key_chrom(key).alias("chrom"), key_position(key).alias("pos")).distinct()
+    scores = scores_at(positions, read, score_sets).select(
+        variant_key(F.col("chrom"), F.col("pos"), F.col("alt")).alias("index_x"), *score_sets
     )
     return balanced_join(df, scores, ["index_x"], "left").select(*df.columns, *score_sets)
 
 
-def join_fathmm_file(effects: DataFrame, lines: DataFrame) -> DataFrame:
+def score_alleles(sites: DataFrame, read: ScoreReader) -> DataFrame:
+    """One row per cohort and alternate allele of merged ``sites``, with all its scores."""
+    alts = F.array_except(F.split("alt", ","), F.lit(["", "."]))
+    alleles = checkpoint(
+        sites.select("cohort", "chrom", "pos", "ref", F.explode(alts).alias("alt")).distinct()
+    )
+    cadd, *others = score_sets = ("cadd", "fathmm_coding", "fathmm_noncoding")
+    scores = scores_at(alleles.select("chrom", "pos").distinct(), read, score_sets)
+    return balanced_join(alleles, scores, ["chrom", "pos", "alt"], "left").select(
+        *alleles.columns, cadd, F.col("phred").alias("cadd_phred"), *others
+    )
+
+
+def join_fathmm_file(effects: DataFrame, read: ScoreReader) -> DataFrame:
     """Add ``index_x`` and the non-coding ``fathmm_score``, 0 on a miss, to every effect row."""
     keyed = effects.withColumn("index_x", effect_key())
-    scored = join_allele_scores(keyed, lines, ["fathmm_noncoding"])
+    scored = join_allele_scores(keyed, read, ["fathmm_noncoding"])
     return scored.withColumnRenamed("fathmm_noncoding", "fathmm_score").fillna(0.0, "fathmm_score")
 
 
-def sharded_cadd_lookup(variants: DataFrame, ranges: DataFrame, lines: DataFrame) -> DataFrame:
+def sharded_cadd_lookup(variants: DataFrame, ranges: DataFrame, read: ScoreReader) -> DataFrame:
     """Add each variant's ``chrom``, ``pos``, score ``shard`` and ``cadd``.
 
-    A variant outside all shards gets no score. ``variants`` is read several times.
+    A variant outside all shards is not looked up. ``variants`` is read several times.
     """
     placed = split_variant_key(variants.drop("cadd", "shard")).drop("alt")
-    sharded = range_lookup(placed, ranges, "pos", "pos").drop("lows", "ups")
-    keys = variants.select("index_x").distinct()
-    scored = balanced_join(sharded, join_allele_scores(keys, lines, ["cadd"]), ["index_x"], "left")
-    cadd = F.when(F.col("shard").isNotNull(), F.col("cadd"))
-    return scored.select(*sharded.columns, cadd.alias("cadd"))
+    sharded = checkpoint(range_lookup(placed, ranges, "pos", "pos").drop("lows", "ups"))
+    keys = sharded.where("shard IS NOT NULL").select("index_x").distinct()
+    scored = balanced_join(sharded, join_allele_scores(keys, read, ["cadd"]), ["index_x"], "left")
+    return scored.select(*sharded.columns, "cadd")

@@ -1,17 +1,20 @@
 """People who were sequenced twice, found by the overlap of their variants."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raresift.operators.joins import balanced_join
+from raresift.operators.joins import balanced_join, never_broadcast
 from raresift.workspace import checkpoint
 
 MIN_SIMILARITY = 0.7
 
-# With these, a pair of similarity 0.8 is missed less than once in ten million times.
-_BANDS = 32
-_HASHES_PER_BAND = 4
-_MIN_SIGNATURE_AGREEMENT = 0.55
+# With these, a pair of similarity 0.8 is missed less than once in ten million times, while people
+# who merely share common variants, at 0.45, become a candidate pair once in twenty times.
+_BANDS = 150
+_HASHES_PER_BAND = 10
+_SLOTS = _BANDS * _HASHES_PER_BAND
 
 # The similarity is exact for up to 4096 variants, and has a standard error near 0.01 beyond.
 _SKETCH_BITS = 12
@@ -24,55 +27,68 @@ def near_duplicate_samples(carriers: DataFrame) -> DataFrame:
     summaries of fixed size per sample. MinHash bands then propose pairs, so samples are compared
     neither all against all nor through the carriers of each variant.
     """
-    samples = checkpoint(_summaries(carriers))
+    samples = checkpoint(sample_summaries(carriers))
     of_a, of_b = (
-        samples.toDF(f"sample_{side}", f"n_variants_{side}", f"signature_{side}", f"sketch_{side}")
+        samples.drop("signature").toDF(f"sample_{side}", f"n_variants_{side}", f"sketch_{side}")
         for side in "ab"
     )
-    agreement = F.size(F.array_intersect("signature_a", "signature_b")) / F.size("signature_a")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
     return (
-        _colliding_pairs(samples)
-        .join(of_a.drop("sketch_a"), "sample_a")
-        .join(of_b.drop("sketch_b"), "sample_b")
-        .where(agreement >= _MIN_SIGNATURE_AGREEMENT)
-        .join(of_a.select("sample_a", "sketch_a"), "sample_a")
-        .join(of_b.select("sample_b", "sketch_b"), "sample_b")
+        candidate_pairs(samples)
+        .join(of_a, "sample_a")
+        .join(of_b, "sample_b")
         .withColumn("similarity_estimate", F.least(shared / either, F.lit(1.0)))
         .where(F.col("similarity_estimate") >= MIN_SIMILARITY)
         .select("sample_a", "sample_b", "n_variants_a", "n_variants_b", "similarity_estimate")
     )
 
 
-def _summaries(carriers: DataFrame) -> DataFrame:
-    minima = (f"min(xxhash64({seed}, code))" for seed in range(_BANDS * _HASHES_PER_BAND))
+def sample_summaries(carriers: DataFrame) -> DataFrame:
+    """Each sample's ``n_variants``, MinHash ``signature`` and theta ``sketch``.
+
+    A variant is hashed once and competes for one slot of the signature (Li, Owen and Zhang, 2012).
+    """
+    variants = checkpoint(carriers.select("sample_id", "index_x").distinct()).withColumn(
+        "code", F.xxhash64("index_x")
+    )
+    slot, sketch = F.pmod("code", F.lit(_SLOTS)), F.theta_sketch_agg("code", _SKETCH_BITS)
+    minima = variants.groupBy("sample_id", slot).agg(F.min("code").alias("low"))
+    signature = F.arrow_udf(_fill_slots, "array<long>")(F.collect_list("low"))
     return (
-        carriers.select("sample_id", "index_x")
-        .distinct()
-        .withColumn("code", F.xxhash64("index_x"))
-        .groupBy("sample_id")
-        .agg(
-            F.count("*").alias("n_variants"),
-            F.expr(f"array({', '.join(minima)})").alias("signature"),
-            F.theta_sketch_agg("code", _SKETCH_BITS).alias("sketch"),
-        )
+        variants.groupBy("sample_id")
+        .agg(F.count("*").alias("n_variants"), sketch.alias("sketch"))
+        .join(minima.groupBy("sample_id").agg(signature.alias("signature")), "sample_id")
     )
 
 
-def _colliding_pairs(samples: DataFrame) -> DataFrame:
-    """The pairs whose signatures agree on a whole band.
+def _fill_slots(minima: pa.Array) -> pa.Array:
+    """An empty slot copies a filled one, chosen by a fixed lot (Shrivastava, 2017)."""
+    dislike = np.random.default_rng(0).random((_SLOTS, _SLOTS), np.float32)
+    signatures = np.empty((len(minima), _SLOTS), np.int64)
+    for signature, codes in zip(signatures, minima.to_numpy(zero_copy_only=False)):
+        filled = codes % _SLOTS
+        empty = np.setdiff1d(np.arange(_SLOTS), filled)
+        signature[filled] = codes
+        signature[empty] = codes[dislike[np.ix_(empty, filled)].argmin(axis=1)]
+    return pa.FixedSizeListArray.from_arrays(signatures.ravel(), _SLOTS).cast(pa.list_(pa.int64()))
+
+
+def candidate_pairs(samples: DataFrame) -> DataFrame:
+    """The pairs of like size whose signatures agree on a whole band.
 
     A band has one row per sample. Only copies crowd into one, and their pairs are the result.
     """
     bands = samples.selectExpr(
         "sample_id",
+        "n_variants",
         f"""explode(transform(sequence(0, {_BANDS - 1}), n ->
                 xxhash64(n, slice(signature, n * {_HASHES_PER_BAND} + 1, {_HASHES_PER_BAND}))))""",
     )
+    of_a, of_b = (bands.toDF(f"sample_{side}", f"n_{side}", "band") for side in "ab")
     return (
-        balanced_join(bands.toDF("sample_a", "band"), bands.toDF("sample_b", "band"), ["band"])
-        .where("sample_a < sample_b")
-        .drop("band")
+        balanced_join(of_a, never_broadcast(of_b), ["band"])
+        .where(f"sample_a < sample_b AND least(n_a, n_b) >= {MIN_SIMILARITY} * greatest(n_a, n_b)")
+        .select("sample_a", "sample_b")
         .distinct()
     )

@@ -1,7 +1,8 @@
 """How the filter's thresholds shape the result, for many combinations in one pass."""
 
 from collections.abc import Callable, Sequence
-from itertools import product
+from functools import reduce
+from itertools import batched, product
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,13 +36,25 @@ def threshold_sweep(
     """Count the carried variants, genes, samples and calls under each combination of thresholds.
 
     Both rarity labels are tried. An annotation gets one bit per combination that it passes, so
-    it is joined to its carriers once, not once per combination.
+    it is joined to its carriers once per 63 combinations, not once for each.
     """
     labels = {round(100 * settings.rare1): "rare1", round(100 * settings.rare2): "rare2"}
     combinations = product(labels, pli_percents, cadd_percents, list_counts)
+    sweeps = (
+        _sweep(annotations, carriers, settings, labels, some)
+        for some in batched(combinations, _MASK_BITS)
+    )
+    return reduce(DataFrame.union, sweeps)
+
+
+def _sweep(
+    annotations: DataFrame,
+    carriers: DataFrame,
+    settings: Settings,
+    labels: dict[int, str],
+    combinations: Sequence[tuple[int, ...]],
+) -> DataFrame:
     grid = [dict(zip(THRESHOLDS, values), bit=bit) for bit, values in enumerate(combinations)]
-    if len(grid) > _MASK_BITS:
-        raise ValueError(f"One sweep takes up to {_MASK_BITS} combinations, not {len(grid)}.")
 
     def passes(threshold: str, test: Callable[[int], Column]) -> Column:
         """The bits of the combinations whose value of ``threshold`` the row passes."""

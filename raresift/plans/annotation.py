@@ -23,10 +23,10 @@ from raresift.settings import (
     Profile,
     Settings,
 )
-from raresift.sources.outputs import Outputs
+from raresift.sources.outputs import Outputs, Progress
 from raresift.sources.store import StoredTable, parts_table
 from raresift.sources.study import Source, Study
-from raresift.workspace import checkpoint
+from raresift.workspace import checkpoint, materialize
 
 ANNOTATION_COLUMNS = tuple(
     """
@@ -75,10 +75,11 @@ def _store_enriched(
     else:
         flags = lower_case_flags(profile.gene_lists)
     matrix = gene_lists.gene_list_matrix(entries, flags, counted=profile.gene_lists)
+    matrix, pli = materialize(matrix, "gene-matrix"), materialize(study.pli(), "pli")
     return outputs.save_stage(
         annotation_stage(study.spark, outputs.folder),
         effects.withColumn("chrom", key_chrom(strip_chr(or_missing(F.col("location"))))),
-        lambda rows: annotate(rows.drop("chrom"), study.pli(), matrix, profile, settings),
+        lambda rows: annotate(rows.drop("chrom"), pli, matrix, profile, settings),
         made_with=(profile, settings.rare1, settings.rare2, list(flags)),
     )
 
@@ -172,11 +173,16 @@ def resume_annotation_run(
     chromosomes: Sequence[str] | None = None,
     settings: Settings = DEFAULTS,
     force: bool = False,
+    before_commit: Progress | None = None,
 ) -> DataFrame:
-    """Finish the stored table of a stopped annotation run, and report what had to be written."""
+    """Finish the stored table of a stopped annotation run, and report what had to be written.
+
+    Chromosomes are committed in turn, from 1 to Y. ``before_commit`` is told of each.
+    """
     study = Study(spark, source, chromosomes)
     last_run = annotation_stage(spark, out_dir).run
-    _store_enriched(study, main_effects(study), MAIN, settings, Outputs(study, out_dir, force))
+    outputs = Outputs(study, out_dir, force, before_commit)
+    _store_enriched(study, main_effects(study), MAIN, settings, outputs)
     stage = annotation_stage(spark, out_dir)
     written = parts_table(spark, stage.by, stage.parts(after_run=last_run))
     return (

@@ -39,7 +39,8 @@ SELECT e.*, {no_chr("split_part(location, ':', 1)")} AS chrom,
        coalesce({lists}, 0) AS sum_genes, {rare(0.01)} AS rare1, {rare(0.05)} AS rare2,
        coalesce(m.embryodev, 0) AS embryodev, coalesce(m.ddd, 0) AS ddd,
        coalesce(m.lethal, 0) AS lethal, coalesce(m.essential, 0) AS essential,
-       coalesce(m.misc, 0) AS misc
+       coalesce(m.misc, 0) AS misc, coalesce(m.ddr, 0) AS ddr,
+       coalesce(m.candidate, 0) AS candidate
 FROM ({select} * REPLACE ({cleaned}) FROM {rows}) e
 LEFT JOIN pli_scores p ON p.transcript = e.feature
 LEFT JOIN ({GENE_LIST_MATRIX}) m ON m.ensid = e.gene
@@ -48,10 +49,9 @@ LEFT JOIN ({GENE_LIST_MATRIX}) m ON m.ensid = e.gene
 
 _FIVE_LISTS = "m.embryodev + m.ddd + m.lethal + m.essential + m.misc"
 
-ANNOTATE_VARIANTS = f"""
-SELECT {_SHOWN}, max_af, cadd_phred
-FROM ({_enriched("vep_rows", EFFECT_COLUMNS, "max_af", "m.sum_genes", "SELECT DISTINCT")})
-"""
+ENRICHED_EFFECTS = _enriched("vep_rows", EFFECT_COLUMNS, "max_af", "m.sum_genes", "SELECT DISTINCT")
+
+ANNOTATE_VARIANTS = f"SELECT {_SHOWN}, max_af, cadd_phred FROM ({ENRICHED_EFFECTS})"
 
 LEGACY_ANNOTATE = f"""
 SELECT {_SHOWN}, embryodev, ddd, lethal, essential, misc
@@ -101,10 +101,10 @@ _VCF_ENRICHED = _enriched(
 VCF_ANNOTATE = f"SELECT record_id, entry_no, {_SHOWN} FROM ({_VCF_ENRICHED})"
 
 
-def prioritized(annotations: str) -> str:
+def prioritized(annotations: str, columns: str = _SHOWN) -> str:
     """SQL for the prioritized rows of an enriched table."""
     return f"""
-SELECT * REPLACE ({no_chr("index_x")} AS index_x) FROM (SELECT {_SHOWN} FROM ({annotations}))
+SELECT * REPLACE ({no_chr("index_x")} AS index_x) FROM (SELECT {columns} FROM ({annotations}))
 WHERE impact != 'MODIFIER' AND feature_type = 'Transcript' AND rare2 != 'false'
   AND (sum_genes >= 2 OR pli_score >= 0.7 AND cadd_percent >= 0.5)
 """

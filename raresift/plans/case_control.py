@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raresift.functions.keys import key_chrom
 from raresift.operators import association, audits, background, prioritize, sweep
 from raresift.operators.counts import filter_carriers, roster_digest
 from raresift.operators.genotypes import first_alt_counts
@@ -39,9 +40,8 @@ def case_control(
     ``control_genes``, ``genes_to_discard`` and ``calls`` are derived from them.
     """
 
-    def find_hits(rows: DataFrame) -> DataFrame:
-        prioritized = prioritize.prioritize(rows, settings, profile)
-        return prioritize.case_control_hits(prioritized, carriers)
+    def find_hits(rows: DataFrame, carried: DataFrame) -> DataFrame:
+        return prioritize.case_control_hits(prioritize.prioritize(rows, settings, profile), carried)
 
     def rates(hits: DataFrame) -> DataFrame:
         return background.control_background(_of_cohort(hits, CONTROL), draws, settings)
@@ -58,11 +58,11 @@ def case_control(
         return rows.select(*CALL_TYPES, *(name for name in rows.columns if name not in CALL_TYPES))
 
     if not outputs:
-        return calls(checkpoint(find_hits(annotations))).select(*CALL_TYPES)
+        return calls(checkpoint(find_hits(annotations, carriers))).select(*CALL_TYPES)
     stage = outputs.table("hits", by=["chrom"])
     made_with = (profile, settings, roster_digest(study.roster()))
     annotated = annotation_stage(study.spark, outputs.folder)
-    hits = outputs.save_stage(stage, annotations, find_hits, made_with, after=annotated)
+    hits = outputs.save_stage(stage, annotations, find_hits, made_with, annotated, [carriers])
     outputs.export_stage(stage, "control_genes", control_genes)
     outputs.export_stage(stage, "genes_to_discard", discard_list)
     outputs.export_stage(stage, "calls", calls)
@@ -73,6 +73,13 @@ def _of_cohort(df: DataFrame, cohort: str) -> DataFrame:
     return df.where(F.col("cohort") == cohort)
 
 
+def _stored_annotations(study: Study, annotated_dir: str) -> DataFrame:
+    stage = annotation_stage(study.spark, annotated_dir)
+    if {cohort for cohort, _ in stage.parts()} == {CASE}:
+        raise ValueError(f"{stage.path} holds no controls, so there would be no background.")
+    return study.on_chromosomes(stage.read())
+
+
 def case_control_calls(
     spark: SparkSession,
     source: Source,
@@ -91,6 +98,7 @@ def case_control_calls(
     calls are written there. A restart skips the finished chromosomes unless it is forced.
     """
     study = Study(spark, source, chromosomes)
+    study.require("case_effects", "control_effects")
     outputs = Outputs(study, out_dir, force)
     draws = background.draw_controls(study.roster(), settings)
     annotations = enrich(study, main_effects(study), MAIN, settings, outputs=outputs)
@@ -104,6 +112,7 @@ def legacy_case_control(
     out_dir: str | None = None,
     *,
     annotated_dir: str | None = None,
+    chromosomes: Sequence[str] | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """List the cases' prioritized calls by the older enrichment rules.
@@ -111,11 +120,12 @@ def legacy_case_control(
     ``annotated_dir`` is the output folder of ``legacy_annotate``, whose stored tables are then
     used as they are. A rerun replaces the files in ``out_dir``.
     """
-    study = Study(spark, source)
+    study = Study(spark, source, chromosomes)
     draws = background.draw_controls(study.roster(), settings)
     if annotated_dir:
-        annotations = annotation_stage(spark, annotated_dir).read()
+        annotations = _stored_annotations(study, annotated_dir)
     else:
+        study.require("case_effects", "control_effects")
         annotations = enrich(study, legacy_effects(study), LEGACY, settings)
     carriers = study_carriers(study, settings.min_alt_count)
     outputs = Outputs(study, out_dir, force=True)
@@ -128,6 +138,7 @@ def vcf_case_control(
     out_dir: str | None = None,
     *,
     annotated_dir: str | None = None,
+    chromosomes: Sequence[str] | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """List the cases' prioritized calls from the annotated VCF files and their own genotypes.
@@ -135,11 +146,12 @@ def vcf_case_control(
     Low-impact variants do not count towards the control background. ``annotated_dir`` is the
     output folder of ``vcf_annotate``. A rerun replaces the files in ``out_dir``.
     """
-    study = Study(spark, source)
+    study = Study(spark, source, chromosomes)
+    study.require("case_vcfs", "control_vcfs")
     roster = study.roster()
     draws = background.draw_controls(roster, settings)
     if annotated_dir:
-        annotations = annotation_stage(spark, annotated_dir).read()
+        annotations = _stored_annotations(study, annotated_dir)
     else:
         annotations = enrich(study, vcf_effects(study), VCF, settings)
     counts = first_alt_counts(study.cohort_sites(), roster)
@@ -156,6 +168,7 @@ def draw_controls(
 
 
 def _control_hits(study: Study, settings: Settings) -> DataFrame:
+    study.require("control_effects")
     annotations = enrich(study, _of_cohort(main_effects(study), CONTROL), MAIN, settings)
     carriers = _of_cohort(study_carriers(study, settings.min_alt_count), CONTROL)
     return prioritize.gene_hits(prioritize.prioritize(annotations, settings), carriers)
@@ -218,7 +231,9 @@ def background_until_stable(
 
 
 def _gene_hits(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
-    carriers = study_carriers(Study(spark, source), settings.min_alt_count)
+    study = Study(spark, source)
+    study.require("case_effects", "control_effects")
+    carriers = study_carriers(study, settings.min_alt_count)
     return prioritize.gene_hits(prioritize_variants(spark, source, settings=settings), carriers)
 
 
@@ -257,6 +272,7 @@ def profile_concordance(
 ) -> DataFrame:
     """Compare the current and the older analysis call by call, to see what a switch changes."""
     study = Study(spark, source)
+    study.require("case_effects", "control_effects")
     draws = background.draw_controls(study.roster(), settings)
     carriers = study_carriers(study, settings.min_alt_count)
 
@@ -278,17 +294,19 @@ def candidate_gene_genotypes(
     out_dir: str | None = None,
     *,
     annotated_dir: str | None = None,
+    chromosomes: Sequence[str] | None = None,
     min_alt_count: int = 0,
 ) -> DataFrame:
     """List every annotation in the candidate genes with each sample's count, zeros included.
 
     ``annotated_dir`` is the output folder of an annotation job, whose stored tables are used.
     """
-    study = Study(spark, source)
+    study = Study(spark, source, chromosomes)
     shown = "index_x gene symbol feature consequence impact rare2 cadd_raw pli_score".split()
     candidates = study.candidate_genes()
     if annotated_dir:
-        annotations = prioritize.in_genes(annotation_stage(spark, annotated_dir).read(), candidates)
+        stored = study.on_chromosomes(annotation_stage(spark, annotated_dir).read())
+        annotations = prioritize.in_genes(stored, candidates)
     else:
         # No percentile is shown, so the other genes' rows need not be enriched at all.
         effects = prioritize.in_genes(study.effects(), candidates)
@@ -296,5 +314,6 @@ def candidate_gene_genotypes(
     counts = study_carriers(study, min_alt_count)
     genotypes = prioritize.candidate_gene_genotypes(annotations, counts)
     if outputs := Outputs(study, out_dir):
-        outputs.export(genotypes, "candidate_genotypes")
+        placed = genotypes.withColumn("chrom", key_chrom(F.col("index_x")))
+        outputs.export(placed, "candidate_genotypes", by=["chrom"])
     return genotypes.select("cohort", "sample_id", *shown, "alt_count")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raresift.functions.keys import key_chrom
 from raresift.operators import audits, counts, sketches
-from raresift.sources.counts import read_sample_counts
+from raresift.sources.counts import read_sample_counts, write_sample_counts
 from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable, in_deliveries
 from raresift.sources.study import Source, Study
@@ -15,10 +15,32 @@ from raresift.workspace import scratch_folder
 
 COUNT_COLUMNS = ("variant_key", "sample_id", "alt_count")
 CARRIER_COLUMNS = ("cohort", "sample_id", "chrom", "index_x", "alt_count")
+SAMPLE_BUCKETS = 8
+
+
+def count_store(spark: SparkSession, folder: str) -> StoredTable:
+    """The table of current counts that :func:`upsert_sample_counts` keeps in its output folder."""
+    return StoredTable(spark, f"{folder}/current_counts", by=["chrom", "bucket"])
+
+
+def merge_counts(table: StoredTable, arrived: DataFrame, buckets: int = SAMPLE_BUCKETS) -> None:
+    """Merge dated counts into a :func:`count_store`. Its first merge fixes its ``buckets``."""
+    buckets = table.notes.get("buckets", buckets)
+    bucket = F.pmod(F.xxhash64("sample_id"), F.lit(buckets)).cast("string")
+    table.merge(
+        counts.with_matching_keys(arrived),
+        lambda rows: counts.latest_counts(rows).withColumn("bucket", bucket),
+        order=["index_x"],
+        notes={"buckets": buckets},
+    )
 
 
 def study_counts(study: Study) -> DataFrame:
-    """The first-ALT counts, from the three-column files if the study has them."""
+    """The first-ALT counts, from a stored table or three-column files if the study has them."""
+    if study.files.count_store:
+        stored = study.on_chromosomes(count_store(study.spark, study.files.count_store).read())
+        keyed = stored.withColumn("variant_key", F.expr("'chr' || index_x"))
+        return keyed.select(*COUNT_COLUMNS, "written_at")
     if study.files.sample_counts:
         rows = read_sample_counts(study.spark, study.files.sample_counts, study.chromosomes)
         return study.on_chromosomes(rows, key_chrom(F.col("variant_key")))
@@ -32,12 +54,15 @@ def study_carriers(study: Study, min_alt_count: int = 1) -> DataFrame:
 
 
 def alt_counts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Reformat ragged count lines into key, sample and count of the first alternate allele."""
+    """Reformat ragged count lines into key, sample and count of the first alternate allele.
+
+    With ``out_dir``, they are written to ``sample_counts``, as ``<sample>.<chrom>_counts.tsv``.
+    """
     study = Study(spark, source)
     rows = counts.alt_counts(study.count_lines()).select(*COUNT_COLUMNS)
     if outputs := Outputs(study, out_dir):
         placed = rows.withColumn("chrom", key_chrom(F.col("variant_key")))
-        outputs.export(placed, "sample_counts", by=["sample_id", "chrom"])
+        outputs.export(placed, "sample_counts", ["sample_id", "chrom"], write_sample_counts)
     return rows
 
 
@@ -61,19 +86,26 @@ def load_carriers(
 
 
 def upsert_sample_counts(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, deliveries: int = 2
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = 2,
+    buckets: int = SAMPLE_BUCKETS,
 ) -> DataFrame:
-    """Merge count files into a stored table of each sample's current counts, by chromosome.
+    """Merge count files into a stored table of each sample's current counts.
 
     The latest count wins, so late, repeated and half-finished merges do no harm. The input is
     committed in several ``deliveries``, by time of writing, so that a stop loses only one.
+
+    The table is kept by chromosome and by ``buckets`` of samples, and a sample's files rewrite only
+    its bucket; allow one per few dozen samples. Other jobs read it as the study's ``count_store``.
     """
-    folder = out_dir or scratch_folder(spark, "counts")
-    table = StoredTable(spark, f"{folder}/current_counts", by=["chrom"])
-    arrived = counts.with_matching_keys(study_counts(Study(spark, source)))
+    table = count_store(spark, out_dir or scratch_folder(spark, "counts"))
+    arrived = study_counts(Study(spark, source))
     for delivery in in_deliveries(arrived, F.unix_micros("written_at"), deliveries):
-        table.merge(delivery, counts.latest_counts, order=["index_x"])
-    return table.read().drop("chrom")
+        merge_counts(table, delivery, buckets)
+    return table.read().drop(*table.by)
 
 
 def approx_distinct_variants(spark: SparkSession, source: Source) -> DataFrame:

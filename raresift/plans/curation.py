@@ -80,10 +80,14 @@ def multi_hit_genes(
     source: Source,
     out_dir: str | None = None,
     *,
+    by: str = "gene",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Find genes in which one case carries several curated variants of the same impact."""
-    genes = reports.multi_hit_genes(curate_calls(spark, source, settings=settings))
+    """Find genes in which one case carries several curated variants of the same impact.
+
+    Genes are told apart ``by`` their id, ``gene``, or their name, ``symbol``.
+    """
+    genes = reports.multi_hit_genes(curate_calls(spark, source, settings=settings), by)
     if outputs := Outputs(Study(spark, source), out_dir):
         outputs.export(genes, "multi_hit_genes")
     return genes

@@ -75,7 +75,7 @@ def json_annotate(
     flags = lower_case_flags(CORE_GENE_LISTS)
     matrix = gene_list_matrix(study.gene_lists(), flags, counted=CORE_GENE_LISTS)
     scored = (
-        ranked.transform(join_allele_scores, study.scores(), SCORE_SETS)
+        ranked.transform(join_allele_scores, study.scores, SCORE_SETS)
         .transform(join_gene_lists, matrix, gene="gene_id")
         .transform(join_pli, study.pli(), transcript="element_id", name="pli", fill=None)
     )

@@ -29,6 +29,12 @@ def extract_allele_counts(
     return counts
 
 
+def sample_quality_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Check each case and control before analysis: call rate, depth, zygosity and singletons."""
+    study = Study(spark, source)
+    return genotypes.sample_quality(study.cohort_sites(), study.roster())
+
+
 def cohort_allele_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """Count the reference, alternate, minor and consequence alleles at each cohort site."""
     return genotypes.cohort_allele_freqs(Study(spark, source).cohort_sites())

@@ -117,3 +117,33 @@ evidence AS MATERIALIZED (
 SELECT record_id, coalesce(n_samples, 0)::INT AS n_samples, if(p < 1e-9, 0, p) AS alt_freq
 FROM sites LEFT JOIN (SELECT * FROM estimates WHERE step = 25) USING (record_id)
 """
+
+SAMPLE_QUALITY_REPORT = f"""
+WITH counted AS (
+    SELECT c.*, g.depth
+    FROM ({EXTRACT_ALLELE_COUNTS}) c JOIN ({LOAD_VCF_GENOTYPES}) g USING (record_id, sample_no)
+), per_site AS (
+    SELECT sample_id, count(*) AS n_sites, count(*) FILTER (n_chr = 2) AS n_called,
+           count(*) FILTER (n_chr = 2 AND list_max(copies) = 1) AS n_het,
+           count(*) FILTER (n_chr = 2 AND list_max(copies[2:]) = 2) AS n_hom_alt,
+           avg(depth) FILTER (n_chr = 2) AS mean_depth
+    FROM counted GROUP BY ALL
+), carried AS (
+    SELECT sample_id, list_sort([upper(alleles[1]), upper(alleles[n])]) AS pair,
+           sum(copies[n]) OVER (PARTITION BY record_id, n) AS total
+    FROM (SELECT *, generate_subscripts(alleles, 1) AS n FROM counted WHERE n_chr = 2)
+    WHERE n > 1 AND copies[n] > 0
+), per_allele AS (
+    SELECT sample_id, count(*) FILTER (pair IN (['A', 'G'], ['C', 'T'])) AS ti,
+           count(*) FILTER (pair IN (['A', 'C'], ['A', 'T'], ['C', 'G'], ['G', 'T'])) AS tv,
+           count(*) FILTER (total = 1) AS n_singletons
+    FROM carried GROUP BY ALL
+)
+SELECT sample_id, cohort, coalesce(n_sites, 0) AS n_sites, coalesce(n_called, 0) AS n_called,
+       n_called / n_sites AS call_rate, coalesce(n_het, 0) AS n_het,
+       coalesce(n_hom_alt, 0) AS n_hom_alt, coalesce(ti, 0) AS n_transitions,
+       coalesce(tv, 0) AS n_transversions, ti / nullif(tv, 0) AS ti_tv,
+       coalesce(n_singletons, 0) AS n_singletons, mean_depth
+FROM roster LEFT JOIN per_site USING (sample_id) LEFT JOIN per_allele USING (sample_id)
+WHERE cohort IN ('case', 'control')
+"""

@@ -58,7 +58,7 @@ FROM (SELECT *, {no_chr("rname")} AS contig FROM alignments)
 JOIN ({MARK_DUPLICATES}) USING (read_id, sample_id, qname)
 """
 
-CALL_READ_SUPPORT = f"""
+_WITH_BASES = f"""
 WITH reads AS (
     SELECT *, regexp_extract_all(cigar, '[0-9]+.') AS items
     FROM alignments JOIN ({MARK_DUPLICATES}) USING (read_id, sample_id, qname)
@@ -75,7 +75,10 @@ WITH reads AS (
 ), bases AS (
     SELECT sample_id, chrom, pos, upper(seq[place]) AS base FROM walked
     WHERE contains('M=X', op) AND (qual = '*' OR ascii(qual[place]) - 33 >= 3)
-), sites AS (
+)"""
+
+CALL_READ_SUPPORT = f"""
+{_WITH_BASES}, sites AS (
     SELECT DISTINCT sample_id, chrom, pos, ref, alt FROM ({CLEAN_SAMPLE_CALLS})
     WHERE ref IN ('A', 'C', 'G', 'T') AND alt IN ('A', 'C', 'G', 'T')
       AND sample_id IN (SELECT sample_id FROM alignments)
@@ -84,3 +87,40 @@ SELECT sites.*, count(base) AS depth, count(*) FILTER (base = ref) AS ref_reads,
        count(*) FILTER (base = alt) AS alt_reads
 FROM sites LEFT JOIN bases USING (sample_id, chrom, pos) GROUP BY ALL
 """
+
+CAPTURE_COVERAGE = f"""
+{_WITH_BASES}, depths AS (
+    SELECT sample_id, chrom, pos, count(*) AS depth FROM bases GROUP BY ALL
+), regions AS (
+    SELECT sample_id, region_id, {no_chr("chrom")} AS chrom, bed_start, bed_end,
+           greatest(bed_end - bed_start, 0) AS n_positions
+    FROM capture_regions, (SELECT DISTINCT sample_id FROM alignments)
+)
+SELECT r.sample_id, region_id, r.chrom, n_positions, coalesce(sum(depth), 0)::BIGINT AS depth_sum,
+       coalesce(max(depth), 0) AS max_depth, depth_sum / nullif(n_positions, 0) AS mean_depth,
+       count(depth) AS n_1x, count(*) FILTER (depth >= 10) AS n_10x,
+       count(*) FILTER (depth >= 20) AS n_20x
+FROM regions r LEFT JOIN depths d
+  ON d.sample_id = r.sample_id AND d.chrom = r.chrom AND pos > bed_start AND pos <= bed_end
+GROUP BY r.sample_id, region_id, r.chrom, n_positions
+"""
+
+LOAD_READ_PAIRS = r"""
+WITH named AS (
+    SELECT *, regexp_replace(regexp_extract(qname, '^[^ \t]*'), '/[12]$', '') AS pair_name,
+           coalesce(pair_name != '' AND mate IN (1, 2) AND regexp_full_match(seq, '[ACGTNacgtn]+')
+                    AND length(qual) = length(seq) AND regexp_full_match(qual, '[!-~]+'), false)
+               AS is_sound
+    FROM fastq_reads
+), firsts AS (
+    SELECT *, min(fastq_id) FILTER (is_sound AND mate = 1) OVER fragment AS one,
+           min(fastq_id) FILTER (is_sound AND mate = 2) OVER fragment AS two
+    FROM named WINDOW fragment AS (PARTITION BY sample_id, lane, pair_name)
+)
+SELECT fastq_id, sample_id, lane, mate, pair_name,
+       CASE WHEN NOT is_sound THEN 'malformed'
+            WHEN fastq_id != if(mate = 1, one, two) THEN 'repeated'
+            WHEN one IS NULL OR two IS NULL THEN 'orphan' ELSE 'paired' END AS status,
+       CASE WHEN status = 'paired' THEN if(mate = 1, two, one) END AS mate_id
+FROM firsts
+"""

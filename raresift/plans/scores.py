@@ -1,39 +1,103 @@
 """Jobs on the genome-wide damage score files."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import key_chrom, strip_chr
+from raresift.functions.keys import key_chrom, stretch_of, strip_chr
 from raresift.operators import intervals, scores, sketches
 from raresift.operators.documents import flatten_vep_variants
+from raresift.plans.calls import merge_cohort_calls
 from raresift.sources.effects import read_sample_tables
+from raresift.sources.lines import read_lines
+from raresift.sources.lookups import SCORE_SETS, read_score_table
 from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable, in_deliveries
-from raresift.sources.study import Source, Study
+from raresift.sources.study import Source, Study, score_store
 from raresift.workspace import checkpoint, scratch_folder
 
+# A text line's id is made of its release, its file's turn and its number in the file.
+_FILES_PER_RELEASE = 2**16
+_LINES_PER_FILE = 2**36
+
 
 def upsert_allele_scores(
-    spark: SparkSession, source: Source, out_dir: str | None = None, *, deliveries: int = 2
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    deliveries: int = 2,
+    release: int = 0,
 ) -> DataFrame:
     """Merge score files into one stored lookup table, where a revised score replaces the old.
 
-    The table is kept by score set and chromosome, sorted by position. The input is committed in
-    several ``deliveries``, in line order, so that a stop loses only one.
+    The table is kept by score set, chromosome and stretch, so merges and lookups touch only the
+    stretches that they need. Give ``out_dir`` to other jobs as the study's ``score_store``.
+
+    A table of lines is committed in several ``deliveries``, so that a stop loses only one. Text
+    files are committed one by one. A file outranks those of a lower ``release``, whenever they are
+    merged, and within a release those that were first merged before it; replaying it does nothing.
     """
     study = Study(spark, source)
-    folder = out_dir or scratch_folder(spark, "scores")
-    table = StoredTable(spark, f"{folder}/allele_scores", by=["score_set", "chrom"])
-    lines = scores.clean_scores(study.scores())
-    if table.run and study.has_score_files:
-        # Text files number their lines from 1, but they come after everything that is stored.
-        last_stored = table.read().agg(F.zeroifnull(F.max("line_id"))).first()[0]
-        lines = lines.withColumn("line_id", F.col("line_id") + last_stored)
-    for delivery in in_deliveries(lines, F.col("line_id"), deliveries):
-        table.merge(delivery, scores.latest_scores, order=["pos"])
-    return table.read()
+    table = score_store(spark, out_dir or scratch_folder(spark, "scores"))
+    ranks = dict(table.notes.get("ranks", {}))
+
+    def merge(lines: DataFrame) -> None:
+        cleaned = scores.clean_scores(lines)
+        table.merge(cleaned, _latest_by_stretch, order=["pos"], notes={"ranks": ranks})
+
+    files = [
+        (name, file)
+        for name in SCORE_SETS
+        if (paths := getattr(study.files, name))
+        for file in sorted(read_lines(spark, paths).inputFiles())
+    ]
+    for name, file in files:
+        rank = release * _FILES_PER_RELEASE + len(ranks)
+        first_id = ranks.setdefault(f"{release} {name} {file}", rank) * _LINES_PER_FILE
+        lines = read_score_table(spark, unquote(file), name)
+        merge(lines.withColumn("line_id", F.col("line_id") + first_id))
+    for delivery in [] if files else in_deliveries(study.scores(), F.col("line_id"), deliveries):
+        merge(delivery)
+    return table.read().drop("stretch")
+
+
+def _latest_by_stretch(lines: DataFrame) -> DataFrame:
+    return scores.latest_scores(lines).withColumn("stretch", stretch_of(F.col("pos")))
+
+
+def score_cohort_variants(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    merged_dir: str | None = None,
+    chromosomes: Sequence[str] | None = None,
+) -> DataFrame:
+    """Score the merged cohorts' alleles from the stored score table, reading only what is needed.
+
+    The variants come from ``merged_dir``, an output folder of ``merge_cohort_calls``, or else from
+    the raw calls. A study without a ``score_store`` first gets one, in the output folder. The
+    result is stored by chromosome in ``scored_variants``.
+    """
+    folder = out_dir or scratch_folder(spark, "scored-variants")
+    files = Study(spark, source).files
+    if not files.score_store:
+        if not score_store(spark, folder).run:
+            upsert_allele_scores(spark, files, folder, deliveries=1)
+        files = replace(files, score_store=folder)
+    study = Study(spark, files, chromosomes)
+    if merged_dir:
+        sites = study.on_chromosomes(StoredTable(spark, f"{merged_dir}/merged").read())
+    else:
+        sites = merge_cohort_calls(spark, files, chromosomes=chromosomes)
+    table = StoredTable(spark, f"{folder}/scored_variants", by=["chrom"])
+    others = table.parts() if study.is_selection else ()
+    table.write(scores.score_alleles(sites, study.scores), keep=others, order=["pos"])
+    return study.on_chromosomes(table.read())
 
 
 def approx_score_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,7 +110,7 @@ def attach_fathmm_scores(
 ) -> DataFrame:
     """Add the non-coding FATHMM score to every row of the effect table."""
     study = Study(spark, source)
-    scored = scores.join_fathmm_file(study.effects(), study.scores(["fathmm_noncoding"]))
+    scored = scores.join_fathmm_file(study.effects(), study.scores)
     if outputs := Outputs(study, out_dir):
         outputs.export(scored, "effects_with_fathmm", by=["cohort"])
     return scored.select("cohort", "index_x", "gene", "feature", "fathmm_score")
@@ -83,7 +147,7 @@ def sharded_cadd_lookup(
     scored = scores.sharded_cadd_lookup(
         checkpoint(study.on_chromosomes(variants, key_chrom(key))),
         intervals.parse_ranges(study.lookup_lines("ranges")),
-        study.scores(["cadd"]),
+        study.scores,
     )
     if outputs := Outputs(study, out_dir):
         outputs.export(scored, "cadd_scored", by=["sample_id", "chrom"])

@@ -1,5 +1,6 @@
 """What the score jobs return, in DuckDB SQL over the study's tables."""
 
+from raresift.plans.calls_sql import MERGE_COHORT_CALLS
 from raresift.plans.common_sql import no_chr
 from raresift.plans.documents_sql import JSON_VARIANTS, LATEST_SCORES, scores_by_key
 
@@ -41,3 +42,15 @@ LEFT JOIN ({_RANGES}) ON chrom = range_chrom AND pos BETWEEN lows AND ups
 LEFT JOIN ({scores_by_key("cadd")}) USING (index_x)
 QUALIFY row_number() OVER (PARTITION BY sample_id, index_x ORDER BY ups, line_id DESC) = 1
 """
+
+SCORE_COHORT_VARIANTS = f"""
+SELECT cohort, chrom, pos, v.ref, alt,
+       max(score) FILTER (score_set = 'cadd') AS cadd,
+       max(phred) FILTER (score_set = 'cadd') AS cadd_phred,
+       max(score) FILTER (score_set = 'fathmm_coding') AS fathmm_coding,
+       max(score) FILTER (score_set = 'fathmm_noncoding') AS fathmm_noncoding
+FROM (SELECT cohort, chrom, pos, ref, unnest(string_split(alt, ',')) AS alt
+      FROM ({MERGE_COHORT_CALLS})) v
+LEFT JOIN ({LATEST_SCORES}) USING (chrom, pos, alt)
+WHERE alt NOT IN ('', '.') GROUP BY ALL
+"""

@@ -33,9 +33,15 @@ TABLES = {
     "allele_scores": """
         line_id long, score_set string, chrom string, pos long, ref string, alt string,
         score double, phred double""",
+    "capture_regions": """
+        region_id long, chrom string, bed_start long, bed_end long, region_name string""",
+    "contigs": "chrom string, contig_no int, n_bases long",
     "descent_segments": """
         id1 string, hapid1 int, id2 string, hapid2 int, chrom string, start_pos long,
         end_pos long, lod double, cm double, kind string""",
+    "fastq_reads": """
+        fastq_id long, sample_id string, lane int, mate int, qname string, seq string,
+        qual string""",
     "gene_lists": "ensid string, gene_type string",
     "genome_tiles": "chrom string, tile_start long, seq string",
     "lookup_lines": "line_id long, file_name string, line_text string",

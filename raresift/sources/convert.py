@@ -28,7 +28,10 @@ def save_tables(spark: SparkSession, files: StudyFiles, folder: str) -> list[str
         "alignments": (study.alignments, given("alignments")),
         "allele_counts": (study.count_lines, given("count_lines")),
         "allele_scores": (study.scores, given(*SCORE_SETS)),
+        "capture_regions": (study.capture_regions, given("targets")),
+        "contigs": (study.contigs, given("contigs", "genome")),
         "descent_segments": (segments, given("hbd", "ibd")),
+        "fastq_reads": (study.fastq_reads, given("first_reads", "second_reads")),
         "gene_lists": (study.gene_lists, given("gene_lists", "gene_matrix")),
         "genome_tiles": (study.genome, given("genome")),
         "lookup_lines": (lookup_lines, given(*LOOKUP_FILES)),
@@ -40,8 +43,6 @@ def save_tables(spark: SparkSession, files: StudyFiles, folder: str) -> list[str
     }
     readers = {name: read for name, (read, inputs) in tables.items() if inputs}
     for name, read in readers.items():
-        layout, rows = empty_table(spark, TABLES[name]), read()
-        if unknown := [column for column in rows.columns if column not in layout.columns]:
-            raise ValueError(f"The table {name} has no place for {', '.join(unknown)}.")
-        concat_parts([layout, rows]).write.parquet(f"{folder}/{name}.parquet")
+        rows = concat_parts([empty_table(spark, TABLES[name]), read()])
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return list(readers)

@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import contig_order
+from raresift.functions.keys import contig_order, key_position
 from raresift.sources.lines import (
     Paths,
     is_chromosome_file,
     read_lines,
     sample_of_file,
     split_tabs,
-    write_ordered_lines,
 )
-from raresift.sources.tsv import read_by_position
+from raresift.sources.ordered_files import write_ordered_lines
+from raresift.sources.tsv import NULL_TEXT, read_by_position, write_single_tsv
 
 COUNT_FILE_NAMES = "*.{count,count.gz,txt,txt.gz}"
 COUNT_FILE_HEADER = "CHROM\tPOS\tN_ALLELES\tN_CHR\t{ALLELE:COUNT}"
 
+# The header of the three-column files.
+SAMPLE_COUNT_NAMES = {"variant_key": "key", "sample_id": "ID", "alt_count": "ALTcount"}
+
 
 def parse_frq_counts(lines: DataFrame) -> DataFrame:
     """Count lines as four fixed fields and ``counts``, the ragged rest, which is kept whole."""
@@ -40,9 +43,11 @@ def parse_frq_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_frq_counts(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_frq_counts(
+    spark: SparkSession, paths: Paths, chromosomes: Sequence[str] | None = None
+) -> DataFrame:
     """Ragged count files named after their sample, without their ``CHROM`` headers."""
-    return parse_frq_counts(read_lines(spark, paths, COUNT_FILE_NAMES))
+    return parse_frq_counts(read_lines(spark, paths, COUNT_FILE_NAMES, chromosomes))
 
 
 def write_frq_counts(counts: DataFrame, path: str, by: Sequence[str]) -> None:
@@ -53,15 +58,36 @@ def write_frq_counts(counts: DataFrame, path: str, by: Sequence[str]) -> None:
         *by, contig_order(F.col("chrom")).alias("contig"), "pos", line.alias("line")
     )
     headers = counts.select(*by).distinct().withColumn("header", F.lit(COUNT_FILE_HEADER))
-    write_ordered_lines(lines, path, by, ["contig", "pos", "line"], headers)
+    name = ".".join(f"{{{column}}}" for column in by) + ".frq.count"
+    write_ordered_lines(lines, path, by, ["contig", "pos", "line"], headers, name)
 
 
 def read_sample_counts(
     spark: SparkSession, paths: Paths, chromosomes: Sequence[str] | None = None
 ) -> DataFrame:
-    """Headed ``<sample>.<chrom>_counts.tsv`` files of variant key, sample and count."""
-    schema = "variant_key string, sample_id string, alt_count int"
-    counts = read_by_position(spark, paths, schema, "*.{tsv,tsv.gz}", header=True)
+    """Headed ``<sample>.<chrom>_counts.tsv`` files of variant key, sample and count.
+
+    A count may be written as ``1.0``, and is ``NA`` where there is none. Any other line that is
+    not a key, a sample and a whole number is an error, since skipping it could lose a carrier.
+    """
+    schema = ", ".join(f"{name} string" for name in SAMPLE_COUNT_NAMES)
+    counts = read_by_position(spark, paths, schema, "*.{tsv,tsv.gz,tsv.bgz}")
     if chromosomes is not None:
         counts = counts.where(is_chromosome_file(chromosomes))
-    return counts.withColumn("written_at", F.col("_metadata.file_modification_time")).dropna()
+    text = F.coalesce("alt_count", F.lit(""))
+    count = text.try_cast("double").try_cast("int")
+    is_sound = (text.try_cast("double") == count) & F.concat("variant_key", "sample_id").isNotNull()
+    problem = F.concat_ws(" ", F.lit("Bad count line in"), "_metadata.file_path", *counts.columns)
+    return counts.where(~text.isin(NULL_TEXT, "alt_count", SAMPLE_COUNT_NAMES["alt_count"])).select(
+        "variant_key",
+        "sample_id",
+        F.when(is_sound, count).otherwise(F.raise_error(problem)).alias("alt_count"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+    )
+
+
+def write_sample_counts(counts: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write one ``<sample>.<chrom>_counts.tsv`` for each ``sample_id`` and ``chrom``."""
+    shown = (F.col(name).alias(header) for name, header in SAMPLE_COUNT_NAMES.items())
+    order, name = [key_position(F.col("key"))], "{sample_id}.{chrom}_counts.tsv"
+    write_single_tsv(counts.select(*by, *shown), path, by, name=name, order=order)

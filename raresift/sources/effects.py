@@ -25,7 +25,16 @@ OLDER_CALL_NAMES = {
     "GrandMean": "grand_mean",
 }
 
-# The same for per-sample score files.
+# The header of an exported call table, in order. The gene lists' flags follow the pLI score.
+EXPORTED_EFFECT_NAMES = """
+    Uploaded_variation Location Allele Gene Feature Feature_type Consequence cDNA_position
+    CDS_position Protein_position Amino_acids Codons Existing_variation IMPACT SYMBOL STRAND SIFT
+    PolyPhen EXON MAX_AF CADD_RAW CADD_PHRED pLIscore
+""".split()
+EXPORTED_LABEL_NAMES = "sumGenes index_x rare1 rare2 caddPercent".split()
+EXPORTED_CARRIER_NAMES = "ID ALTcount GrandMean".split()
+
+# Column names in per-sample score files from earlier tools.
 OLDER_SCORED_NAMES = {
     "sample": "sample_id",
     "type": "element_type",
@@ -40,18 +49,22 @@ OLDER_SCORED_NAMES = {
 _TSV_NAMES = "*.{tsv,tsv.gz}"
 
 
-def read_vep_table(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_vep_table(
+    spark: SparkSession, paths: Paths, chromosomes: Sequence[str] | None = None
+) -> DataFrame:
     """Effect tables as text columns under their own lower-cased names.
 
     The ``##`` preamble and the ``#`` before the header may be there or not.
     """
-    return read_tsv_tree(spark, paths, "uploaded_variation").drop("file")
+    return read_tsv_tree(spark, paths, "uploaded_variation", chromosomes=chromosomes).drop("file")
 
 
-def read_vep_json(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_vep_json(
+    spark: SparkSession, paths: Paths, samples: Sequence[str] | None = None
+) -> DataFrame:
     """One JSON document per line, as text, from files named after their sample."""
     return (
-        numbered_lines(spark, paths)
+        numbered_lines(spark, paths, samples=samples)
         .where(F.trim("line") != "")
         .select("line_id", sample_of_file(F.col("file")), "line")
         .toDF("doc_id", "sample_id", "doc")
@@ -98,6 +111,11 @@ def read_scored_tables(
     return scored.withColumn("rare", F.when(rare == NEVER_OBSERVED, rare).otherwise(F.lower(rare)))
 
 
+def under_exported_names(df: DataFrame, names: Sequence[str]) -> list[Column]:
+    """The columns of ``df`` that exported files have under ``names``, in that letter case."""
+    return [df[OLDER_CALL_NAMES.get(name, name)].alias(name) for name in names]
+
+
 def gene_list_count(flags: Sequence[str]) -> Column:
     """The sum of a row's 0/1 gene list columns, with missing flags as 0."""
     return sum((F.zeroifnull(F.col(name).try_cast("double")) for name in flags), F.lit(0))

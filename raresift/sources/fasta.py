@@ -6,14 +6,14 @@ A record named ``chrom:start-end`` holds that region; any other starts at positi
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from raresift.functions.keys import contig_order
 from raresift.functions.text import whole_number
 from raresift.operators.genome import cut_tiles, with_stretch_start
 from raresift.operators.ordered import preceding
 from raresift.sources.lines import Paths, numbered_lines
+from raresift.sources.ordered_files import write_ordered_lines
 from raresift.workspace import checkpoint
 
-MAX_LINES_PER_RECORD = 5_000_000
-
 _LINE_BLOCK_BITS = 16
 _RECORD_NAME = r"^>\s*(\S+?)(?::(\d{1,18})-\d+)?(?:\s|\z)"
 
@@ -45,29 +45,24 @@ def read_genome_tiles(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def write_fasta(
-    tiles: DataFrame, path: str, line_width: int = 60, max_lines: int = MAX_LINES_PER_RECORD
-) -> None:
-    """Write one record per unbroken stretch of tiles.
+def contigs_of(tiles: DataFrame) -> DataFrame:
+    """Each chromosome of a genome without an index, as long as its last tile reaches."""
+    reaches = tiles.groupBy("chrom").agg(F.expr("max(tile_start + length(seq) - 1) AS n_bases"))
+    place = F.row_number().over(Window.orderBy(contig_order(F.col("chrom"))))
+    return reaches.select("chrom", place.alias("contig_no"), "n_bases")
+
 
-    One task writes a record, so a stretch of more than ``max_lines`` lines, which no human
-    chromosome reaches, goes on in further records.
-    """
-    record = ["chrom", "stretch_start", "record_no"]
+def write_fasta(tiles: DataFrame, path: str, line_width: int = 60) -> None:
+    """Write one file per chromosome, with one record per unbroken stretch of tiles."""
+    stretch = ("chrom", "stretch_start")
     bases = F.concat_ws("", F.sort_array(F.collect_list(F.struct("offset", "piece")))["piece"])
-    last_position = F.max(F.col("cell_start") + F.length("bases") - 1)
-    name = F.format_string(
-        ">%s:%d-%d", "chrom", "cell_start", last_position.over(Window.partitionBy(*record))
-    )
-    record_length = line_width * max_lines
-    opens_record = F.expr(f"cell_start = stretch_start + record_no * {record_length}")
-    (
+    lines = checkpoint(
         cut_tiles(with_stretch_start(tiles), line_width, F.col("stretch_start"))
-        .groupBy("chrom", "stretch_start", "cell_start")
-        .agg(bases.alias("bases"))
-        .withColumn("record_no", F.expr(f"(cell_start - stretch_start) div {record_length}"))
-        .withColumn("text", F.concat_ws("\n", F.when(opens_record, name), "bases"))
-        .sortWithinPartitions(*record, "cell_start")
-        .select("text")
-        .write.text(path)
+        .groupBy(*stretch, "cell_start")
+        .agg(bases.alias("line"))
     )
+    last_position = F.max(F.col("cell_start") + F.length("line") - 1)
+    name = F.format_string(">%s:%d-%d", *stretch, last_position).alias("line")
+    records = lines.unionByName(lines.groupBy(*stretch).agg(name), allowMissingColumns=True)
+    order = ["stretch_start", "cell_start"]
+    write_ordered_lines(records, path, ["chrom"], order, name="{chrom}.fa")

@@ -27,13 +27,17 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears under its name only once it is complete."""
-        draft = self._child(f"{name}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
+        self.rename(draft, name)
+
+    def rename(self, written: str, name: str) -> None:
+        """Give a file that was just written its final name."""
+        if not self._files.rename(self._child(written), self._child(name)):
             raise OSError(f"Could not create {self.path}/{name}.")
 
     def _child(self, name: str):

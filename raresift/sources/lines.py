@@ -8,19 +8,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raresift.operators.joins import measured_join
-from raresift.operators.ordered import with_row_number
 from raresift.sources.store import StoredTable
-from raresift.workspace import checkpoint
+from raresift.workspace import materialize
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
-MAX_LINES_PER_FILE = 20_000_000
-
 _GLOB_CHARACTERS = re.compile(r"[*?\[{]")
-_ANY_CHROMOSOME = r"\d\d?|[XYM]|MT"
+_CHROMOSOME_NAMES = r"\d\d?|[XYM]|MT"
 
-# A file's name up to the chromosome, or without one up to the first dot.
-_SAMPLE_IN_NAME = rf"^(?:.+(?=\.(?:chr)?(?:{_ANY_CHROMOSOME})[._])|[^.]*)"
+# What follows the sample in a file's name: extensions, and perhaps a chromosome before them.
+_EXTENSIONS = r"(?i:(?:\.(?:sorted|vep|frq|count|fastq|fq|sam|vcf|jsonl?|tsv|txt|gz))+)\z"
+NAMED_CHROMOSOME = rf"\.chr(?:{_CHROMOSOME_NAMES})[._]"
+ANY_CHROMOSOME = rf"\.(?:chr)?(?:{_CHROMOSOME_NAMES})[._]"
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -32,28 +31,40 @@ def input_paths(spark: SparkSession, paths: Paths) -> list[str]:
     """The paths to read. The output folder of an earlier job stands for its current files."""
     resolved = []
     for path in path_list(paths):
-        if path.endswith(".bgz"):
-            raise ValueError(f"Spark would not decompress {path}; give it the extension .gz.")
+        _check_extension(path)
         table = None if _GLOB_CHARACTERS.search(path) else StoredTable(spark, path)
         resolved.extend(table.folders() if table and table.run else [path])
     return resolved
 
 
+def _check_extension(path: str) -> None:
+    if path.endswith(".bgz"):
+        raise ValueError(f"Spark would not decompress {path}; give it the extension .gz.")
+
+
 def load_files(
     spark: SparkSession, reader: DataFrameReader, paths: Paths, name_glob: str = "*"
 ) -> DataFrame:
     """Read the files, at any depth, whose name matches. Finding none is an error."""
     resolved = input_paths(spark, paths)
     df = reader.options(recursiveFileLookup=True, pathGlobFilter=name_glob).load(resolved)
-    if resolved and df.isEmpty() and not df.inputFiles():
+    files = df.inputFiles()
+    if resolved and not files:
         raise FileNotFoundError(f"{paths} holds no file named {name_glob}.")
+    for path in files:
+        _check_extension(path)
     return df
 
 
-def sample_of_file(path: Column) -> Column:
-    """The sample of a file: from a ``sample_id=`` folder, else from ``<sample>.<chrom>.*``."""
+def sample_of_file(path: Column, cut_at: str = ANY_CHROMOSOME) -> Column:
+    """The sample of a file: from a ``sample_id=`` folder, else from the file's name.
+
+    That is taken up to the last match of ``cut_at`` or, without one, up to its known extensions.
+    Other dots belong to the sample, so ``FAM1.mother.sam`` and ``FAM1.child.sam`` stay apart.
+    """
     in_folder = F.substring_index(F.substring_index(path, "sample_id=", -1), "/", 1)
-    in_name = F.regexp_extract(F.substring_index(path, "/", -1), _SAMPLE_IN_NAME, 0)
+    pattern = rf"^(?:.+(?={cut_at})|.+?(?={_EXTENSIONS})|.*)"
+    in_name = F.regexp_extract(F.substring_index(path, "/", -1), pattern, 0)
     return _unescape(F.when(path.contains("sample_id="), _unescape(in_folder)).otherwise(in_name))
 
 
@@ -65,11 +76,12 @@ def is_chromosome_file(chromosomes: Sequence[str]) -> Column:
     """A filter on a file scan that skips the files named after other chromosomes."""
 
     def is_named(names: str) -> Column:
-        pattern = rf"chrom=(?:chr)?(?:{names})/|(?:chr|\.)(?:{names})(?:_counts)?\.[^/]*\z"
+        in_name = rf"chr(?:{names})(?:_counts)?\.|\.(?:{names})_counts\."
+        pattern = rf"chrom=(?:chr)?(?:{names})/|(?:{in_name})[^/]*\z"
         return F.col("_metadata.file_path").rlike(pattern)
 
     chosen = "|".join(re.escape(name.removeprefix("chr")) for name in chromosomes)
-    return is_named(chosen) | ~is_named(_ANY_CHROMOSOME)
+    return is_named(chosen) | ~is_named(_CHROMOSOME_NAMES)
 
 
 def with_file_facts(text: DataFrame) -> DataFrame:
@@ -87,21 +99,29 @@ def read_lines(
     paths: Paths,
     name_glob: str = "*",
     chromosomes: Sequence[str] | None = None,
+    samples: Sequence[str] | None = None,
 ) -> DataFrame:
-    """All lines of the files, in no particular order."""
+    """All lines of the files, in no particular order.
+
+    Files that are named after other ``chromosomes`` or ``samples`` are never opened.
+    """
     text = load_files(spark, spark.read.format("text"), paths, name_glob)
     if chromosomes is not None:
         text = text.where(is_chromosome_file(chromosomes))
+    if samples is not None:
+        text = text.where(sample_of_file(F.col("_metadata.file_path")).isin(*samples))
     return with_file_facts(text)
 
 
-def numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """All lines, with ``line_no`` within the file and ``line_id`` over the files by name.
+def numbered_lines(spark: SparkSession, paths: Paths, **selection: object) -> DataFrame:
+    """The :func:`read_lines`, with ``line_no`` in the file and ``line_id`` over the files by name.
 
-    Files are read in parallel splits, once. Counting each split's lines gives the number that
-    it starts at, so the lines themselves are never sorted.
+    The selected files are read in parallel splits, once, into a compressed table. That pins the
+    numbers, which jobs join on, and spares later passes the parsing of gzip. Counting each split's
+    lines gives the number that it starts at, so the lines themselves are never sorted.
     """
-    lines = checkpoint(read_lines(spark, paths).withColumn("_id", F.monotonically_increasing_id()))
+    lines = read_lines(spark, paths, **selection).withColumn("_id", F.monotonically_increasing_id())
+    lines = materialize(lines, "lines")
     split = ["file", "split_start"]
     in_file = F.sum("n").over(Window.partitionBy("file").orderBy("split_start"))
     overall = F.sum("n").over(Window.orderBy(*split))
@@ -129,45 +149,3 @@ def split_tabs(lines: DataFrame, names: Sequence[str], keep_rest: bool = False)
     return lines.withColumn("_fields", fields).selectExpr(
         *others, *(f"get(_fields, {place}) AS `{name}`" for place, name in enumerate(names))
     )
-
-
-def write_ordered_lines(
-    lines: DataFrame,
-    path: str,
-    by: Sequence[str],
-    order: Sequence[str],
-    headers: DataFrame,
-    compression: str = "none",
-    max_lines: int = MAX_LINES_PER_FILE,
-) -> None:
-    """Write the ``line`` column as one sorted file per group, under the group's ``header``.
-
-    One task writes one file, so a group of more than ``max_lines`` is cut into consecutive
-    shards, each a complete file with the header. If the lines are ordered by their number within
-    the group, calling that column ``line_no`` saves numbering them again.
-    """
-    sizes = checkpoint(
-        lines.groupBy(*by).agg(F.expr(f"(count(*) - 1) div {max_lines} AS last_shard"))
-    )
-    if sizes.where("last_shard > 0").isEmpty():
-        body = lines.withColumn("shard", F.lit(0))
-    else:
-        if "line_no" not in order:
-            lines = with_row_number(lines, "line_no", by, order)
-        body = lines.withColumn("shard", F.expr(f"(line_no - 1) div {max_lines}"))
-    heads = headers.join(sizes, list(by), "left").selectExpr(
-        *by, "explode(sequence(0, coalesce(last_shard, 0))) AS shard", "header AS line"
-    )
-    file = [*by, "shard"]
-    # With a stated number of tasks, many small files are not all left to a single one.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        body.withColumn("_after_header", F.lit(True))
-        .unionByName(heads, allowMissingColumns=True)
-        .withColumn("shard", F.format_string("%05d", "shard"))
-        .repartition(tasks, *file)
-        .sortWithinPartitions(*file, "_after_header", *order)
-        .select(*file, "line")
-        .write.partitionBy(*file)
-        .text(path, compression=compression)
-    )

@@ -85,7 +85,21 @@ def read_score_table(spark: SparkSession, paths: Paths, score_set: str) -> DataF
     )
 
 
-def read_targets(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The regions of a BED file, as closed intervals from ``lows`` to ``ups``, counted from 1."""
-    regions = read_by_position(spark, paths, "chrom string, start long, end long", comment="#")
-    return regions.dropna().selectExpr("chrom", "start + 1 AS lows", "end AS ups")
+def read_regions(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The regions of BED files, numbered by their line. Lines without two bounds are headers."""
+    return (
+        numbered_lines(spark, paths)
+        .where(~F.col("line").startswith("#"))
+        .selectExpr("line_id AS region_id", "line")
+        .transform(split_tabs, ("chrom", "bed_start", "bed_end", "region_name"))
+        .withColumns({name: whole_number(F.col(name)) for name in ("bed_start", "bed_end")})
+        .dropna(subset=["bed_start", "bed_end"])
+    )
+
+
+def read_contigs(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The names and lengths in a genome's index, which are the first two fields of its lines."""
+    fields = split_tabs(numbered_lines(spark, paths), ("chrom", "n_bases"))
+    return fields.selectExpr(
+        "chrom", "int(line_id) AS contig_no", "try_cast(n_bases AS long) AS n_bases"
+    ).dropna()

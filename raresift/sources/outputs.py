@@ -1,19 +1,21 @@
 """What a job leaves in its output folder: resumable stage tables and files for people."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
+from raresift.functions.keys import CHROMOSOMES
 from raresift.sources.store import Part, StoredTable, only_parts, part_sizes, parts_table
 from raresift.sources.study import Study
 from raresift.sources.tsv import concat_parts, write_tsv
+from raresift.workspace import materialize
 
 Writer = Callable[[DataFrame, str, Sequence[str]], None]
+Progress = Callable[[Collection[Part]], None]
 
-# A large stage is committed in steps, so that a stop loses one step. Each reads the input again.
-MAX_COMMITS = 4
-MIN_ROWS_PER_COMMIT = 500_000_000
+SAMPLES_PER_COMMIT = 16
 
 
 class Outputs:
@@ -21,17 +23,30 @@ class Outputs:
 
     It is false if the job was given no folder, in which case the job only returns its result.
     ``force`` redoes finished work. A forced run on some chromosomes or samples of the study
-    leaves the others in place.
+    leaves the others in place. ``before_commit`` is told the parts of a stage once they are
+    written; it may report progress, or raise to stop the run there.
     """
 
-    def __init__(self, study: Study, out_dir: str | None, force: bool = False) -> None:
+    def __init__(
+        self,
+        study: Study,
+        out_dir: str | None,
+        force: bool = False,
+        before_commit: Progress | None = None,
+    ) -> None:
         self._study = study
         self.folder = out_dir
         self._force = force
+        self._before_commit = before_commit
 
     def __bool__(self) -> bool:
         return self.folder is not None
 
+    @property
+    def redoes_all(self) -> bool:
+        """Whether this is a forced run on the whole study, which keeps nothing."""
+        return self._force and not self._study.is_selection
+
     def table(self, name: str, by: Sequence[str] = ()) -> StoredTable:
         """The table in the subfolder ``name``."""
         return StoredTable(self._study.spark, f"{self.folder}/{name}", by)
@@ -40,33 +55,55 @@ class Outputs:
         self,
         stage: StoredTable,
         inputs: DataFrame,
-        build: Callable[[DataFrame], DataFrame],
+        build: Callable[..., DataFrame],
         made_with: object = None,
         after: StoredTable | None = None,
+        beside: Sequence[DataFrame] = (),
     ) -> DataFrame:
-        """Store ``build(inputs)`` for the unfinished parts, and return the rows of all parts.
+        """Store ``build(inputs, *beside)`` for the unfinished parts; return the rows of all parts.
+
+        The work is committed chromosome by chromosome or, in a stage without chromosomes, for a
+        few samples at a time, so a stop loses only what is in flight. ``inputs`` and the tables
+        ``beside`` them are split that way once, and each commit reads only its own rows.
 
         ``build`` must treat the parts independently. ``made_with`` holds the parameters that
         shape the rows: resuming with other values is refused rather than mixing results.
         ``after`` is the stage that ``inputs`` come from; parts that changed there are redone.
         """
+        unit = "chrom" if "chrom" in stage.by else stage.by[0]
+        is_split = bool(after and after.run and unit in after.by)
+        if not is_split and (self._force or not stage.run):
+            inputs, is_split = _split(inputs, unit), True
         sizes = part_sizes(inputs, stage.by)
         finished = stage.parts() - _outdated(stage, after)
         if self._force:
-            finished = finished - sizes.keys() if self._study.is_selection else set()
+            finished = set() if self.redoes_all else finished - sizes.keys()
         if finished and stage.notes.get("made_with") != repr(made_with):
             raise ValueError(
                 f"{stage.path} was made with {stage.notes.get('made_with')}. "
                 "Force a complete run, or choose another output folder."
             )
 
-        pending = {part: size for part, size in sizes.items() if part not in finished}
-        if pending or finished != stage.parts() or not stage.run:
-            notes = {"made_with": repr(made_with), "after_run": after.run if after else 0}
-            for parts in _in_commits(pending):
-                rows = inputs if len(parts) == len(sizes) else only_parts(inputs, stage.by, parts)
-                stage.write(build(rows), parts, keep=finished, notes=notes)
-                finished = stage.parts()
+        pending = sizes.keys() - finished
+        if not pending and finished == stage.parts() and stage.run:
+            return stage.read(sizes)
+
+        def of_units(df: DataFrame, parts: Collection[Part]) -> DataFrame:
+            return only_parts(df, [unit], {(part[stage.by.index(unit)],) for part in parts})
+
+        if not is_split:
+            inputs = _split(of_units(inputs, pending), unit)
+        beside = [_split(of_units(df, pending), unit) for df in beside]
+
+        def build_commit(parts: Collection[Part]) -> DataFrame:
+            rows, *others = (of_units(df, parts) for df in (inputs, *beside))
+            return build(only_parts(rows, stage.by, parts) if finished else rows, *others)
+
+        notes = {"made_with": repr(made_with), "after_run": after.run if after else 0}
+        commits = _in_commits(pending, stage.by, unit)
+        stage.write_in_turn(
+            commits, build_commit, keep=finished, notes=notes, before_commit=self._before_commit
+        )
         return stage.read(sizes)
 
     def export_stage(
@@ -123,14 +160,19 @@ def _outdated(stage: StoredTable, source: StoredTable | None) -> set[Part]:
     return {part for part in stage.parts() if in_common(part, stage.by) in changed}
 
 
-def _in_commits(sizes: Mapping[Part, int]) -> list[list[Part]]:
-    """The parts in groups of similar size; a single, empty group if there are none."""
-    target = max(sum(sizes.values()) / MAX_COMMITS, MIN_ROWS_PER_COMMIT)
-    commits, filled = [[]], 0
-    for part in sorted(sizes):
-        if filled >= target:
-            commits.append([])
-            filled = 0
-        commits[-1].append(part)
-        filled += sizes[part]
-    return commits
+def _split(df: DataFrame, unit: str) -> DataFrame:
+    # Spark reads the folder of an empty name back as null.
+    return materialize(df.hint("rebalance", unit), "stage-input", [unit]).fillna("", [unit])
+
+
+def _in_commits(parts: Collection[Part], by: Sequence[str], unit: str) -> list[list[Part]]:
+    """The parts by chromosome, with all minor contigs last, or in batches; at least one group."""
+    of_unit: dict[str, list[Part]] = {}
+    for part in sorted(parts):
+        of_unit.setdefault(part[by.index(unit)], []).append(part)
+    if unit == "chrom":
+        groups = [*zip(CHROMOSOMES), [name for name in of_unit if name not in CHROMOSOMES]]
+    else:
+        groups = batched(of_unit, SAMPLES_PER_COMMIT)
+    commits = ([part for name in group for part in of_unit.get(name, ())] for group in groups)
+    return [commit for commit in commits if commit] or [[]]

@@ -5,74 +5,137 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raresift.operators.joins import measured_join
+from raresift.sources.headers import DECLARATION, Declare, header_lines, sam_declarations
 from raresift.sources.lines import (
-    MAX_LINES_PER_FILE,
+    NAMED_CHROMOSOME,
     Paths,
     numbered_lines,
     read_lines,
     sample_of_file,
     split_tabs,
-    write_ordered_lines,
 )
+from raresift.sources.ordered_files import write_ordered_lines
+from raresift.workspace import checkpoint
 
 SAM_FIELDS = tuple("qname flag rname pos mapq cigar rnext pnext tlen seq qual tags".split())
+CONTIG_LINE = "@SQ\tSN:%s\tLN:%d"
+READ_GROUP_LINE = "@RG\tID:%1$s\tSM:%1$s"
 
 _SAM_NUMBERS = {"flag": "int", "pos": "long", "mapq": "int", "pnext": "long", "tlen": "long"}
-_SAM_HEADER = "@HD\tVN:1.6\tSO:coordinate\n@RG\tID:%1$s\tSM:%1$s"
+_SORTED_LINE = "@HD\tVN:1.6\tSO:coordinate"
 
 # What sequencers add to the sample in a file's name, as in S_R1 or S_S3_L002_R2_001.
-_LANE_AND_END = r"(?:(?:_S\d+)?_L\d{3})?_R[12](?:_\d{3})?\z"
+_LANE_AND_END = r"(?:(?:_S\d+)?_L\d{3})?[._]R[12](?:_\d{3})?\z"
+_LANE = r"(?:lane=|_L)(\d{1,9})(?:/|_R[12][^/]*\z)"
+_NOWHERE = "(?!)"
 
 
-def read_alignments(spark: SparkSession, paths: Paths) -> DataFrame:
-    """SAM files named after their sample. The optional fields stay together in ``tags``."""
+def _read_groups(lines: DataFrame) -> DataFrame:
+    """The ``file``, ``read_group`` and ``sample_id`` of each ``@RG`` line that names a sample."""
+
+    def field(tag: str) -> Column:
+        return F.regexp_extract("line", rf"\t{tag}:([^\t]*)", 1)
+
     return (
-        numbered_lines(spark, paths)
-        .where(~F.col("line").startswith("@") & (F.col("line") != ""))
-        .select(
-            F.col("line_id").alias("read_id"),
-            sample_of_file(F.col("file")).alias("sample_id"),
-            "line",
-        )
-        .transform(split_tabs, SAM_FIELDS, keep_rest=True)
+        lines.where(F.col("line").startswith("@RG\t") & (field("SM") != ""))
+        .groupBy("file", field("ID").alias("read_group"))
+        .agg(F.min(field("SM")).alias("sample_id"))
+    )
+
+
+def _sample_in_name() -> Column:
+    return sample_of_file(F.col("file"), NAMED_CHROMOSOME)
+
+
+def parse_sam(lines: DataFrame) -> DataFrame:
+    """The alignments among numbered lines. The optional fields stay together in ``tags``.
+
+    A read's sample is the one that its file's ``@RG`` lines name; if they name several, the one of
+    its own read group; and if they name none, the one in the file's name.
+    """
+    files = (
+        _read_groups(lines)
+        .groupBy("file")
+        .agg(F.expr("map_from_entries(collect_list((read_group, sample_id))) AS groups"))
+        .withColumn("named", F.array_distinct(F.map_values("groups")))
+    )
+    own_group = F.regexp_extract("tags", r"(?:^|\t)RG:Z:([^\t]*)", 1)
+    unknown = F.format_string("%s has several samples, but read %s has none.", "file", "qname")
+    sample = (
+        F.when(F.col("named").isNull(), _sample_in_name())
+        .when(F.size("named") == 1, F.get("named", 0))
+        .otherwise(F.coalesce(F.try_element_at("groups", own_group), F.raise_error(unknown)))
+    )
+    records = lines.where(~F.col("line").startswith("@") & (F.col("line") != ""))
+    return (
+        measured_join(split_tabs(records, SAM_FIELDS, keep_rest=True), files, ["file"], "left")
+        .select(F.col("line_id").alias("read_id"), sample.alias("sample_id"), *SAM_FIELDS)
         .withColumns({name: F.col(name).try_cast(kind) for name, kind in _SAM_NUMBERS.items()})
     )
 
 
+def read_alignments(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The alignments of SAM files; ``read_id`` follows file and line order."""
+    return parse_sam(numbered_lines(spark, paths))
+
+
+def sample_declarations(lines: DataFrame) -> DataFrame:
+    """The declarations among numbered lines, for each ``sample_id`` of their file."""
+    owners = _read_groups(lines).select("file", "sample_id").distinct()
+    named = F.regexp_extract("line", r"^@RG.*\tSM:([^\t]*)", 1)
+    return (
+        sam_declarations(lines.withColumnRenamed("line_id", "place"))
+        .join(owners, "file", "left")
+        .where((named == "") | (named == F.col("sample_id")))
+        .select(F.coalesce("sample_id", _sample_in_name()).alias("sample_id"), *DECLARATION)
+    )
+
+
 def write_sam(
     alignments: DataFrame,
     path: str,
     by: Sequence[str] = ("sample_id",),
-    max_lines: int = MAX_LINES_PER_FILE,
+    declare: Declare | None = None,
 ) -> None:
-    """Write each sample's alignments as gzipped SAM, in the order of ``sort_rank``."""
-    lines = alignments.select(
-        *by, F.col("sort_rank").alias("line_no"), F.concat_ws("\t", *SAM_FIELDS).alias("line")
-    )
-    header = F.format_string(_SAM_HEADER, "sample_id")
-    headers = alignments.select(*by).distinct().withColumn("header", header)
-    write_ordered_lines(lines, path, by, ["line_no"], headers, "gzip", max_lines)
+    """Write each sample's alignments as one gzipped SAM file, in the order of ``sort_rank``.
+
+    A sample that no declared read group names gets a group of its own name.
+    """
+    lines = alignments.select(*by, "sort_rank", F.concat_ws("\t", *SAM_FIELDS).alias("line"))
+    files = checkpoint(alignments.select(*by).distinct())
+    if declare:
+        declared = header_lines(declare(files.select("sample_id").distinct()), ["sample_id"])
+        files = files.join(declared, "sample_id", "left")
+    else:
+        files = files.withColumn("declared", F.lit(None).cast("array<string>"))
+    is_named = F.exists("declared", lambda line: line.rlike(r"^@RG.*\tSM:"))
+    own_group = F.when(is_named, None).otherwise(F.format_string(READ_GROUP_LINE, "sample_id"))
+    header = F.concat_ws("\n", F.lit(_SORTED_LINE), "declared", own_group).alias("header")
+    headers = checkpoint(files.select(*by, header))
+    write_ordered_lines(lines, path, by, ["sort_rank"], headers, "{sample_id}.sam.gz")
 
 
 def read_fastq(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per four-line record of FASTQ files named after their sample."""
+    """One row per four-line record, as written, of FASTQ files named after sample and lane."""
 
     def record_line(place: int) -> Column:
         return F.expr(f"max(if(line_no - 4 * record_no = {place}, line, null))")
 
+    sample = F.regexp_replace(sample_of_file(F.col("file"), _NOWHERE), _LANE_AND_END, "")
+    lane = F.coalesce(F.regexp_extract("file", _LANE, 1).try_cast("int"), F.lit(1))
     return (
         numbered_lines(spark, paths)
         .where(F.col("line") != "")
         .withColumn("record_no", F.expr("(line_no - 1) div 4"))
         .groupBy("file", "record_no")
         .agg(
-            F.min("line_id").alias("read_id"),
-            F.regexp_extract(record_line(1), r"^@(\S+?)(?:/[12])?(?:\s|\z)", 1).alias("qname"),
-            F.upper(record_line(2)).alias("seq"),
+            F.min("line_id").alias("fastq_id"),
+            F.regexp_extract(record_line(1), r"(?s)^@(.*)", 1).alias("qname"),
+            record_line(2).alias("seq"),
             record_line(4).alias("qual"),
         )
-        .withColumn("sample_id", F.regexp_replace(sample_of_file(F.col("file")), _LANE_AND_END, ""))
-        .select("read_id", "sample_id", "qname", "seq", "qual")
+        .select("fastq_id", sample.alias("sample_id"), lane.alias("lane"), "qname", "seq", "qual")
     )
 
 
@@ -86,8 +149,9 @@ def read_paired_fastq(spark: SparkSession, first: Paths, second: Paths) -> DataF
         )
     first_reads, second_reads = (
         read_fastq(spark, paths).withColumns(
-            {"read_id": F.col("read_id") * 2 + mate, "mate": F.lit(mate)}
+            {"fastq_id": F.col("fastq_id") * 2 + mate, "mate": F.lit(mate)}
         )
         for mate, paths in enumerate((first, second), start=1)
     )
-    return first_reads.unionByName(second_reads)
+    columns = ("fastq_id", "sample_id", "lane", "mate", "qname", "seq", "qual")
+    return first_reads.unionByName(second_reads).select(*columns)

@@ -8,6 +8,7 @@ Replaced files stay on disk for their owner to remove. A table takes one writer
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from urllib.parse import unquote
 
@@ -22,16 +23,14 @@ from raresift.workspace import checkpoint
 Part = tuple[str, ...]
 
 MANIFEST = "_manifest.json"
-MAX_PARTS = 1_000_000
+COMMITS_IN_FLIGHT = 6
 
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def part_sizes(df: DataFrame, by: Sequence[str]) -> dict[Part, int]:
-    """The number of rows in each part of ``df``. Parts become folders, so there is a limit."""
-    rows = df.groupBy(*by).count().limit(MAX_PARTS + 1).collect()
-    if len(rows) > MAX_PARTS:
-        raise ValueError(f"Storing by {', '.join(by)} would make over {MAX_PARTS} folders.")
+    """The number of rows in each part of ``df``."""
+    rows = df.groupBy(*by).count().collect()
     return {tuple(value or "" for value in part): size for *part, size in rows}
 
 
@@ -131,12 +130,40 @@ class StoredTable:
             gather: Whether to shuffle each part into as few files as its size allows.
             notes: What later runs should know about this one's input.
         """
-        balanced = df.hint("rebalance", *self.by) if gather else df
-        if order:
-            balanced = balanced.sortWithinPartitions(*self.by, *order)
-        write_files = balanced.write.partitionBy(*self.by).parquet
+        write_files = self._parquet_writer(df, order, gather)
         self.publish(write_files, parts, keep=keep, notes=notes, schema=df.schema)
 
+    def write_in_turn(
+        self,
+        commits: Sequence[Collection[Part]],
+        build: Callable[[Collection[Part]], DataFrame],
+        *,
+        keep: Collection[Part] = (),
+        notes: dict | None = None,
+        before_commit: Callable[[Collection[Part]], None] | None = None,
+    ) -> None:
+        """Store ``build(parts)`` for each of ``commits``.
+
+        Several are written at a time, so that the last tasks of one leave no executor idle. They
+        become current strictly in turn: after a stop, the table holds the first few.
+        """
+
+        def fill(run: int, parts: Collection[Part]) -> StructType:
+            df = build(parts)
+            self._parquet_writer(df)(f"{self.path}/{_run_name(run)}")
+            return df.schema
+
+        runs = dict(enumerate(commits, self._next_run()))
+        pool = ThreadPoolExecutor(COMMITS_IN_FLIGHT)
+        try:
+            for run, schema in zip(runs, pool.map(fill, runs, commits)):
+                if before_commit:
+                    before_commit(runs[run])
+                self._commit(run, runs[run], keep, notes, schema)
+                keep = self.parts()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
     def merge(
         self,
         delivery: DataFrame,
@@ -167,9 +194,29 @@ class StoredTable:
         schema: StructType | None = None,
     ) -> None:
         """Have ``write_files`` fill a new folder, then make it and the ``keep`` parts current."""
-        run = max(self._runs(), default=0) + 1
+        run = self._next_run()
         write_files(f"{self.path}/{_run_name(run)}")
+        self._commit(run, parts, keep, notes, schema)
 
+    def _parquet_writer(
+        self, df: DataFrame, order: Sequence[str] = (), gather: bool = True
+    ) -> Callable[[str], None]:
+        balanced = df.hint("rebalance", *self.by) if gather else df
+        if order:
+            balanced = balanced.sortWithinPartitions(*self.by, *order)
+        return balanced.write.partitionBy(*self.by).parquet
+
+    def _next_run(self) -> int:
+        return max(self._runs(), default=0) + 1
+
+    def _commit(
+        self,
+        run: int,
+        parts: Collection[Part],
+        keep: Collection[Part],
+        notes: dict | None,
+        schema: StructType | None,
+    ) -> None:
         written = dict.fromkeys(parts)
         for folder in self._folder.find(_run_name(run) + "/*=*" * len(self.by)):
             written[_part_of_folder(folder)] = folder

@@ -1,25 +1,30 @@
 """A study's inputs, from a folder of Parquet tables or from the text files that tools write."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import key_chrom
-from raresift.schemas import TABLES, empty_table
+from raresift.functions.keys import stretch_of
+from raresift.schemas import EFFECT_COLUMNS, TABLES, empty_table
 from raresift.settings import CANDIDATE_LIST, CASE, COHORTS, CONTROL
-from raresift.sources import counts, effects, fasta, lookups, reads, vcf
-from raresift.sources.lines import Paths
+from raresift.sources import counts, effects, fasta, headers, lookups, reads, vcf
+from raresift.sources.filesystem import Folder
+from raresift.sources.lines import Paths, numbered_lines
+from raresift.sources.store import StoredTable, part_sizes
 from raresift.sources.tsv import concat_parts
 
 RAW_ORIGIN = "sample"
+SCORE_PARTS = ("score_set", "chrom", "stretch")
 
 # The small text files in the table of lookup lines.
 LOOKUP_FILES = {"terms": "terms.tsv", "ranges": "ranges.tsv", "sites": "sites.txt"}
 
 _RECORD_IDS_PER_ORIGIN = 2**48
+_EFFECT_TABLE_COLUMNS = ("cohort", *EFFECT_COLUMNS)
 
 # Splits per core below which it pays to deal out a table's rows before parsing them.
 _FOR_SHORT_ROWS = 0.5
@@ -31,26 +36,30 @@ _ROWS_PER_DEAL = 64
 class StudyFiles:
     """Where a study's inputs are. Each may be a file, a folder, a glob or a list of these.
 
-    A job opens only what it needs. A table without any files comes from the folder ``tables``.
+    A job opens only what it needs. What has no files comes from the folder ``tables``, be it
+    a whole table or only one cohort or score set.
 
     Attributes:
         tables: Folder with one ``<name>.parquet`` per table.
-        first_reads, second_reads: Paired FASTQ files, named after their sample.
-        alignments: SAM files, named after their sample.
+        first_reads, second_reads: Paired FASTQ files, named after their sample and lane.
+        alignments: SAM files, which name their sample in ``@RG`` or else are named after it.
         genome: FASTA files.
-        targets: BED file of the regions in which variants are called.
+        contigs: The genome's index, with each contig's name and length.
+        targets: BED file of the capture regions, in which variants are called.
         sample_vcfs: The caller's raw output on single samples.
         case_vcfs, control_vcfs: Each cohort's merged, annotated VCF files.
         case_effects, control_effects: Each cohort's effect tables.
         documents: JSON annotations, one document per line, named after their sample.
         count_lines: Ragged allele count files, named after their sample.
         sample_counts: Three-column count files, named by sample and chromosome.
+        count_store: The output folder of ``upsert_sample_counts``, used in place of both.
         case_roster, control_roster: One sample id per line.
         categories: Sample id and clinical category.
         pli: Constraint score per transcript.
         gene_lists, gene_matrix: Gene lists as separate files, or as one 0/1 matrix.
         candidates: Candidate genes.
         cadd, fathmm_noncoding, fathmm_coding: Genome-wide score files.
+        score_store: The output folder of ``upsert_allele_scores``, used in place of those.
         terms: Consequence terms, most severe first.
         ranges: Index of the score shards.
         sites: One ``chrom:pos`` per line.
@@ -64,6 +73,7 @@ class StudyFiles:
     second_reads: Paths | None = None
     alignments: Paths | None = None
     genome: Paths | None = None
+    contigs: Paths | None = None
     targets: Paths | None = None
     sample_vcfs: Paths | None = None
     case_vcfs: Paths | None = None
@@ -73,6 +83,7 @@ class StudyFiles:
     documents: Paths | None = None
     count_lines: Paths | None = None
     sample_counts: Paths | None = None
+    count_store: str | os.PathLike | None = None
     case_roster: Paths | None = None
     control_roster: Paths | None = None
     categories: Paths | None = None
@@ -83,6 +94,7 @@ class StudyFiles:
     cadd: Paths | None = None
     fathmm_noncoding: Paths | None = None
     fathmm_coding: Paths | None = None
+    score_store: str | os.PathLike | None = None
     terms: Paths | None = None
     ranges: Paths | None = None
     sites: Paths | None = None
@@ -95,6 +107,11 @@ class StudyFiles:
 Source = str | os.PathLike | StudyFiles
 
 
+def score_store(spark: SparkSession, folder: str | os.PathLike) -> StoredTable:
+    """The table of genome-wide scores that ``upsert_allele_scores`` keeps in its output folder."""
+    return StoredTable(spark, f"{folder}/allele_scores", SCORE_PARTS)
+
+
 class Study:
     """Each input as a DataFrame with the same columns, whichever form it is kept in.
 
@@ -120,25 +137,52 @@ class Study:
         """Whether only some chromosomes or samples are read."""
         return self.chromosomes is not None or self.samples is not None
 
-    @property
-    def has_score_files(self) -> bool:
-        """Whether the damage scores come from text files."""
-        return any(getattr(self.files, name) for name in lookups.SCORE_SETS)
+    def require(self, *inputs: str) -> None:
+        """Fail unless each of these inputs has files, or there are tables to stand in for it."""
+        lacking = [name for name in inputs if not getattr(self.files, name)]
+        if lacking and self.files.tables is None:
+            raise ValueError(f"No input for {', '.join(lacking)}: give files or tables.")
 
-    def table(self, name: str, splits_per_core: float = 0) -> DataFrame:
-        """A Parquet table.
+    def table(
+        self, name: str, splits_per_core: float = 0, further: Sequence[str] = ()
+    ) -> DataFrame:
+        """A Parquet table, with its standard columns and the ``further`` ones, given as DDL.
 
         If it has fewer than ``splits_per_core``, its rows are dealt out evenly, so that all cores
         share the work of parsing them. Large tables are never shuffled for this.
         """
-        if self.files.tables is None:
-            raise ValueError(f"No input for {name}: give its files or a folder of tables.")
-        df = self.spark.read.schema(TABLES[name]).parquet(f"{self.files.tables}/{name}.parquet")
+        schema = ", ".join((TABLES[name], *further))
+        df = self.spark.read.schema(schema).parquet(self._table_path(name))
         cores = self.spark.sparkContext.defaultParallelism
         if splits_per_core and df.select().rdd.getNumPartitions() < splits_per_core * cores:
             return df.repartition(cores, F.expr(f"_metadata.row_index div {_ROWS_PER_DEAL}"))
         return df
 
+    def _table_path(self, name: str) -> str:
+        if self.files.tables is None:
+            raise ValueError(f"No input for {name}: give its files or a folder of tables.")
+        return f"{self.files.tables}/{name}.parquet"
+
+    def _has_table(self, name: str) -> bool:
+        tables = self.files.tables
+        return tables is not None and bool(Folder(self.spark, tables).find(f"{name}.parquet"))
+
+    def _by_kind(
+        self,
+        given: Mapping[str, Paths | None],
+        read: Callable[[Paths, str], DataFrame],
+        table: Callable[[], DataFrame],
+        column: str,
+    ) -> DataFrame:
+        """Each kind of row from its own files, and the kinds that have none from the table."""
+        parts = [read(paths, kind) for kind, paths in given.items() if paths]
+        lacking = [kind for kind, paths in given.items() if not paths]
+        if not parts:
+            return table()
+        if lacking and self.files.tables is not None:
+            parts.append(table().where(F.col(column).isin(lacking)))
+        return concat_parts(parts)
+
     def on_chromosomes(self, df: DataFrame, chrom: Column | None = None) -> DataFrame:
         """The rows on the chosen chromosomes, written with or without ``chr``."""
         if self.chromosomes is None:
@@ -151,15 +195,39 @@ class Study:
         return df if self.samples is None else df.where(F.col("sample_id").isin(*self.samples))
 
     def effects(self, spread: bool = False) -> DataFrame:
-        """Both cohorts' effect tables, as text."""
+        """Both cohorts' effect tables, as text, with whatever columns they have."""
+
+        def from_files(paths: Paths, cohort: str) -> DataFrame:
+            rows = effects.read_vep_table(self.spark, paths, self.chromosomes)
+            return rows.select(F.lit(cohort).alias("cohort"), "*")
+
+        def from_table() -> DataFrame:
+            stored = self.spark.read.parquet(self._table_path("vep_rows")).dtypes
+            own = {n.lower(): kind for n, kind in stored if n.lower() not in _EFFECT_TABLE_COLUMNS}
+            further = [f"`{name}` {kind}" for name, kind in own.items()]
+            rows = self.table("vep_rows", _FOR_SHORT_ROWS if spread else 0, further)
+            return rows.withColumns({name: rows[f"`{name}`"].cast("string") for name in own})
+
         given = {CASE: self.files.case_effects, CONTROL: self.files.control_effects}
-        parts = [
-            effects.read_vep_table(self.spark, paths).select(F.lit(cohort).alias("cohort"), "*")
-            for cohort, paths in given.items()
-            if paths
-        ]
-        rows = concat_parts(parts or [self.table("vep_rows", _FOR_SHORT_ROWS if spread else 0)])
-        return self.on_chromosomes(rows, key_chrom(F.col("location")))
+        rows = self._by_kind(given, from_files, from_table, "cohort")
+        if self.chromosomes is None:
+            return rows
+        if "location" not in rows.columns:
+            return empty_table(self.spark, TABLES["vep_rows"])
+        # Unlike a function of the location, tests of its start reach the Parquet reader.
+        names = [prefix + name for name in self.chromosomes for prefix in ("", "chr")]
+        is_chosen = F.col("location").isin(names)
+        for name in names:
+            is_chosen |= F.col("location").startswith(f"{name}:")
+        return rows.where(is_chosen)
+
+    @cached_property
+    def _sample_vcf_lines(self) -> DataFrame:
+        return numbered_lines(self.spark, self.files.sample_vcfs, chromosomes=self.chromosomes)
+
+    @cached_property
+    def _sam_lines(self) -> DataFrame:
+        return numbered_lines(self.spark, self.files.alignments)
 
     def vcf_records(self, origins: Sequence[str] = (RAW_ORIGIN, *COHORTS)) -> DataFrame:
         """The data lines of the VCF files of the given origins."""
@@ -168,17 +236,56 @@ class Study:
             CASE: self.files.case_vcfs,
             CONTROL: self.files.control_vcfs,
         }
-        parts = [
-            vcf.read_vcf(self.spark, paths, origin).withColumn(
-                "record_id", F.col("record_id") + place * _RECORD_IDS_PER_ORIGIN
-            )
-            for place, (origin, paths) in enumerate(given.items())
-            if paths and origin in origins
-        ]
+
+        def from_files(paths: Paths, origin: str) -> DataFrame:
+            if origin == RAW_ORIGIN:
+                return vcf.parse_vcf(self._sample_vcf_lines, origin)
+            lines = numbered_lines(self.spark, paths, chromosomes=self.chromosomes)
+            record_id = F.col("record_id") + list(given).index(origin) * _RECORD_IDS_PER_ORIGIN
+            return vcf.parse_vcf(lines, origin).withColumn("record_id", record_id)
+
         splits_per_core = _FOR_SHORT_ROWS if set(origins) == {RAW_ORIGIN} else _FOR_LONG_ROWS
-        records = concat_parts(parts or [self.table("vcf_records", splits_per_core)])
+        table = partial(self.table, "vcf_records", splits_per_core)
+        records = self._by_kind({o: given[o] for o in origins}, from_files, table, "origin")
         return self.on_chromosomes(records.where(F.col("origin").isin(*origins)))
 
+    def vcf_declarations(self, samples: DataFrame) -> DataFrame:
+        """What these samples' raw VCF files declare; without files, the genome's contigs."""
+        if self.files.sample_vcfs:
+            return vcf.sample_declarations(self._sample_vcf_lines).join(samples, "sample_id")
+        contigs = headers.contig_lines(self.contigs(), vcf.CONTIG_LINE)
+        return headers.for_each(samples, headers.vcf_declarations(contigs))
+
+    def sam_declarations(self, samples: DataFrame) -> DataFrame:
+        """What these samples' SAM files declare; without files, the genome's contigs."""
+        if self.files.alignments:
+            return reads.sample_declarations(self._sam_lines).join(samples, "sample_id")
+        contigs = headers.contig_lines(self.contigs(), reads.CONTIG_LINE)
+        return headers.for_each(samples, headers.sam_declarations(contigs))
+
+    def contigs(self) -> DataFrame:
+        """The contigs of the genome's index, else of its FASTA files or table; else none."""
+        if self.files.contigs:
+            return lookups.read_contigs(self.spark, self.files.contigs)
+        if self.files.genome:
+            return fasta.contigs_of(self.genome())
+        if self._has_table("contigs"):
+            return self.table("contigs")
+        return empty_table(self.spark, TABLES["contigs"])
+
+    def fastq_reads(self) -> DataFrame:
+        """The unaligned reads of both ends."""
+        first, second = self.files.first_reads, self.files.second_reads
+        if first or second:
+            return self.of_samples(reads.read_paired_fastq(self.spark, first or [], second or []))
+        return self.of_samples(self.table("fastq_reads", _FOR_SHORT_ROWS))
+
+    def capture_regions(self) -> DataFrame:
+        """The regions of the capture kit, with their bounds as in BED."""
+        if self.files.targets:
+            return lookups.read_regions(self.spark, self.files.targets)
+        return self.table("capture_regions")
+
     def raw_calls(self) -> DataFrame:
         """The caller's records for single samples."""
         return self.vcf_records([RAW_ORIGIN])
@@ -190,35 +297,52 @@ class Study:
     def documents(self) -> DataFrame:
         """The samples' JSON annotations, as text."""
         if self.files.documents:
-            return self.of_samples(effects.read_vep_json(self.spark, self.files.documents))
+            return effects.read_vep_json(self.spark, self.files.documents, self.samples)
         return self.of_samples(self.table("vep_json", _FOR_LONG_ROWS))
 
     def count_lines(self) -> DataFrame:
         """The lines of the samples' ragged allele count files."""
         if self.files.count_lines:
-            return self.on_chromosomes(counts.read_frq_counts(self.spark, self.files.count_lines))
+            lines = counts.read_frq_counts(self.spark, self.files.count_lines, self.chromosomes)
+            return self.on_chromosomes(lines)
         return self.on_chromosomes(self.table("allele_counts", _FOR_SHORT_ROWS))
 
     def alignments(self) -> DataFrame:
         """The samples' SAM lines."""
         if self.files.alignments:
-            return self.of_samples(reads.read_alignments(self.spark, self.files.alignments))
+            return self.of_samples(reads.parse_sam(self._sam_lines))
         return self.of_samples(self.table("alignments", _FOR_SHORT_ROWS))
 
+    @cached_property
+    def _fasta_tiles(self) -> DataFrame:
+        return fasta.read_genome_tiles(self.spark, self.files.genome)
+
     def genome(self) -> DataFrame:
         """The genome, in tiles that do not overlap."""
-        if self.files.genome:
-            return fasta.read_genome_tiles(self.spark, self.files.genome)
-        return self.table("genome_tiles")
+        return self._fasta_tiles if self.files.genome else self.table("genome_tiles")
 
-    def scores(self, score_sets: Sequence[str] = lookups.SCORE_SETS) -> DataFrame:
-        """The lines of the genome-wide score files."""
-        parts = [
-            lookups.read_score_table(self.spark, paths, name)
-            for name in score_sets
-            if (paths := getattr(self.files, name))
-        ]
-        lines = concat_parts(parts or [self.table("allele_scores")])
+    def scores(
+        self, score_sets: Sequence[str] = lookups.SCORE_SETS, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The lines of the genome-wide score files.
+
+        Of a stored table, only the stretches with a ``chrom`` and ``pos`` of ``near`` are read.
+        """
+        if self.files.score_store:
+            store = score_store(self.spark, self.files.score_store)
+            parts = {part for part in store.parts() if part[0] in score_sets}
+            if near is not None:
+                placed = near.withColumn("stretch", stretch_of(F.col("pos")))
+                wanted = part_sizes(placed, SCORE_PARTS[1:])
+                parts = {part for part in parts if part[1:] in wanted}
+            stored = self.on_chromosomes(store.read(parts).drop("stretch"))
+            return stored.withColumn("chrom", F.expr("'chr' || chrom"))
+        lines = self._by_kind(
+            {name: getattr(self.files, name) for name in score_sets},
+            partial(lookups.read_score_table, self.spark),
+            partial(self.table, "allele_scores"),
+            "score_set",
+        )
         return self.on_chromosomes(lines.where(F.col("score_set").isin(*score_sets)))
 
     def segments(self, kind: str) -> DataFrame:
@@ -239,6 +363,11 @@ class Study:
             parts.append(lookups.read_categories(self.spark, self.files.categories))
         if not parts:
             return self.table("roster")
+        if self._has_table("roster"):
+            lacking = [cohort for cohort, paths in given.items() if not paths]
+            cohort = F.when(F.col("cohort").isin(lacking), F.col("cohort"))
+            stored = self.table("roster").withColumn("cohort", cohort)
+            parts.append(stored.drop("category") if self.files.categories else stored)
         entries = concat_parts([empty_table(self.spark, TABLES["roster"]), *parts])
         return entries.groupBy("sample_id").agg(_only_value("cohort"), _only_value("category"))
 

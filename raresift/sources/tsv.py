@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from raresift.operators.joins import measured_join
 from raresift.sources.lines import Paths, load_files, read_lines, split_tabs
+from raresift.sources.ordered_files import write_ordered_lines
+from raresift.workspace import checkpoint
 
 NULL_TEXT = "NA"
-MAX_LAYOUTS = 100
 
 
 def concat_parts(parts: Sequence[DataFrame]) -> DataFrame:
@@ -42,16 +43,18 @@ def read_tsv_tree(
     are trimmed, then looked up in ``older_names`` or lower-cased. Lines starting with ``#`` hold
     no data. Only the distinct headers are collected.
     """
-    lines = read_lines(spark, paths, name_glob, chromosomes).select("file", "line")
+    lines = read_lines(spark, paths, name_glob, chromosomes)
     line = F.col("line")
-    is_header = F.lower(line).contains(key_column) & line.rlike(
-        rf"(?i)(?:^#?|\t) *{re.escape(key_column)} *(?:\t|\z)"
+    # Only a file's first split is searched, and of that only the lines that may be headers.
+    names_key = line.rlike(rf"(?i)(?:^#?|\t) *{re.escape(key_column)} *(?:\t|\z)")
+    first_splits = lines.where(F.col("split_start") == 0)
+    headers = checkpoint(
+        first_splits.where(F.lower(line).contains(key_column) & names_key)
+        .select("file", line.alias("header"))
+        .distinct()
     )
-    headers = lines.where(is_header).select("file", line.alias("header")).distinct()
-    layouts = [row.header for row in headers.select("header").distinct().take(MAX_LAYOUTS + 1)]
-    rows = lines.where(~is_header & ~line.startswith("#") & (line != ""))
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"{paths} has more than {MAX_LAYOUTS} different headers.")
+    layouts = [row.header for row in headers.select("header").distinct().collect()]
+    rows = lines.where(~line.isin(layouts) & ~line.startswith("#") & (line != ""))
     if not layouts and not rows.isEmpty():
         raise ValueError(f"No header with the column {key_column} was found in {paths}.")
 
@@ -97,17 +100,9 @@ def write_tsv(df: DataFrame, path: str, by: Sequence[str] = (), null: str = NULL
     Nothing is quoted, so tabs and line breaks inside a value become spaces. Arrays are written
     with commas.
     """
-
-    def field(name: str, kind: str) -> str:
-        if kind == "string":
-            return rf"translate(`{name}`, '\t\n\r', '   ') AS `{name}`"
-        if kind.startswith("array"):
-            return f"array_join(`{name}`, ',', '{null}') AS `{name}`"
-        return f"`{name}`"
-
     folders = {f"by_{name}": F.col(name) for name in by}
     (
-        df.selectExpr(*(field(name, kind) for name, kind in df.dtypes))
+        df.selectExpr(*(f"{_field(name, kind, null)} AS `{name}`" for name, kind in df.dtypes))
         .withColumns(folders)
         .hint("rebalance", *folders)
         .write.partitionBy(*folders)
@@ -115,3 +110,21 @@ def write_tsv(df: DataFrame, path: str, by: Sequence[str] = (), null: str = NULL
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
+
+
+def write_single_tsv(
+    df: DataFrame, path: str, by: Sequence[str] = (), *, name: str, order: Sequence[Column] = ()
+) -> None:
+    """Like :func:`write_tsv`, but one ordered file per group, without the ``by`` columns."""
+    shown = df.drop(*by)
+    fields = (f"coalesce(string({_field(*column)}), '{NULL_TEXT}')" for column in shown.dtypes)
+    keys = {f"_key_{place}": key for place, key in enumerate(order)}
+    lines = df.withColumns({**keys, "line": F.concat_ws("\t", *map(F.expr, fields))})
+    headers = df.groupBy(*by).agg(F.lit("\t".join(shown.columns)).alias("header"))
+    write_ordered_lines(lines, path, by, [*keys, "line"], headers, name)
+
+
+def _field(name: str, kind: str, null: str = NULL_TEXT) -> str:
+    if kind == "string":
+        return rf"translate(`{name}`, '\t\n\r', '   ')"
+    return f"array_join(`{name}`, ',', '{null}')" if kind.startswith("array") else f"`{name}`"

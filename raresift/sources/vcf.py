@@ -10,28 +10,33 @@ from raresift.functions.keys import contig_order
 from raresift.operators.calls import cohort_sample_ids
 from raresift.operators.csq import CSQ_FIELDS, rearranged_csq, standard_places
 from raresift.operators.joins import measured_join
-from raresift.sources.lines import (
-    MAX_LINES_PER_FILE,
-    Paths,
-    numbered_lines,
-    split_tabs,
-    write_ordered_lines,
+from raresift.sources.headers import (
+    DECLARATION,
+    Declare,
+    describe_vcf_lines,
+    header_lines,
+    vcf_declarations,
 )
+from raresift.sources.lines import Paths, numbered_lines, split_tabs
+from raresift.sources.ordered_files import write_ordered_lines
+from raresift.workspace import checkpoint
 
 FIELDS = ("chrom", "pos", "rsid", "ref", "alt", "qual", "filters", "info", "format_keys")
 
-HEADER = "\n".join(
-    (
-        "##fileformat=VCFv4.2",
-        '##INFO=<ID=NS,Number=1,Type=Integer,Description="Samples with data">',
-        '##INFO=<ID=DP,Number=1,Type=Integer,Description="Total read depth">',
-        '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
-        '##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Read depth">',
-        '##FORMAT=<ID=GL,Number=G,Type=Float,Description="Log10 genotype likelihoods">',
-        "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT",
-    )
+# Declared in every written file, unless its input declares the same field itself.
+STANDARD_DECLARATIONS = (
+    '##INFO=<ID=NS,Number=1,Type=Integer,Description="Samples with data">',
+    '##INFO=<ID=DP,Number=1,Type=Integer,Description="Total read depth">',
+    '##FORMAT=<ID=GT,Number=1,Type=String,Description="Genotype">',
+    '##FORMAT=<ID=DP,Number=1,Type=Integer,Description="Read depth">',
+    '##FORMAT=<ID=GL,Number=G,Type=Float,Description="Log10 genotype likelihoods">',
 )
+VERSION_LINE = "##fileformat=VCFv4.2"
+COLUMN_LINE = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT"
+CONTIG_LINE = "##contig=<ID=%s,length=%d>"
+HEADER = "\n".join((VERSION_LINE, *STANDARD_DECLARATIONS, COLUMN_LINE))
 
+_AFTER_ALL_INPUT = 2**62
 _CSQ_DECLARATION = r'^##INFO=<ID=CSQ,.*Format: ?([^"]+)"'
 
 
@@ -50,9 +55,10 @@ def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
         .groupBy("file")
         .agg(
             F.split(F.min(names), "\t").alias("names"),
+            F.bool_or(line.startswith("#CHROM")).alias("is_headed"),
             F.max(F.when(~csq_format.isin("", "|".join(CSQ_FIELDS)), csq_format)).alias("csq"),
         )
-        .select("file", "names", standard_places(F.split("csq", r"\|")).alias("csq_places"))
+        .withColumn("csq_places", standard_places(F.split("csq", r"\|")))
     )
     records = split_tabs(lines.where(~line.startswith("#")), (*FIELDS, "calls"), keep_rest=True)
     samples = F.transform(
@@ -61,10 +67,12 @@ def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
             F.get("names", place).alias("sample_id"), call.alias("call_text")
         ),
     )
+    no_header = F.raise_error(F.concat("file", F.lit(" is no VCF file: it has no #CHROM line.")))
+    pos = F.when(F.col("is_headed"), F.col("pos").try_cast("long")).otherwise(no_header)
     return (
         measured_join(records, headers, ["file"], "left")
         .withColumn("info", rearranged_csq(F.col("info"), F.col("csq_places")))
-        .withColumn("pos", F.col("pos").try_cast("long"))
+        .withColumn("pos", pos)
         .select(
             F.col("line_id").alias("record_id"),
             F.lit(origin).alias("origin"),
@@ -81,17 +89,26 @@ def read_vcf(spark: SparkSession, paths: Paths, origin: str = "sample") -> DataF
     return parse_vcf(numbered_lines(spark, paths), origin)
 
 
+def sample_declarations(lines: DataFrame) -> DataFrame:
+    """The declarations among numbered lines, under the first ``sample_id`` of their file."""
+    first_sample = F.get(F.split("line", "\t", len(FIELDS) + 2), len(FIELDS)).alias("sample_id")
+    owners = lines.where(F.col("line").startswith("#CHROM")).select("file", first_sample)
+    declared = vcf_declarations(lines.withColumnRenamed("line_id", "place"))
+    return declared.join(owners, "file").select("sample_id", *DECLARATION)
+
+
 def write_vcf(
     sites: DataFrame,
     path: str,
     by: Sequence[str],
     files: DataFrame,
-    max_lines: int = MAX_LINES_PER_FILE,
+    declarations: DataFrame | None = None,
 ) -> None:
     """Write one gzipped file per group, ordered by contig and position.
 
     ``sites`` has the sample columns in an array ``calls``, and any of the fixed fields.
     ``files`` has a row per group, with the names of these columns in ``sample_ids``.
+    ``declarations`` are for the groups that agree with them in their further columns.
     """
 
     def field(name: str) -> Column:
@@ -104,21 +121,46 @@ def write_vcf(
         "pos",
         F.concat_ws("\t", *map(field, FIELDS), "calls").alias("line"),
     )
-    headers = files.select(*by, F.concat_ws("\t", F.lit(HEADER), "sample_ids").alias("header"))
-    write_ordered_lines(lines, path, by, ["contig", "pos", "line"], headers, "gzip", max_lines)
-
-
-def write_sample_vcfs(calls: DataFrame, path: str, by: Sequence[str]) -> None:
+    standard = files.select(*by, F.posexplode(F.lit(list(STANDARD_DECLARATIONS)))).selectExpr(
+        *by, f"{_AFTER_ALL_INPUT} + pos AS place", "col AS line"
+    )
+    declared = describe_vcf_lines(standard)
+    if declarations is not None:
+        owner = [name for name in declarations.columns if name not in DECLARATION]
+        declared = declared.unionByName(files.select(*by).join(declarations, owner))
+    columns = F.concat_ws("\t", F.lit(COLUMN_LINE), "sample_ids")
+    header = F.concat_ws("\n", F.lit(VERSION_LINE), "declared", columns).alias("header")
+    headers = checkpoint(files.join(header_lines(declared, by), list(by)).select(*by, header))
+    name = ".".join(f"{{{column}}}" for column in by) + ".vcf.gz"
+    write_ordered_lines(lines, path, by, ["contig", "pos", "line"], headers, name)
+
+
+def write_sample_vcfs(
+    calls: DataFrame, path: str, by: Sequence[str], declare: Declare | None = None
+) -> None:
     """Write calls with a ``call_text`` as single-sample files; ``by`` includes ``sample_id``.
 
     A row without a position is no call, but still gives its sample a file.
     """
-    files = calls.select(*by).distinct().withColumn("sample_ids", F.array("sample_id"))
+    files = checkpoint(calls.select(*by).distinct()).withColumn("sample_ids", F.array("sample_id"))
     call = F.when(F.col("call_text") != "", F.col("call_text")).otherwise(NO_CALL)
-    write_vcf(calls.dropna(subset="pos").withColumn("calls", F.array(call)), path, by, files)
+    sites = calls.dropna(subset="pos").withColumn("calls", F.array(call))
+    write_vcf(sites, path, by, files, declare and declare(files.select("sample_id").distinct()))
+
 
+def write_cohort_vcfs(
+    merged: DataFrame, path: str, by: Sequence[str], roster: DataFrame, declare: Declare
+) -> None:
+    """Write merged sites with their ``genotypes``; ``by`` includes ``cohort``.
 
-def write_cohort_vcfs(merged: DataFrame, path: str, by: Sequence[str], roster: DataFrame) -> None:
-    """Write merged sites with their ``genotypes``; ``by`` includes ``cohort``."""
-    files = merged.select(*by).distinct().join(cohort_sample_ids(roster), "cohort")
-    write_vcf(merged.withColumn("calls", F.col("genotypes")), path, by, files)
+    A cohort's files unite the declarations of those of its samples that have calls.
+    """
+    files = checkpoint(merged.select(*by).distinct().join(cohort_sample_ids(roster), "cohort"))
+    called = merged.select("cohort", F.explode("calls.sample_id").alias("sample_id")).distinct()
+    declarations = (
+        declare(called.select("sample_id"))
+        .join(called, "sample_id")
+        .groupBy("cohort", "line_type", "name", "n_bases", "line")
+        .agg(F.min("place").alias("place"))
+    )
+    write_vcf(merged.withColumn("calls", F.col("genotypes")), path, by, files, declarations)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,19 +39,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as a compressed table, which suits large or wide results.
 
-    Readers prune its columns and know its size. The shuffle files that led to it are freed at
-    once, and the table itself goes when the application ends.
+    Readers know its size, and prune its columns and the folders that it has ``by`` some columns.
+    The shuffle files that led to it are freed at once; the table goes when the application ends.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
     with configured(spark, _FREE_SHUFFLE_FILES):
-        df.write.parquet(folder, compression="zstd")
+        df.write.partitionBy(*by).parquet(folder, compression="zstd")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    return stored.select(*(f"`{name}`" for name in df.columns)) if by else stored
 
 
 @contextmanager

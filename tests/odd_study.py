@@ -43,9 +43,35 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "allele_scores": _scores(rng),
         "descent_segments": _segments(rng),
         "lookup_lines": _lookup_lines(),
+        "fastq_reads": _fastq_reads(rng),
+        "capture_regions": _capture_regions(rng, stretches),
     }
 
 
+def _fastq_reads(rng: random.Random) -> list[tuple]:
+    endings = ["", "/1", "/2/1", "\tx"]
+    return [
+        (
+            fastq_id,
+            *(rng.choice(["a.1", "a.2"]), rng.choice([1, 2]), rng.choice([1, 1, 1, 2, 2, 2, 3])),
+            rng.choice([f"r{rng.randrange(25)}"] * 9 + [""]) + rng.choice(endings),
+            rng.choice(["ACgN"] * 12 + ["", "ACGU", "ACG\n", None]),
+            rng.choice(["!I~5"] * 12 + ["II", "II I", "IIIé", None]),
+        )
+        for fastq_id in rng.sample(range(900), 400)
+    ]
+
+
+def _capture_regions(rng: random.Random, stretches: list[tuple[str, int, str]]) -> list[tuple]:
+    regions = []
+    for region_id in range(60):
+        chrom, start, _ = rng.choice(stretches)
+        start += rng.randrange(-3, 20)
+        end = start + rng.choice([-2, 0, 1, 5, 30, 10**15])
+        regions.append((region_id, rng.choice([chrom, chrom, "chr2", "Un"]), start, end, None))
+    return regions
+
+
 def _roster(rng: random.Random) -> list[tuple]:
     cohorts = {"case": CASES, "control": CONTROLS, None: ["nocohort"], "Case": ["miscased"]}
     categories = ["EARLY ARREST", "EARLY ARREST", "EARLY ARREST ", "early arrest", None]

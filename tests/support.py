@@ -3,8 +3,7 @@
 import gzip
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -24,19 +23,6 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def moment(day: int, hour: int = 0, minute: int = 0) -> datetime:
     """An instant in March 2026."""
     return datetime(2026, 3, day, hour, minute, tzinfo=UTC)
@@ -79,7 +65,7 @@ def current_files(spark: SparkSession, folder: Path) -> dict[tuple[str, ...], li
 
     table = StoredTable(spark, folder)
     return {
-        part: [lines(p) for f in table.folders([part]) for p in sorted(Path(f).rglob("part-*"))]
+        part: [lines(p) for f in table.folders([part]) for p in sorted(Path(f).glob("[!._]*"))]
         for part in table.parts()
     }
 

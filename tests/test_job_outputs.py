@@ -20,11 +20,16 @@ from raresift.plans import (
     documents_sql,
     genotypes,
     reads,
+    results,
     scores,
+    scores_sql,
 )
 from raresift.sources.effects import read_calls
+from raresift.sources.lookups import SCORE_SETS
 from raresift.sources.reads import read_alignments
-from raresift.sources.vcf import HEADER
+from raresift.sources.study import Study
+from raresift.sources.tsv import write_tsv
+from raresift.sources.vcf import COLUMN_LINE, HEADER
 from tests.odd_study import CASES, odd_tables
 from tests.support import (
     all_paths,
@@ -143,9 +148,11 @@ def test_exported_lookups_and_effect_tables_can_be_read_again(spark, odd_study,
     assert header_of(spark, tmp_path / "case_effects") == table.columns[3:]
     files = StudyFiles(tables=odd_study, case_effects=tmp_path / "case_effects")
     n_cases = table.where("cohort = 'case'").count()
-    assert 0 < annotation.annotate_variants(spark, files).count() <= n_cases
+    annotated = annotation.annotate_variants(spark, files)
+    assert 0 < annotated.where("cohort = 'case'").count() <= n_cases
     scores.attach_fathmm_scores(spark, files, tmp_path)
-    assert len(data_lines(spark, tmp_path / "effects_with_fathmm")) == n_cases
+    cohorts = [line[0] for line in data_lines(spark, tmp_path / "effects_with_fathmm")]
+    assert cohorts.count("case") == n_cases < len(cohorts)
 
     kept = annotation.subset_sites(spark, odd_study, tmp_path)
     widths = [len(line) for line in data_lines(spark, tmp_path / "effects_at_sites")]
@@ -194,6 +201,100 @@ def test_a_later_score_file_revises_the_stored_scores(spark, tmp_path):
     assert rows(stored, "chrom", "pos", "score") == [("1", 5, 1.0), ("1", 6, None), ("2", 1, 3.0)]
 
 
+def test_a_replayed_or_late_score_file_undoes_no_revision(spark, tmp_path):
+    def score_after(name, **options):
+        files = StudyFiles(cadd=write_text(tmp_path / f"{name}.tsv", f"1\t5\tA\tC\t{name}\t1"))
+        return scores.upsert_allele_scores(spark, files, tmp_path / "out", **options).first().score
+
+    assert [score_after(1), score_after(9), score_after(1)] == [1, 9, 9]
+    assert [score_after(7, release=2), score_after(3, release=1)] == [7, 7]
+
+
+def test_lookups_leave_unrelated_stretches_of_the_stored_scores_unread(spark, odd_study, tmp_path):
+    far_away = [(9999, name, "1", 10**8, "A", "C", 1.0, 1.0) for name in SCORE_SETS]
+    lines = write_tables(tmp_path / "lines", allele_scores=odd_tables()["allele_scores"] + far_away)
+    scores.upsert_allele_scores(spark, lines, tmp_path / "out", deliveries=1)
+    unrelated = list(tmp_path.glob("out/allele_scores/*/*/chrom=1/stretch=2/*.parquet"))
+    assert len(unrelated) == len(SCORE_SETS)
+    for path in unrelated:
+        path.write_text("made up: this is not Parquet, so reading it would fail")
+
+    without_scores = write_tables(tmp_path / "tables", **odd_tables() | {"allele_scores": []})
+    files = StudyFiles(tables=without_scores, score_store=tmp_path / "out")
+    for job, statement in (
+        (scores.attach_fathmm_scores, scores_sql.ATTACH_FATHMM_SCORES),
+        (scores.sharded_cadd_lookup, scores_sql.SHARDED_CADD_LOOKUP),
+        (scores.score_cohort_variants, scores_sql.SCORE_COHORT_VARIANTS),
+        (documents.json_strict_filter, documents_sql.JSON_STRICT_FILTER),
+    ):
+        assert_same(job(spark, files), run_sql(odd_study, statement))
+
+
+def test_a_one_site_delivery_rewrites_one_bucket_of_counts(spark, odd_study, tmp_path):
+    counts.upsert_sample_counts(spark, odd_study, tmp_path, deliveries=1)
+    late = write_text(tmp_path / "case1.1_counts.tsv", "1:999:/A\tcase1\t2")
+    counts.upsert_sample_counts(spark, StudyFiles(sample_counts=late), tmp_path, deliveries=1)
+    assert len(counts.count_store(spark, tmp_path).parts(after_run=1)) == 1
+    carriers = counts.load_carriers(spark, StudyFiles(tables=odd_study, count_store=tmp_path))
+    assert ("case", "case1", "1", "1:999:/A", 2) in rows(carriers)
+
+
+def test_controls_come_from_the_tables_or_are_missed_loudly(spark, odd_study, tmp_path):
+    cases = Study(spark, odd_study).effects().where("cohort = 'case'").drop("cohort")
+    write_tsv(cases, f"{tmp_path}/cases", null="")
+    files = StudyFiles(tables=odd_study, case_effects=tmp_path / "cases")
+    on_first = case_control.legacy_case_control(spark, files, chromosomes=["chr1"])
+    statement = f"FROM ({case_control_sql.LEGACY_CASE_CONTROL}) WHERE chrom = '1'"
+    expected = run_sql(odd_study, statement)
+    assert rows(on_first, "index_x", "grand_mean") == rows(expected, "index_x", "grand_mean")
+    with pytest.raises(ValueError, match="No input for control_effects"):
+        case_control.case_control_calls(spark, replace(files, tables=None))
+
+
+def test_any_column_with_af_in_its_name_counts_towards_rarity(spark, odd_study, tmp_path):
+    names = "Uploaded_variation Location Allele Gene SYMBOL Feature Feature_type Consequence IMPACT"
+    lines = f"{names} CADD_RAW gnomADg_AF_nfe", "v 1:5 A G S T Transcript stop HIGH 1 0.4"
+    effects = write_text(tmp_path / "cases.tsv", *(line.replace(" ", "\t") for line in lines))
+    annotated = annotation.annotate_variants(spark, StudyFiles(odd_study, case_effects=effects))
+    assert rows(annotated.where("cohort = 'case'"), "rare2") == [("false",)]
+
+
+def test_calls_are_exported_as_one_file_under_the_older_names(spark, odd_study, tmp_path):
+    exported = results.export_study_calls(spark, odd_study, tmp_path)
+    [[calls_file]] = current_files(spark, tmp_path / "study_calls").values()
+    header = calls_file[0].split("\t")
+    assert header[:2] + header[-3:] == "Uploaded_variation Location ID ALTcount GrandMean".split()
+    assert [name.lower() for name in header if name.lower() in exported.columns] == exported.columns
+    assert "A_b_" in header and len(calls_file) == exported.count() + 1
+    assert header_of(spark, tmp_path / "control_annotations") == header[:-3]
+    assert {"SYMBOL", "GrandMean"} < set(header_of(spark, tmp_path / "gene_background"))
+    expected = run_sql(odd_study, case_control_sql.CASE_CONTROL_CALLS)
+    assert_same(read_calls(spark, tmp_path / "study_calls").drop("chrom"), expected.drop("chrom"))
+
+
+def test_a_replayed_delivery_changes_no_call(spark, odd_study, tmp_path):
+    first = results.refresh_case_calls(spark, odd_study, tmp_path)
+    assert len(data_lines(spark, tmp_path / "call_changes")) == first.count()
+    without_effects = write_tables(tmp_path / "tables", **odd_tables() | {"vep_rows": []})
+    again = results.refresh_case_calls(spark, without_effects, tmp_path)
+    assert rows(again, "change") == [("kept",)] * first.where("change != 'withdrawn'").count()
+
+
+def test_stored_vcf_annotations_are_filtered_by_a_second_job(spark, odd_study, tmp_path):
+    annotation.vcf_annotate(spark, odd_study, tmp_path)
+    found = case_control.vcf_case_control(spark, odd_study, annotated_dir=tmp_path)
+    assert_same(found, run_sql(odd_study, case_control_sql.VCF_CASE_CONTROL))
+
+
+def test_gene_tables_and_json_variants_are_written(spark, odd_study, tmp_path):
+    genes = case_control.carrier_fractions(spark, odd_study, tmp_path).select("chrom", "symbol")
+    case_control.genes_to_discard(spark, odd_study, tmp_path, settings=Settings(discard_mean=0))
+    for name in ("control_genes", "genes_to_discard"):
+        assert {tuple(line[:2]) for line in data_lines(spark, tmp_path / name)} == set(rows(genes))
+    variants = documents.json_variants(spark, odd_study, tmp_path)
+    assert len(data_lines(spark, tmp_path / "variants")) == variants.count()
+
+
 def test_scored_sample_files_feed_the_filter_and_the_shard_lookup(spark, odd_study, tmp_path):
     scored = documents.json_annotate(spark, odd_study, tmp_path)
     problems = {line[2] for line in data_lines(spark, tmp_path / "unreadable_documents")}
@@ -235,6 +336,33 @@ def test_a_sample_without_passing_calls_gets_a_vcf_without_records(spark, odd_st
     }
 
 
+def test_declarations_survive_cleaning_merging_and_sorting(spark, odd_study, tmp_path):
+    contigs = ["##contig=<ID=chr2,length=90>", "##contig=<ID=chr1,length=80>"]
+    own = {
+        "case1": '##INFO=<ID=AO,Number=A,Type=Integer,Description="Reads, for each ALT">',
+        "case2": '##FORMAT=<ID=DP,Number=1,Type=Float,Description="Our own depth">',
+    }
+    for sample, line in own.items():
+        record = "chr1\t5\t.\tA\tC\t50\t.\tAO=3\tGT\t0/1"
+        header = [*contigs, line, f"{COLUMN_LINE}\t{sample}"]
+        write_text(tmp_path / f"in/{sample}.vcf", *header, record)
+    declared = ["@SQ\tSN:chr2\tLN:90", "@SQ\tSN:chr1\tLN:80", "@RG\tID:a\tSM:P.1", "@CO\tnote"]
+    read = "r\t0\tchr1\t5\t60\t2M\t*\t0\t0\tAC\tII"
+    sam = write_text(tmp_path / "lane.sam", "@HD\tVN:1.0\tSO:unsorted", *declared, read)
+    files = StudyFiles(odd_study, sample_vcfs=tmp_path / "in", alignments=sam)
+    out = tmp_path / "out"
+    for job in (calls.clean_sample_calls, calls.merge_cohort_calls, reads.prepare_alignments):
+        job(spark, files, out)
+
+    stripped = [line.replace("chr", "") for line in contigs]
+    [single] = current_files(spark, out / "sample_vcfs")["case1",]
+    assert single[1:4] == [*stripped, own["case1"]] and own["case2"] not in single
+    [merged] = current_files(spark, out / "cohort_vcfs")["1", "case"]
+    assert merged[1:5] == [*stripped, *own.values()]
+    assert sum(line.startswith("##FORMAT=<ID=DP") for line in merged) == 1
+    assert current_files(spark, out / "sorted_sam")["P.1",][0][1:] == [*declared, read]
+
+
 def test_raw_calls_become_cohort_vcfs_and_count_files(spark, odd_study, tmp_path):
     counted = calls.calls_to_sample_counts(spark, odd_study, tmp_path)
     [vcf] = current_files(spark, tmp_path / "cohort_vcfs")["12", "case"]

@@ -66,11 +66,10 @@ def standardized_dosages(study):
     return (common - 2 * p) / np.sqrt(2 * p * (1 - p))
 
 
-@pytest.mark.parametrize("max_exact", [ancestry.MAX_EXACT_SAMPLES, 1])
-def test_components_equal_the_singular_vectors(spark, study, max_exact):
+def test_components_equal_the_singular_vectors(spark, study):
     matrix = standardized_dosages(study)
     left, singular, _ = np.linalg.svd(matrix, full_matrices=False)
-    found = rows(ancestry.ancestry_components(load_carriers(spark, study), max_exact))
+    found = rows(ancestry.ancestry_components(load_carriers(spark, study)))
     scores = np.array([row[3:] for row in found])
     assert {row[2] for row in found} == {matrix.shape[1]}
     assert scores.mean(axis=0) == pytest.approx(0, abs=1e-8)
@@ -78,6 +77,31 @@ def test_components_equal_the_singular_vectors(spark, study, max_exact):
     assert abs(left[:, :3].T @ scores) / singular[:3] == pytest.approx(np.eye(3), abs=0.005)
 
 
+def test_components_that_have_not_converged_are_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        ancestry.ancestry_components(load_carriers(spark, data_dir("sf0.001")), max_passes=1)
+
+
+def test_an_emptied_cluster_is_given_a_new_centre(spark, monkeypatch):
+    far_off = [[0.0, 0, 0], [1e3, 0, 0], [2e3, 0, 0], [3e3, 0, 0]]
+    monkeypatch.setattr("raresift.operators.clusters._starting_centres", lambda *_: [far_off])
+    points = [(f"s{n}", "case", n // 2, n % 2 / 100, 0) for n in range(8)]
+    schema = "sample_id string, cohort string, pc1 double, pc2 double, pc3 double"
+    assert len(set(rows(ancestry_clusters(frame(spark, schema, points)), "cluster_id"))) == 4
+
+
+def test_people_who_share_common_variants_are_seldom_compared(spark):
+    rng = np.random.default_rng(1)
+    carried = rng.random((120, 2000)) < 0.62
+    carried[110:] = carried[:10] & (rng.random((10, 2000)) < 0.83)
+    records = [(f"s{sample:03d}", str(variant)) for sample, variant in np.argwhere(carried)]
+    schema = "sample_id string, index_x string"
+    summaries = similarity.sample_summaries(frame(spark, schema, records))
+    pairs = set(rows(similarity.candidate_pairs(summaries)))
+    assert {(f"s{n:03d}", f"s{n + 110}") for n in range(10)} <= pairs
+    assert len(pairs) < 0.1 * 120 * 119 / 2
+
+
 def test_components_beyond_the_rank_are_zero(spark):
     carriers = frame(spark, CARRIERS, [("a", "v", 1, "case"), ("b", "w", 7, "control")])
     found = rows(ancestry.ancestry_components(carriers))

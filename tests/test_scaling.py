@@ -10,8 +10,8 @@ from raresift.operators import joins
 from raresift.plans import annotation, calls, case_control, counts, genotypes, reads, scores
 from raresift.plans.case_control_sql import CASE_CONTROL_CALLS
 from raresift.plans.reads_sql import PREPARE_ALIGNMENTS
-from raresift.workspace import scratch_folder, shared_folder
-from tests.support import assert_same, configured, data_dir, run_sql
+from raresift.workspace import configured, scratch_folder, shared_folder
+from tests.support import assert_same, data_dir, run_sql
 
 # Under these settings small tables are planned and split the way that huge ones are.
 AS_IF_HUGE = {

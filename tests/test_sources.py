@@ -1,5 +1,6 @@
 """Readers and writers of the text formats, on small made-up files."""
 
+import gzip
 import random
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from raresift.operators.csq import CSQ_FORMAT, explode_csq
 from raresift.operators.genome import genome_windows
 from raresift.sources import counts, effects, fasta, lines, lookups, reads, tsv, vcf
 from raresift.sources.convert import save_tables
+from raresift.sources.ordered_files import write_ordered_lines
 from raresift.sources.study import Study
-from tests.support import assert_same, configured, frame, rows, write_text
+from raresift.workspace import configured
+from tests.support import assert_same, frame, rows, write_text
 
 VCF_HEADER = "##fileformat=VCFv4.2\n#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO"
 
@@ -85,20 +88,81 @@ def test_consequences_are_read_in_the_layout_that_their_file_declares(spark, tmp
     ]
 
 
-def test_a_large_group_is_written_as_consecutive_complete_files(spark, tmp_path):
+def test_a_group_that_many_tasks_sort_is_still_one_file(spark, tmp_path):
     places = [(chrom, pos) for chrom in ("2", "10", "X") for pos in range(1, 16)]
     records = [("big", *place, "A", "C", ["0/1"]) for place in places]
-    schema = "name string, chrom string, pos long, ref string, alt string, calls array<string>"
+    schema = "cohort string, chrom string, pos long, ref string, alt string, calls array<string>"
     sites = frame(spark, schema, random.Random(1).sample(records, len(records))).repartition(4)
-    files = frame(spark, "name string, sample_ids array<string>", [("big", ["S"]), ("none", ["T"])])
-    vcf.write_vcf(sites, f"{tmp_path}/v", ["name"], files, max_lines=20)
+    cohorts = [("big", ["S"]), ("none", ["T"])]
+    files = frame(spark, "cohort string, sample_ids array<string>", cohorts)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        vcf.write_vcf(sites, f"{tmp_path}/v", ["cohort"], files)
 
-    assert len(list(tmp_path.glob("v/name=big/*/*.gz"))) == 3
-    assert len(list(tmp_path.glob("v/name=none/*/*.gz"))) == 1
+    assert sorted(path.name for path in tmp_path.glob("v/*/[!.]*")) == ["big.vcf.gz", "none.vcf.gz"]
+    assert (tmp_path / "v/cohort=big/big.vcf.gz").read_bytes().count(b"\x1f\x8b\x08") == 8
     back = vcf.read_vcf(spark, tmp_path).select("record_id", "chrom", "pos", "samples.sample_id")
     assert [row[1:] for row in rows(back)] == [(*place, ["S"]) for place in places]
 
 
+@pytest.mark.parametrize("name", ["all.txt", "all.txt.gz"])
+def test_blank_and_very_long_lines_are_written_exactly(spark, tmp_path, name):
+    lengths = [0, 3, 20 * 2**20, 0, 5]
+    text = frame(spark, "n int, length int", enumerate(lengths)).selectExpr(
+        "n", "repeat('é', length div 2) AS line"
+    )
+    write_ordered_lines(text, f"{tmp_path}/t", [], ["n"], name=name)
+    content = (tmp_path / "t" / name).read_bytes()
+    content = gzip.decompress(content) if name.endswith(".gz") else content
+    assert [len(line) for line in content.decode().split("\n")] == [n // 2 for n in (*lengths, 0)]
+
+
+def test_files_that_would_be_misread_are_errors(spark, tmp_path):
+    site = "1\t5\t.\tA\tC\t30\t.\t."
+    write_text(tmp_path / "blocked/S1.vcf.bgz", VCF_HEADER, site)
+    with pytest.raises(ValueError, match=r"extension \.gz"):
+        vcf.read_vcf(spark, tmp_path / "blocked")
+    with pytest.raises(Exception, match="has no #CHROM line"):
+        vcf.read_vcf(spark, write_text(tmp_path / "bare.vcf", site)).collect()
+
+
+def test_counts_may_be_written_as_decimals_but_not_as_anything_else(spark, tmp_path):
+    sound = ["key\tID\tALTcount", "1:5:/A\tS\t1.0", "1:6:/A\tS\tNA", "key\tID\tALTcount"]
+    path = write_text(tmp_path / "S.1_counts.tsv", *sound)
+    assert rows(counts.read_sample_counts(spark, path).drop("written_at")) == [("1:5:/A", "S", 1)]
+    path = write_text(tmp_path / "T.1_counts.tsv", *sound, "1:7:/A\tT\t0.5")
+    with pytest.raises(Exception, match="Bad count line in .* 1:7:/A T 0.5"):
+        counts.read_sample_counts(spark, path).collect()
+
+
+def test_relatives_with_dots_in_their_names_stay_apart(spark, tmp_path):
+    read = "r\t0\t1\t5\t60\t2M\t*\t0\t0\tAC\tII"
+    for person in ("FAM1.mother", "FAM1.2"):
+        write_text(tmp_path / f"sam/{person}.sorted.sam", read)
+    write_text(tmp_path / "sam/lane7.sam", "@RG\tID:a\tSM:named", read)
+    write_text(tmp_path / "sam/pool.sam", "@RG\tID:a\tSM:x", "@RG\tID:b\tSM:y", f"{read}\tRG:Z:b")
+    found = rows(reads.read_alignments(spark, tmp_path / "sam"), "sample_id")
+    assert found == [("FAM1.2",), ("FAM1.mother",), ("named",), ("y",)]
+
+    for name in ("FAM1.mother.json", "FAM1.child.chr2.vep.json.gz"):
+        write_text(tmp_path / "json" / name, "{}")
+    found = rows(effects.read_vep_json(spark, tmp_path / "json"), "sample_id")
+    assert found == [("FAM1.child",), ("FAM1.mother",)]
+
+
+def test_files_of_other_samples_and_chromosomes_are_never_opened(spark, tmp_path):
+    write_text(tmp_path / "json/a.json", "{}")
+    write_text(tmp_path / "vep/cases.chr1.tsv", "Uploaded_variation\tLocation", "v\tchr1:5")
+    write_text(tmp_path / "vcf/cases.chr1.vcf", VCF_HEADER, "1\t5\t.\tA\tC\t30\t.\t.")
+    for name in ("json/b.json.gz", "vep/cases.chr2.tsv.gz", "vcf/cases.chr2.vcf.gz"):
+        (tmp_path / name).write_text("made up: this is not gzip, so reading it would fail")
+    files = StudyFiles(
+        documents=tmp_path / "json", case_effects=tmp_path / "vep", case_vcfs=tmp_path / "vcf"
+    )
+    study = Study(spark, files, chromosomes=["1"], samples=["a"])
+    for table in (study.documents(), study.effects(), study.cohort_sites()):
+        assert table.count() == 1
+
+
 def test_ragged_count_lines_lose_no_field(spark, tmp_path):
     write_text(
         tmp_path / "P 1.2+a.chr22_counts.frq.count",
@@ -126,12 +190,12 @@ def test_count_files_of_other_chromosomes_stay_unread(spark, tmp_path):
 
 
 def test_both_ends_and_all_lanes_belong_to_one_sample(spark, tmp_path):
-    for name in ("P7_R{}.fastq", "P7_S3_L002_R{}_001.fastq.gz"):
+    for name in ("P.7_R{}.fastq", "P.7_S3_L002_R{}_001.fastq.gz"):
         for end in (1, 2):
-            write_text(tmp_path / name.format(end), f"@{name[:4]}/{end}", "acg", "+", "@+I")
+            write_text(tmp_path / name.format(end), f"@r/{end} x", "acg", "+", "@+I")
     found = reads.read_paired_fastq(spark, tmp_path / "*_R1*", tmp_path / "*_R2*")
-    assert rows(found.drop("read_id")) == [
-        ("P7", name, "ACG", "@+I", end) for name in ("P7_R", "P7_S") for end in (1, 2)
+    assert rows(found.drop("fastq_id")) == [
+        ("P.7", lane, end, f"r/{end} x", "acg", "@+I") for lane in (1, 2) for end in (1, 2)
     ]
 
 
@@ -142,14 +206,12 @@ def test_sam_keeps_its_optional_fields(spark, tmp_path):
     assert found == [(2, "S1", 99, "@I", "NM:i:0\tRG:Z:x"), (3, "S1", 99, "@I", None)]
 
 
-@pytest.mark.parametrize(("line_width", "max_lines", "records"), [(60, 1000, 4), (7, 50, 6)])
-def test_the_genome_survives_fasta_of_any_layout(
-    spark, odd_study, tmp_path, line_width, max_lines, records
-):
+@pytest.mark.parametrize("line_width", [60, 7])
+def test_the_genome_survives_fasta_of_any_layout(spark, odd_study, tmp_path, line_width):
     tiles = Study(spark, odd_study).genome()
-    fasta.write_fasta(tiles, f"{tmp_path}/g", line_width, max_lines)
-    written = [line for path in tmp_path.glob("g/part-*") for line in path.read_text().split()]
-    assert sum(line.startswith(">") for line in written) == records
+    fasta.write_fasta(tiles, f"{tmp_path}/g", line_width)
+    written = [line for path in tmp_path.glob("g/*/*.fa") for line in path.read_text().split()]
+    assert sum(line.startswith(">") for line in written) == 4
     assert max(len(line) for line in written if not line.startswith(">")) == line_width
     assert ">chrX:40-43" in written
     assert_same(genome_windows(fasta.read_genome_tiles(spark, tmp_path)), genome_windows(tiles))
@@ -203,8 +265,8 @@ def test_text_files_convert_to_tables_with_the_same_rows(spark, tmp_path):
     assert rows(from_tables.effects(), "cohort", "af", "gene") == [("case", "0.1", None)]
 
     wider = write_text(tmp_path / "wider.tsv", "Uploaded_variation\tNEW_AF", "v1\t0.1")
-    with pytest.raises(ValueError, match="no place for new_af"):
-        save_tables(spark, StudyFiles(case_effects=wider), tmp_path / "u")
+    save_tables(spark, StudyFiles(case_effects=wider), tmp_path / "u")
+    assert rows(Study(spark, tmp_path / "u").effects(), "af", "new_af") == [(None, "0.1")]
 
 
 def test_a_missing_input_is_named(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from raresift.functions.keys import CHROMOSOMES
 from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable, in_deliveries
 from raresift.sources.study import Study
@@ -83,23 +84,32 @@ def by_chromosome(spark):
     return frame(spark, SCHEMA, [("k", chrom, 1) for chrom in "1234"])
 
 
-def test_a_large_stage_that_stops_keeps_the_parts_it_committed(
-    spark, by_chromosome, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("raresift.sources.outputs.MIN_ROWS_PER_COMMIT", 2)
+def test_a_stage_that_fails_at_one_chromosome_keeps_those_before_it(spark, tmp_path):
+    inputs = frame(spark, SCHEMA, [("k", chrom, 1) for chrom in ["", "Un", *CHROMOSOMES]])
     outputs, built = Outputs(Study(spark, tmp_path), tmp_path), []
 
-    def build(df):
-        built.append("".join(chrom for (chrom,) in rows(df, "chrom")))
-        if len(built) == 2:
-            raise InterruptedError
+    def fail_at_twelve(df):
+        return df.withColumn("n", F.expr("if(chrom = '12', raise_error('stopped'), n)"))
+
+    def build(df, beside):
+        assert rows(df) == rows(beside)
+        built.append({chrom for (chrom,) in rows(df, "chrom")})
         return df
 
-    with pytest.raises(InterruptedError):
-        outputs.save_stage(outputs.table("stage", ["chrom"]), by_chromosome, build)
-    resumed = outputs.save_stage(outputs.table("stage", ["chrom"]), by_chromosome, build)
-    assert built == ["12", "34", "34"]
-    assert rows(resumed) == rows(by_chromosome)
+    with pytest.raises(Exception, match="stopped"):
+        outputs.save_stage(outputs.table("stage", ["chrom"]), inputs, fail_at_twelve)
+    assert outputs.table("stage").parts() == set(zip(CHROMOSOMES[:11]))
+    resumed = outputs.save_stage(outputs.table("stage", ["chrom"]), inputs, build, beside=[inputs])
+    assert sorted(map(sorted, built)) == sorted([["", "Un"], *([c] for c in CHROMOSOMES[11:])])
+    assert rows(resumed) == rows(inputs)
+
+
+def test_a_stage_without_chromosomes_commits_batches_of_samples(spark, tmp_path):
+    inputs, commits = frame(spark, SCHEMA, [(f"s{n}", "1", n) for n in range(40)]), []
+    outputs = Outputs(Study(spark, tmp_path), tmp_path, before_commit=commits.append)
+    stored = outputs.save_stage(outputs.table("stage", ["key"]), inputs, highest)
+    assert rows(stored) == rows(inputs)
+    assert [len(parts) for parts in commits] == [16, 16, 8]
 
 
 def test_a_stage_is_redone_where_the_one_before_it_changed(spark, by_chromosome, tmp_path):
@@ -111,4 +121,4 @@ def test_a_stage_is_redone_where_the_one_before_it_changed(spark, by_chromosome,
     first.write(frame(spark, SCHEMA, [("k", "3", 9)]), keep=first.parts())
     resumed = outputs.save_stage(second, first.read(), highest, after=first)
     assert [n for *_, n in rows(resumed)] == [1, 1, 9, 1]
-    assert second.parts(after_run=1) == {("3",)}
+    assert second.parts(after_run=4) == {("3",)}
