@@ -1,15 +1,25 @@
 """Streams of the files that arrive in a study, and the way all streaming jobs are run."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from raresift.operators.calls import single_sample_calls
+from raresift.operators.normalize import VARIANT
 from raresift.schemas import TABLES
 from raresift.sources.counts import COUNT_FILE_NAMES, parse_frq_counts
-from raresift.sources.lines import Paths, path_list, with_file_facts
-from raresift.sources.study import Study
+from raresift.sources.lines import Paths, path_list, split_tabs, with_file_facts
+from raresift.sources.study import RAW_ORIGIN, Study
 from raresift.sources.tsv import concat_parts
+from raresift.sources.vcf import FIELDS
+
+# Settings under which no file is split between tasks, as :func:`arriving_calls` needs for text.
+WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
 @dataclass(frozen=True)
@@ -55,6 +65,36 @@ def arriving_count_lines(study: Study, pace: Pace) -> DataFrame:
     return arriving_table(study, "allele_counts", pace)
 
 
+def arriving_calls(study: Study, pace: Pace) -> DataFrame:
+    """The ``sample_id``, variant and ``qual`` of the samples' raw calls."""
+    if study.files.sample_vcfs:
+        lines = arriving_lines(study, study.files.sample_vcfs, pace)
+        fields = split_tabs(lines, (*FIELDS, "call")).drop("rsid", "filters", "info", "format_keys")
+        calls = (
+            fields.mapInArrow(_name_samples, f"{fields.schema.toDDL()}, sample_id string")
+            .withColumn("pos", F.col("pos").try_cast("long"))
+            .dropna(subset=["pos", "call"])
+        )
+    else:
+        records = arriving_table(study, "vcf_records", pace)
+        calls = single_sample_calls(records.where(F.col("origin") == RAW_ORIGIN))
+    return calls.select("sample_id", *VARIANT, "qual", "written_at")
+
+
+def _name_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each record the first sample of its file's header, which the same task has read."""
+    samples: dict[str, str] = {}
+    for batch in batches:
+        headers = batch.filter(pc.equal(batch["chrom"], "#CHROM"))
+        samples |= zip(headers["file"].to_pylist(), headers["call"].to_pylist())
+        records = batch.filter(pc.match_substring_regex(batch["chrom"], "^[^#]"))
+        header = pc.index_in(records["file"], pa.array(list(samples), pa.string()))
+        if header.null_count:
+            raise ValueError(f"{records['file'].filter(header.is_null())[0]} has no #CHROM line.")
+        names = pa.array(list(samples.values()), pa.string())
+        yield records.append_column("sample_id", names.take(header))
+
+
 def run_stream(writer: DataStreamWriter, progress_dir: str, pace: Pace) -> None:
     """Run a stream from where it last stopped, as recorded in ``progress_dir``."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}

@@ -1,80 +1,55 @@
 """Totals over keys whose value can be corrected at any later time.
 
 A correction may come days late and may lower a total, so no watermark can bound the state, and
-an aggregate cannot take a value back. Instead each batch logs the keys whose value it changes,
-with the value before, and only the differences are added to the totals. Both steps note the
-batch that they belong to, so a batch that is replayed after a stop counts once.
+an aggregate cannot take a value back. Instead Spark's state keeps each key's values, a batch emits
+the keys whose value it changes, with the value before, and only the differences are added to the
+totals. These note the batch that they belong to, so one that is replayed after a stop counts once.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raresift.schemas import empty_table
-from raresift.sources.store import StoredTable, only_parts, part_sizes
+from raresift.sources.store import StoredTable
 from raresift.streaming.arrivals import Pace, run_stream
 from raresift.workspace import checkpoint
 
-MAX_LOGGED_BATCHES = 64
-
 _BEFORE_FIRST_BATCH = -1
 
 
-def append_once(
-    table: StoredTable, batch_id: int, rows: DataFrame, order: Sequence[str] = ()
-) -> None:
+def append_once(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
     """Add a batch's rows to a table kept by ``batch``, unless they are there already."""
     part = (str(batch_id),)
     if part not in table.parts():
         labelled = rows.withColumn("batch", F.lit(part[0]))
-        table.write(labelled, [part], keep=table.parts(), order=order, gather=False)
+        table.write(labelled, [part], keep=table.parts(), gather=False)
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """A log of each key's winning ``value``, appended to by batch and folded now and then.
+def changed_values(
+    stream: DataFrame, key: Sequence[str], winner: Callable[[Column], Column]
+) -> DataFrame:
+    """A stream of the keys whose winning ``value`` changes; ``previous`` is null for new keys.
 
-    Attributes:
-        path: The log's folder.
-        key: The key columns. A batch should hold few values of the first one: files are sorted
-            by it, so only those values' row groups are read.
-        winner: The aggregate that picks among a key's values, ``F.min`` or ``F.max``.
+    ``winner`` is ``F.array_min`` or ``F.array_max``. A key's state has an entry for each time that
+    it was delivered, and a batch touches only the state of its own keys.
     """
-
-    path: str
-    key: Sequence[str]
-    winner: Callable[[str], Column]
-
-    def record(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Log and return the keys with a new ``value``; ``previous`` is null for new keys."""
-        log = StoredTable(arrived.sparkSession, self.path, by=["batch"])
-        part = (str(batch_id),)
-        if part not in log.parts():
-            if len(log.parts()) > MAX_LOGGED_BATCHES:
-                self._fold(log)
-            append_once(log, batch_id, self._changes(log, arrived), order=self.key[:1])
-        return log.read([part]).drop("batch")
-
-    def _fold(self, log: StoredTable) -> None:
-        """Keep only each key's winner. Once a new batch has begun, no earlier one is replayed."""
-        winners = (self.winner("value").alias(name) for name in ("value", "previous"))
-        folded = log.read().groupBy(*self.key).agg(*winners).withColumn("batch", F.lit("earlier"))
-        log.write(folded, order=self.key[:1], gather=False)
-
-    def _changes(self, log: StoredTable, arrived: DataFrame) -> DataFrame:
-        no_value = F.when(F.lit(False), F.col("value")).alias("previous")
-        rows = arrived.select(*self.key, "value", no_value)
-        if log.run:
-            rows = checkpoint(rows)
-            known = only_parts(log.read(), self.key[:1], part_sizes(rows, self.key[:1]))
-            rows = rows.union(known.select(*self.key, "value", F.col("value").alias("previous")))
-        return (
-            rows.groupBy(*self.key)
-            .agg(self.winner("value").alias("value"), self.winner("previous").alias("previous"))
-            .where("previous IS NULL OR previous != value")
+    # The time of a batch is fixed when it is planned, and is the same again in a replay.
+    batch = F.current_timestamp()
+    earlier = F.filter("deliveries", lambda entry: entry["batch"] != F.col("batch"))
+    return (
+        stream.withColumn("batch", batch)
+        .groupBy(*key)
+        .agg(F.collect_set(F.struct("batch", "value")).alias("deliveries"))
+        .withColumn("batch", batch)
+        .select(
+            *key,
+            winner(F.col("deliveries.value")).alias("value"),
+            winner(earlier["value"]).alias("previous"),
         )
+        .where("previous IS NULL OR previous != value")
+    )
 
 
 def keep_totals(
@@ -89,12 +64,15 @@ def keep_totals(
     """Add each batch's ``differences`` to the stored table ``name``, and return its final rows."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch must be computed, since that is what commits its state.
+        batch = checkpoint(batch)
         totals = StoredTable(batch.sparkSession, f"{folder}/{name}", by)
         if not totals.run or totals.notes["batch_id"] < batch_id:
             totals.merge(differences(batch, batch_id), add_up, notes={"batch_id": batch_id})
 
     spark = stream.sparkSession
-    run_stream(stream.writeStream.foreachBatch(update), f"{folder}/{name}_progress", pace)
+    writer = stream.writeStream.outputMode("update").foreachBatch(update)
+    run_stream(writer, f"{folder}/{name}_progress", pace)
     # If no file has ever arrived, this gives the empty table its columns.
     update(empty_table(spark, stream.schema.toDDL()), _BEFORE_FIRST_BATCH)
     return StoredTable(spark, f"{folder}/{name}").read()

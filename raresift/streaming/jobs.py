@@ -7,9 +7,9 @@ only the files that are new. Results do not depend on arrival order or batch bou
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.functions.keys import strip_chr
+from raresift.functions.keys import key_position, stretch_of, strip_chr
 from raresift.operators import background
-from raresift.operators.calls import MIN_QUAL, passes_quality, single_sample_calls
+from raresift.operators.calls import MIN_QUAL, passes_quality
 from raresift.operators.counts import alt_counts, filter_carriers
 from raresift.operators.normalize import VARIANT
 from raresift.operators.prioritize import gene_hits, join_carriers
@@ -18,23 +18,24 @@ from raresift.plans.counts import study_carriers
 from raresift.schemas import CALL_TYPES
 from raresift.settings import CASE, CONTROL, DEFAULTS, Settings
 from raresift.sources.store import StoredTable
-from raresift.sources.study import RAW_ORIGIN, Source, Study
-from raresift.sources.vcf import parse_vcf
+from raresift.sources.study import Source, Study
 from raresift.streaming.arrivals import (
+    WHOLE_FILES,
     Pace,
+    arriving_calls,
     arriving_count_lines,
-    arriving_lines,
-    arriving_table,
     run_stream,
 )
-from raresift.streaming.incremental import ChangeLog, append_once, keep_totals
-from raresift.workspace import checkpoint, scratch_folder
+from raresift.streaming.incremental import append_once, changed_values, keep_totals
+from raresift.workspace import checkpoint, configured, scratch_folder
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 def _case_annotations(study: Study, settings: Settings) -> DataFrame:
     """The cases' prioritized annotations, each with its gene's control background."""
+    study.require("case_effects", "control_effects")
     draws = background.draw_controls(study.roster(), settings)
     prioritized = checkpoint(prioritize_variants(study.spark, study.files, settings=settings))
     carriers = study_carriers(study, settings.min_alt_count)
@@ -90,16 +91,17 @@ def stream_gene_carriers(
     if not fixed.run:
         prioritized = prioritize_variants(spark, source, settings=settings)
         fixed.write(prioritized.select(*gene, "index_x").distinct())
-    sightings = ChangeLog(f"{folder}/gene_sightings", (*gene, "is_carrier", "member"), F.min)
-
-    def differences(lines: DataFrame, batch_id: int) -> DataFrame:
-        carriers = filter_carriers(alt_counts(lines), study.roster(), settings.min_alt_count)
-        members = join_carriers(fixed.read(), carriers).selectExpr(
-            *gene,
-            "stack(2, true, sample_id, false, index_x) AS (is_carrier, member)",
-            "written_at AS value",
-        )
-        return sightings.record(members, batch_id).selectExpr(
+    counts = alt_counts(arriving_count_lines(study, pace))
+    carriers = filter_carriers(counts, study.roster(), settings.min_alt_count)
+    members = join_carriers(fixed.read(), carriers).selectExpr(
+        *gene,
+        "stack(2, true, sample_id, false, index_x) AS (is_carrier, member)",
+        "written_at AS value",
+    )
+    sightings = changed_values(members, (*gene, "is_carrier", "member"), F.array_min)
+
+    def differences(changes: DataFrame, batch_id: int) -> DataFrame:
+        return changes.selectExpr(
             *gene,
             "bigint(previous IS NULL AND is_carrier) AS n_carriers",
             "bigint(previous IS NULL AND NOT is_carrier) AS n_variants",
@@ -113,8 +115,7 @@ def stream_gene_carriers(
             F.min("first_seen").alias("first_seen"),
         )
 
-    lines = arriving_count_lines(study, pace)
-    return keep_totals(lines, folder, "gene_carriers", ["chrom"], differences, add_up, pace)
+    return keep_totals(sightings, folder, "gene_carriers", ["chrom"], differences, add_up, pace)
 
 
 def _signed_values(changes: DataFrame) -> DataFrame:
@@ -134,7 +135,9 @@ def stream_cohort_allele_totals(
     study = Study(spark, source)
     folder = out_dir or scratch_folder(spark, "allele-totals")
     variant = ("chrom", "cohort", "index_x")
-    current = ChangeLog(f"{folder}/count_changes", ("sample_id", *variant), F.max)
+    counts = filter_carriers(alt_counts(arriving_count_lines(study, pace)), study.roster(), 0)
+    dated = counts.withColumn("value", F.struct("written_at", "alt_count"))
+    current = changed_values(dated, ("sample_id", *variant), F.array_max)
     measures = {
         "n_samples": "1",
         "n_carriers": "int(signed.alt_count >= 1)",
@@ -142,19 +145,17 @@ def stream_cohort_allele_totals(
         "alt_total": "signed.alt_count",
     }
 
-    def differences(lines: DataFrame, batch_id: int) -> DataFrame:
-        counts = filter_carriers(alt_counts(lines), study.roster(), min_alt_count=0)
-        dated = counts.withColumn("value", F.struct("written_at", "alt_count"))
-        return _signed_values(current.record(dated, batch_id)).selectExpr(
+    def differences(changes: DataFrame, batch_id: int) -> DataFrame:
+        return _signed_values(changes).selectExpr(
             *variant, *(f"sign * {amount} AS {name}" for name, amount in measures.items())
         )
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*variant).agg(*(F.sum(name).alias(name) for name in measures))
+        totals = rows.groupBy(*variant).agg(*(F.sum(name).alias(name) for name in measures))
+        return totals.withColumn("stretch", stretch_of(key_position(F.col("index_x"))))
 
-    lines = arriving_count_lines(study, pace)
-    totals = keep_totals(lines, folder, "allele_totals", ["chrom"], differences, add_up, pace)
-    return totals.drop("chrom")
+    by = ["chrom", "stretch"]
+    return keep_totals(current, folder, "allele_totals", by, differences, add_up, pace).drop(*by)
 
 
 def stream_call_intake(
@@ -173,18 +174,14 @@ def stream_call_intake(
     study = Study(spark, source)
     folder = out_dir or scratch_folder(spark, "call-intake")
     call = ("sample_id", *VARIANT, "qual")
-    first_written = ChangeLog(f"{folder}/call_sightings", call, F.min)
+    calls = arriving_calls(study, pace).withColumns(
+        {"chrom": strip_chr(F.col("chrom")), "value": F.unix_micros("written_at")}
+    )
+    first_written = changed_values(calls, call, F.array_min)
     passes = passes_quality(F.col("qual"), min_qual)
-    vcf_files = study.files.sample_vcfs
 
-    def differences(batch: DataFrame, batch_id: int) -> DataFrame:
-        if vcf_files:
-            batch = parse_vcf(checkpoint(batch).withColumn("line_id", F.lit(0)), RAW_ORIGIN)
-        calls = single_sample_calls(batch.where(F.col("origin") == RAW_ORIGIN)).withColumns(
-            {"chrom": strip_chr(F.col("chrom")), "value": F.unix_micros("written_at")}
-        )
-        changes = first_written.record(calls, batch_id)
-        passed = StoredTable(batch.sparkSession, f"{folder}/passed_calls", by=["batch"])
+    def differences(changes: DataFrame, batch_id: int) -> DataFrame:
+        passed = StoredTable(changes.sparkSession, f"{folder}/passed_calls", by=["batch"])
         append_once(passed, batch_id, changes.where(F.isnull("previous") & passes).select(*call))
         return _signed_values(changes).select(
             "sample_id",
@@ -198,10 +195,9 @@ def stream_call_intake(
             rows.groupBy("sample_id", "hour_start")
             .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_passed").alias("n_passed"))
             .where("n_calls != 0 OR n_passed != 0")
+            .withColumn("day", F.expr(f"string(unix_micros(hour_start) div {_MICROS_PER_DAY})"))
         )
 
-    if vcf_files:
-        arrivals = arriving_lines(study, vcf_files, pace)
-    else:
-        arrivals = arriving_table(study, "vcf_records", pace)
-    return keep_totals(arrivals, folder, "intake", [], differences, add_up, pace)
+    with configured(spark, WHOLE_FILES if study.files.sample_vcfs else {}):
+        intake = keep_totals(first_written, folder, "intake", ["day"], differences, add_up, pace)
+    return intake.drop("day")

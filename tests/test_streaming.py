@@ -49,8 +49,7 @@ class Inbox:
         (jobs.stream_call_intake, "vcf_records"),
     ],
 )
-def test_the_result_is_current_after_every_run(spark, tmp_path, monkeypatch, job, table):
-    monkeypatch.setattr("raresift.streaming.incremental.MAX_LOGGED_BATCHES", 1)
+def test_the_result_is_current_after_every_run(spark, tmp_path, job, table):
     inbox = Inbox(tmp_path / "tables", table)
     for files in (1, 2):
         inbox.deliver(files)
@@ -101,6 +100,16 @@ def test_a_correction_lowers_a_total_and_a_late_file_replaces_nothing(spark, tmp
     assert totals() == [("case", "1:5:/A", 2, 1, 1, 2), ("case", "1:6:/A", 1, 1, 0, 1)]
 
 
+def test_a_one_site_delivery_rewrites_one_stretch_of_the_totals(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    files = StudyFiles(count_lines=inbox, case_roster=write_text(tmp_path / "cases.txt", "a", "b"))
+    for sample, positions in (("a", (5, 10**8, 2 * 10**8)), ("b", (10**8,))):
+        write_text(inbox / f"{sample}.count", *(f"1\t{pos}\t2\t2\tG:1\tA:1" for pos in positions))
+        totals = jobs.stream_cohort_allele_totals(spark, files, out)
+    assert rows(totals, "n_carriers") == [(1,), (1,), (2,)]
+    assert StoredTable(spark, out / "allele_totals").parts(after_run=1) == {("1", "2")}
+
+
 def test_a_redelivered_vcf_file_adds_no_calls(spark, tmp_path):
     records = [f"chr1\t{pos}\t.\tA\tC\t{qual}\t.\t.\tGT\t0/1" for pos, qual in [(5, 50), (6, 20)]]
     for name in ("first.vcf", "again.vcf.gz"):
