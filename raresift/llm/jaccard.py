@@ -27,6 +27,7 @@ from raresift.llm.postings import shared_keys
 from raresift.llm.shingles import Sets, shingle_sets
 from raresift.operators.graph import connected_components
 from raresift.operators.joins import balanced_join, measured_join
+from raresift.operators.ordered import with_running_sum
 from raresift.workspace import checkpoint, materialize
 
 SHINGLE_WORDS = 5
@@ -273,24 +274,21 @@ def _compare_blocks(
 ) -> DataFrame:
     """The links within buckets, except among the nodes that are linked to one centre.
 
-    A block holds nodes with the same centre and outcome, which tend to have the same buckets.
-    Nodes with the same ``clan`` are known to be connected; it is null for unlinked ones.
+    Those are one ``clan``, and a bucket within one clan is settled. The nodes of the other buckets
+    are lined up by the lowest node that they share one with, and cut into full blocks. So the
+    members of a bucket lie in few blocks, even if boilerplate has drawn many small clans into it.
     """
-    sized = placed.join(sets.select("node", "n_shingles"), "node")
-    n_blocks = sized.groupBy("centre", "is_linked").agg(
-        F.ceil(F.sum("n_shingles") / block_size).alias("n_blocks")
-    )
-    blocks = checkpoint(
-        balanced_join(sized, n_blocks, ["centre", "is_linked"]).selectExpr(
-            "node",
-            "xxhash64(centre, is_linked, pmod(xxhash64(node), n_blocks)) AS block",
-            "if(is_linked, centre, NULL) AS clan",
-        )
-    )
-    present = checkpoint(buckets.join(blocks, "node").select("bucket", "block", "clan").distinct())
-    is_open = F.expr("bool_or(clan IS NULL) OR min(clan) != max(clan)").alias("is_open")
-    open_buckets = present.groupBy("bucket").agg(is_open).where("is_open")
-    present = balanced_join(present, open_buckets, ["bucket"], "semi")
+    clans = placed.selectExpr("node", "if(is_linked, centre, node) AS clan")
+    members = materialize(buckets.join(clans, "node").drop("n_keys"), "clans")
+    mixed = members.groupBy("bucket").agg(_only_clan()).where("clan IS NULL")
+    members = materialize(balanced_join(members, mixed, ["bucket"], "semi"), "open-buckets")
+    nodes = members.groupBy("node", "clan").agg(F.min("centre").alias("hub"))
+    sized = checkpoint(nodes.join(sets.select("node", "n_shingles"), "node"))
+    lined_up = with_running_sum(sized, "n_shingles", "reach", [], ["hub", "clan", "node"])
+    blocks = checkpoint(lined_up.selectExpr("node", "clan", f"reach div {block_size} AS block"))
+
+    placed_members = members.join(blocks.drop("clan"), "node")
+    present = checkpoint(placed_members.groupBy("bucket", "block").agg(_only_clan()))
     tiles = (
         balanced_join(present, present.toDF("bucket", "other", "other_clan"), ["bucket"])
         .where("block <= other AND coalesce(clan != other_clan, true)")
@@ -299,24 +297,23 @@ def _compare_blocks(
         .selectExpr("xxhash64(block, other) AS tile", "array_distinct(array(block, other)) AS both")
         .select("tile", F.explode("both").alias("block"))
     )
-    seats = checkpoint(balanced_join(tiles, blocks, ["block"]))
-    seated = seats.select("node").distinct()
-    listed = buckets.join(seated, "node", "semi").groupBy("node").agg(F.collect_list("bucket"))
-    contents = measured_join(sets.select("node", "shingles"), seated, ["node"], "semi").join(
-        listed.toDF("node", "buckets"), "node"
-    )
+    listed = members.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    contents = measured_join(sets.select("node", "shingles"), blocks, ["node"]).join(listed, "node")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, scheme.percent, spanning)
 
     return (
-        balanced_join(seats, contents.hint("merge"), ["node"])
-        .withColumn("clan", F.coalesce("clan", "node"))
+        balanced_join(contents.hint("merge"), tiles, ["block"])
         .groupBy("tile")
         .applyInArrow(compare, "a long, b long, similarity double")
     )
 
 
+def _only_clan() -> Column:
+    return F.expr("if(min(clan) = max(clan), min(clan), NULL) AS clan")
+
+
 class _Overlaps:
     """Counts the elements that one set has in common with each of several others."""
 
@@ -343,7 +340,7 @@ def _compare_tile(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
     links = []
     for one in sides[0]:
         others = sides[1] if len(sides) == 2 else sides[0][one + 1 :]
-        smaller, larger = np.minimum(sizes[others], sizes[one]), np.maximum(sizes[others], sizes[one])
+        smaller, larger = (pick(sizes[others], sizes[one]) for pick in (np.minimum, np.maximum))
         others = others[(clans[others] != clans[one]) & (100 * smaller >= percent * larger)]
         others = others[buckets.count(one, others) > 0]
         common = shingles.count(one, others)
@@ -352,5 +349,6 @@ def _compare_tile(tile: pa.Table, percent: int, spanning: bool) -> pa.Table:
         if spanning and len(found):
             joined, firsts = np.unique(clans[others[found]], return_index=True)
             found, clans[np.isin(clans, joined)] = found[firsts], clans[one]
-        links.append((np.full(len(found), nodes[one]), nodes[others[found]], (common / union)[found]))
+        ends = np.full(len(found), nodes[one]), nodes[others[found]]
+        links.append((*ends, common[found] / union[found]))
     return pa.table(list(map(np.concatenate, zip(*links))), ["a", "b", "similarity"])
