@@ -19,6 +19,7 @@ POSTINGS_PER_GROUP = 2**20
 
 Postings = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+_GROUPS_PER_TASK = 2
 _CROWD = 8
 _CROWD_MARK = -1
 
@@ -41,9 +42,8 @@ def shared_keys(
     A key that crowds a batch stays out of its group, which is only told so. Thus no group grows
     with the number of owners of a key, even if a third of them hold it.
     """
-    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_groups = max(math.ceil(n_postings / POSTINGS_PER_GROUP), 1)
-    n_tasks = max(min(least, n_groups), n_groups // 8)
+    n_tasks = math.ceil(n_groups / _GROUPS_PER_TASK)
 
     def match(group: pa.Table) -> pa.Table:
         return _match_keys(group, key_type, merged, n_groups)
@@ -51,12 +51,12 @@ def shared_keys(
     return (
         rows.mapInArrow(
             partial(_deal_postings, postings, key_type, n_groups),
-            "group long, keys binary, owners binary",
+            "group int, keys binary, owners binary",
         )
-        .repartition(n_tasks, "group")
+        .repartitionById(n_tasks, "group")
         .groupBy("group")
-        .applyInArrow(match, "group long, owners binary, buckets binary, counts binary")
-        .repartition(n_tasks, "group")
+        .applyInArrow(match, "group int, owners binary, buckets binary, counts binary")
+        .repartitionById(n_tasks, "group")
         .groupBy("group")
         .applyInArrow(_total_by_owner, "owner long, bucket long, n_keys long")
     )
@@ -69,7 +69,7 @@ def _packed(groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     firsts = kernels.run_starts(groups)
     offsets = np.append(firsts, len(order))
     values = {name: kernels.as_binary(column[order], offsets) for name, column in columns.items()}
-    return pa.record_batch({"group": groups[firsts], **values})
+    return pa.record_batch({"group": groups[firsts].astype(np.int32), **values})
 
 
 def _group_of(hashes: np.ndarray, n_groups: int) -> np.ndarray:
