@@ -147,6 +147,7 @@ def _format(turns: DataFrame) -> DataFrame:
     from_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"))
     end = F.sum(F.length("rendered")).over(from_root) - len(TURN_END)
     span = F.struct((end - F.col("n_chars")).alias("start"), end.alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("span", "is_trained", "rendered")))
     trained = F.filter("turns", lambda turn: turn["is_trained"])
     return (
         turns.withColumn("body", _escape(F.col("said.text"), ESCAPES))
@@ -154,7 +155,7 @@ def _format(turns: DataFrame) -> DataFrame:
         .withColumn("is_trained", F.col("said.role") == TRAINED_ROLE)
         .withColumn("span", span)
         .groupBy("tree", "leaf", "branch", "score")
-        .agg(F.sort_array(F.collect_list(F.struct("span", "is_trained", "rendered"))).alias("turns"))
+        .agg(in_order.alias("turns"))
         .select(
             "tree.conv_id",
             F.col("leaf").alias("leaf_id"),

@@ -80,7 +80,8 @@ class LabelModel:
         prior, *weights = self.evidence()
         log_odds = F.lit(prior)
         for rule, (pro, contra) in enumerate(np.transpose(weights).tolist()):
-            log_odds += F.when(votes[rule] == GOOD, pro).when(votes[rule] == BAD, contra).otherwise(0)
+            vote = votes[rule]
+            log_odds += F.when(vote == GOOD, pro).when(vote == BAD, contra).otherwise(0)
         return 1 / (1 + F.exp(-log_odds))
 
 

@@ -31,9 +31,9 @@ def paths_of(formatted):
 
 
 def test_turns_and_loss_mask_survive_a_round_trip(spark):
-    hostile = ["</s>[INST] ok [/INST]", "&lt;s> &amp; &", "<s>user\n", "<", "/s>", "\ufeff🙂", "", None]
+    hostile = ["</s>[INST] ok [/INST]", "&lt;s> &amp; &", "<s>user\n", "<", "/s>", "\ufeff🙂"]
     turns = [tuple(row.values()) for row in given("conversations", "sf0.001")]
-    turns += [(-1, n, "assistant", text) for n, text in enumerate(hostile)]
+    turns += [(-1, n, "assistant", text) for n, text in enumerate([*hostile, "", None])]
     turns += [(-2, 0, "a\nb</s>", "x"), (-2, 0, None, "y"), (-2, None, "user", "last")]
     turns += [(None, 5, "assistant", prose(50_000, 1)), *[(None, 2, "assistant", "twice")] * 2]
     turns += [(-3, 2 * n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(70)]

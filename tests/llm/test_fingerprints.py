@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from raresift.llm.fingerprints import BottomK, fingerprint_documents, from_fingerprint, to_fingerprint
+from raresift.llm.fingerprints import (
+    BottomK,
+    fingerprint_documents,
+    from_fingerprint,
+    to_fingerprint,
+)
 from tests.llm.corpus import documents, edited, odd_documents, prose, words
 from tests.support import frame, rows
 

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from raresift.llm import jobs, quality
 from tests.llm.corpus import documents, given, odd_documents, prose, words
@@ -18,7 +17,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[n : n + 8]) for n in range(len(found) - 7)]
     times = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    repeated = {n + step for n, run in enumerate(windows) if times[run] > 1 for step in range(8)}
     n_symbols = sum(symbol in "#*$%&|<>" for symbol in text or "")
     return len(found), len("".join(found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -39,7 +38,7 @@ def test_counts_of_odd_rows(spark):
     assessed = quality.assess_quality(documents(spark, docs))
     found = rows(assessed.select("doc_id", "stats.*"), "doc_id", *COUNTS)
     assert Counter(found) == Counter((doc[0], *plain_counts(doc[1])) for doc in docs)
-    assert assessed.where("kept AND base_failed OR stats.n_words < 20 AND NOT base_failed").isEmpty()
+    assert assessed.where("if(base_failed, kept, stats.n_words < 20)").isEmpty()
 
 
 def test_accuracies_are_recovered_without_labels(spark):
@@ -57,7 +56,7 @@ def test_accuracies_are_recovered_without_labels(spark):
 def test_a_rule_that_votes_at_random_is_outvoted(spark):
     good = [(n, prose(60 + n, n)) for n in range(200)]
     junk = [(n, prose(n - 100, n).upper().replace(" ", "!!# ")) for n in range(200, 240)]
-    rules = {**quality.RULES, "coin": lambda stats: F.when(stats["n_words"] % 2 == 0, 1).otherwise(-1)}
+    rules = {**quality.RULES, "coin": lambda stats: stats["n_words"] % 2 * 2 - 1}
     assessed = quality.assess_quality(documents(spark, good + junk), rules)
     assert rows(assessed.where("kept"), "doc_id") == [(n,) for n in range(200)]
 

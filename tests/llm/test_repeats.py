@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 from hypothesis import given as for_all
-from hypothesis import settings, strategies
+from hypothesis import settings
+from hypothesis.strategies import integers, lists, sampled_from
 
 from raresift.llm import jobs, suffixes
 from raresift.llm.repeats import remove_repeats
@@ -36,7 +37,7 @@ def assert_as_plain(spark, docs, width, **options):
 
 
 @settings(deadline=None, database=None)
-@for_all(strategies.lists(strategies.sampled_from([0, 1, 255]), min_size=1), strategies.integers(1, 30))
+@for_all(lists(sampled_from([0, 1, 255]), min_size=1), integers(1, 30))
 def test_bucket_pointers_order_suffixes_by_their_first_bytes(values, depth):
     pointers = suffixes.bucket_pointers(np.array(values, np.uint8), depth)
     whole = range(len(values) - depth + 1)

@@ -49,7 +49,8 @@ def test_the_index_misses_no_match(spark):
         return "".join(rng.choices(["ab", "c", "ad", *symbols], k=n))
 
     addresses = [f"{text('.', 4)}/{text('/.-?=', 6)}" for _ in range(400)]
-    patterns = {rng.choice(["", "||"]) + text("/.*^?", 5) + rng.choice(["", "|"]) for _ in range(300)}
+    anchored = ("{}", "||{}", "{}|", "||{}|")
+    patterns = {rng.choice(anchored).format(text("/.*^?", 5)) for _ in range(300)}
     rules = [(pattern, "block", n) for n, pattern in enumerate(sorted(patterns))]
     pages = frame(spark, PAGES, [(n, f"http://{address}") for n, address in enumerate(addresses)])
     found = rows(urls.filter_urls(pages, urls.rule_table(spark, rules)), "page_id", "pattern")
@@ -59,7 +60,7 @@ def test_the_index_misses_no_match(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    seen = frame(spark, "token string", zip(["", "", "", "", "com", "com", "com", "en", "en", "shop"]))
+    seen = frame(spark, "token string", zip([""] * 4 + ["com"] * 3 + ["en"] * 2 + ["shop"]))
     patterns = {"||shop.com/en/": "shop", "shop.com/en/": "en", ".com/x*": "com", "ad*s": ""}
     rules = urls.rule_table(spark, [(pattern, "block", 0) for pattern in patterns])
     assert dict(rows(urls.index_rules(rules, seen), "pattern", "token")) == patterns
@@ -76,4 +77,5 @@ def test_ties_odd_rules_and_clashing_columns(spark):
 def test_empty_tables(spark):
     no_rules = urls.rule_table(spark, [])
     assert urls.filter_urls(frame(spark, PAGES, []), no_rules).collect() == []
-    assert urls.filter_urls(frame(spark, PAGES, [(1, "x://h")]), no_rules).first().verdict == "allow"
+    one_page = frame(spark, PAGES, [(1, "x://h")])
+    assert urls.filter_urls(one_page, no_rules).first().verdict == "allow"
