@@ -1,15 +1,16 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from raresift.llm import kernels
 from raresift.llm.columns import or_empty
@@ -18,7 +19,14 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _CHUNK_BYTES = 4 * 2**20
 _ENCODE_BYTES = 2**16
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
+_WORDS_PER_LINE = 128
+
+# Words that no normalization changes and no pattern splits, and marks that never join a letter.
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+_MARK_AFTER_LETTER = "([a-zß-öø-ÿ])([.,;:!?#$%&*])"
+
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 def split_into_pieces(
@@ -34,15 +42,18 @@ def split_into_pieces(
     A row is one ``piece``, numbered from 0, with the ``start`` and ``length`` of its ids within
     the document and the ``ids`` themselves as little-endian unsigned 32-bit numbers.
 
-    Set ``word_wise`` for a tokenizer that drops white space and never merges across it. Each task
-    then encodes a word only the first time it sees it, which is several times faster.
+    Set ``word_wise`` for a byte-level BPE with word ends that lower-cases, drops white space and
+    parts letters from punctuation. A task then encodes each word once, which is many times faster.
 
     A null or empty text is one piece that holds ``end_id``, and a long one loses nothing. Null ids
     and repeated rows get their own pieces, an empty table none. Other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
     texts = docs.select(docs["doc_id"].cast("long"), or_empty("text").alias("text"))
-    return texts.mapInArrow(partial(_pieces, definition, end_id, max_tokens, word_wise), PIECES)
+    return texts.mapInArrow(partial(_pieces, shared, end_id, max_tokens, word_wise), PIECES)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -56,41 +67,76 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _word_by_word(encode: Encoder, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, put together from those of its distinct words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten().dictionary_encode()
+    by_word = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+
+
 class _WordEncoder:
     """Encodes texts word by word, remembering the words it met first, which are the common ones."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        # Every word that reaches the model is new, and its cache would outlive the task.
+        tokenizer.model._resize_cache(0)
+        self._tokenizer, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        at_spaces = pre_tokenizers.WhitespaceSplit()
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([at_spaces, as_bytes])
+        suffix = tokenizer.model.end_of_word_suffix
+        endings = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(tokenizer.get_vocab_size()), endings)
         self._words = pa.array([], pa.string())
         self._ids = _encode(tokenizer, self._words)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        return _word_by_word(self._encode_written, texts)
+
+    def _encode_written(self, words: pa.Array) -> pa.ListArray:
+        """``Word``, ``word`` and ``word,`` need only one entry."""
+        parted = pc.replace_substring_regex(pc.ascii_lower(words), _MARK_AFTER_LETTER, r"\1 \2")
+        return _word_by_word(self._look_up, parted)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         n_known = len(self._words)
-        ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, coded.dictionary[n_known:])])
+        ids = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[n_known:])])
         if coded.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
             self._words, self._ids = coded.dictionary, ids
-        by_word = ids.take(coded.indices[n_known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
+        return ids.take(coded.indices[n_known:])
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Plain words go straight to the model, many to a line, and are parted at their ends."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        bounds = np.append(np.arange(0, len(plain), _WORDS_PER_LINE), len(plain)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, plain), " ")
+        ids = _encode(self._bare, lines).values
+        ends = np.flatnonzero(np.append(True, self._ends_word[ids.to_numpy()])).astype(np.int32)
+        others = _encode(self._tokenizer, words.filter(~is_plain))
+        both = pa.concat_arrays([others, pa.ListArray.from_arrays(ends, ids)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
 
 def _pieces(
-    definition: str,
+    shared: Broadcast,
     end_id: int,
     max_tokens: int,
     word_wise: bool,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    # Spark has given this task one core, which a pool of threads would only fight over.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encode = None
     for batch in batches:
         if encode is None:
-            tokenizer = Tokenizer.from_str(definition)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+            tokenizer = shared.value
             encode = _WordEncoder(tokenizer) if word_wise else partial(_encode, tokenizer)
         for chunk in kernels.text_chunks(batch["text"], _CHUNK_BYTES):
             encoded = encode(batch["text"][chunk])
+            pa.default_memory_pool().release_unused()
             offsets = encoded.offsets.to_numpy().astype(np.int64)
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4")
             n_ids = np.diff(offsets) + 1
