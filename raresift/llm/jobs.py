@@ -19,6 +19,8 @@ END_OF_DOCUMENT = 1
 PACKING = packing.Packing(tokens=4096)
 MIX = mixing.Mix(weights=(3, 1, 2), budget=1.5, epochs=2)
 
+_BYTES_PER_TOKEN = 3
+
 # A site is a host, with its subdomains, and the start of a path. The longest fitting one decides.
 SITE_VERDICTS = {
     "com/": "allow",
@@ -96,6 +98,13 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of stored documents with their ids, sequence and offset, after one shuffle."""
+    piece_bytes = _BYTES_PER_TOKEN * PACKING.tokens
+    n_pieces = docs.selectExpr(f"sum(1 + zeroifnull(octet_length(text)) div {piece_bytes})").first()
+    return packing.pack(token_pieces(docs, tokenizer_dir), PACKING, n_pieces=n_pieces[0] or 0)
+
+
 def packing_plan(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_dir)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from raresift.llm.columns import borrowing
 from raresift.workspace import materialize
 
 PIECES_PER_SHARD = 8192
@@ -66,20 +67,28 @@ class Packing:
 
 
 def pack(
-    pieces: DataFrame, packing: Packing = Packing(), pieces_per_shard: int = PIECES_PER_SHARD
+    pieces: DataFrame,
+    packing: Packing = Packing(),
+    pieces_per_shard: int = PIECES_PER_SHARD,
+    n_pieces: int | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to rows with a ``length``, keeping all columns.
 
     The pieces are dealt at random into shards that are packed independently. Each shard has the
-    corpus's mix of lengths, so sharding costs about half a sequence per shard.
+    corpus's mix of lengths, so sharding costs about half a sequence per shard. They are first
+    stored, to count them and to pin the deal. If they come straight from files, and so in a
+    repeatable order, an estimate of ``n_pieces`` saves that.
 
     A null length counts as 0, and a piece that exceeds a capacity by itself is an error. Ties go
     to the earlier row and the earlier sequence. Repeated rows are each placed, an empty table
     stays empty, and columns of the two new names are replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset", "_serial", "_shard")
-    numbered = materialize(pieces.withColumn("_serial", F.monotonically_increasing_id()), "pieces")
-    n_shards = max(1, math.ceil(numbered.count() / pieces_per_shard))
+    pieces, restore = borrowing(pieces.drop("sequence_id", "offset"), "_serial", "_shard")
+    numbered = pieces.withColumn("_serial", F.monotonically_increasing_id())
+    if n_pieces is None:
+        numbered = materialize(numbered, "pieces")
+        n_pieces = numbered.count()
+    n_shards = max(1, math.ceil(n_pieces / pieces_per_shard))
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), ("_serial", "ascending")])
@@ -90,9 +99,9 @@ def pack(
         return placed.append_column("offset", pa.array(offsets))
 
     schema = numbered.drop("_serial").schema.add("sequence_id", "long").add("offset", "long")
-    return (
-        numbered.withColumn("_shard", F.pmod(F.xxhash64("_serial"), F.lit(n_shards)))
-        .repartition(n_shards, "_shard")
+    return restore(
+        numbered.withColumn("_shard", F.pmod(F.hash("_serial"), F.lit(n_shards)))
+        .repartitionById(n_shards, "_shard")
         .groupBy("_shard")
         .applyInArrow(pack_shard, schema)
     )
