@@ -7,7 +7,7 @@ result is written as Parquet and read again, so no stage ever recomputes an earl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raresift.llm import jaccard, jobs, mixing, packing, secrets, toxicity
+from raresift.llm import jaccard, jobs, mixing, secrets, toxicity
 from raresift.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give every piece of ids its sequence and its offset there."""
-    return packing.pack(jobs.token_pieces(docs), jobs.PACKING)
+    return jobs.pack_documents(docs)
 
 
 STAGES = [
