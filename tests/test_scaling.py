@@ -44,6 +44,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_it(spark, plan_of):
         assert "skew=true" in plan_of(totals)
 
 
+def test_annotation_splits_its_hot_keys(spark, plan_of):
+    sensitive = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    with configured(spark, AS_IF_HUGE | sensitive):
+        annotated = annotation.annotate_variants(spark, data_dir("sf0.01"))
+        annotated.collect()
+        assert "skew=true" in plan_of(annotated)
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10**3, False)])
 def test_only_a_small_lookup_is_broadcast(spark, plan_of, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
@@ -72,12 +80,16 @@ def test_results_do_not_depend_on_the_plan(spark, odd_study, job, statement):
         calls.calls_to_sample_counts,
         case_control.draw_controls,
         genotypes.extract_allele_counts,
+        reads.capture_coverage,
         scores.range_lookup,
     ],
 )
-def test_plans_have_no_nested_loops_or_row_wise_python(spark, plan_of, job):
-    plan = plan_of(job(spark, data_dir("sf0.001")))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+def test_plans_have_no_nested_loops_or_row_wise_python(spark, plan_of, monkeypatch, job):
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    plans.append(plan_of(job(spark, data_dir("sf0.001"))))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_scans_are_pruned_and_filtered(spark, plan_of):
