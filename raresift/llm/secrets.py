@@ -47,21 +47,21 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISMISSAL_RATE) -> DataFra
     is_too_short = (kind == "assign") & (
         F.length(F.regexp_extract(token, PATTERNS["assign"], 2)) < MIN_ASSIGNED_CHARS
     )
-    so_far = Window.partitionBy("_serial", "kind").orderBy("place")
+    so_far = Window.partitionBy(*ROW_KEY, "kind").orderBy("place")
     located = materialize(
         with_row_key(docs)
-        .withColumn("_serial", F.monotonically_increasing_id())
-        .select(*ROW_KEY, "_serial", F.posexplode(_matches(or_empty("text"))).alias("place", "m"))
-        .select(*ROW_KEY, "_serial", "place", "m.*")
+        .select(*ROW_KEY, F.posexplode(_matches(or_empty("text"))).alias("place", "m"))
+        .select(*ROW_KEY, "place", "m.*")
         .withColumn("encoding", F.when(kind == "random", randomness.infer_encoding(token)))
         .withColumn("p", let(randomness.battery(token, F.col("encoding")), randomness.combined_p))
         .withColumns({"length": F.length(token), "is_too_short": is_too_short})
         .drop("token")
+        .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where("NOT is_too_short")
         .selectExpr(*ROW_KEY, "kind", "end - length AS start", "end", "encoding", "p"),
         "secret-spans",
-    ).distinct()
+    )
     tested = located.where("p IS NOT NULL").withColumn("octave", F.expr("floor(log2(end - start))"))
     random = randomness.without_rejected(tested, ["encoding", "octave"], rate)
     span = (*ROW_KEY, "kind", "start", "end")
