@@ -8,14 +8,19 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._as_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob ``pattern``."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._child(pattern)) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        if not (matches := self._files.globStatus(self._child(pattern))):
+            return []
+        # Joined on the Java side, thousands of names cost one call rather than thousands.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -33,7 +33,7 @@ def input_paths(spark: SparkSession, paths: Paths) -> list[str]:
     for path in path_list(paths):
         _check_extension(path)
         table = None if _GLOB_CHARACTERS.search(path) else StoredTable(spark, path)
-        resolved.extend(table.folders() if table and table.run else [path])
+        resolved.extend(table.roots() if table and table.run else [path])
     return resolved
 
 

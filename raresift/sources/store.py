@@ -96,6 +96,14 @@ class StoredTable:
             if entry["folder"] and (parts is None or part in parts)
         ]
 
+    def roots(self, parts: Collection[Part] | None = None) -> list[str]:
+        """Like :meth:`folders`, but just the last run's folder if it holds exactly these rows."""
+        folders = self.folders(parts)
+        is_one_run = self.parts(after_run=self.run - 1) == self.parts()
+        if folders and is_one_run and len(folders) == len(self.folders()):
+            return [f"{self.path}/{_run_name(self.run)}"]
+        return folders
+
     def unused_runs(self) -> list[str]:
         """The folders of replaced or unfinished writes, which are safe to remove when idle."""
         used = {self.run} | {entry["run"] for entry in self._entries().values()}
@@ -106,7 +114,7 @@ class StoredTable:
         if "schema" not in self._manifest:
             raise FileNotFoundError(f"{self.path} holds no finished table.")
         schema = StructType.fromJson(self._manifest["schema"])
-        folders = self.folders(parts)
+        folders = self.roots(parts)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         # Spark reads the folder of an empty name back as null.
         return rows.select(*schema.names).fillna("", self._manifest["by"])
