@@ -5,12 +5,13 @@ buckets, by the anchor q-gram of each suffix's leading window. Most buckets hold
 are finished. The others are gathered into shards of bounded size, with their bytes, and a task
 refines a shard's buckets down to the full length (:mod:`raresift.llm.suffixes`).
 
-A bucket too large for a shard, as boilerplate makes, is folded by exact copies and split again on
-longer q-grams, until the q-gram is the whole window.
+A bucket too large for a shard, as boilerplate makes, is dealt over several. Each of these passes
+on only one of its equal windows, and those meet in a further pass, on longer q-grams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,14 @@ from raresift.workspace import materialize
 MIN_REPEAT_BYTES = 400
 SHARD_BYTES = 2**20
 
-# A stretch is the ``data`` of a document from the byte ``base`` on.
-_STRETCH = [*ROW_KEY, "base"]
+# A stretch is the ``data`` of a document from the byte ``start`` up to ``end``.
+_STRETCH = [*ROW_KEY, "start", "end"]
 _STRETCH_TYPES = ", ".join(f"{name} long" for name in _STRETCH)
+_SHARD_TYPES = "shard long, n_parts long"
+
+# By how much of a window the q-gram is shorter in the first passes. Later it is the whole window.
+_PLAY_BY_PASS = (3 / 4, 1 / 10)
+
 _SORTED_AT_ONCE = 2**16
 _ORDINAL_BITS = 24
 
@@ -41,8 +47,7 @@ def remove_repeats(
     A byte of the UTF-8 text goes if a string of ``min_bytes`` that covers it also starts anywhere
     else: in another row or, overlapping or not, in the same one. All occurrences go, so there are
     no ties, and repeated rows are copies like any others. ``kept`` is binary because a cut may
-    fall inside a character. Bytes are compared exactly, except that windows which fill more than
-    a shard with equal 64-bit hashes are taken as equal.
+    fall inside a character. Hashes only route the work; bytes are compared exactly.
 
     A null text is empty, a long one is handled whole, null ids are fine and an empty table stays
     empty. Columns of the two new names are replaced.
@@ -64,65 +69,63 @@ def remove_repeats(
 
 def repeated_ranges(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Rows of row key, ``start`` and ``end``, possibly overlapping, that cover all repeats."""
-    if not 0 < min_bytes <= shard_bytes <= SHARD_BYTES:
-        raise ValueError(f"Need 0 < min_bytes <= shard_bytes <= {SHARD_BYTES}.")
+    if not 0 < 8 * min_bytes <= shard_bytes <= SHARD_BYTES:
+        raise ValueError(f"Need 0 < 8 * min_bytes <= shard_bytes <= {SHARD_BYTES}.")
     stretches = (
         with_row_key(docs)
-        .selectExpr(*ROW_KEY, "0L AS base", "binary(text) AS data")
-        .where(F.length("data") >= min_bytes)
+        .selectExpr(*ROW_KEY, "0L", "bigint(octet_length(text))", "binary(text)")
+        .toDF(*_STRETCH, "data")
+        .where(F.col("end") >= min_bytes)
     )
-    shards, certain = [], []
-    for gram in sorted({-(-min_bytes // 4), min_bytes - min_bytes // 12, min_bytes}):
-        runs = _open_runs(stretches, min_bytes, gram, shard_bytes)
-        if gram == min_bytes:
-            crowded = runs.where("shard IS NULL")
-            certain.append(crowded.selectExpr(*ROW_KEY, "base + start", "base + start + size"))
-            runs = runs.where("shard IS NOT NULL")
-        snippets = materialize(_with_bytes(runs, stretches, min_bytes), "snippets")
-        shards.append(snippets.where("shard IS NOT NULL"))
-        if (crowded := snippets.where("shard IS NULL")).isEmpty():
-            break
-        stretches, copies = _fold_copies(crowded)
-        certain.append(copies)
-
-    refined = (
-        reduce(DataFrame.union, shards)
-        .repartition("shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_refine_shards, min_bytes), f"{_STRETCH_TYPES}, end long")
-        .withColumnRenamed("base", "start")
-    )
-    return reduce(DataFrame.union, certain, refined)
-
-
-def _open_runs(stretches: DataFrame, width: int, gram: int, shard_bytes: int) -> DataFrame:
-    """The runs of windows whose anchor occurs twice, with their ``shard``; null if none is enough.
+    found = []
+    for seed, play in enumerate(chain(_PLAY_BY_PASS, repeat(0))):
+        anchors = partial(suffixes.Anchors, min_bytes, min_bytes - int(min_bytes * play), seed)
+        refined = materialize(
+            _snippets(_open_runs(stretches, anchors, shard_bytes), stretches, min_bytes)
+            .repartition("shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(partial(_refine_shards, min_bytes), f"{_STRETCH_TYPES}, data binary"),
+            "refined",
+        )
+        found.append(refined.where("data IS NULL").select(*_STRETCH))
+        if (stretches := refined.where("data IS NOT NULL")).isEmpty():
+            return reduce(DataFrame.union, found)
+
+
+def _open_runs(
+    stretches: DataFrame, anchors: Callable[[], suffixes.Anchors], shard_bytes: int
+) -> DataFrame:
+    """The runs of windows whose anchor occurs twice, with their ``shard`` and its ``n_parts``.
 
     A bucket goes where its leading run points, and consecutive runs point to the same shard as far
     as their size allows. So two similar texts meet in one shard nearly whole.
     """
-    fields = "start long, size long, anchor long, hits long, ordinal long"
+    fields = "offset long, size long, anchor long, hits long, ordinal long"
     runs = materialize(
-        stretches.mapInArrow(partial(_anchor_runs, width, gram), f"{_STRETCH_TYPES}, {fields}"),
+        stretches.mapInArrow(partial(_anchor_runs, anchors), f"{_STRETCH_TYPES}, {fields}"),
         "anchors",
     )
     ticket = F.shiftleft(F.xxhash64(*_STRETCH), _ORDINAL_BITS).bitwiseXOR(F.col("ordinal"))
-    spare_bits = f"4 * int(log(16, {shard_bytes} / bytes))"
-    shard = f"if(bytes <= {shard_bytes}, xxhash64(leader >> {spare_bits}, {spare_bits}), NULL)"
+    fits, spare_bits = f"bytes <= {shard_bytes}", f"4 * int(log(16, {shard_bytes} / bytes))"
     buckets = (
         runs.groupBy("anchor")
-        .agg(F.sum("hits").alias("hits"), F.sum("size").alias("bytes"), F.min(ticket).alias("leader"))
+        .agg(F.sum("hits"), F.sum("size"), F.min(ticket))
+        .toDF("anchor", "hits", "bytes", "leader")
         .where("hits > 1")
-        .selectExpr("anchor", f"{shard} AS shard")
+        .selectExpr(
+            "anchor",
+            f"if({fits}, xxhash64(leader >> {spare_bits}, {spare_bits}), anchor) AS shard",
+            f"if({fits}, 1, ceil(2 * bytes / {shard_bytes})) AS n_parts",
+        )
     )
-    opened = measured_join(runs, buckets, ["anchor"])
-    return materialize(opened.select(*_STRETCH, "shard", "start", "size"), "open-anchors")
+    run = F.struct("offset", "size", "shard", "n_parts").alias("run")
+    return materialize(balanced_join(runs, buckets, ["anchor"]).select(*_STRETCH, run), "open-runs")
 
 
 def _anchor_runs(
-    width: int, gram: int, batches: Iterator[pa.RecordBatch]
+    make_anchors: Callable[[], suffixes.Anchors], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    anchors = suffixes.Anchors(width, gram)
+    anchors = make_anchors()
     for batch in batches:
         for chunk in kernels.text_chunks(batch["data"]):
             runs = anchors.runs(*kernels.bytes_of(batch["data"][chunk]))
@@ -132,57 +135,43 @@ def _anchor_runs(
             yield pa.record_batch({**stretch, **runs, "ordinal": ordinal})
 
 
-def _with_bytes(runs: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
-    """Cut the runs out of their stretches, as new stretches with a ``shard``."""
-    wanted = runs.groupBy(*_STRETCH).agg(
-        F.sort_array(F.collect_set(F.struct("start", "size", "shard"))).alias("runs")
-    )
+def _snippets(runs: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+    """Cut the runs out of their stretches, and deal those of a large bucket over its parts."""
+    wanted = runs.groupBy(*_STRETCH).agg(F.sort_array(F.collect_set("run")).alias("runs"))
     touched = measured_join(stretches, runs.select(*_STRETCH).distinct(), _STRETCH, "semi")
-    return touched.join(wanted.hint("merge"), _STRETCH).mapInArrow(
-        partial(_cut_runs, width), f"{_STRETCH_TYPES}, data binary, shard long"
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_parts")
+    return (
+        touched.join(wanted.hint("merge"), _STRETCH)
+        .mapInArrow(partial(_cut_runs, width), f"{_STRETCH_TYPES}, data binary, {_SHARD_TYPES}")
+        .withColumn("shard", F.xxhash64("shard", part))
     )
 
 
 def _cut_runs(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs that continue one another into the same shard are cut as one snippet."""
     for batch in batches:
-        data, offsets = kernels.bytes_of(batch["data"])
         owners = batch["runs"].value_parent_indices().to_numpy()
-        starts, sizes, shards = batch["runs"].flatten().flatten()
-        starts, ends = starts.to_numpy(), starts.to_numpy() + sizes.to_numpy()
-        skipped = starts - kernels.offsets_of(ends - starts - width + 1)[:-1]
-        n_crowded = np.cumsum(shards.is_null().to_numpy(zero_copy_only=False))
-        firsts, lengths = kernels.runs(owners, skipped, shards.fill_null(0).to_numpy(), n_crowded)
-        sizes = ends[firsts + lengths - 1] - starts[firsts]
-        for chunk in kernels.chunk_bounds(sizes):
-            owner, start = owners[firsts[chunk]], starts[firsts[chunk]]
-            cut = data[kernels.ranges(offsets[owner] + start, sizes[chunk])]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(owner) for name in ROW_KEY},
-                    "base": batch["base"].to_numpy()[owner] + start,
-                    "data": kernels.as_binary(cut, kernels.offsets_of(sizes[chunk])),
-                    "shard": shards.take(firsts[chunk]),
-                }
-            )
-
-
-def _fold_copies(snippets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One stretch for each distinct snippet, and the ranges of all snippets that have a copy."""
-    named = snippets.withColumn("digest", F.unhex(F.sha2("data", 256)))
-    folded = materialize(
-        named.groupBy("digest")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*_STRETCH, "data")).alias("first"))
-        .select("digest", "n", "first.*"),
-        "distinct-snippets",
-    )
-    copies = balanced_join(
-        named.selectExpr("digest", *_STRETCH, "base + length(data) AS end"),
-        folded.where("n > 1").select("digest"),
-        ["digest"],
-        "semi",
-    )
-    return folded.select(*_STRETCH, "data"), copies.drop("digest")
+        starts, sizes, shards, n_parts = (f.to_numpy() for f in batch["runs"].flatten().flatten())
+        skipped = starts - kernels.offsets_of(sizes - width + 1)[:-1]
+        firsts, lengths = kernels.runs(owners, skipped, shards, np.cumsum(n_parts > 1))
+        merged = (starts + sizes)[firsts + lengths - 1] - starts[firsts]
+        for chunk in kernels.chunk_bounds(merged):
+            first = firsts[chunk]
+            cut = _substretches(batch, owners[first], starts[first], merged[chunk], with_data=True)
+            yield pa.record_batch({**cut, "shard": shards[first], "n_parts": n_parts[first]})
+
+
+def _substretches(
+    batch: pa.RecordBatch, rows: np.ndarray, skips: np.ndarray, sizes: np.ndarray, with_data: bool
+) -> dict[str, object]:
+    """The columns of the stretches that lie ``skips`` bytes into those in some ``rows``."""
+    start, cut = batch["start"].to_numpy()[rows] + skips, pa.nulls(len(rows), pa.binary())
+    if with_data:
+        data, offsets = kernels.bytes_of(batch["data"])
+        taken = data[kernels.ranges(offsets[rows] + skips, sizes)]
+        cut = kernels.as_binary(taken, kernels.offsets_of(sizes))
+    keys = {name: batch[name].take(rows) for name in ROW_KEY}
+    return {**keys, "start": start, "end": start + sizes, "data": cut}
 
 
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,12 +189,26 @@ def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _refine_shards(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated stretches without their data, and with it those that other parts have yet to see."""
     for batch in _whole_shards(batches):
-        data, offsets = kernels.bytes_of(batch["data"])
-        windows = suffixes.repeated_windows(data, offsets, width)
-        owners = np.searchsorted(offsets, windows, "right") - 1
-        firsts, lengths = kernels.runs(windows - np.arange(len(windows)), owners)
-        owner = owners[firsts]
-        start = batch["base"].to_numpy()[owner] + windows[firsts] - offsets[owner]
-        keys = {name: batch[name].take(owner) for name in ROW_KEY}
-        yield pa.record_batch({**keys, "base": start, "end": start + lengths + width - 1})
+        # Whole copies of a snippet are repeats as they are, and only the first needs sorting.
+        coded = batch["data"].dictionary_encode()
+        codes = coded.indices.to_numpy()
+        _, rows, n_copies = np.unique(codes, return_index=True, return_counts=True)
+        copies = batch.select(_STRETCH).filter(n_copies[codes] > 1)
+        results = [copies.append_column("data", pa.nulls(len(copies), pa.binary()))]
+
+        data, offsets = kernels.bytes_of(coded.dictionary)
+        n_windows = np.diff(offsets) - width + 1
+        windows, owners = kernels.ranges(offsets[:-1], n_windows), kernels.segment_of(n_windows)
+        buckets = suffixes.bucket_pointers(data, width)[windows]
+        repeated = np.flatnonzero(np.bincount(buckets)[buckets] > 1)
+        dealt = np.flatnonzero((batch["n_parts"].to_numpy() > 1)[rows][owners])
+        passed_on = np.sort(dealt[np.unique(buckets[dealt], return_index=True)[1]])
+        for chosen in (repeated, passed_on):
+            firsts, lengths = kernels.runs(chosen - np.arange(len(chosen)), owners[chosen])
+            owner = owners[chosen[firsts]]
+            skips, sizes = windows[chosen[firsts]] - offsets[owner], lengths + width - 1
+            cut = _substretches(batch, rows[owner], skips, sizes, with_data=chosen is passed_on)
+            results.append(pa.record_batch(cut, schema=results[0].schema))
+        yield pa.concat_batches(results)

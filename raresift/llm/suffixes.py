@@ -47,13 +47,6 @@ def _split_buckets(keys: np.ndarray, suffixes: np.ndarray, pointers: np.ndarray)
     return suffixes[np.repeat(sizes > 1, sizes)]
 
 
-def repeated_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Where a string of ``width`` bytes starts that occurs twice, each time within one text."""
-    starts = kernels.ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-    buckets = bucket_pointers(data, width)[starts]
-    return starts[np.bincount(buckets)[buckets] > 1]
-
-
 class Anchors:
     """Gives each window of ``width`` bytes an anchor: the hash of its lowest-hashed ``gram``.
 
@@ -61,9 +54,9 @@ class Anchors:
     2004). So suffixes can be dealt out by anchor in long runs, rather than one by one.
     """
 
-    def __init__(self, width: int, gram: int) -> None:
+    def __init__(self, width: int, gram: int, seed: int = 0) -> None:
         self._width, self._gram = width, gram
-        base = int(kernels.GOLDEN)
+        base = int(kernels.GOLDEN) + 8 * seed
         self._powers, self._inverses = (
             np.cumprod(np.full(_BLOCK + width, factor, np.uint64))
             for factor in (base, pow(base, -1, 2**64))
@@ -72,9 +65,9 @@ class Anchors:
         self._place_mask = np.uint64(2 ** (_BLOCK + width).bit_length() - 1)
 
     def runs(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-        """The maximal runs of windows with one anchor, in texts of at least ``width`` bytes.
+        """The runs of windows with one anchor, up to a block long, in texts that hold a window.
 
-        Each has its ``text``, the ``start`` and ``size`` of the bytes that it spans there, its
+        Each has its ``text``, the ``offset`` and ``size`` of the bytes that it spans there, its
         ``anchor``, and ``hits``, the number of places at which it takes that anchor.
         """
         n_windows = len(data) - self._width + 1
@@ -89,10 +82,10 @@ class Anchors:
         starts, ends, places, anchors, texts = (
             column[within] for column in (starts, ends, places, anchors, texts)
         )
-        firsts, lengths = kernels.runs(texts, anchors)
+        firsts, lengths = kernels.runs(texts, anchors, (starts - offsets[texts]) // _BLOCK)
         return {
             "text": texts[firsts],
-            "start": starts[firsts] - offsets[texts[firsts]],
+            "offset": starts[firsts] - offsets[texts[firsts]],
             "size": ends[firsts + lengths - 1] - starts[firsts] + self._width - 1,
             "anchor": anchors[firsts].view(np.int64),
             "hits": np.add.reduceat(np.diff(places, prepend=-1) != 0, firsts),
