@@ -59,12 +59,14 @@ def measured_join(
     return balanced_join(facts, shrink(lookup), on, how)
 
 
-def dimension_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left :func:`measured_join`, less the measuring where Spark would broadcast by itself."""
+def dimension_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`measured_join`, less the measuring where Spark would broadcast by itself."""
     estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     threshold = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
     join = balanced_join if estimate <= threshold else measured_join
-    return join(facts, lookup, on, "left")
+    return join(facts, lookup, on, how)
 
 
 def _size_in_bytes(df: DataFrame) -> int:

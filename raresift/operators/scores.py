@@ -9,7 +9,7 @@ from raresift.functions.keys import effect_key, key_chrom, key_position, strip_c
 from raresift.functions.text import without_nan
 from raresift.operators.annotate import split_variant_key
 from raresift.operators.intervals import range_lookup
-from raresift.operators.joins import balanced_join, measured_join
+from raresift.operators.joins import balanced_join, dimension_join
 from raresift.workspace import checkpoint
 
 SCORE_KEY = ("score_set", "chrom", "pos", "alt")
@@ -50,7 +50,7 @@ def scores_at(positions: DataFrame, read: ScoreReader, score_sets: Sequence[str]
 
     lines = clean_scores(read(score_sets, positions))
     return (
-        measured_join(lines, positions, ["chrom", "pos"], "left_semi")
+        dimension_join(lines, positions, ["chrom", "pos"], "left_semi")
         .groupBy("chrom", "pos", "alt")
         .agg(*(latest("score", name) for name in score_sets), latest("phred", "cadd"))
         .toDF("chrom", "pos", "alt", *score_sets, "phred")

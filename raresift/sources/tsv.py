@@ -39,13 +39,13 @@ def read_tsv_tree(
 ) -> DataFrame:
     """Many headed files as one table of text, matched by column name, with each row's ``file``.
 
-    A header is a line that has ``key_column`` as a field, so concatenated files work too. Names
-    are trimmed, then looked up in ``older_names`` or lower-cased. Lines starting with ``#`` hold
-    no data. Only the distinct headers are collected.
+    A header is a line in a file's first split that has ``key_column`` as a field. It may come
+    again anywhere, so concatenated files work too. Names are trimmed, then looked up in
+    ``older_names`` or lower-cased. Lines starting with ``#`` hold no data. Only the distinct
+    headers are collected.
     """
     lines = read_lines(spark, paths, name_glob, chromosomes)
     line = F.col("line")
-    # Only a file's first split is searched, and of that only the lines that may be headers.
     names_key = line.rlike(rf"(?i)(?:^#?|\t) *{re.escape(key_column)} *(?:\t|\z)")
     first_splits = lines.where(F.col("split_start") == 0)
     headers = checkpoint(
