@@ -47,7 +47,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents.
+    """Apply all stages to the folder's documents. Write the result before the application ends.
 
     Null ids and sources, long texts and further columns pass through as the operators describe.
     Null and blank texts leave at mixing, having no words to give, and repeated rows as near
