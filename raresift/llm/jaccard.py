@@ -166,7 +166,7 @@ def _candidate_sets(
         .join(shared, "owner")
         .where(f"n_shingles > 0 AND 100 * n_shared >= {scheme.percent} * n_shingles")
         .withColumn("node", F.shiftleft(own_share, _NODE_BITS) + F.monotonically_increasing_id())
-        .select("node", *_SET, "n_shingles", "first.key.*"),
+        .select("node", *_SET, "n_shingles", "n_shared", "first.key.*"),
         "candidates",
     )
     kind = "shingles array<long>, spare array<long>"
@@ -223,27 +223,39 @@ def _signature_postings(
 
 
 def _signature_buckets(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Each ``node`` and ``bucket`` that it cannot spare, with the bucket's ``centre``."""
+    """Each ``node`` and ``bucket`` that it cannot spare, with the bucket's ``centre``.
+
+    A node also leaves a bucket if all that it shares with anyone would not make it similar even to
+    the smallest member. That spares heavily edited copies a comparison with their whole group.
+    """
     n_postings = 2 * sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
     postings = partial(_signature_postings, scheme)
-    members = materialize(
-        shared_keys(sets.select("node", "shingles"), postings, n_postings), "shared-signatures"
+    owners = sets.select("*", F.posexplode("spare")).selectExpr(
+        "2 * node + pos AS owner", "col AS spare", "n_shingles", "n_shared"
     )
+    shared = shared_keys(sets.select("node", "shingles"), postings, n_postings)
+    members = materialize(measured_join(shared, owners, ["owner"]), "shared-signatures")
     summary = members.groupBy("bucket").agg(
-        F.count("*").alias("n_members"), F.shiftright(F.min("owner"), 1).alias("centre")
+        F.count("*").alias("n_members"),
+        F.min("n_shingles").alias("smallest"),
+        F.shiftright(F.min("owner"), 1).alias("centre"),
     )
-    spare = sets.select("node", F.posexplode("spare")).selectExpr("2 * node + pos AS owner", "col")
     commonest_first = Window.partitionBy("owner").orderBy(F.desc("n_members"), "bucket")
+    may_link = _is_similar(F.col("n_shared"), F.col("n_shingles") + F.col("smallest"), scheme)
     return materialize(
         balanced_join(members, summary, ["bucket"])
-        .join(spare, "owner")
-        .withColumn("is_needed", F.sum("n_keys").over(commonest_first) > F.col("col"))
-        .where("is_needed")
+        .withColumn("may_link", may_link)
+        .withColumn("is_needed", F.sum("n_keys").over(commonest_first) > F.col("spare"))
+        .where("is_needed AND may_link")
         .select(F.shiftright("owner", 1).alias("node"), "bucket", "centre", "n_keys"),
         "buckets",
     )
 
 
+def _is_similar(common: Column, both_sizes: Column, scheme: PartEnum) -> Column:
+    return (100 + scheme.percent) * common >= scheme.percent * both_sizes
+
+
 def _centres(buckets: DataFrame) -> DataFrame:
     """For each node, the ``centre`` that most of its signatures point to."""
     votes = buckets.groupBy("node", "centre").agg(F.sum("n_keys").alias("votes"))
@@ -255,8 +267,7 @@ def _compare_with_centres(sets: DataFrame, centres: DataFrame, scheme: PartEnum)
     shingles = sets.select("node", "shingles").hint("merge")
     pairs = centres.where("node != centre").join(shingles, "node")
     common = F.size(F.array_intersect("shingles", "other")).cast("long")
-    total = F.size("shingles").cast("long") + F.size("other")
-    is_linked = (100 + scheme.percent) * common >= scheme.percent * total
+    is_linked = _is_similar(common, F.size("shingles").cast("long") + F.size("other"), scheme)
     return (
         balanced_join(pairs, shingles.toDF("centre", "other"), ["centre"])
         .select("node", "centre", is_linked.alias("is_linked"))
@@ -275,16 +286,19 @@ def _compare_blocks(
     """The links within buckets, except among the nodes that are linked to one centre.
 
     Those are one ``clan``, and a bucket within one clan is settled. The nodes of the other buckets
-    are lined up by the lowest node that they share one with, and cut into full blocks. So the
-    members of a bucket lie in few blocks, even if boilerplate has drawn many small clans into it.
+    are lined up by centre, and centres by the lowest one that they share a bucket with. The line is
+    cut into full blocks, so a bucket lies in few, even if boilerplate has drawn many clans into it.
     """
-    clans = placed.selectExpr("node", "if(is_linked, centre, node) AS clan")
-    members = materialize(buckets.join(clans, "node").drop("n_keys"), "clans")
-    mixed = members.groupBy("bucket").agg(_only_clan()).where("clan IS NULL")
-    members = materialize(balanced_join(members, mixed, ["bucket"], "semi"), "open-buckets")
-    nodes = members.groupBy("node", "clan").agg(F.min("centre").alias("hub"))
+    clans = placed.selectExpr("node", "centre", "if(is_linked, centre, node) AS clan")
+    members = measured_join(buckets.select("node", "bucket"), clans, ["node"])
+    mixed = members.groupBy("bucket").agg(_only_clan(), F.min("centre").alias("hub"))
+    members = materialize(
+        balanced_join(members, mixed.where("clan IS NULL").drop("clan"), ["bucket"]), "open-buckets"
+    )
+    hubs = members.groupBy("centre").agg(F.min("hub").alias("hub"))
+    nodes = balanced_join(members.select("node", "centre", "clan").distinct(), hubs, ["centre"])
     sized = checkpoint(nodes.join(sets.select("node", "n_shingles"), "node"))
-    lined_up = with_running_sum(sized, "n_shingles", "reach", [], ["hub", "clan", "node"])
+    lined_up = with_running_sum(sized, "n_shingles", "reach", [], ["hub", "centre", "clan", "node"])
     blocks = checkpoint(lined_up.selectExpr("node", "clan", f"reach div {block_size} AS block"))
 
     placed_members = members.join(blocks.drop("clan"), "node")
