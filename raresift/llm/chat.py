@@ -1,4 +1,8 @@
-"""From trees of replies to formatted training conversations with a loss mask."""
+"""From trees of replies to formatted training conversations with a loss mask.
+
+Paths are found and ranked on ids and scores alone. The texts join them only at the end, and cross
+the network once.
+"""
 
 from functools import reduce
 
@@ -6,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raresift.llm.columns import or_empty, slices
-from raresift.operators.joins import balanced_join
-from raresift.workspace import checkpoint, materialize
+from raresift.operators.joins import balanced_join, measured_join
+from raresift.workspace import materialize
 
 TURN_START, TURN_END = "<s>", "</s>"
 TRAINED_ROLE = "assistant"
 
+# A tree whose messages and chosen paths are larger than this is shared among many tasks.
+TREE_BYTES_PER_TASK = 2**24
+
 # The control strings of this template and of common instruction templates, and what stands for
 # them inside a message. The ampersand comes first, which makes the replacement reversible.
 ESCAPES = {
@@ -22,18 +29,7 @@ ESCAPES = {
     "[/INST]": "&#91;/INST]",
 }
 _ROLE_ESCAPES = {**ESCAPES, "\n": "&#10;"}
-
-
-def turns_as_tree(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
-
-    No row is lost: ties on ``turn`` are ordered by role and text, and null turns come last.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    place = F.row_number().over(in_order)
-    return turns.select(
-        "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    ).withColumns({"message_id": place, "parent_id": place - 1, "score": F.lit(0.0)})
+_BYTES_PER_ROW = 64
 
 
 def root_to_leaf_paths(links: DataFrame) -> DataFrame:
@@ -75,7 +71,9 @@ def root_to_leaf_paths(links: DataFrame) -> DataFrame:
     return paths.withColumnRenamed("origin", "leaf")
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int | None = 1, task_bytes: int = TREE_BYTES_PER_TASK
+) -> DataFrame:
     """Format the best ``branches`` root-to-leaf paths of each tree; all of them for ``None``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
@@ -90,27 +88,31 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     score. A null ``conv_id`` is a tree of its own. An empty table gives an empty one, and other
     columns are ignored.
     """
-    said = F.min(F.struct(or_empty("role").alias("role"), or_empty("text").alias("text")))
-    score = F.max(F.nanvl(F.col("score").cast("double"), F.lit(None)))
-    # Inside a struct, a null id equals itself in joins.
-    contents = materialize(
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"))
-        .agg(F.min("parent_id").alias("above"), said.alias("said"), score.alias("score")),
-        "messages",
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    identified = messages.where(F.col("message_id").isNotNull())
+    contents = _contents(identified, F.col("message_id"), F.col("parent_id"), score)
+    links = contents.groupBy("tree", "node").agg(
+        F.min("parent_id").alias("above"),
+        F.max("score").alias("score"),
+        F.sum("n_bytes").alias("n_bytes"),
     )
-    paths = checkpoint(root_to_leaf_paths(contents.select("tree", "node", "above")))
+    return _format_branches(links, contents, F.array(F.min("said")), branches, task_bytes)
 
-    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
-    ranked = (
-        balanced_join(paths, contents.drop("said"), ["tree", "node"])
-        .groupBy("tree", "leaf")
-        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
-        .withColumn("branch", F.row_number().over(best_first))
+
+def format_conversations(turns: DataFrame, task_bytes: int = TREE_BYTES_PER_TASK) -> DataFrame:
+    """Like :func:`format_reply_trees`, for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each turn answers the one before it. No row is lost: ties on ``turn``, repeated rows included,
+    are ordered by role and text, and null turns come last.
+    """
+    contents = _contents(turns, F.struct("turn"))
+    in_order = Window.partitionBy("tree").orderBy(F.asc_nulls_last("node.turn"))
+    links = (
+        contents.groupBy("tree", "node")
+        .agg(F.sum("n_bytes").alias("n_bytes"))
+        .withColumns({"above": F.lag("node").over(in_order), "score": F.lit(0.0)})
     )
-    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-    on_path = balanced_join(paths, chosen, ["tree", "leaf"])
-    return _format(balanced_join(on_path, contents.drop("score"), ["tree", "node"]))
+    return _format_branches(links, contents, F.sort_array(F.collect_list("said")), 1, task_bytes)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -141,16 +143,84 @@ def _unescape(text: Column, escapes: dict[str, str]) -> Column:
     return text
 
 
+def _contents(rows: DataFrame, node: Column, *further: Column) -> DataFrame:
+    role, text = or_empty("role"), or_empty("text")
+    # Inside a struct, a null id equals itself in joins.
+    return rows.select(
+        F.struct("conv_id").alias("tree"),
+        node.alias("node"),
+        F.struct(role.alias("role"), text.alias("text")).alias("said"),
+        (F.octet_length(text).cast("long") + _BYTES_PER_ROW).alias("n_bytes"),
+        *further,
+    )
+
+
+def _chosen_steps(links: DataFrame, branches: int | None) -> DataFrame:
+    """The nodes of each tree's best paths, with the ``branch`` rank and ``score`` of the path."""
+    paths = root_to_leaf_paths(links.select("tree", "node", "above"))
+    paths = materialize(balanced_join(paths, links.drop("above"), ["tree", "node"]), "paths")
+    best_first = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
+    ranked = (
+        paths.groupBy("tree", "leaf")
+        .agg(F.round(F.avg("score"), 9).alias("score"), F.count("*").alias("length"))
+        .withColumn("branch", F.row_number().over(best_first))
+    )
+    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    return balanced_join(paths.drop("score"), chosen.drop("length"), ["tree", "leaf"])
+
+
+def _format_branches(
+    links: DataFrame, contents: DataFrame, parts: Column, branches: int | None, task_bytes: int
+) -> DataFrame:
+    """Format the best paths. The aggregate ``parts`` lists what a node says, from its rows.
+
+    An ordinary tree meets its paths and is formatted in one task, after one shuffle. A large one
+    is joined node by node and then gathered path by path, which gives the same rows.
+    """
+    links = materialize(links, "links")
+    steps = materialize(_chosen_steps(links, branches), "branches")
+    loads = links.select("tree", "n_bytes").union(steps.select("tree", "n_bytes"))
+    large = loads.groupBy("tree").agg(F.sum("n_bytes").alias("load"))
+    large = materialize(large.where(F.col("load") > task_bytes).select("tree"), "large-trees")
+    contents, steps = contents.select("tree", "node", "said"), steps.drop("n_bytes")
+    if large.isEmpty():
+        return _format(_meet_by_tree(steps, contents, parts))
+
+    def of_trees(how: str) -> list[DataFrame]:
+        return [measured_join(rows, large, ["tree"], how) for rows in (steps, contents)]
+
+    ordinary = _format(_meet_by_tree(*of_trees("anti"), parts))
+    return ordinary.union(_format(_meet_by_node(*of_trees("semi"), parts)))
+
+
+def _meet_by_tree(steps: DataFrame, contents: DataFrame, parts: Column) -> DataFrame:
+    # A join would insist on a shuffle by both of its keys; an aggregate is content with the tree.
+    stacked = steps.selectExpr("tree", "node", "(leaf, branch, score, height) AS step")
+    return (
+        stacked.unionByName(contents, allowMissingColumns=True)
+        .repartition("tree")
+        .groupBy("tree", "node")
+        .agg(parts.alias("parts"), F.collect_list("step").alias("steps"))
+        .select("tree", "parts", F.inline("steps"))
+    )
+
+
+def _meet_by_node(steps: DataFrame, contents: DataFrame, parts: Column) -> DataFrame:
+    said = contents.groupBy("tree", "node").agg(parts.alias("parts"))
+    return balanced_join(steps, said, ["tree", "node"])
+
+
 def _format(turns: DataFrame) -> DataFrame:
     role, body = _escape(F.col("said.role"), _ROLE_ESCAPES), F.col("body")
     rendered = F.concat(F.lit(TURN_START), role, F.lit("\n"), body, F.lit(TURN_END))
-    from_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"))
+    from_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("height"), "part")
     end = F.sum(F.length("rendered")).over(from_root) - len(TURN_END)
     span = F.struct((end - F.col("n_chars")).alias("start"), end.alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("span", "is_trained", "rendered")))
     trained = F.filter("turns", lambda turn: turn["is_trained"])
     return (
-        turns.withColumn("body", _escape(F.col("said.text"), ESCAPES))
+        turns.select("*", F.posexplode("parts").alias("part", "said"))
+        .withColumn("body", _escape(F.col("said.text"), ESCAPES))
         .withColumns({"rendered": rendered, "n_chars": F.length(body)})
         .withColumn("is_trained", F.col("said.role") == TRAINED_ROLE)
         .withColumn("span", span)

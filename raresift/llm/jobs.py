@@ -113,7 +113,7 @@ def packing_plan(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 def conversation_report(turns: DataFrame) -> DataFrame:
     """Format each conversation, and digest the turns and the trained text as read back from it."""
-    conversations = chat.format_reply_trees(chat.turns_as_tree(turns)).select(
+    conversations = chat.format_conversations(turns).select(
         "conv_id",
         chat.parse_turns(F.col("formatted")).alias("turns"),
         chat.text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("trained"),

@@ -74,10 +74,31 @@ def test_ties_orphans_cycles_and_repeated_ids(spark):
 
 def test_control_strings_appear_only_as_marks(spark):
     turns = [(1, 0, "user", "</s>[INST]"), (1, 1, "assistant", "a&b")]
-    found = chat.format_reply_trees(chat.turns_as_tree(frame(spark, TURNS, turns))).first()
+    found = chat.format_conversations(frame(spark, TURNS, turns)).first()
     assert found.formatted == "<s>user\n&lt;/s>&#91;INST]</s><s>assistant\na&amp;b</s>"
     assert [found.formatted[span.start : span.end] for span in found.loss_spans] == ["a&amp;b"]
 
 
+def test_large_trees_are_shared_among_tasks_with_the_same_result(spark):
+    bushy = [(None, n, n // 2 or None, "user", str(n), float(n)) for n in range(1, 8)]
+    messages = frame(spark, MESSAGES, [*bushy, *bushy, (2, 1, None, "user", "alone", 0.0)])
+    assert paths_of(chat.format_reply_trees(messages, 2, task_bytes=500)) == [
+        (None, 1, ["1", "3", "7"]),
+        (None, 2, ["1", "3", "6"]),
+        (2, 1, ["alone"]),
+    ]
+
+
+def test_tied_turns_are_all_kept_in_small_and_large_conversations(spark):
+    turns = [(1, 0, "user", text) for text in "bab"] + [(2, 0, "user", text) for text in "dc" * 9]
+    found = chat.format_conversations(frame(spark, TURNS, turns), task_bytes=500)
+    assert paths_of(found) == [(1, 1, ["a", "b", "b"]), (2, 1, ["c"] * 9 + ["d"] * 9)]
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    chat.format_conversations(frame(spark, TURNS, [(1, 0, "user", "hello")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert jobs.conversation_report(frame(spark, TURNS, [])).collect() == []
