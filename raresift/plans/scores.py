@@ -12,8 +12,8 @@ from raresift.operators import intervals, scores, sketches
 from raresift.operators.documents import flatten_vep_variants
 from raresift.plans.calls import merge_cohort_calls
 from raresift.sources.effects import read_sample_tables
-from raresift.sources.lines import read_lines
-from raresift.sources.lookups import SCORE_SETS, read_score_table
+from raresift.sources.lines import numbered_lines, read_lines
+from raresift.sources.lookups import SCORE_SETS, parse_scores
 from raresift.sources.outputs import Outputs
 from raresift.sources.store import StoredTable, in_deliveries
 from raresift.sources.study import Source, Study, score_store
@@ -58,7 +58,7 @@ def upsert_allele_scores(
     for name, file in files:
         rank = release * _FILES_PER_RELEASE + len(ranks)
         first_id = ranks.setdefault(f"{release} {name} {file}", rank) * _LINES_PER_FILE
-        lines = read_score_table(spark, unquote(file), name)
+        lines = parse_scores(numbered_lines(spark, unquote(file)), name)
         merge(lines.withColumn("line_id", F.col("line_id") + first_id))
     for delivery in [] if files else in_deliveries(study.scores(), F.col("line_id"), deliveries):
         merge(delivery)

@@ -9,7 +9,7 @@ from raresift.functions.keys import key_chrom, strip_chr
 from raresift.functions.labels import NEVER_OBSERVED
 from raresift.schemas import CALL_TYPES, SCORED_TYPES
 from raresift.settings import CORE_GENE_LISTS
-from raresift.sources.lines import Paths, numbered_lines, sample_of_file
+from raresift.sources.lines import FILE_PATH, Paths, ordered_lines, sample_of_file
 from raresift.sources.tsv import read_tsv_tree, with_types
 
 # Column names in call files from earlier tools, and the names used here.
@@ -63,8 +63,9 @@ def read_vep_json(
     spark: SparkSession, paths: Paths, samples: Sequence[str] | None = None
 ) -> DataFrame:
     """One JSON document per line, as text, from files named after their sample."""
+    is_wanted = None if samples is None else sample_of_file(F.col(FILE_PATH)).isin(*samples)
     return (
-        numbered_lines(spark, paths, samples=samples)
+        ordered_lines(spark, paths, is_wanted=is_wanted)
         .where(F.trim("line") != "")
         .select("line_id", sample_of_file(F.col("file")), "line")
         .toDF("doc_id", "sample_id", "doc")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from raresift.operators.joins import measured_join
 from raresift.sources.store import StoredTable
-from raresift.workspace import materialize
 
 Paths = str | os.PathLike | Sequence[str | os.PathLike]
 
@@ -21,6 +20,12 @@ _EXTENSIONS = r"(?i:(?:\.(?:sorted|vep|frq|count|fastq|fq|sam|vcf|jsonl?|tsv|txt
 NAMED_CHROMOSOME = rf"\.chr(?:{_CHROMOSOME_NAMES})[._]"
 ANY_CHROMOSOME = rf"\.(?:chr)?(?:{_CHROMOSOME_NAMES})[._]"
 
+FILE_PATH = "_metadata.file_path"
+
+# The low bits of a monotonically increasing id count the rows of a task.
+_IDS_PER_TASK = 2**33
+_IDS_PER_SPLIT = 2**36
+
 
 def path_list(paths: Paths) -> list[str]:
     """One path or several, as a list of text."""
@@ -78,7 +83,7 @@ def is_chromosome_file(chromosomes: Sequence[str]) -> Column:
     def is_named(names: str) -> Column:
         in_name = rf"chr(?:{names})(?:_counts)?\.|\.(?:{names})_counts\."
         pattern = rf"chrom=(?:chr)?(?:{names})/|(?:{in_name})[^/]*\z"
-        return F.col("_metadata.file_path").rlike(pattern)
+        return F.col(FILE_PATH).rlike(pattern)
 
     chosen = "|".join(re.escape(name.removeprefix("chr")) for name in chromosomes)
     return is_named(chosen) | ~is_named(_CHROMOSOME_NAMES)
@@ -94,51 +99,90 @@ def with_file_facts(text: DataFrame) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each ``file`` and its ``length`` in bytes, without opening any."""
+    listed = load_files(spark, spark.read.format("binaryFile"), paths)
+    return listed.select(F.col(FILE_PATH).alias("file"), "length")
+
+
 def read_lines(
     spark: SparkSession,
     paths: Paths,
     name_glob: str = "*",
     chromosomes: Sequence[str] | None = None,
-    samples: Sequence[str] | None = None,
+    is_wanted: Column | None = None,
 ) -> DataFrame:
     """All lines of the files, in no particular order.
 
-    Files that are named after other ``chromosomes`` or ``samples`` are never opened.
+    Files that are named after other ``chromosomes``, or whose :data:`FILE_PATH` fails the test
+    ``is_wanted``, are never opened.
     """
     text = load_files(spark, spark.read.format("text"), paths, name_glob)
     if chromosomes is not None:
         text = text.where(is_chromosome_file(chromosomes))
-    if samples is not None:
-        text = text.where(sample_of_file(F.col("_metadata.file_path")).isin(*samples))
-    return with_file_facts(text)
+    return with_file_facts(text if is_wanted is None else text.where(is_wanted))
+
+
+def ordered_lines(spark: SparkSession, paths: Paths, **selection: object) -> DataFrame:
+    """The :func:`read_lines`, with a ``line_id`` that rises through the files, taken by name.
+
+    An id is made of the rank of the line's split and its place there. So ids have gaps, but they
+    cost no pass over the text, and neither a later scan nor another selection changes them.
+    """
+    split_bytes = _split_bytes(spark)
+    earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_splits = F.zeroifnull(F.expr(f"sum(length div {split_bytes} + 1)").over(earlier_files))
+    files = list_files(spark, paths).select("file", earlier_splits.alias("first_split"))
+    return measured_join(_placed_lines(spark, paths, **selection), files, ["file"]).selectExpr(
+        "file",
+        "written_at",
+        f"(first_split + split_start div {split_bytes}) * {_IDS_PER_SPLIT} + place AS line_id",
+        "line",
+    )
 
 
 def numbered_lines(spark: SparkSession, paths: Paths, **selection: object) -> DataFrame:
     """The :func:`read_lines`, with ``line_no`` in the file and ``line_id`` over the files by name.
 
-    The selected files are read in parallel splits, once, into a compressed table. That pins the
-    numbers, which jobs join on, and spares later passes the parsing of gzip. Counting each split's
-    lines gives the number that it starts at, so the lines themselves are never sorted.
+    Unlike those of :func:`ordered_lines`, these numbers have no gaps. That takes a first pass,
+    which counts each split's lines. The lines themselves are neither stored nor sorted.
     """
-    lines = read_lines(spark, paths, **selection).withColumn("_id", F.monotonically_increasing_id())
-    lines = materialize(lines, "lines")
-    split = ["file", "split_start"]
-    in_file = F.sum("n").over(Window.partitionBy("file").orderBy("split_start"))
-    overall = F.sum("n").over(Window.orderBy(*split))
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n"), F.max("_id").alias("last"))
-        .select(*split, "last", in_file.alias("last_no"), overall.alias("last_id"))
-    )
+    lines, split = _placed_lines(spark, paths, **selection), ["file", "split_start"]
+    in_file = F.sum("count").over(Window.partitionBy("file").orderBy("split_start"))
+    overall = F.sum("count").over(Window.orderBy(*split))
+    splits = lines.groupBy(*split).count().withColumns({"last_no": in_file, "last_id": overall})
     return measured_join(lines, splits, split).selectExpr(
         "file",
         "written_at",
-        "last_no - (last - _id) AS line_no",
-        "last_id - (last - _id) AS line_id",
+        "last_no - count + place AS line_no",
+        "last_id - count + place AS line_id",
         "line",
     )
 
 
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def _placed_lines(spark: SparkSession, paths: Paths, **selection: object) -> DataFrame:
+    """Lines with their ``place`` in their split, from 1, which is the same in every scan.
+
+    Spark cuts and bundles files to suit the cores at hand, and those come and go. A scan follows
+    the settings of the session that opened it, so this one gets a session of its own, in which
+    splits have a fixed size and a task each. The union hands it back to the caller's session.
+    """
+    reader = spark.newSession()
+    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        reader.conf.set(f"spark.sql.files.{name}", str(_split_bytes(spark)))
+    reader.conf.unset("spark.sql.files.maxPartitionNum")
+    task_start = F.spark_partition_id().cast("long") * _IDS_PER_TASK
+    place = F.monotonically_increasing_id() - task_start + 1
+    lines = read_lines(reader, paths, **selection).withColumn("place", place)
+    return spark.createDataFrame([], lines.schema).limit(0).union(lines)
+
+
 def split_tabs(lines: DataFrame, names: Sequence[str], keep_rest: bool = False) -> DataFrame:
     """Replace ``line`` by its tab-separated fields, named in order; absent ones are null.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raresift.functions.text import finite_decimal, whole_number
-from raresift.sources.lines import Paths, input_paths, numbered_lines, read_lines, split_tabs
+from raresift.sources.lines import Paths, input_paths, numbered_lines, ordered_lines, read_lines, split_tabs
 from raresift.sources.tsv import read_by_position, read_tsv_tree, with_types
 
 SCORE_SETS = ("cadd", "fathmm_noncoding", "fathmm_coding")
@@ -69,10 +69,14 @@ def read_lookup_lines(spark: SparkSession, paths: Paths, file_name: str) -> Data
 
 
 def read_score_table(spark: SparkSession, paths: Paths, score_set: str) -> DataFrame:
-    """Six-field CADD or five-field FATHMM-XF files. Lines without a position are headers."""
+    """Six-field CADD or five-field FATHMM-XF files; ``line_id`` follows file and line order."""
+    return parse_scores(ordered_lines(spark, paths), score_set)
+
+
+def parse_scores(lines: DataFrame, score_set: str) -> DataFrame:
+    """The scores among ordered lines. Lines without a position are headers."""
     return (
-        numbered_lines(spark, paths)
-        .select("line_id", F.lit(score_set).alias("score_set"), "line")
+        lines.select("line_id", F.lit(score_set).alias("score_set"), "line")
         .transform(split_tabs, ("chrom", "pos", "ref", "alt", "score", "phred"))
         .withColumns(
             {

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from raresift.operators.joins import measured_join
 from raresift.sources.headers import DECLARATION, Declare, header_lines, sam_declarations
 from raresift.sources.lines import (
+    FILE_PATH,
     NAMED_CHROMOSOME,
     Paths,
     numbered_lines,
+    ordered_lines,
     read_lines,
     sample_of_file,
     split_tabs,
@@ -44,12 +46,13 @@ def _read_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sample_in_name() -> Column:
-    return sample_of_file(F.col("file"), NAMED_CHROMOSOME)
+def sample_in_name(path: str = "file") -> Column:
+    """The sample that a file is named after. A bare number belongs to the name, as in ``F.1``."""
+    return sample_of_file(F.col(path), NAMED_CHROMOSOME)
 
 
 def parse_sam(lines: DataFrame) -> DataFrame:
-    """The alignments among numbered lines. The optional fields stay together in ``tags``.
+    """The alignments among ordered lines. The optional fields stay together in ``tags``.
 
     A read's sample is the one that its file's ``@RG`` lines name; if they name several, the one of
     its own read group; and if they name none, the one in the file's name.
@@ -63,7 +66,7 @@ def parse_sam(lines: DataFrame) -> DataFrame:
     own_group = F.regexp_extract("tags", r"(?:^|\t)RG:Z:([^\t]*)", 1)
     unknown = F.format_string("%s has several samples, but read %s has none.", "file", "qname")
     sample = (
-        F.when(F.col("named").isNull(), _sample_in_name())
+        F.when(F.col("named").isNull(), sample_in_name())
         .when(F.size("named") == 1, F.get("named", 0))
         .otherwise(F.coalesce(F.try_element_at("groups", own_group), F.raise_error(unknown)))
     )
@@ -77,18 +80,18 @@ def parse_sam(lines: DataFrame) -> DataFrame:
 
 def read_alignments(spark: SparkSession, paths: Paths) -> DataFrame:
     """The alignments of SAM files; ``read_id`` follows file and line order."""
-    return parse_sam(numbered_lines(spark, paths))
+    return parse_sam(ordered_lines(spark, paths))
 
 
 def sample_declarations(lines: DataFrame) -> DataFrame:
-    """The declarations among numbered lines, for each ``sample_id`` of their file."""
+    """The declarations among ordered lines, for each ``sample_id`` of their file."""
     owners = _read_groups(lines).select("file", "sample_id").distinct()
     named = F.regexp_extract("line", r"^@RG.*\tSM:([^\t]*)", 1)
     return (
         sam_declarations(lines.withColumnRenamed("line_id", "place"))
         .join(owners, "file", "left")
         .where((named == "") | (named == F.col("sample_id")))
-        .select(F.coalesce("sample_id", _sample_in_name()).alias("sample_id"), *DECLARATION)
+        .select(F.coalesce("sample_id", sample_in_name()).alias("sample_id"), *DECLARATION)
     )
 
 
@@ -116,16 +119,23 @@ def write_sam(
     write_ordered_lines(lines, path, by, ["sort_rank"], headers, "{sample_id}.sam.gz")
 
 
-def read_fastq(spark: SparkSession, paths: Paths) -> DataFrame:
+def _fastq_sample(path: str) -> Column:
+    return F.regexp_replace(sample_of_file(F.col(path), _NOWHERE), _LANE_AND_END, "")
+
+
+def read_fastq(
+    spark: SparkSession, paths: Paths, samples: Sequence[str] | None = None
+) -> DataFrame:
     """One row per four-line record, as written, of FASTQ files named after sample and lane."""
 
     def record_line(place: int) -> Column:
         return F.expr(f"max(if(line_no - 4 * record_no = {place}, line, null))")
 
-    sample = F.regexp_replace(sample_of_file(F.col("file"), _NOWHERE), _LANE_AND_END, "")
+    is_wanted = None if samples is None else _fastq_sample(FILE_PATH).isin(*samples)
+    sample = _fastq_sample("file")
     lane = F.coalesce(F.regexp_extract("file", _LANE, 1).try_cast("int"), F.lit(1))
     return (
-        numbered_lines(spark, paths)
+        numbered_lines(spark, paths, is_wanted=is_wanted)
         .where(F.col("line") != "")
         .withColumn("record_no", F.expr("(line_no - 1) div 4"))
         .groupBy("file", "record_no")
@@ -139,7 +149,9 @@ def read_fastq(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def read_paired_fastq(spark: SparkSession, first: Paths, second: Paths) -> DataFrame:
+def read_paired_fastq(
+    spark: SparkSession, first: Paths, second: Paths, samples: Sequence[str] | None = None
+) -> DataFrame:
     """The reads of both ends, told apart by ``mate``. Each lane needs a file for either end."""
     n_first, n_second = (len(read_lines(spark, paths).inputFiles()) for paths in (first, second))
     if n_first != n_second:
@@ -148,7 +160,7 @@ def read_paired_fastq(spark: SparkSession, first: Paths, second: Paths) -> DataF
             f"and {n_second} of second reads."
         )
     first_reads, second_reads = (
-        read_fastq(spark, paths).withColumns(
+        read_fastq(spark, paths, samples).withColumns(
             {"fastq_id": F.col("fastq_id") * 2 + mate, "mate": F.lit(mate)}
         )
         for mate, paths in enumerate((first, second), start=1)

@@ -13,7 +13,7 @@ from raresift.schemas import EFFECT_COLUMNS, TABLES, empty_table
 from raresift.settings import CANDIDATE_LIST, CASE, COHORTS, CONTROL
 from raresift.sources import counts, effects, fasta, headers, lookups, reads, vcf
 from raresift.sources.filesystem import Folder
-from raresift.sources.lines import Paths, numbered_lines
+from raresift.sources.lines import FILE_PATH, Paths, list_files, ordered_lines
 from raresift.sources.store import StoredTable, part_sizes
 from raresift.sources.tsv import concat_parts
 
@@ -23,7 +23,7 @@ SCORE_PARTS = ("score_set", "chrom", "stretch")
 # The small text files in the table of lookup lines.
 LOOKUP_FILES = {"terms": "terms.tsv", "ranges": "ranges.tsv", "sites": "sites.txt"}
 
-_RECORD_IDS_PER_ORIGIN = 2**48
+_RECORD_IDS_PER_ORIGIN = 2**61
 _EFFECT_TABLE_COLUMNS = ("cohort", *EFFECT_COLUMNS)
 
 # Splits per core below which it pays to deal out a table's rows before parsing them.
@@ -221,13 +221,32 @@ class Study:
             is_chosen |= F.col("location").startswith(f"{name}:")
         return rows.where(is_chosen)
 
+    def _may_hold_samples(self, paths: Paths) -> Column | None:
+        """A test that skips the files of other samples, for formats whose header names the sample.
+
+        A file is another's if it lies in that sample's ``sample_id=`` folder, or is named after
+        another person of the roster. Any other name proves nothing, so such files are read.
+        """
+        if self.samples is None:
+            return None
+        path = F.col(FILE_PATH)
+        owner, is_owned = reads.sample_in_name(FILE_PATH), path.contains("sample_id=")
+        if self._has_table("roster") or self.files.case_roster or self.files.control_roster:
+            names = list_files(self.spark, paths).select(reads.sample_in_name().alias("sample_id"))
+            people = self.roster().join(names, "sample_id", "semi").select("sample_id").collect()
+            is_owned |= owner.isin([person.sample_id for person in people])
+        return owner.isin(*self.samples) | ~is_owned
+
     @cached_property
     def _sample_vcf_lines(self) -> DataFrame:
-        return numbered_lines(self.spark, self.files.sample_vcfs, chromosomes=self.chromosomes)
+        paths = self.files.sample_vcfs
+        is_wanted = self._may_hold_samples(paths)
+        return ordered_lines(self.spark, paths, chromosomes=self.chromosomes, is_wanted=is_wanted)
 
     @cached_property
     def _sam_lines(self) -> DataFrame:
-        return numbered_lines(self.spark, self.files.alignments)
+        paths = self.files.alignments
+        return ordered_lines(self.spark, paths, is_wanted=self._may_hold_samples(paths))
 
     def vcf_records(self, origins: Sequence[str] = (RAW_ORIGIN, *COHORTS)) -> DataFrame:
         """The data lines of the VCF files of the given origins."""
@@ -240,7 +259,7 @@ class Study:
         def from_files(paths: Paths, origin: str) -> DataFrame:
             if origin == RAW_ORIGIN:
                 return vcf.parse_vcf(self._sample_vcf_lines, origin)
-            lines = numbered_lines(self.spark, paths, chromosomes=self.chromosomes)
+            lines = ordered_lines(self.spark, paths, chromosomes=self.chromosomes)
             record_id = F.col("record_id") + list(given).index(origin) * _RECORD_IDS_PER_ORIGIN
             return vcf.parse_vcf(lines, origin).withColumn("record_id", record_id)
 
@@ -277,7 +296,7 @@ class Study:
         """The unaligned reads of both ends."""
         first, second = self.files.first_reads, self.files.second_reads
         if first or second:
-            return self.of_samples(reads.read_paired_fastq(self.spark, first or [], second or []))
+            return reads.read_paired_fastq(self.spark, first or [], second or [], self.samples)
         return self.of_samples(self.table("fastq_reads", _FOR_SHORT_ROWS))
 
     def capture_regions(self) -> DataFrame:

@@ -17,7 +17,7 @@ from raresift.sources.headers import (
     header_lines,
     vcf_declarations,
 )
-from raresift.sources.lines import Paths, numbered_lines, split_tabs
+from raresift.sources.lines import Paths, ordered_lines, split_tabs
 from raresift.sources.ordered_files import write_ordered_lines
 from raresift.workspace import checkpoint
 
@@ -86,11 +86,11 @@ def parse_vcf(lines: DataFrame, origin: str) -> DataFrame:
 
 def read_vcf(spark: SparkSession, paths: Paths, origin: str = "sample") -> DataFrame:
     """The records of VCF files; ``record_id`` follows file and line order."""
-    return parse_vcf(numbered_lines(spark, paths), origin)
+    return parse_vcf(ordered_lines(spark, paths), origin)
 
 
 def sample_declarations(lines: DataFrame) -> DataFrame:
-    """The declarations among numbered lines, under the first ``sample_id`` of their file."""
+    """The declarations among ordered lines, under the first ``sample_id`` of their file."""
     first_sample = F.get(F.split("line", "\t", len(FIELDS) + 2), len(FIELDS)).alias("sample_id")
     owners = lines.where(F.col("line").startswith("#CHROM")).select("file", first_sample)
     declared = vcf_declarations(lines.withColumnRenamed("line_id", "place"))

@@ -30,6 +30,26 @@ def test_lines_keep_their_order_across_splits_and_files(spark, tmp_path):
     assert found == [(line_id, *line) for line_id, line in enumerate(in_order, 1)]
 
 
+def test_line_ids_follow_the_files_and_outlast_other_scan_settings(spark, tmp_path):
+    texts = {"a b.txt": 700, "b.txt.gz": 300, **{f"c{n}%.txt": n for n in range(10)}}
+    for name, count in texts.items():
+        write_text(tmp_path / name, *(f"{name} {n}" for n in range(count)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        ordered = lines.ordered_lines(spark, tmp_path)
+        found = rows(ordered, "line_id", "line")
+    assert [line for _, line in found] == [f"{t} {n}" for t in texts for n in range(texts[t])]
+    assert len(dict(found)) == len(found)
+    with configured(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        later = rows(ordered.where("endswith(line, '7')").coalesce(1), "line_id", "line")
+    assert later == [row for row in found if row[1].endswith("7")]
+
+
+@pytest.mark.parametrize("read", [lines.ordered_lines, lines.numbered_lines])
+def test_lines_come_straight_from_their_files(spark, tmp_path, read):
+    write_text(tmp_path / "a.txt", "one", "two")
+    assert [Path(path).name for path in read(spark, tmp_path).inputFiles()] == ["a.txt"]
+
+
 def test_block_gzip_is_refused_under_an_extension_that_spark_would_misread(spark):
     with pytest.raises(ValueError, match=r"extension \.gz"):
         vcf.read_vcf(spark, "cohort.vcf.bgz")
@@ -163,6 +183,29 @@ def test_files_of_other_samples_and_chromosomes_are_never_opened(spark, tmp_path
         assert table.count() == 1
 
 
+def test_reads_and_calls_of_other_people_are_never_opened(spark, tmp_path):
+    read = "r\t0\t1\t5\t60\t1M\t*\t0\t0\tA\tI"
+    call = "1\t5\t.\tA\tC\t30\t.\t.\tGT\t0/1"
+    for name in ("a", "rerun"):
+        write_text(tmp_path / f"sam/{name}.sam", "@RG\tID:1\tSM:a", read)
+        write_text(tmp_path / f"vcf/{name}.vcf", f"{VCF_HEADER}\tFORMAT\ta", call)
+    for mate in "12":
+        write_text(tmp_path / f"{mate}/a_R{mate}.fq", "@r", "A", "+", "I")
+    (tmp_path / "vcf/sample_id=c").mkdir()
+    for name in ("sam/b.sam", "vcf/b.chr1.vcf", "vcf/sample_id=c/x.vcf", "1/b_R1.fq", "2/b_R2.fq"):
+        (tmp_path / f"{name}.gz").write_text("made up: this is not gzip, so reading it would fail")
+    files = StudyFiles(
+        first_reads=tmp_path / "1",
+        second_reads=tmp_path / "2",
+        alignments=tmp_path / "sam",
+        sample_vcfs=tmp_path / "vcf",
+        case_roster=write_text(tmp_path / "cases.txt", "a", "b"),
+    )
+    study = Study(spark, files, samples=["a"])
+    for table in (study.fastq_reads(), study.alignments(), study.raw_calls()):
+        assert table.count() == 2
+
+
 def test_ragged_count_lines_lose_no_field(spark, tmp_path):
     write_text(
         tmp_path / "P 1.2+a.chr22_counts.frq.count",
