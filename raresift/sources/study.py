@@ -115,7 +115,8 @@ def score_store(spark: SparkSession, folder: str | os.PathLike) -> StoredTable:
 class Study:
     """Each input as a DataFrame with the same columns, whichever form it is kept in.
 
-    ``chromosomes`` and ``samples`` restrict the inputs that jobs process part by part.
+    ``chromosomes`` and ``samples`` restrict the inputs that jobs process part by part. A file that
+    is named after another chromosome or person is taken to hold nothing else, and stays unopened.
     """
 
     def __init__(
