@@ -3,9 +3,12 @@
 Every long token is put through the tests of :mod:`raresift.llm.randomness`. Tokens that the tests
 show not to be random are dismissed, and the rest are reported. The false-discovery rate of those
 dismissals is controlled over the whole corpus, separately for each encoding and each doubling of
-length, because the tests' power grows with length.
+length, because the tests' power grows with length. A token that fits no alphabet, such as a path
+with a key in it, is tested by its long parts that do.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,13 @@ PATTERNS = {
 MIN_ASSIGNED_CHARS = 6
 FALSE_DISMISSAL_RATE = 0.01
 
+# Either pair of separators may belong to a key, so a token with both is parted in all three ways.
+_PARTS = {
+    "base62": r"[A-Za-z0-9]{20,}",
+    "base64": r"[A-Za-z0-9+/]{20,}",
+    "base64_url": r"[A-Za-z0-9_-]{20,}",
+}
+
 
 def secret_spans(docs: DataFrame, rate: float = FALSE_DISMISSAL_RATE) -> DataFrame:
     """One row per row key and span: its ``kind``, and ``start`` and ``end`` in code points.
@@ -48,16 +58,22 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISMISSAL_RATE) -> DataFra
         F.length(F.regexp_extract(token, PATTERNS["assign"], 2)) < MIN_ASSIGNED_CHARS
     )
     so_far = Window.partitionBy(*ROW_KEY, "kind").orderBy("place")
+    in_match = Window.partitionBy(*ROW_KEY, "kind", "place", "parting").orderBy("part_no")
+    match_end = F.sum(F.when(F.col("part_no") == 0, F.col("advance"))).over(so_far)
     located = materialize(
         with_row_key(docs)
         .select(*ROW_KEY, F.posexplode(_matches(or_empty("text"))).alias("place", "m"))
         .select(*ROW_KEY, "place", "m.*")
+        .select("*", F.posexplode(_with_parts(kind, token)).alias("part_no", "part"))
+        .withColumns({"parting": F.col("part.kind"), "step": F.col("part.advance")})
+        .withColumn("match_length", F.length(token))
+        .withColumn("token", F.col("part.token"))
         .withColumn("encoding", F.when(kind == "random", randomness.infer_encoding(token)))
         .withColumn("p", let(randomness.battery(token, F.col("encoding")), randomness.combined_p))
         .withColumns({"length": F.length(token), "is_too_short": is_too_short})
-        .drop("token")
+        .drop("token", "part")
         .distinct()
-        .withColumn("end", F.sum("advance").over(so_far))
+        .withColumn("end", match_end - F.col("match_length") + F.sum("step").over(in_match))
         .where("NOT is_too_short")
         .selectExpr(*ROW_KEY, "kind", "end - length AS start", "end", "encoding", "p"),
         "secret-spans",
@@ -65,7 +81,8 @@ def secret_spans(docs: DataFrame, rate: float = FALSE_DISMISSAL_RATE) -> DataFra
     tested = located.where("p IS NOT NULL").withColumn("octave", F.expr("floor(log2(end - start))"))
     random = randomness.without_rejected(tested, ["encoding", "octave"], rate)
     span = (*ROW_KEY, "kind", "start", "end")
-    return located.where(kind != "random").select(*span).union(random.select(*span))
+    merged = merge_spans(random, "runs").selectExpr(*ROW_KEY, "'random' AS kind", "inline(runs)")
+    return located.where(kind != "random").select(*span).union(merged.select(*span))
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISMISSAL_RATE) -> DataFrame:
@@ -99,7 +116,16 @@ def redact_secrets(
     return restore(marked.withColumn("text", F.when(covered.isNull(), text).otherwise(redacted)))
 
 
-def _matches(text: Column) -> Column:
+def _with_parts(kind: Column, token: Column) -> Column:
+    """The token as a match within itself, and then its parts if it mixes the separators."""
+    whole = F.array(
+        F.struct(kind.alias("kind"), token.alias("token"), F.length(token).alias("advance"))
+    )
+    is_mixed = (kind == "random") & token.rlike("[+/]") & token.rlike("[_-]")
+    return F.when(is_mixed, F.concat(whole, _matches(token, _PARTS))).otherwise(whole)
+
+
+def _matches(text: Column, patterns: Mapping[str, str] = PATTERNS) -> Column:
     """The matches of all kinds. ``advance`` is how far each ends behind its kind's last one."""
 
     def of_kind(kind: str, tokens: Column) -> Column:
@@ -107,13 +133,13 @@ def _matches(text: Column) -> Column:
             advance = (F.length(before) + F.length(token)).alias("advance")
             return F.struct(F.lit(kind).alias("kind"), token.alias("token"), advance)
 
-        between = F.slice(F.split(text, PATTERNS[kind]), 1, F.size(tokens))
+        between = F.slice(F.split(text, patterns[kind]), 1, F.size(tokens))
         described = F.zip_with(tokens, between, describe)
         return F.when(F.size(tokens) > 0, described).otherwise(F.array())
 
     return F.concat(
         *(
             let(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: of_kind(kind, found))
-            for kind, pattern in PATTERNS.items()
+            for kind, pattern in patterns.items()
         )
     )
