@@ -88,6 +88,7 @@ class _WordEncoder:
         suffix = tokenizer.model.end_of_word_suffix
         endings = [n for token, n in tokenizer.get_vocab().items() if token.endswith(suffix)]
         self._ends_word = np.isin(np.arange(tokenizer.get_vocab_size()), endings)
+        self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._words = pa.array([], pa.string())
         self._ids = _encode(tokenizer, self._words)
 
@@ -97,6 +98,9 @@ class _WordEncoder:
     def _encode_written(self, words: pa.Array) -> pa.ListArray:
         """``Word``, ``word`` and ``word,`` need only one entry."""
         parted = pc.replace_substring_regex(pc.ascii_lower(words), _MARK_AFTER_LETTER, r"\1 \2")
+        # Special tokens are matched on the raw text, so words that resemble one stay as written.
+        for special in self._specials:
+            parted = pc.if_else(pc.match_substring(words, special, ignore_case=True), words, parted)
         return _word_by_word(self._look_up, parted)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:

@@ -50,6 +50,7 @@ def test_the_plan_has_every_piece_and_wastes_little(spark):
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_are_encoded_as_by_the_tokenizer(spark, name):
     docs = [*odd_documents(), (1, "ΟΔΟΣ it's<|endoftext|> \u0301a\x1cb\x85c 12\x0c3")]
+    docs.append((2, "<|ENDOFTEXT|> A,<|StartOfText|>b. Word,<|endoftext|>It<|EndOfText|>"))
     pieces = split_into_pieces(
         documents(spark, docs), tokenizer_file(name), end_id=1, word_wise=name == jobs.TOKENIZER
     )
