@@ -1,14 +1,21 @@
 """Listing and small-file access on any file system that Spark can reach. Nothing is deleted."""
 
+from collections.abc import Sequence
+from contextlib import closing, suppress
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 2**20
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
 
 class Folder:
     """A folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._as_path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,5 +52,44 @@ class Folder:
         if not self._files.rename(self._child(written), self._child(name)):
             raise OSError(f"Could not create {self.path}/{name}.")
 
+    def can_concat(self, source: "Folder") -> bool:
+        """Whether ``source`` is on the same file system, and that joins files, as HDFS does."""
+        return self._files.getUri().equals(source._files.getUri()) and (
+            source._files.hasPathCapability(self._as_path(source.path), _CONCAT_CAPABILITY)
+        )
+
+    def join(self, source: "Folder", parts: Sequence[str], name: str) -> None:
+        """Make one file of parts just written to ``source``. It appears once it is complete."""
+        target = self._child(name)
+        self._files.mkdirs(target.getParent())
+        if parts and self.can_concat(source):
+            parts = [source._concat(parts)]
+            # A move across mount points or encryption zones is refused, and a copy must do.
+            with suppress(Py4JJavaError):
+                if self._files.rename(source._child(parts[0]), target):
+                    return
+        draft, copy = f"{name}.draft", self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._files.create(self._child(draft), False)) as joined:
+            for part in parts:
+                with closing(source._files.open(source._child(part))) as stream:
+                    copy(stream, joined, _COPY_BUFFER_BYTES)
+        self.rename(draft, name)
+
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.exists(self._as_path(self.path))
+
+    def _concat(self, parts: Sequence[str]) -> str:
+        if len(parts) == 1:
+            return parts[0]
+        paths = self._gateway.new_array(self._as_path, len(parts))
+        for place, part in enumerate(parts):
+            paths[place] = self._child(part)
+        # Some file systems append to the target and others replace it, so it starts empty.
+        joined = f"{parts[0]}.joined"
+        self._files.create(self._child(joined), False).close()
+        self._files.concat(self._child(joined), paths)
+        return joined
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raresift.sources.filesystem import Folder
+from raresift.workspace import temporary_folder
 
 # A gzip member of less than 16 MiB ends with a zero: the top byte of its length.
 _BLOCK_BYTES = 2**20
@@ -30,8 +31,9 @@ def write_ordered_lines(
     Each file lies in its group's folder and is called ``name``, which may hold the ``by`` columns
     in braces. It is gzipped if the name ends with ``.gz``.
 
-    All tasks share the sorting and compressing of a large group, by ranges. What is left for the
-    task that writes the file is to put finished blocks one after the other.
+    All tasks share the sorting, compressing and writing of a large group, by ranges, and the file
+    system joins their parts. Where it cannot, the finished bytes are copied: those of a lone file
+    from its parts, and those of several groups side by side, by one task each.
     """
     rows = lines.select(*dict.fromkeys((*by, *order, "line")), F.lit(True).alias("_is_body"))
     if headers is not None:
@@ -49,16 +51,39 @@ def write_ordered_lines(
     )
     is_gzipped = name.endswith(".gz")
     blocks = in_order.mapInArrow(partial(_as_blocks, is_gzipped), in_order.schema)
+    spark = lines.sparkSession
+    folder = Folder(spark, path)
+    if folder.exists():
+        raise FileExistsError(f"{path} already exists.")
+    with temporary_folder(spark, "ordered-parts") as scratch:
+        parts = Folder(spark, scratch)
+        if not by or folder.can_concat(parts):
+            for levels, written in _write_parts(blocks, parts, by, is_gzipped).items():
+                folder.join(parts, written, _file_name(levels, name))
+            folder.write_text("_SUCCESS", "")
+            return
     # With a stated number of tasks, many small files are not all left to a single one.
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) if by else 1
+    by_group = blocks.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *by)
+    for levels, [whole] in _write_parts(by_group, folder, by, is_gzipped).items():
+        folder.rename(whole, _file_name(levels, name))
+
+
+def _write_parts(
+    blocks: DataFrame, folder: Folder, by: Sequence[str], is_gzipped: bool
+) -> dict[tuple[str, ...], list[str]]:
+    """Have each task write its blocks. Gives the files of each group's folder, in task order."""
+    # The writer would otherwise sort by the groups alone.
+    in_order = blocks.sortWithinPartitions(*by, "_place") if by else blocks
     (
-        blocks.repartition(tasks, *by)
-        .sortWithinPartitions(*by, "_place")
-        .select(*by, F.col("_bytes").cast("string"))
+        in_order.select(*by, F.col("_bytes").cast("string"))
         .write.partitionBy(*by)
-        .text(path, lineSep="\0" if is_gzipped else "\n")
+        .option("maxRecordsPerFile", 0)
+        .text(folder.path, lineSep="\0" if is_gzipped else "\n")
     )
-    _name_files(Folder(lines.sparkSession, path), len(by), name)
+    found, parts = folder.find("*=*/" * len(by) + "part-*"), {}
+    for written in sorted(found, key=lambda path: int(path.split("/")[-1].split("-")[1])):
+        parts.setdefault(tuple(written.split("/")[:-1]), []).append(written)
+    return parts
 
 
 def _as_blocks(is_gzipped: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +104,7 @@ def _gzipped(block: bytes) -> bytes:
     return b"".join(gzip.compress(block[start:end], 6, mtime=0) for start, end in bounds)
 
 
-def _name_files(folder: Folder, depth: int, name: str) -> None:
-    for written in folder.find("*=*/" * depth + "part-*"):
-        *levels, _ = written.split("/")
-        named = name.format_map(dict(level.split("=", 1) for level in levels))
-        # Spark would skip a file whose name begins with a dot or an underscore.
-        folder.rename(written, "/".join((*levels, named.lstrip("._"))))
+def _file_name(levels: Sequence[str], name: str) -> str:
+    named = name.format_map(dict(level.split("=", 1) for level in levels))
+    # Spark would skip a file whose name begins with a dot or an underscore.
+    return "/".join((*levels, named.lstrip("._")))

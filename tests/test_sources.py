@@ -136,6 +136,43 @@ def test_blank_and_very_long_lines_are_written_exactly(spark, tmp_path, name):
     assert [len(line) for line in content.decode().split("\n")] == [n // 2 for n in (*lengths, 0)]
 
 
+@pytest.fixture
+def concatenating_files(spark):
+    """The local file system without checksums, which can join files."""
+    conf = spark._jsc.hadoopConfiguration()
+    settings = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    for setting in settings.items():
+        conf.set(*setting)
+    yield
+    for name in settings:
+        conf.unset(name)
+
+
+def assert_many_tasks_write_one_file(spark, folder, by):
+    text = spark.range(5000, numPartitions=3).selectExpr("-id AS n", "string(id) AS line", "1 AS g")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(folder))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_ordered_lines(text, str(folder), by, ["n"], name="all.gz")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    [written] = (path for path in folder.rglob("[!._]*") if path.is_file())
+    assert list(map(int, gzip.decompress(written.read_bytes()).split())) == [*range(4999, -1, -1)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = list(tracker.getJobInfo(max(tracker.getJobIdsForGroup(str(folder)))).stageIds)
+    assert len(stages) == 2 and tracker.getStageInfo(max(stages)).numTasks > 1
+
+
+def test_a_lone_file_is_written_by_its_range_tasks(spark, tmp_path):
+    assert_many_tasks_write_one_file(spark, tmp_path / "t", [])
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_the_file_system_joins_the_parts_of_range_tasks(spark, tmp_path, concatenating_files, by):
+    assert_many_tasks_write_one_file(spark, tmp_path / "t", by)
+
+
 def test_files_that_would_be_misread_are_errors(spark, tmp_path):
     site = "1\t5\t.\tA\tC\t30\t.\t."
     write_text(tmp_path / "blocked/S1.vcf.bgz", VCF_HEADER, site)
