@@ -1,18 +1,18 @@
 """Ancestry: principal components of the common variants.
 
-The sample-by-variant matrix stays distributed by variant. Only its product with a thin basis,
-which has one row per sample whatever the number of variants, is collected.
+The dosages, the basis and the scores all stay distributed. Only the inner products of the basis's
+columns are collected, and their number depends on neither samples nor variants.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from raresift.workspace import checkpoint
+from raresift.operators.joins import balanced_join
+from raresift.workspace import checkpoint, materialize
 
 COMPONENTS = ("pc1", "pc2", "pc3")
 
@@ -21,7 +21,7 @@ MAX_PASSES = 200
 _BLOCK = 32
 _BLOCKS_BEFORE_RESTART = 8
 _RESIDUAL_TOLERANCE = 1e-6
-_CELLS_PER_BLOCK = 2**22
+_ROUNDING_NOISE = 1e-14
 
 
 def ancestry_components(carriers: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -35,84 +35,136 @@ def ancestry_components(carriers: DataFrame, max_passes: int = MAX_PASSES) -> Da
             F.least(F.max("alt_count"), F.lit(2)).alias("dosage")
         )
     )
-    samples = dosages.select("sample_id", "cohort").distinct().toArrow().sort_by("sample_id")
-    n = len(samples)
-    # A variant's list has at most one entry per sample.
+    samples = materialize(dosages.select("sample_id", "cohort").distinct(), "ancestry-samples")
+    n = samples.count()
+    p = F.col("copies") / (2 * max(n, 1))
     common = checkpoint(
         dosages.groupBy("index_x")
-        .agg(
-            F.collect_list(F.struct("sample_id", "dosage")).alias("carriers"),
-            F.sum("dosage").alias("copies"),
-        )
+        .agg(F.sum("dosage").alias("copies"))
         .where((10 * F.col("copies")).between(n, 19 * n))
-        .select("carriers")
+        .withColumn("variant", F.monotonically_increasing_id())
     )
     n_variants = common.count()
-    scores = np.zeros((n, len(COMPONENTS)))
-    if n_variants:
-        leading = _leading_scores(common, samples["sample_id"].combine_chunks(), max_passes)
-        scores[:, : leading.shape[1]] = leading
+    scores = samples.withColumn("row", F.array().cast("array<double>"))
+    if n_variants and n > 1:
+        entries = balanced_join(dosages, common, ["index_x"]).select(
+            "variant", "sample_id", (F.col("dosage") / F.sqrt(2 * p * (1 - p))).alias("entry")
+        )
+        scores = _leading_scores(materialize(entries, "ancestry-entries"), samples, max_passes)
+
+    columns = (F.zeroifnull(F.get("row", i)).alias(name) for i, name in enumerate(COMPONENTS))
+    counted = F.lit(n_variants).cast("long").alias("n_variants")
+    return _with_fixed_signs(scores.select("sample_id", "cohort", counted, *columns))
 
-    result = samples.append_column("n_variants", pa.array(np.full(n, n_variants)))
-    for name, values in zip(COMPONENTS, scores.T):
-        result = result.append_column(name, pa.array(values))
-    return carriers.sparkSession.createDataFrame(result)
+
+def _with_fixed_signs(scores: DataFrame) -> DataFrame:
+    """Turn each axis so that its most extreme sample is on the positive side."""
+    signs = scores.selectExpr(
+        *(f"min_by(sign({pc}), struct(-round(abs({pc}), 6), sample_id))" for pc in COMPONENTS)
+    ).first()
+    # Rounding hides the noise of summation order, so that equal samples get equal scores.
+    return scores.withColumns(
+        {pc: F.round(F.col(pc) * (sign or 1), 8) + 0.0 for pc, sign in zip(COMPONENTS, signs)}
+    )
 
 
-def _leading_scores(common: DataFrame, sample_ids: pa.Array, max_passes: int) -> np.ndarray:
-    """Block Krylov iteration on the samples' Gram matrix, with one Spark job per product.
+def _leading_scores(entries: DataFrame, samples: DataFrame, max_passes: int) -> DataFrame:
+    """Block Krylov iteration on the samples' Gram matrix; each sample's scores are its ``row``.
 
     The basis grows by the residuals of its best axes, until those of the leading ones vanish.
+    ``table`` holds a column of ones, the basis and its product, with one row per sample. The
+    arrays here are only coefficients, which say how to combine the table's columns.
     """
-    n, k = len(sample_ids), len(COMPONENTS)
-    basis = product = np.empty((n, 0))
-    residuals = np.random.default_rng(0).normal(size=(n, _BLOCK))
+    k = len(COMPONENTS)
+    noise = f"transform(sequence(1, {_BLOCK}), i -> xxhash64(sample_id, i) / pow(2, 63))"
+    table = samples.withColumn("row", F.expr(f"array_prepend({noise}, 1d)"))
+    inner = _inner_products(table, 1 + _BLOCK)
+    added = _orthonormal(_centred_columns(inner), inner, inner[0, 0] * _BLOCK)
+    basis = product = added[:, :0]
     for _ in range(max_passes):
-        added = np.linalg.qr(np.hstack((basis, residuals))).Q[:, basis.shape[1] :]
-        basis = np.hstack((basis, added))
-        product = np.hstack((product, _gram_product(common, sample_ids, added)))
-        values, vectors = np.linalg.eigh(basis.T @ product)
+        kept = np.hstack((np.eye(len(inner), 1), basis, added, product))
+        new = _gram_product(entries, _combined(table, added), added.shape[1])
+        row = f"concat(row, coalesce(image, array_repeat(0d, {added.shape[1]}))) AS row"
+        grown = _combined(table, kept).join(new, "sample_id", "left")
+        table = materialize(grown.selectExpr(*samples.columns, row), "ancestry-basis")
+        inner = _inner_products(table, kept.shape[1] + added.shape[1])
+
+        basis, product = np.hsplit(_centred_columns(inner), 2)
+        straighten = _orthonormal(np.eye(basis.shape[1]), basis.T @ inner @ basis, len(inner))
+        basis, product = basis @ straighten, product @ straighten
+        values, vectors = np.linalg.eigh(basis.T @ inner @ product)
         values, vectors = values[::-1][:_BLOCK], vectors[:, ::-1][:, :_BLOCK]
         axes, images = basis @ vectors, product @ vectors
-        residuals = images - axes * values
-        error = np.linalg.norm(residuals[:, :k], axis=0).max()
-        if error <= _RESIDUAL_TOLERANCE * max(values[0], 1):
+        residuals = (images - axes * values) / max(values[0], 1)
+        if np.diag(residuals.T @ inner @ residuals)[:k].max() <= _RESIDUAL_TOLERANCE**2:
             break
-        if basis.shape[1] >= _BLOCK * _BLOCKS_BEFORE_RESTART:
+        added = _orthonormal(residuals, inner, 1)
+        if basis.shape[1] + added.shape[1] > _BLOCK * _BLOCKS_BEFORE_RESTART:
             basis, product = axes, images
     else:
         raise ArithmeticError(f"The components did not converge in {max_passes} passes.")
 
     within_rank = values[:k] > 1e-10 * max(values[0], 1)
     scores = images[:, :k] * within_rank / np.sqrt(np.where(within_rank, values[:k], 1))
-    signs = np.sign(scores[np.abs(scores).round(6).argmax(axis=0), range(scores.shape[1])])
-    # Rounding hides the noise of summation order, so that equal samples get equal scores.
-    return (scores * signs).round(8) + 0.0
+    return _combined(table, scores)
+
+
+def _centred_columns(inner: np.ndarray) -> np.ndarray:
+    """The coefficients of each column less its mean, given that the first column is all ones."""
+    return np.vstack((-inner[0, 1:] / inner[0, 0], np.eye(len(inner) - 1)))
+
+
+def _orthonormal(columns: np.ndarray, inner: np.ndarray, scale: float) -> np.ndarray:
+    """A basis of the columns' span, less what is rounding noise among squares of size ``scale``."""
+    squares, directions = np.linalg.eigh(columns.T @ inner @ columns)
+    is_real = squares > _ROUNDING_NOISE * scale
+    return columns @ directions[:, is_real] / np.sqrt(squares[is_real])
+
+
+def _gram_product(entries: DataFrame, basis: DataFrame, width: int) -> DataFrame:
+    """Each sample's ``image``: its row of X Xᵀ times a centred ``basis``, but for a common shift.
+
+    The entries of the standardized matrix X are not centred, which keeps them sparse.
+    """
+    sums = F.expr(f"array({', '.join(f'sum(entry * row[{i}])' for i in range(width))})")
+    by_sample = balanced_join(entries, basis.select("sample_id", "row"), ["sample_id"])
+    loadings = by_sample.groupBy("variant").agg(sums.alias("row"))
+    by_variant = balanced_join(entries, loadings, ["variant"])
+    return by_variant.groupBy("sample_id").agg(sums.alias("image"))
+
+
+def _combined(table: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """``table`` with each ``row``, its last column, multiplied by ``coefficients``."""
+    before, after = coefficients.shape
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch["row"].flatten().to_numpy().reshape(-1, before) @ coefficients
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * after
+            rows = pa.ListArray.from_arrays(offsets, values.ravel())
+            yield batch.drop_columns(["row"]).append_column("row", rows)
+
+    return table.mapInArrow(multiply, "sample_id string, cohort string, row array<double>")
 
 
-def _gram_product(common: DataFrame, sample_ids: pa.Array, basis: np.ndarray) -> np.ndarray:
-    """X Xᵀ times ``basis``, where each task holds some columns of the standardized matrix X."""
-    n = len(sample_ids)
-    step = max(_CELLS_PER_BLOCK // n, 1)
+def _inner_products(table: DataFrame, width: int) -> np.ndarray:
+    """The inner products of the ``width`` columns that the rows of ``table`` form."""
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros_like(basis)
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
         for batch in batches:
-            for first in range(0, len(batch), step):
-                lists = batch["carriers"].slice(first, step)
-                entries = lists.flatten()
-                rows = pc.index_in(entries.field("sample_id"), sample_ids).to_numpy()
-                columns = np.repeat(np.arange(len(lists)), lists.value_lengths())
-                block = np.zeros((n, len(lists)))
-                block[rows, columns] = entries.field("dosage")
-                p = block.mean(axis=0) / 2
-                block = (block - 2 * p) / np.sqrt(2 * p * (1 - p))
-                total += block @ (block.T @ basis)
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
+            rows = batch["row"].flatten().to_numpy().reshape(-1, width)
+            total += rows.T @ rows
+        cells = np.flatnonzero(np.triu(total))
+        yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 
     cells = (
-        common.mapInArrow(partial_product, "cell long, value double")
+        table.select("row")
+        .mapInArrow(partial_sums, "cell long, value double")
         .groupBy("cell")
         .agg(F.sum("value").alias("value"))
+        .toArrow()
     )
-    return cells.toArrow().sort_by("cell")["value"].to_numpy().reshape(basis.shape)
+    upper = np.zeros((width, width))
+    upper.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return upper + np.triu(upper, 1).T

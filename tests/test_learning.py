@@ -77,6 +77,29 @@ def test_components_equal_the_singular_vectors(spark, study):
     assert abs(left[:, :3].T @ scores) / singular[:3] == pytest.approx(np.eye(3), abs=0.005)
 
 
+def test_components_gather_nothing_per_sample(spark, monkeypatch):
+    dosages = np.random.default_rng(2).binomial(2, 0.4, (6000, 12))
+    records = [(f"s{s:04d}", str(v), int(dosages[s, v]), "case") for s, v in np.argwhere(dosages)]
+    carriers, sizes = frame(spark, CARRIERS, records), []
+
+    def measuring(gather):
+        def measured(df):
+            sizes.append(len(gathered := gather(df)))
+            return gathered
+
+        return measured
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(carriers), name, measuring(getattr(type(carriers), name)))
+    components = ancestry.ancestry_components(carriers)
+    assert max(sizes) < len(dosages)
+
+    p = dosages.mean(axis=0) / 2
+    left, singular, _ = np.linalg.svd((dosages - 2 * p) / np.sqrt(2 * p * (1 - p)), False)
+    scores = np.array([row[3:] for row in rows(components)])
+    assert abs(scores) == pytest.approx(abs(left * singular)[:, :3], abs=1e-5)
+
+
 def test_components_that_have_not_converged_are_an_error(spark):
     with pytest.raises(ArithmeticError, match="did not converge"):
         ancestry.ancestry_components(load_carriers(spark, data_dir("sf0.001")), max_passes=1)
