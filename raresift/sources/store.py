@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from raresift.operators.joins import sharing_broadcasts
 from raresift.sources.filesystem import Folder
 from raresift.workspace import checkpoint
 
@@ -157,7 +158,8 @@ class StoredTable:
         """
 
         def fill(run: int, parts: Collection[Part]) -> StructType:
-            df = build(parts)
+            with sharing_broadcasts(min(len(commits), COMMITS_IN_FLIGHT)):
+                df = build(parts)
             self._parquet_writer(df)(f"{self.path}/{_run_name(run)}")
             return df.schema
 

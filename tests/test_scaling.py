@@ -10,6 +10,7 @@ from raresift.operators import joins
 from raresift.plans import annotation, calls, case_control, counts, genotypes, reads, scores
 from raresift.plans.case_control_sql import CASE_CONTROL_CALLS
 from raresift.plans.reads_sql import PREPARE_ALIGNMENTS
+from raresift.sources.store import COMMITS_IN_FLIGHT, StoredTable
 from raresift.workspace import configured, scratch_folder, shared_folder
 from tests.support import assert_same, data_dir, run_sql
 
@@ -60,6 +61,23 @@ def test_only_a_small_lookup_is_broadcast(spark, plan_of, monkeypatch, limit, is
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("commits", "is_broadcast"), [(1, True), (COMMITS_IN_FLIGHT, False)])
+def test_concurrent_commits_share_the_broadcast_limit(
+    spark, plan_of, monkeypatch, tmp_path, commits, is_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2000)
+    joined = []
+
+    def build(parts):
+        joined.append(joins.measured_join(spark.range(10**9), lookup, ["id"]))
+        return spark.range(1).withColumn("part", F.lit(parts[0][0]))
+
+    lookup = spark.range(10**7).where("id < 100")
+    table = StoredTable(spark, tmp_path, ["part"])
+    table.write_in_turn([[(str(n),)] for n in range(commits)], build)
+    assert ["BroadcastHashJoin" in plan_of(df) for df in joined] == [is_broadcast] * commits
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
