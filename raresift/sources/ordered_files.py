@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from raresift.sources.filesystem import Folder
@@ -16,6 +16,7 @@ from raresift.workspace import temporary_folder
 
 # A gzip member of less than 16 MiB ends with a zero: the top byte of its length.
 _BLOCK_BYTES = 2**20
+_SAMPLED_CHARS = 128
 
 
 def write_ordered_lines(
@@ -40,7 +41,7 @@ def write_ordered_lines(
         rows = rows.unionByName(headers.selectExpr(*by, "header AS line"), allowMissingColumns=True)
     key = [*by, "_is_body", *order]
     in_order = (
-        rows.repartitionByRange(*key)
+        rows.repartitionByRange(*_range_key(key))
         .sortWithinPartitions(*key)
         .select(
             *by,
@@ -68,6 +69,13 @@ def write_ordered_lines(
         folder.rename(whole, _file_name(levels, name))
 
 
+def _range_key(key: Sequence[str]) -> Sequence[Column | str]:
+    """The sort key up to the start of the line, since Spark collects thousands of range keys."""
+    if "line" not in key:
+        return key
+    return [*key[: key.index("line")], F.substring("line", 1, _SAMPLED_CHARS)]
+
+
 def _write_parts(
     blocks: DataFrame, folder: Folder, by: Sequence[str], is_gzipped: bool
 ) -> dict[tuple[str, ...], list[str]]:

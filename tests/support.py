@@ -3,7 +3,9 @@
 import gzip
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -75,6 +77,26 @@ def all_paths(folder: Path) -> set[Path]:
     return set(folder.rglob("*"))
 
 
+@contextmanager
+def costs(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: what its stages shuffled, and the bytes that were collected."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().nextJobId())
+    tracker = spark.sparkContext.statusTracker()
+    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(
+                shuffled_rows=stage.shuffleWriteRecords(),
+                shuffled_bytes=stage.shuffleWriteBytes(),
+                collected_bytes=stage.resultSize(),
+            )
+
+
 def rows(df: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in a repeatable order."""
     table = df if isinstance(df, pa.Table) else df.toArrow()
