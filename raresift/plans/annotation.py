@@ -23,10 +23,10 @@ from raresift.settings import (
     Profile,
     Settings,
 )
-from raresift.sources.outputs import Outputs, Progress
+from raresift.sources.outputs import Lookup, Outputs, Progress
 from raresift.sources.store import StoredTable, parts_table
 from raresift.sources.study import Source, Study
-from raresift.workspace import checkpoint, materialize
+from raresift.workspace import checkpoint
 
 ANNOTATION_COLUMNS = tuple(
     """
@@ -75,12 +75,15 @@ def _store_enriched(
     else:
         flags = lower_case_flags(profile.gene_lists)
     matrix = gene_lists.gene_list_matrix(entries, flags, counted=profile.gene_lists)
-    matrix, pli = materialize(matrix, "gene-matrix"), materialize(study.pli(), "pli")
     return outputs.save_stage(
         annotation_stage(study.spark, outputs.folder),
         effects.withColumn("chrom", key_chrom(strip_chr(or_missing(F.col("location"))))),
-        lambda rows: annotate(rows.drop("chrom"), pli, matrix, profile, settings),
+        lambda rows, pli, genes: annotate(rows.drop("chrom"), pli, genes, profile, settings),
         made_with=(profile, settings.rare1, settings.rare2, list(flags)),
+        lookups=[
+            Lookup(study.pli(), "transcript", or_missing(F.col("feature"))),
+            Lookup(matrix, "ensid", or_missing(F.col("gene"))),
+        ],
     )
 
 

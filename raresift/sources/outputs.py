@@ -3,10 +3,12 @@
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from raresift.functions.keys import CHROMOSOMES
+from raresift.operators.joins import balanced_join
 from raresift.sources.store import Part, StoredTable, only_parts, part_sizes, parts_table
 from raresift.sources.study import Study
 from raresift.sources.tsv import concat_parts, write_tsv
@@ -17,6 +19,16 @@ Progress = Callable[[Collection[Part]], None]
 
 SAMPLES_PER_COMMIT = 16
 
+_COMMIT = "commit_no"
+
+
+class Lookup(NamedTuple):
+    """A ``table`` whose rows are needed where their ``key`` is the ``wanted`` value of an input."""
+
+    table: DataFrame
+    key: str
+    wanted: Column
+
 
 class Outputs:
     """A job's output folder, with one :class:`StoredTable` per name.
@@ -59,12 +71,14 @@ class Outputs:
         made_with: object = None,
         after: StoredTable | None = None,
         beside: Sequence[DataFrame] = (),
+        lookups: Sequence[Lookup] = (),
     ) -> DataFrame:
         """Store ``build(inputs, *beside)`` for the unfinished parts; return the rows of all parts.
 
         The work is committed chromosome by chromosome or, in a stage without chromosomes, for a
         few samples at a time, so a stop loses only what is in flight. ``inputs`` and the tables
         ``beside`` them are split that way once, and each commit reads only its own rows.
+        After those, ``build`` is given the rows of each of the ``lookups`` that the commit needs.
 
         ``build`` must treat the parts independently. ``made_with`` holds the parameters that
         shape the rows: resuming with other values is refused rather than mixing results.
@@ -94,13 +108,22 @@ class Outputs:
         if not is_split:
             inputs = _split(of_units(inputs, pending), unit)
         beside = [_split(of_units(df, pending), unit) for df in beside]
+        commits = _in_commits(pending, stage.by, unit)
+        numbers = {
+            (part[stage.by.index(unit)], str(number))
+            for number, parts in enumerate(commits)
+            for part in parts
+        }
+        numbered = inputs.join(parts_table(stage.spark, [unit, _COMMIT], numbers), unit)
+        needed = [_by_commit(lookup, numbered) for lookup in lookups]
 
         def build_commit(parts: Collection[Part]) -> DataFrame:
             rows, *others = (of_units(df, parts) for df in (inputs, *beside))
+            number = str(commits.index(parts))
+            others += [df.where(df[_COMMIT] == number).drop(_COMMIT) for df in needed]
             return build(only_parts(rows, stage.by, parts) if finished else rows, *others)
 
         notes = {"made_with": repr(made_with), "after_run": after.run if after else 0}
-        commits = _in_commits(pending, stage.by, unit)
         stage.write_in_turn(
             commits, build_commit, keep=finished, notes=notes, before_commit=self._before_commit
         )
@@ -165,6 +188,12 @@ def _split(df: DataFrame, unit: str) -> DataFrame:
     return materialize(df.hint("rebalance", unit), "stage-input", [unit]).fillna("", [unit])
 
 
+def _by_commit(lookup: Lookup, numbered: DataFrame) -> DataFrame:
+    """The lookup's rows, once for each commit whose ``numbered`` inputs ask for them."""
+    keys = numbered.select(_COMMIT, lookup.wanted.alias(lookup.key)).distinct()
+    return _split(balanced_join(lookup.table, keys, [lookup.key]), _COMMIT)
+
+
 def _in_commits(parts: Collection[Part], by: Sequence[str], unit: str) -> list[list[Part]]:
     """The parts by chromosome, with all minor contigs last, or in batches; at least one group."""
     of_unit: dict[str, list[Part]] = {}

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from raresift.plans import annotation, annotation_sql
 from raresift.sources.ordered_files import write_ordered_lines
-from tests.support import costs
+from tests.support import assert_same, costs, rows, run_sql, write_tables
 
 
 def test_long_lines_are_ordered_without_collecting_them(spark, tmp_path):
@@ -14,3 +15,25 @@ def test_long_lines_are_ordered_without_collecting_them(spark, tmp_path):
     written = (tmp_path / "out/lines.txt").read_text().splitlines()
     assert written == [text for _, text in sorted(lines.collect())]
     assert 0 < spent["collected_bytes"] < 10**6
+
+
+def test_a_chromosome_gets_only_its_own_lookup_rows(spark, monkeypatch, tmp_path):
+    places = [("1", "a"), ("1", "b"), ("2", "b"), ("MT", "c"), ("GL1", "c"), ("GL1", None)]
+    fixed = {"cohort": "case", "allele": "A", "consequence": "missense_variant", "impact": "HIGH"}
+    tables = write_tables(
+        tmp_path / "tables",
+        vep_rows=[fixed | {"location": f"{c}:5", "gene": n, "feature": n} for c, n in places],
+        pli_scores=[(name, name, 0.5) for name in "-abcd"],
+        gene_lists=[(name, "DDD") for name in "-abcd"],
+    )
+    given, annotate = [], annotation.annotate
+
+    def watched(effects, pli, genes, *settings):
+        names = (rows(pli, "transcript"), rows(genes, "ensid"))
+        given.append(["".join(name for (name,) in found) for found in names])
+        return annotate(effects, pli, genes, *settings)
+
+    monkeypatch.setattr(annotation, "annotate", watched)
+    stored = annotation.annotate_variants(spark, tables, tmp_path / "out")
+    assert_same(stored, run_sql(tables, annotation_sql.ANNOTATE_VARIANTS))
+    assert sorted(given) == [["-c", "-c"], ["ab", "ab"], ["b", "b"]]
