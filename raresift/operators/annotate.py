@@ -1,6 +1,6 @@
 """Enrichment of effect tables: one row per cohort, variant allele and feature."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from raresift.functions.keys import key_allele, key_chrom, key_position, locatio
 from raresift.functions.labels import rarity
 from raresift.functions.text import MISSING, finite_decimal, without_nan
 from raresift.operators.gene_lists import join_gene_lists
-from raresift.operators.joins import balanced_join, dimension_join
+from raresift.operators.joins import balanced_join, dimension_join, measured_join
 from raresift.operators.ordered import percent_ranks
 from raresift.settings import DEFAULTS, MAIN, Profile, Settings
 from raresift.workspace import checkpoint
@@ -56,9 +56,28 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     The others, which must hold no nulls, are shuffled as a 128-bit fingerprint. It only has to
     tell apart the few rows that agree in every kept column.
     """
+    return _fingerprinted(df, columns).distinct().select(*columns)
+
+
+def stored_distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`distinct_rows`, from a checkpoint, for wide rows of which few are repeated.
+
+    One hash per row is shuffled, and then only the rows that share theirs are compared.
+    """
+    keyed = _fingerprinted(df, columns)
+    # Comparing rows turns -0.0 into 0.0, so the rows that are not compared need that too.
+    numbers = {name: keyed[f"`{name}`"] + 0.0 for name, kind in keyed.dtypes if kind == "double"}
+    rows = checkpoint(keyed.withColumns(numbers).selectExpr("*", "xxhash64(*) AS _hash"))
+    shared = rows.groupBy("_hash").agg(F.count("*").alias("_sharers")).where("_sharers > 1")
+    marked = measured_join(rows, shared, ["_hash"], "left")
+    compared = marked.where("_sharers IS NOT NULL").distinct()
+    return marked.where("_sharers IS NULL").union(compared).select(*columns)
+
+
+def _fingerprinted(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     others = [name for name in df.columns if name not in columns]
     fingerprint = (F.xxhash64(F.lit(seed), *others).alias(f"_half_{seed}") for seed in (1, 2))
-    return df.select(*columns, *fingerprint).distinct().select(*columns)
+    return df.select(*columns, *fingerprint)
 
 
 def add_variant_key(effects: DataFrame) -> DataFrame:
@@ -128,6 +147,7 @@ def clean_effects(
     profile: Profile = MAIN,
     settings: Settings = DEFAULTS,
     columns: Collection[str] | None = None,
+    distinct: Callable[[DataFrame, Sequence[str]], DataFrame] = distinct_rows,
 ) -> DataFrame:
     """The steps that need no other table, keeping ``columns``.
 
@@ -136,7 +156,7 @@ def clean_effects(
     tested = [c for c in frequency_columns(effects) if c not in profile.untested_frequencies]
     cleaned = add_variant_key(classify_rarity(fill_missing(effects), tested, settings))
     kept = [c for c in cleaned.columns if (c not in tested if columns is None else c in columns)]
-    return distinct_rows(cleaned, kept) if profile.drop_repeats else cleaned.select(*kept)
+    return distinct(cleaned, kept) if profile.drop_repeats else cleaned.select(*kept)
 
 
 def annotate(
@@ -146,14 +166,20 @@ def annotate(
     profile: Profile = MAIN,
     settings: Settings = DEFAULTS,
     columns: Sequence[str] | None = None,
+    *,
+    is_bulky: bool = False,
 ) -> DataFrame:
     """Clean an effect table and add constraint, gene lists and the damage percentile.
 
     Ranking reads the cleaned rows twice, so they are checkpointed. Naming the wanted result
-    ``columns`` keeps all others out of that checkpoint.
+    ``columns`` keeps all others out of that checkpoint. A table that ``is_bulky``, such as all
+    columns of a whole study, takes two more short steps in place of one shuffle of its rows.
     """
-    cleaned = clean_effects(effects, profile, settings, columns and _JOINED_ON.union(columns))
+    kept = columns and _JOINED_ON.union(columns)
+    is_stored = is_bulky and profile.drop_repeats
+    distinct = stored_distinct_rows if is_stored else distinct_rows
+    cleaned = clean_effects(effects, profile, settings, kept, distinct)
     if columns is None or "cadd_percent" in columns:
-        cleaned = cadd_percentile(checkpoint(cleaned))
+        cleaned = cadd_percentile(cleaned if is_stored else checkpoint(cleaned))
     enriched = join_gene_lists(join_pli(cleaned, pli), gene_matrix)
     return enriched if columns is None else enriched.select(*columns)

@@ -1,6 +1,7 @@
 """Jobs that enrich, rank and inspect the cohorts' effect tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from raresift.settings import (
 from raresift.sources.outputs import Lookup, Outputs, Progress
 from raresift.sources.store import StoredTable, parts_table
 from raresift.sources.study import Source, Study
+from raresift.sources.tsv import write_tsv
 from raresift.workspace import checkpoint
 
 ANNOTATION_COLUMNS = tuple(
@@ -58,7 +60,8 @@ def enrich(
     if outputs:
         stored = _store_enriched(study, effects, profile, settings, outputs)
         stage = annotation_stage(study.spark, outputs.folder)
-        outputs.export_stage(stage, "annotated_tsv", by=["cohort"])
+        write_in_place = partial(write_tsv, gather=False)
+        outputs.export_stage(stage, "annotated_tsv", write=write_in_place, by=["cohort"])
         return stored
     flags = lower_case_flags(profile.gene_lists or ())
     matrix = gene_lists.gene_list_matrix(study.gene_lists(), flags, counted=profile.gene_lists)

@@ -31,7 +31,7 @@ from raresift.sources.effects import (
 )
 from raresift.sources.outputs import Outputs
 from raresift.sources.study import Source, Study
-from raresift.sources.tsv import write_single_tsv
+from raresift.sources.tsv import write_single_tsv, write_tsv
 from raresift.workspace import checkpoint, materialize, scratch_folder
 
 _CALL = ["sample_id", "index_x", "symbol"]
@@ -47,9 +47,9 @@ def export_study_calls(
     """List the calls with their whole annotation, under the column names of earlier tools.
 
     With ``out_dir``, ``study_calls`` holds them as one file in genome order, beside
-    ``case_annotations``, ``control_annotations``, ``gene_background`` and ``discard_list``. Files
-    have the names in their traditional letter case, and a column for every gene list. The result
-    has them in lower case, with the seven standard lists.
+    ``gene_background``, ``discard_list`` and the gzipped ``case_annotations`` and
+    ``control_annotations``. Files have the names in their traditional letter case, and a column
+    for every gene list. The result has them in lower case, with the seven standard lists.
     """
     study = Study(spark, source)
     study.require("case_effects", "control_effects")
@@ -57,7 +57,8 @@ def export_study_calls(
     effects, entries = main_effects(study), study.gene_lists()
     taken = (*effects.columns, *DERIVED_COLUMNS, *OLDER_CALL_NAMES, *OLDER_CALL_NAMES.values())
     flags = flag_columns(dict.fromkeys((*EXTENDED_GENE_LISTS, *list_names(entries))), taken)
-    annotations = annotate(effects, study.pli(), gene_list_matrix(entries, flags), MAIN, settings)
+    matrix = gene_list_matrix(entries, flags)
+    annotations = annotate(effects, study.pli(), matrix, MAIN, settings, is_bulky=True)
     if outputs:
         annotations = materialize(annotations, "annotations")
 
@@ -77,9 +78,10 @@ def export_study_calls(
         in_genome = contig_order(key_chrom(key)), key_position(key)
         write = partial(write_single_tsv, name="calls.tsv", order=in_genome)
         outputs.export(renamed(calls, lists, *EXPORTED_CARRIER_NAMES), "study_calls", write=write)
+        write_in_place = partial(write_tsv, gather=False, gzipped=True)
         for cohort in COHORTS:
             own = annotations.where(F.col("cohort") == cohort)
-            outputs.export(renamed(own, lists), f"{cohort}_annotations")
+            outputs.export(renamed(own, lists), f"{cohort}_annotations", write=write_in_place)
         gene_names = {"symbol": "SYMBOL", "grand_mean": "GrandMean"}
         fractions = background.carrier_fractions(controls, draws, settings)
         for name, genes in (

@@ -94,21 +94,30 @@ def with_types(
     return text.select(*(typed(name, kind) for name, kind in types.items()))
 
 
-def write_tsv(df: DataFrame, path: str, by: Sequence[str] = (), null: str = NULL_TEXT) -> None:
+def write_tsv(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = (),
+    null: str = NULL_TEXT,
+    *,
+    gather: bool = True,
+    gzipped: bool = False,
+) -> None:
     """Write headed files with all columns, in a ``by_<column>=<value>`` folder per group.
 
     Nothing is quoted, so tabs and line breaks inside a value become spaces. Arrays are written
-    with commas.
+    with commas. ``gather`` shuffles each group into as few files as its size allows, which rows
+    that come evenly from a stored table do not need.
     """
     folders = {f"by_{name}": F.col(name) for name in by}
+    fields = (f"{_field(name, kind, null)} AS `{name}`" for name, kind in df.dtypes)
+    rows = df.selectExpr(*fields).withColumns(folders)
     (
-        df.selectExpr(*(f"{_field(name, kind, null)} AS `{name}`" for name, kind in df.dtypes))
-        .withColumns(folders)
-        .hint("rebalance", *folders)
+        (rows.hint("rebalance", *folders) if gather else rows)
         .write.partitionBy(*folders)
         .options(sep="\t", header=True, quote="", nullValue=null, emptyValue="", extension="tsv")
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(path)
+        .csv(path, compression="gzip" if gzipped else None)
     )
 
 

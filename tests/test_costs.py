@@ -1,10 +1,16 @@
 """How much jobs shuffle, collect and write, on made-up rows."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
-from raresift.plans import annotation, annotation_sql
+from raresift.operators.annotate import distinct_rows, stored_distinct_rows
+from raresift.plans import annotation, annotation_sql, results
 from raresift.sources.ordered_files import write_ordered_lines
-from tests.support import assert_same, costs, rows, run_sql, write_tables
+from raresift.workspace import configured
+from tests.odd_study import odd_tables
+from tests.support import assert_same, costs, current_files, frame, rows, run_sql, write_tables
 
 
 def test_long_lines_are_ordered_without_collecting_them(spark, tmp_path):
@@ -37,3 +43,27 @@ def test_a_chromosome_gets_only_its_own_lookup_rows(spark, monkeypatch, tmp_path
     stored = annotation.annotate_variants(spark, tables, tmp_path / "out")
     assert_same(stored, run_sql(tables, annotation_sql.ANNOTATE_VARIANTS))
     assert sorted(given) == [["-c", "-c"], ["ab", "ab"], ["b", "b"]]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_repeated_rows_are_found_by_their_hashes(spark, threshold):
+    records = [("a", 1.0, "x"), ("a", 1.0, "x"), ("a", 1.0, "y"), ("b", -0.0, "x")]
+    df = frame(spark, "name string, score double, other string", records)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for distinct in (distinct_rows, stored_distinct_rows):
+            found = rows(distinct(df, ["name", "score"]))
+            assert repr(found) == "[('a', 1.0), ('a', 1.0), ('b', 0.0)]"
+
+
+def test_exported_annotations_are_shuffled_once_and_gzipped(spark, tmp_path):
+    study, noise, width = odd_tables(), random.Random(1), 20_000
+    study["vep_rows"] = [
+        {"cohort": "case", "location": f"1:{n}", "codons": noise.randbytes(width // 2).hex()}
+        for n in range(200)
+    ]
+    with costs(spark) as spent:
+        results.export_study_calls(spark, write_tables(tmp_path / "tables", **study), tmp_path)
+    files = current_files(spark, tmp_path / "case_annotations")[()]
+    assert sum(len(lines) - 1 for lines in files) == 200
+    assert {path.suffix for path in tmp_path.glob("case_annotations/*/part-*")} == {".gz"}
+    assert 0 < spent["shuffled_bytes"] < 1.5 * 200 * width
