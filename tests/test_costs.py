@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from raresift.operators.annotate import distinct_rows, stored_distinct_rows
-from raresift.plans import annotation, annotation_sql, results
+from raresift.plans import annotation, annotation_sql, calls, results
+from raresift.sources.counts import read_sample_counts
 from raresift.sources.ordered_files import write_ordered_lines
 from raresift.workspace import configured
 from tests.odd_study import odd_tables
-from tests.support import assert_same, costs, current_files, frame, rows, run_sql, write_tables
+from tests.support import (
+    assert_same,
+    costs,
+    current_files,
+    frame,
+    moment,
+    rows,
+    run_sql,
+    write_tables,
+)
 
 
 def test_long_lines_are_ordered_without_collecting_them(spark, tmp_path):
@@ -67,3 +77,22 @@ def test_exported_annotations_are_shuffled_once_and_gzipped(spark, tmp_path):
     assert sum(len(lines) - 1 for lines in files) == 200
     assert {path.suffix for path in tmp_path.glob("case_annotations/*/part-*")} == {".gz"}
     assert 0 < spent["shuffled_bytes"] < 1.5 * 200 * width
+
+
+def test_sample_counts_are_gzipped_and_never_shuffled(spark, tmp_path):
+    sites, people, call = 200, 500, [{"sample_id": "s0", "call_text": "0/1"}]
+    tables = write_tables(
+        tmp_path / "tables",
+        vcf_records=[
+            (n, "sample", "1", n + 1, ".", "A", "C", "50", ".", ".", "GT", call, moment(1))
+            for n in range(sites)
+        ],
+        genome_tiles=[("1", 1, "A" * sites)],
+        roster=[(f"s{n}", "case", None) for n in range(people)],
+    )
+    with costs(spark) as spent:
+        calls.calls_to_sample_counts(spark, tables, tmp_path)
+    written = read_sample_counts(spark, tmp_path / "sample_counts").groupBy("alt_count").count()
+    assert rows(written) == [(0, sites * (people - 1)), (1, sites)]
+    assert {path.suffix for path in tmp_path.glob("sample_counts/*/*/part-*")} == {".gz"}
+    assert 0 < spent["shuffled_rows"] < sites * people / 2
