@@ -1,5 +1,7 @@
 """Per-sample allele counts: from ragged count lines to carriers of variants."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,10 +63,14 @@ def filter_carriers(counts: DataFrame, roster: DataFrame, min_alt_count: int = 1
     return carried.join(cohort_members(roster), "sample_id")
 
 
-def latest_counts(counts: DataFrame) -> DataFrame:
-    """Each sample's current count of each variant: the latest, and of those the highest."""
+def latest_counts(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each sample's current count of each variant: the latest, and of those the highest.
+
+    ``within`` names columns that follow from the sample. They are kept, and each task's rows come
+    out in the order of ``chrom``, these and ``index_x``.
+    """
     return (
-        counts.groupBy("chrom", "sample_id", "index_x")
+        counts.groupBy("chrom", *within, "index_x", "sample_id")
         .agg(F.max(F.struct("written_at", "alt_count")).alias("latest"))
-        .select("chrom", "sample_id", "index_x", "latest.alt_count", "latest.written_at")
+        .select("chrom", "sample_id", "index_x", "latest.alt_count", "latest.written_at", *within)
     )

@@ -27,10 +27,12 @@ def merge_counts(table: StoredTable, arrived: DataFrame, buckets: int = SAMPLE_B
     """Merge dated counts into a :func:`count_store`. Its first merge fixes its ``buckets``."""
     buckets = table.notes.get("buckets", buckets)
     bucket = F.pmod(F.xxhash64("sample_id"), F.lit(buckets)).cast("string")
+    # One shuffle and one sort serve both to pick the latest counts and to lay out the files.
     table.merge(
-        counts.with_matching_keys(arrived),
-        lambda rows: counts.latest_counts(rows).withColumn("bucket", bucket),
+        counts.with_matching_keys(arrived).withColumn("bucket", bucket),
+        lambda rows: counts.latest_counts(rows.repartition(*table.by), within=["bucket"]),
         order=["index_x"],
+        gather=False,
         notes={"buckets": buckets},
     )
 

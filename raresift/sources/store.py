@@ -180,19 +180,21 @@ class StoredTable:
         reduce: Callable[[DataFrame], DataFrame],
         *,
         order: Sequence[str] = (),
+        gather: bool = True,
         notes: dict | None = None,
     ) -> None:
         """Fold ``delivery`` into the table, rewriting only the parts that it touches.
 
-        ``reduce`` turns rows with repeated keys into one row per key.
+        ``reduce`` turns rows with repeated keys into one row per key. If it brings each part's
+        rows together itself, there is no need to ``gather`` them again.
         """
         rows = reduce(delivery)
         touched = ()
         if self.run:
-            rows = checkpoint(rows)
+            rows = checkpoint(delivery if set(delivery.dtypes) == set(rows.dtypes) else rows)
             touched = part_sizes(rows, self.by)
             rows = reduce(self.read(touched).unionByName(rows))
-        self.write(rows, touched, keep=self.parts(), order=order, notes=notes)
+        self.write(rows, touched, keep=self.parts(), order=order, gather=gather, notes=notes)
 
     def publish(
         self,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from raresift.operators.annotate import distinct_rows, stored_distinct_rows
-from raresift.plans import annotation, annotation_sql, calls, results
+from raresift.plans import annotation, annotation_sql, calls, counts, results
 from raresift.sources.counts import read_sample_counts
 from raresift.sources.ordered_files import write_ordered_lines
 from raresift.workspace import configured
@@ -96,3 +96,16 @@ def test_sample_counts_are_gzipped_and_never_shuffled(spark, tmp_path):
     assert rows(written) == [(0, sites * (people - 1)), (1, sites)]
     assert {path.suffix for path in tmp_path.glob("sample_counts/*/*/part-*")} == {".gz"}
     assert 0 < spent["shuffled_rows"] < sites * people / 2
+
+
+def test_merging_counts_shuffles_each_row_once(spark, tmp_path):
+    def delivery(positions, day):
+        schema = "variant_key string, sample_id string, alt_count int, written_at timestamp"
+        return frame(spark, schema, [(f"1:{n}:/A", "s", day, moment(day)) for n in positions])
+
+    table = counts.count_store(spark, tmp_path)
+    counts.merge_counts(table, delivery(range(1000), 1))
+    with costs(spark) as spent:
+        counts.merge_counts(table, delivery(range(900, 1900), 2))
+    assert rows(table.read().groupBy("alt_count").count()) == [(1, 900), (2, 1000)]
+    assert 2000 <= spent["shuffled_rows"] < 2100
