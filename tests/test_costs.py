@@ -1,6 +1,8 @@
 """How much jobs shuffle, collect and write, on made-up rows."""
 
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from raresift.operators.annotate import distinct_rows, stored_distinct_rows
 from raresift.plans import annotation, annotation_sql, calls, counts, results
 from raresift.sources.counts import read_sample_counts
 from raresift.sources.ordered_files import write_ordered_lines
+from raresift.sources.store import StoredTable
 from raresift.workspace import configured
 from tests.odd_study import odd_tables
 from tests.support import (
@@ -109,3 +112,22 @@ def test_merging_counts_shuffles_each_row_once(spark, tmp_path):
         counts.merge_counts(table, delivery(range(900, 1900), 2))
     assert rows(table.read().groupBy("alt_count").count()) == [(1, 900), (2, 1000)]
     assert 2000 <= spent["shuffled_rows"] < 2100
+
+
+def test_written_commits_leave_no_shuffle_files_or_settings(spark, tmp_path):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def build(parts):
+        return spark.range(1000).repartition(3).withColumn("part", F.lit(parts[0][0]))
+
+    files, settings = shuffle_files(), spark.conf.getAll
+    StoredTable(spark, tmp_path, ["part"]).write_in_turn([[(name,)] for name in "abc"], build)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files() <= files
+    assert {value for _, value in spark.conf.getAll.items() - settings.items()} <= {"false"}
